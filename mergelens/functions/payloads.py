@@ -1,5 +1,6 @@
 """Strict parsing of the API's JSON, with declared schemas and without leaving the JVM."""
 
+from collections.abc import Callable
 from functools import reduce
 from itertools import chain
 from operator import or_
@@ -10,10 +11,9 @@ from pyspark.sql import functions as F
 from mergelens.schemas import TIME_COLUMNS
 
 # Times are read as text first, so that an unreadable one can be told from an absent one.
-_OBJECT_SCHEMA = """
+_DECLARED_FIELDS = """
     id bigint, number bigint, state string, title string, user struct<id: bigint, login: string>,
-    created_at string, updated_at string, closed_at string, merged_at string,
-    _corrupt_record string
+    created_at string, updated_at string, closed_at string, merged_at string
 """
 
 _STRICT_JSON = {
@@ -41,34 +41,53 @@ def api_time(text: Column) -> Column:
     return F.when(text.rlike(_API_TIME), text.try_cast("timestamp_ntz"))
 
 
-def _whole_array(text: Column, element_type: str) -> Column:
-    """The elements of ``text`` if it is one JSON array and nothing else, otherwise null.
+def _given(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often the body mentions it."""
+    return F.get(F.transform(F.array(value), body), 0)
 
-    ``from_json`` ignores whatever follows the first value. Inside an enclosing list that is a
+
+def _parse_array(text: Column, element_type: str) -> Column:
+    """The elements of ``text`` if it is one JSON array of such elements and nothing else, or null.
+
+    ``from_json`` ignores whatever follows the first value. Inside an enclosing object that is a
     syntax error, so trailing text is noticed.
     """
+
+    def elements_if_sound(whole: Column) -> Column:
+        no_nulls = F.forall(whole["elements"], lambda element: element.isNotNull())
+        return F.when(whole["complete"] & whole["_corrupt_record"].isNull() & no_nulls, whole["elements"])
+
     enclosed = F.concat(F.lit('{"elements":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(enclosed, f"elements array<{element_type}>, complete boolean", _STRICT_JSON)
-    return F.get(F.filter(F.array(parsed), lambda whole: whole["complete"]), 0)["elements"]
+    schema = f"elements array<{element_type}>, complete boolean, _corrupt_record string"
+    return _given(F.from_json(enclosed, schema, _STRICT_JSON), elements_if_sound)
 
 
 def object_count(text: Column) -> Column:
     """How many objects a JSON array holds; null if ``text`` is anything but an array of objects."""
-    return F.aggregate(
-        _whole_array(text, "struct<>"),
-        F.lit(0).cast("long"),
-        lambda count, element: F.when(element.isNotNull(), count + 1),
-    )
+    return F.array_size(_parse_array(text, "struct<>")).cast("long")
 
 
 def split_objects(text: Column) -> Column:
-    """Each object of a JSON array as compact JSON text; null where ``object_count`` is."""
-    return F.when(object_count(text).isNotNull(), _whole_array(text, "string"))
+    """Each element of a JSON array of objects as compact JSON text."""
+    return _parse_array(text, "string")
 
 
 def parse_object(payload: Column) -> Column:
     """The declared fields of one pull-request object; a value of the wrong type becomes null."""
-    return F.from_json(payload, _OBJECT_SCHEMA, _STRICT_JSON)
+    return F.from_json(payload, f"{_DECLARED_FIELDS}, _corrupt_record string", _STRICT_JSON)
+
+
+def parse_objects(text: Column) -> Column:
+    """``parse_object`` for each object of a JSON array; null where ``object_count`` is.
+
+    A sound text is parsed once. Only one with a value of the wrong type is taken apart.
+    """
+    sound = F.transform(
+        _parse_array(text, f"struct<{_DECLARED_FIELDS}>"),
+        lambda parsed: parsed.withField("_corrupt_record", F.lit(None).cast("string")),
+    )
+    one_by_one = F.when(object_count(text).isNotNull(), F.transform(split_objects(text), parse_object))
+    return F.coalesce(sound, one_by_one)
 
 
 def typed_fields(parsed: Column) -> list[Column]:
@@ -83,15 +102,16 @@ def has_bad_value(parsed: Column) -> Column:
     return reduce(or_, bad_times, parsed["_corrupt_record"].isNotNull())
 
 
-def field_types(payload: Column) -> Column:
-    """A map from each top-level field of a JSON object to the JSON type of its value."""
+def untyped_objects(text: Column) -> Column:
+    """Each object of a JSON array as a map of variants, for when no field is known in advance."""
+    return _parse_array(text, "map<string, variant>")
 
-    def json_type(_: Column, value: Column) -> Column:
-        opening = F.substring(F.coalesce(F.to_json(value), F.lit("null")), 1, 1)
-        types = F.create_map(*map(F.lit, chain.from_iterable(_TYPE_BY_OPENING.items())))
-        return F.coalesce(F.try_element_at(types, opening), F.lit("number"))
 
-    return F.transform_values(F.from_json(payload, "map<string, variant>"), json_type)
+def json_type(value: Column) -> Column:
+    """The JSON type of a variant: string, number, boolean, object, array or null."""
+    opening = F.substring(F.coalesce(F.to_json(value), F.lit("null")), 1, 1)
+    types = F.create_map(*map(F.lit, chain.from_iterable(_TYPE_BY_OPENING.items())))
+    return F.coalesce(F.try_element_at(types, opening), F.lit("number"))
 
 
 def evaluated_once(costly: Column) -> Column:

@@ -17,7 +17,7 @@ from mergelens.operators.joins import lookup
 from mergelens.operators.staging import flatten, stage, with_merge_facts
 from mergelens.operators.versions import current_versions, latest_versions
 from mergelens.schemas import FACT_COLUMNS
-from mergelens.session import checkpoint
+from mergelens.session import write_through
 from mergelens.sources.tables import Table
 
 _KEYS = {
@@ -118,7 +118,7 @@ def upsert_repositories(updates: DataFrame, registry: DataFrame, warehouse_dir:
 
 
 def _sightings(rows: DataFrame) -> DataFrame:
-    return flatten(rows).select(*_KEYS["pr_sightings"]).distinct()
+    return flatten(rows).select(*_KEYS["pr_sightings"])
 
 
 def seed_cycle_time_report(raw: DataFrame, registry: DataFrame, warehouse_dir: str) -> DataFrame:
@@ -139,11 +139,11 @@ def refresh_cycle_time_report(
     """
     sightings = _table(updates, warehouse_dir, "pr_sightings")
     sightings.upsert(_sightings(updates))
-    seen_under = sightings.read().join(flatten(updates).select("pr_id").distinct(), "pr_id", "left_semi")
-    touched = checkpoint(seen_under.select("repository_name").distinct())
+    seen_under = lookup(sightings.read(), flatten(updates).select("pr_id").distinct(), ["pr_id"], "left_semi")
+    touched = write_through(seen_under.select("repository_name").distinct(), "touched")
 
     fact = _table(updates, warehouse_dir, "fact_pull_requests").read()
-    figures = reports.cycle_time_percentiles(fact, registry.join(touched, "repository_name", "left_semi"))
+    figures = reports.cycle_time_percentiles(lookup(fact, touched, ["repository_name"], "left_semi"), registry)
     report = _table(updates, warehouse_dir, "cycle_time_percentiles")
     report.upsert(figures.withColumn("refreshed", F.lit(True)), replacing=touched)
     return report.read()

@@ -1,13 +1,13 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
+"""Connected components by local contraction (Łącki, Mirrokni and Włodarczyk, 2018).
 
-In each pass every node moves to the neighbour with the smallest hash, or stays if its own is
-smaller. That removes a constant share of the nodes whatever the graph's shape, so a chain of n nodes
-needs O(log n) passes, each over fewer edges than the one before.
+In each pass every node is merged into the node with the smallest hash within two steps of it. That
+collapses a hub with all its neighbours at once and shrinks even a plain chain by a constant factor,
+so n nodes need O(log n) passes, each over fewer edges than the one before.
 """
 
 from __future__ import annotations
 
-from itertools import count
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,51 +22,40 @@ def _simple_edges(pairs: DataFrame) -> DataFrame:
     return write_through(ordered.where(F.col("a") != F.col("b")).distinct(), "edges")
 
 
-def _moves(edges: DataFrame, seed: int) -> DataFrame:
-    """The ``target`` of each ``node`` that has a neighbour with a smaller hash."""
-    a, b = (F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in "ab")
-    moves = edges.groupBy(F.greatest(a, b)["id"].alias("node")).agg(
-        F.min(F.least(a, b))["id"].alias("target")
+def _contraction(edges: DataFrame, seed: int) -> DataFrame:
+    """The ``target`` into which each ``node`` is merged."""
+    ends = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
+    hashed = (
+        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id"))
+        for end in ends.columns
     )
-    return write_through(moves, "moves")
+    within_one = ends.groupBy("neighbour").agg(F.min(F.least(*hashed)).alias("best"))
+    within_two = lookup(ends, within_one, ["neighbour"]).groupBy("node")
+    return write_through(within_two.agg(F.min("best")["id"].alias("target")), "contraction")
 
 
-def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
+def _follow(rows: DataFrame, column: str, contraction: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their targets, where they have one."""
-    targets = moves.select(F.col("node").alias(column), F.col("target").alias("_target"))
+    targets = contraction.select(F.col("node").alias(column), F.col("target").alias("_target"))
     moved = lookup(rows, targets, [column], "left")
     return moved.withColumn(column, F.coalesce("_target", column)).drop("_target")
 
 
-def _then(first: DataFrame, later: DataFrame) -> DataFrame:
-    """The moves that have the effect of ``first`` followed by ``later``."""
-    stayed_at_first = later.join(first, "node", "left_anti")
-    return write_through(_follow(first, "target", later).unionByName(stayed_at_first), "moves")
+def with_component(nodes: DataFrame, node: str, pairs: DataFrame) -> DataFrame:
+    """Add ``component``, which is equal for nodes that any chain of ``pairs`` connects.
 
-
-def with_component(memberships: DataFrame, member: str, link: str) -> DataFrame:
-    """Add ``component``, which is equal for members joined by any chain of shared links.
-
-    It is the value of some member of the component. A null link joins nothing. The members of a
-    link are tied to its smallest member, so a link costs one edge per member and no pairs.
-    ``memberships`` is read more than once and should be cheap to read.
+    ``pairs`` has the columns ``a`` and ``b``. A component is named after one of its nodes.
     """
-    linked = memberships.where(F.col(link).isNotNull()).select(F.col(member).alias("a"), link)
-    hubs = linked.groupBy(link).agg(F.min("a").alias("b"))
-    edges = _simple_edges(lookup(linked, hubs, [link]))
-
     passes = []
-    for seed in count():
-        if edges.isEmpty():
-            break
-        moves = _moves(edges, seed)
-        passes.append(moves)
-        edges = _simple_edges(_follow(_follow(edges, "a", moves), "b", moves))
+    edges = _simple_edges(pairs)
+    while not edges.isEmpty():
+        contraction = _contraction(edges, seed=len(passes))
+        passes.append(contraction)
+        edges = _simple_edges(_follow(_follow(edges, "a", contraction), "b", contraction))
 
-    labelled = memberships.withColumn("component", F.col(member))
+    labelled = nodes.withColumn("component", F.col(node))
     if not passes:
         return labelled
-    combined = passes.pop()
-    while passes:
-        combined = _then(passes.pop(), combined)
-    return _follow(labelled, "component", combined)
+    # Composed from the last pass backward, so that each table is joined once, to a smaller one.
+    overall = reduce(lambda later, earlier: _follow(earlier, "target", later), reversed(passes))
+    return _follow(labelled, "component", overall)

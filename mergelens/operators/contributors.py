@@ -1,6 +1,6 @@
 """Who does the work. An author here is an id, whatever logins it has gone by.
 
-Arguments named ``latest`` take the result of ``versions.latest_versions``.
+Arguments named ``latest`` take the result of ``versions.latest_authorship`` or ``latest_versions``.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from mergelens.functions.numbers import percentage
 from mergelens.functions.times import month_start
 from mergelens.operators.joins import lookup, only_registered
-from mergelens.operators.ranking import members_to_reach, size_classes, top_k, with_group_total
+from mergelens.operators.ranking import members_to_reach, size_classes, top_k_of_total
 from mergelens.operators.staging import flatten
 from mergelens.operators.versions import greatest_row
+from mergelens.session import checkpoint
 
 _REPOSITORY = ["repository_name"]
 
@@ -31,7 +32,7 @@ def _named(raw: DataFrame) -> DataFrame:
 
 def author_login_history(raw: DataFrame) -> DataFrame:
     """The logins that each author has used, and when. The one seen last is the current one."""
-    history = (
+    history = checkpoint(
         _named(raw)
         .groupBy("author_id", "author_username")
         .agg(
@@ -40,9 +41,11 @@ def author_login_history(raw: DataFrame) -> DataFrame:
             F.count_distinct("pr_id").alias("prs"),
         )
     )
-    current = current_logins(raw).withColumn("is_current", F.lit(True))
-    marked = history.join(current, ["author_id", "author_username"], "left")
-    return marked.fillna(False, "is_current")
+    current = greatest_row(history, ["author_id"], ["last_update_at", "author_username"]).select(
+        "author_id", F.col("author_username").alias("current_login")
+    )
+    is_current = (F.col("author_username") == F.col("current_login")).alias("is_current")
+    return lookup(history, current, ["author_id"]).select(*history.columns, is_current)
 
 
 def current_logins(raw: DataFrame) -> DataFrame:
@@ -58,10 +61,8 @@ def top_contributors_by_id(
 
     ``logins`` gives the name to show for an author, as ``current_logins`` does.
     """
-    counts = only_registered(merges_by_author(latest), repositories)
-    leaders = top_k(counts, _REPOSITORY, [F.desc("merged_prs"), "author_id"], k)
-    shares = with_group_total(leaders, counts, _REPOSITORY, "merged_prs", "total")
-    return lookup(shares, logins, ["author_id"], "left").select(
+    leaders = top_k_of_total(merges_by_author(latest), _REPOSITORY, "merged_prs", F.asc("author_id"), k)
+    return lookup(only_registered(leaders, repositories), logins, ["author_id"], "left").select(
         "repository_name",
         "author_id",
         "author_username",

@@ -16,13 +16,7 @@ from mergelens.functions.times import weekday_index, weekday_name
 from mergelens.operators import quantiles
 from mergelens.operators.joins import lookup
 from mergelens.operators.quantiles import cycle_time_stats, ticks_as_hours
-from mergelens.operators.ranking import (
-    members_to_reach,
-    running_totals,
-    size_classes,
-    top_k,
-    with_group_total,
-)
+from mergelens.operators.ranking import amount_of_top, members_to_reach, running_totals, size_classes
 from mergelens.operators.star import Star
 
 # The cap control, in hours: its lowest position, step, default, and top when no merge sets one.
@@ -37,7 +31,7 @@ _REPOSITORY = ["repository_name"]
 def pr_detail(star: Star) -> DataFrame:
     """The detail rows, with the weekday on which each pull request was opened."""
     weekday = weekday_index(F.col("created_at"))
-    return star.under_each_login(star.registered(star.fact_pull_requests)).select(
+    return star.under_each_login(star.registered_facts()).select(
         "pr_id",
         "pr_number",
         "repository_name",
@@ -104,7 +98,7 @@ def in_views(rows: DataFrame, views: DataFrame) -> DataFrame:
 
 def kpi_summary(star: Star, views: DataFrame) -> DataFrame:
     """Volume, merge rate and capped median cycle time of each view; zeros if it selects nothing."""
-    selected = in_views(star.with_login_weight(star.registered(star.fact_pull_requests)), views)
+    selected = in_views(star.with_login_weight(star.registered_facts()), views)
     shown_hours = F.when(_within_cap(F.col("cap_hours")), F.col("cycle_time_hours"))
     stats = cycle_time_stats(
         selected.withColumn("cycle_time_hours", shown_hours), ["view_id"], weight="logins"
@@ -121,16 +115,15 @@ def kpi_summary(star: Star, views: DataFrame) -> DataFrame:
 
 def _top_share(counts: DataFrame, key: str, k: int) -> DataFrame:
     """The share of the ``k`` busiest logins per ``key``; a null login only adds to the whole."""
-    named = counts.withColumn("named", F.when(F.col("author_username").isNotNull(), F.col("merges")))
-    leading = top_k(named, [key], [F.desc("named")], k).groupBy(key).agg(F.sum("named").alias("top"))
-    return with_group_total(leading, counts, [key], "merges", "total").select(
-        key, percentage(F.col("top"), F.col("total")).alias("top_share_pct")
-    )
+    logins = counts.withColumn("is_named", F.col("author_username").isNotNull())
+    top = F.sum(F.when(F.col("is_named"), amount_of_top(k)))
+    share = percentage(top, F.sum(F.col("amount") * F.col("members")))
+    return size_classes(logins, [key, "is_named"], "merges").groupBy(key).agg(share.alias("top_share_pct"))
 
 
 def top_contributor_share(star: Star, views: DataFrame, k: int = 3) -> DataFrame:
     """The share of each view's capped merges that its ``k`` busiest logins hold together."""
-    merged = star.registered(star.fact_pull_requests.where("is_merged"))
+    merged = star.registered_facts().where("is_merged")
     capped = in_views(merged, views).where(_within_cap(F.col("cap_hours")))
     shares = _top_share(star.count_by_login(capped, ["view_id"], "merges"), "view_id", k)
     return views.select("view_id").join(shares, "view_id", "left").fillna(0)
@@ -177,7 +170,7 @@ def cycle_time_box(star: Star, cap_hours: float = DEFAULT_CAP_HOURS) -> DataFram
     capped = star.with_login_weight(star.fact_pull_requests.where(_within_cap(cap_hours)))
     repository = Window.partitionBy(*_REPOSITORY)
     quartiles = {"q1": 25, "median": 50, "q3": 75}
-    bars = quantiles.ranked_histogram(capped, _REPOSITORY, weight="logins").withColumns(
+    bars = quantiles.with_ranks(quantiles.histogram(capped, _REPOSITORY, "logins"), _REPOSITORY).withColumns(
         {name: quantiles.percentile_ticks(p).over(repository) for name, p in quartiles.items()}
     )
     inside = quantiles.cycle_time_ticks().between(*quantiles.tukey_fences("q1", "q3"))
@@ -245,29 +238,32 @@ def weekday_intake(star: Star) -> DataFrame:
 def cap_sensitivity(star: Star, highest_cap: int = DEFAULT_CAP_HOURS, k: int = 3) -> DataFrame:
     """The cap-dependent figures at every position of the cap control up to ``highest_cap``.
 
-    Each merge is counted once, under the lowest cap that shows it. Only those counts are repeated
-    for the higher caps.
+    The merges are first reduced to a histogram and to counts per login. Only those are repeated for
+    each cap, and they shrink again before the next shuffle.
     """
-    capped = star.registered(star.fact_pull_requests.where(_within_cap(highest_cap)))
-    steps = F.ceil((F.col("cycle_time_hours") - MIN_CAP_HOURS) / CAP_STEP_HOURS)
-    lowest_cap = MIN_CAP_HOURS + CAP_STEP_HOURS * F.greatest(steps, F.lit(0))
-    caps = F.lit(list(range(MIN_CAP_HOURS, highest_cap + 1, CAP_STEP_HOURS)))
-    showing_caps = F.explode(F.filter(caps, lambda cap: cap >= F.col("lowest_cap")))
+    caps = list(range(MIN_CAP_HOURS, highest_cap + 1, CAP_STEP_HOURS))
+    capped = star.registered_facts().where(_within_cap(highest_cap))
 
     bars = quantiles.histogram(star.with_login_weight(capped), [], weight="logins")
-    bars = bars.withColumn("lowest_cap", lowest_cap).withColumn("cap_hours", showing_caps)
-    medians = cycle_time_stats(bars, ["cap_hours"], weight="prs").select(
+    shown = bars.withColumn("cap_hours", F.explode(F.lit(caps))).where(_within_cap(F.col("cap_hours")))
+    medians = cycle_time_stats(shown, ["cap_hours"], weight="prs").select(
         "cap_hours",
         F.col("total_prs").alias("capped_prs"),
         ticks_as_hours("p50").alias("median_cycle_hours"),
     )
+
+    first_step = F.ceil((F.col("cycle_time_hours") - MIN_CAP_HOURS) / CAP_STEP_HOURS)
+    by_step = capped.groupBy("author_id", F.greatest(first_step, F.lit(0)).alias("step")).count()
+    per_cap = (F.sum(F.when(F.col("step") <= step, F.col("count"))) for step in range(len(caps)))
     merges = (
-        star.count_by_login(capped.withColumn("lowest_cap", lowest_cap), ["lowest_cap"], "merges")
-        .withColumn("cap_hours", showing_caps)
-        .groupBy("cap_hours", "author_username")
-        .agg(F.sum("merges").alias("merges"))
+        star.under_each_login(by_step)
+        .groupBy("author_username")
+        .agg(F.map_from_arrays(F.lit(caps), F.array(*per_cap)).alias("per_cap"))
+        .select("author_username", F.explode("per_cap").alias("cap_hours", "merges"))
+        .where(F.col("merges") > 0)
     )
-    positions = whole_view(capped.sparkSession).select(F.explode(caps).alias("cap_hours"))
+
+    positions = whole_view(capped.sparkSession).select(F.explode(F.lit(caps)).alias("cap_hours"))
     return (
         positions.join(medians, "cap_hours", "left")
         .join(_top_share(merges, "cap_hours", k), "cap_hours", "left")

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a per-key ``table``, with null keys matching each other.
 
-    Adaptive execution splits a hot key only if both inputs are shuffled for the join itself. A
-    table that was just aggregated by the key would skip that shuffle and pin the key to one task.
-    The null-safe comparison hashes differently from the aggregation, which keeps the split possible.
+    Adaptive execution splits a hot key only if the join has its shuffles to itself. Where it shares
+    them with an aggregation or a window on the same key, the key is pinned to one task. A null-safe
+    comparison hashes differently from both, which keeps the split possible.
     """
     aliases = {key: f"_lookup_{key}" for key in on}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
@@ -39,4 +39,4 @@ def salted_lookup(
 def only_registered(rows: DataFrame, repositories: DataFrame) -> DataFrame:
     """The rows whose repository has a key in the registry or in the repository dimension."""
     keyed = repositories.where(F.col("repository_id").isNotNull()).select("repository_name")
-    return rows.join(keyed, "repository_name", "left_semi").select(*rows.columns)
+    return lookup(rows, keyed, ["repository_name"])

@@ -25,16 +25,27 @@ def _contributions(raw: DataFrame) -> DataFrame:
 
 
 def _groups(rows: DataFrame, member: str, link: str) -> DataFrame:
-    """Per member, its component's ``smallest`` member and numbers of ``members`` and ``links``."""
-    memberships = write_through(rows.select(member, link).distinct(), "memberships")
-    labelled = with_component(memberships, member, link)
+    """Per member, the ``smallest`` member of its group and the numbers of ``members`` and ``links``.
+
+    Members who share a non-null link are tied to the smallest of them, the link's hub. So a link
+    costs one edge per member instead of one per pair, and is counted once, at its hub.
+    """
+    memberships = write_through(rows.select(F.col(member).alias("a"), link).distinct(), "memberships")
+    linked = memberships.where(F.col(link).isNotNull())
+    hubs = linked.groupBy(link).agg(F.min("a").alias("b"), F.count("*").alias("size"))
+    spokes = lookup(linked, hubs.where(F.col("size") > 1), [link])
+
+    members = (
+        memberships.select("a", F.lit(0).alias("links"))
+        .union(hubs.select("b", F.lit(1)))
+        .groupBy("a")
+        .agg(F.sum("links").alias("links"))
+    )
+    labelled = checkpoint(with_component(members, "a", spokes))
     sizes = labelled.groupBy("component").agg(
-        F.min(member).alias("smallest"),
-        F.count_distinct(member).alias("members"),
-        F.count_distinct(link).alias("links"),
+        F.min("a").alias("smallest"), F.count("*").alias("members"), F.sum("links").alias("links")
     )
-    members = labelled.select(member, "component").distinct()
-    return lookup(members, sizes, ["component"]).select(member, "smallest", "members", "links")
+    return lookup(labelled.drop("links"), sizes, ["component"]).drop("component")
 
 
 def author_alias_groups(raw: DataFrame) -> DataFrame:

@@ -31,8 +31,8 @@ def histogram(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -
     return rows.groupBy(*keys, "is_merged", "cycle_time_hours").agg(prs.alias("prs"))
 
 
-def ranked_histogram(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
-    """``histogram``, with each bar's place among its group's ascending cycle times.
+def with_ranks(bars: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to the bars of a ``histogram`` their place among their group's ascending cycle times.
 
     ``hundredths`` is the bar's value, ``timed_through`` counts the group's cycle times up to and
     including it, and ``timed_total`` counts all of them.
@@ -41,7 +41,7 @@ def ranked_histogram(rows: DataFrame, keys: Sequence[str], weight: str | None =
     so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     timed = F.when(F.col("cycle_time_hours").isNotNull(), F.col("prs"))
-    return histogram(rows, keys, weight).withColumns(
+    return bars.withColumns(
         {
             "hundredths": to_hundredths(F.col("cycle_time_hours")),
             "timed_through": F.sum(timed).over(so_far),
@@ -51,7 +51,7 @@ def ranked_histogram(rows: DataFrame, keys: Sequence[str], weight: str | None =
 
 
 def percentile_ticks(percent: int) -> Column:
-    """Aggregate over ``ranked_histogram``: the value at position p*(n-1), interpolated linearly.
+    """Aggregate over ``with_ranks``: the value at position p*(n-1), interpolated linearly.
 
     Measured in hundredths of a position, the percentile is the mean over the stretch of length 100
     that starts at ``percent * (n - 1)``. Each bar adds its value times its overlap with the stretch.
@@ -63,19 +63,14 @@ def percentile_ticks(percent: int) -> Column:
     return F.sum(F.col("hundredths") * F.greatest(overlap, F.lit(0)))
 
 
-def cycle_time_stats(
-    rows: DataFrame,
-    keys: Sequence[str],
-    percents: Sequence[int] = (50,),
-    weight: str | None = None,
-) -> DataFrame:
+def histogram_stats(bars: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """One row per group: counts, the sum of the cycle times and one ``p<percent>`` in ticks each.
 
     ``total_prs`` counts all rows, ``merged_prs`` the merged ones and ``timed_prs`` those with a
     cycle time, which add up to ``total_hundredths``. Percentiles are null without cycle times.
     """
     return (
-        ranked_histogram(rows, keys, weight)
+        with_ranks(bars, keys)
         .groupBy(*keys)
         .agg(
             F.sum("prs").alias("total_prs"),
@@ -87,6 +82,13 @@ def cycle_time_stats(
     )
 
 
+def cycle_time_stats(
+    rows: DataFrame, keys: Sequence[str], percents: Sequence[int] = (50,), weight: str | None = None
+) -> DataFrame:
+    """``histogram_stats`` of rows that have ``is_merged`` and ``cycle_time_hours``."""
+    return histogram_stats(histogram(rows, keys, weight), keys, percents)
+
+
 def ticks_as_hours(ticks: str) -> Column:
     """A column of ticks as unrounded hours."""
     return F.col(ticks) / TICKS_PER_HOUR

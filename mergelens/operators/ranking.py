@@ -23,11 +23,10 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k
     return leaders.withColumn("rank", F.col("rank").cast("long"))
 
 
-def with_group_total(
-    rows: DataFrame, population: DataFrame, keys: Sequence[str], amount: str, name: str
-) -> DataFrame:
-    """Add to ``rows`` the sum of ``amount`` over their group in ``population``, as ``name``."""
-    return lookup(rows, population.groupBy(*keys).agg(F.sum(amount).alias(name)), keys)
+def top_k_of_total(rows: DataFrame, keys: Sequence[str], amount: str, tie: Column, k: int) -> DataFrame:
+    """``top_k`` by descending ``amount``, with the ``total`` of that amount over the whole group."""
+    totals = rows.groupBy(*keys).agg(F.sum(amount).alias("total"))
+    return top_k(rows, keys, [F.desc(amount), tie], k).join(totals, list(keys))
 
 
 def running_totals(
@@ -95,6 +94,12 @@ def size_classes(members: DataFrame, keys: Sequence[str], amount: str) -> DataFr
     )
 
 
+def amount_of_top(k: int) -> Column:
+    """Per row of ``size_classes``: how much of the class the group's ``k`` largest members hold."""
+    places = F.greatest(F.least(F.col("members"), k - F.col("members_ahead")), F.lit(0))
+    return places * F.col("amount")
+
+
 def members_to_reach(percent: int) -> Column:
     """Aggregate over ``size_classes``: the fewest members who hold ``percent`` of the amount."""
     missing = F.col("group_amount") * percent - F.col("amount_ahead") * 100

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from mergelens.functions.numbers import two_place_percentage
 from mergelens.functions.times import WEEKDAYS, weekday_index, weekday_name
-from mergelens.operators.joins import only_registered
+from mergelens.operators.joins import lookup, only_registered
 from mergelens.operators.quantiles import cycle_time_stats, ticks_as_two_place_hours
-from mergelens.operators.ranking import top_k, with_group_total
+from mergelens.operators.ranking import top_k_of_total
 from mergelens.operators.star import Star
 
 # The percentiles of the cycle-time report, with their column names.
@@ -36,13 +36,14 @@ def cycle_time_percentiles(fact: DataFrame, repositories: DataFrame) -> DataFram
 
 def _merges_by_login(star: Star) -> DataFrame:
     merged = star.fact_pull_requests.where("is_merged")
-    return star.registered(star.count_by_login(merged, _REPOSITORY, "merged_prs"))
+    return star.count_by_login(merged, _REPOSITORY, "merged_prs")
 
 
 def author_merge_counts(star: Star) -> DataFrame:
     """Merges per registered repository and login, beside the sum over the repository's logins."""
     counts = _merges_by_login(star)
-    return with_group_total(counts, counts, _REPOSITORY, "merged_prs", "repo_total_merged")
+    totals = counts.groupBy(*_REPOSITORY).agg(F.sum("merged_prs").alias("repo_total_merged"))
+    return lookup(counts, star.registered(totals), _REPOSITORY)
 
 
 def top_contributors(star: Star, k: int = 5) -> DataFrame:
@@ -51,13 +52,10 @@ def top_contributors(star: Star, k: int = 5) -> DataFrame:
     Ties go to the login that sorts first, a null login last. Share and cumulative share are taken
     of the merges of all logins, not just of those shown.
     """
-    counts = _merges_by_login(star)
-    order = [F.desc("merged_prs"), F.asc_nulls_last("author_username")]
-    so_far = Window.partitionBy(*_REPOSITORY).orderBy(*order)
-    leaders = top_k(counts, _REPOSITORY, order, k).withColumn(
-        "cumulative", F.sum("merged_prs").over(so_far)
-    )
-    return with_group_total(leaders, counts, _REPOSITORY, "merged_prs", "total").select(
+    by_login = F.asc_nulls_last("author_username")
+    leaders = top_k_of_total(_merges_by_login(star), _REPOSITORY, "merged_prs", by_login, k)
+    cumulative = F.sum("merged_prs").over(Window.partitionBy(*_REPOSITORY).orderBy("rank"))
+    return star.registered(leaders.withColumn("cumulative", cumulative)).select(
         "repository_name",
         "author_username",
         "merged_prs",

@@ -9,14 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mergelens.functions.payloads import (
-    evaluated_once,
-    field_types,
-    has_bad_value,
-    parse_object,
-    split_objects,
-    typed_fields,
-)
+from mergelens.functions import payloads
 
 REJECTED = ("unreadable", "bad_value")
 
@@ -34,11 +27,10 @@ def inspect_files(files: DataFrame) -> DataFrame:
         .when(records == 0, "empty")
         .otherwise("ok")
     )
-    parsed = F.transform(split_objects(F.col("content")), parse_object)
     return (
-        files.withColumn("objects", evaluated_once(parsed))
+        files.withColumn("objects", payloads.evaluated_once(payloads.parse_objects(F.col("content"))))
         .withColumn("records", F.array_size("objects").cast("long"))
-        .withColumn("bad_records", F.array_size(F.filter("objects", has_bad_value)).cast("long"))
+        .withColumn("bad_records", F.array_size(F.filter("objects", payloads.has_bad_value)).cast("long"))
         .withColumn("verdict", verdict)
     )
 
@@ -52,15 +44,15 @@ def accepted_pull_requests(inspected: DataFrame) -> DataFrame:
     """The raw pull requests of the files that passed. One bad value rejects a whole file."""
     accepted = inspected.where(F.col("verdict") == "ok")
     return accepted.select("repository_name", F.explode("objects").alias("object")).select(
-        "repository_name", *typed_fields(F.col("object"))
+        "repository_name", *payloads.typed_fields(F.col("object"))
     )
 
 
 def payload_field_profile(files: DataFrame) -> DataFrame:
     """Which top-level fields and JSON types the readable files hold, to reveal schema drift."""
     return (
-        files.select("repository_name", F.explode(split_objects(F.col("content"))).alias("payload"))
-        .select("repository_name", F.explode(field_types(F.col("payload"))))
-        .groupBy(F.col("key").alias("field_name"), F.col("value").alias("json_type"))
+        files.select("repository_name", F.explode(payloads.untyped_objects(F.col("content"))).alias("fields"))
+        .select("repository_name", F.explode("fields").alias("field_name", "value"))
+        .groupBy("field_name", payloads.json_type(F.col("value")).alias("json_type"))
         .agg(F.count("*").alias("objects"), F.count_distinct("repository_name").alias("files"))
     )

@@ -105,6 +105,13 @@ class Star:
         """The rows whose repository has a key in the dimension."""
         return only_registered(rows, self.dim_repositories)
 
+    def registered_facts(self) -> DataFrame:
+        """The facts of registered repositories; a fact that carries its key needs no join for that."""
+        fact = self.fact_pull_requests
+        if "repository_id" in fact.columns:
+            return fact.where(F.col("repository_id").isNotNull())
+        return self.registered(fact)
+
     def under_each_login(self, rows: DataFrame) -> DataFrame:
         """Each row once per login of its ``author_id``, with that login as ``author_username``."""
         return rows.join(self.dim_authors.select("author_id", "author_username"), "author_id")

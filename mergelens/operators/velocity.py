@@ -14,8 +14,8 @@ from mergelens.functions.times import FRIDAY, MONDAY, THURSDAY, month_start, wee
 from mergelens.operators import quantiles
 from mergelens.operators.contributors import merges_by_author
 from mergelens.operators.joins import lookup, only_registered
-from mergelens.operators.quantiles import cycle_time_stats, histogram, ticks_as_hours
-from mergelens.operators.ranking import running_totals, size_classes
+from mergelens.operators.quantiles import cycle_time_stats, histogram, histogram_stats, ticks_as_hours
+from mergelens.operators.ranking import amount_of_top, running_totals, size_classes
 from mergelens.operators.staging import flatten
 from mergelens.session import checkpoint
 
@@ -37,8 +37,7 @@ def repository_scorecard(latest: DataFrame, repositories: DataFrame) -> DataFram
     """
     stats = only_registered(cycle_time_stats(latest, _REPOSITORY, (25, 50)), repositories)
 
-    places = F.greatest(F.least(F.col("members"), 2 - F.col("members_ahead")), F.lit(0))
-    top_two = percentage(F.sum(places * F.col("amount")), F.max("group_amount"))
+    top_two = percentage(F.sum(amount_of_top(2)), F.max("group_amount"))
     reliance = (
         size_classes(merges_by_author(latest), _REPOSITORY, "merged_prs")
         .groupBy(*_REPOSITORY)
@@ -146,7 +145,7 @@ def rolling_cycle_time(latest: DataFrame, days: int = 28) -> DataFrame:
     dates = bars.select(*keys).distinct()
     covering = dates.withColumn("window_ends", F.collect_list("merge_date").over(upcoming))
     windows = lookup(bars, covering, keys).withColumn("merge_date", F.explode("window_ends"))
-    return cycle_time_stats(windows, keys, (50, 90), weight="prs").select(
+    return histogram_stats(windows, keys, (50, 90)).select(
         *keys,
         F.col("total_prs").alias(f"merges_{days}d"),
         _median(),

@@ -45,6 +45,15 @@ def latest_versions(raw: DataFrame) -> DataFrame:
     return with_merge_facts(greatest_row(flat, ["pr_id"], PRECEDENCE, F.count("*").alias("copies")))
 
 
+def latest_authorship(raw: DataFrame) -> DataFrame:
+    """``latest_versions`` as far as ``repository_name``, ``author_id`` and ``is_merged``.
+
+    Later tie-breakers cannot change these, so titles and logins are neither read nor shuffled.
+    """
+    deciding = PRECEDENCE[: PRECEDENCE.index("author_id") + 1]
+    return greatest_row(flatten(raw), ["pr_id"], [*deciding, "is_merged"])
+
+
 def deduplicate_pull_requests(raw: DataFrame) -> DataFrame:
     """``latest_versions`` in the layout in which it is published."""
     return latest_versions(raw).select(

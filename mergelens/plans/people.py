@@ -5,15 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mergelens.operators import contributors, networks
+from mergelens.operators.versions import latest_authorship
 from mergelens.plans.changes import SEEN_CTES
-from mergelens.plans.common import (
-    FLAT_CTE,
-    IS_REGISTERED_SQL,
-    LATEST_CTES,
-    read_latest,
-    read_raw,
-    read_registry,
-)
+from mergelens.plans.common import FLAT_CTE, IS_REGISTERED_SQL, LATEST_CTES, read_raw, read_registry
 from mergelens.sources.inputs import read_input
 
 _MERGES_BY_AUTHOR_CTES = f"""{LATEST_CTES},
@@ -64,7 +58,7 @@ FROM seen WHERE author_id IS NOT NULL AND author_username IS NOT NULL GROUP BY a
 def top_contributors_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repository's top five authors, counting neither renames nor refetches twice."""
     return contributors.top_contributors_by_id(
-        read_latest(spark, data_dir),
+        latest_authorship(read_raw(spark, data_dir)),
         contributors.current_logins(read_raw(spark, data_dir)),
         read_registry(spark, data_dir),
     )
@@ -85,7 +79,7 @@ FROM merges LEFT JOIN logins USING (author_id) WHERE {IS_REGISTERED_SQL} QUALIFY
 
 def concentration_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repository's dependence on few authors: Herfindahl index, Gini index and bus factor."""
-    return contributors.concentration_indices(read_latest(spark, data_dir))
+    return contributors.concentration_indices(latest_authorship(read_raw(spark, data_dir)))
 
 
 CONCENTRATION_INDICES_SQL = f"""

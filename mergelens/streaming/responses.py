@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mergelens.functions.payloads import parse_object, split_objects, typed_fields
+from mergelens.functions.payloads import parse_objects, typed_fields
 from mergelens.functions.times import hour_start
 from mergelens.operators.joins import salted_lookup
 from mergelens.operators.paging import OK, RATE_LIMITED, RESPONSE, with_verdict
@@ -26,7 +26,7 @@ def start_staging(
     Bodies are parsed where they are read, so only the declared fields are shuffled, and the state
     holds nothing but the key of each response.
     """
-    objects = F.transform(split_objects(F.col("body")), parse_object).alias("objects")
+    objects = parse_objects(F.col("body")).alias("objects")
     pages = responses.where(F.col("status") == OK).select(*RESPONSE, objects).dropDuplicates(RESPONSE)
     names = registry.select("full_name", "repository_name")
     origin = ["repository_name", "run_no", "page"]

@@ -11,6 +11,7 @@ interval such as ``"1 minute"`` it keeps running.
 from __future__ import annotations
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -23,6 +24,7 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 
 def _start(
@@ -30,15 +32,16 @@ def _start(
 ) -> StreamingQuery:
     """A query copies the session's settings as it starts, so the defaults are only lent to it."""
     settings = rows.sparkSession.conf
-    lent = [name for name in _STATE_DEFAULTS if settings.get(name, None) is None]
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    try:
-        for name in lent:
-            settings.set(name, _STATE_DEFAULTS[name])
-        return writer.option("checkpointLocation", progress_dir).trigger(**trigger).start()
-    finally:
-        for name in lent:
-            settings.unset(name)
+    with _STARTING:
+        lent = [name for name in _STATE_DEFAULTS if settings.get(name, None) is None]
+        try:
+            for name in lent:
+                settings.set(name, _STATE_DEFAULTS[name])
+            return writer.option("checkpointLocation", progress_dir).trigger(**trigger).start()
+        finally:
+            for name in lent:
+                settings.unset(name)
 
 
 def start_publishing(

@@ -7,6 +7,12 @@ import duckdb
 
 from mergelens.sources.inputs import INPUT_SCHEMAS
 
+# Settings that keep small data spread over partitions and off broadcast joins, as large data would be.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 _SQL_TYPES = {
     "bigint": "BIGINT",
     "int": "INTEGER",

@@ -7,6 +7,7 @@ import pytest
 
 from mergelens.session import build_session
 from tests import made_up
+from tests.comparison import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +19,7 @@ def spark():
         "mergelens-tests",
         master="local[*]",
         settings={
+            "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.ui.retainedExecutions": "10",
@@ -49,12 +51,7 @@ def configure(spark):
 @pytest.fixture
 def many_partitions(configure):
     """Keep small data spread over partitions and off broadcast joins, as large data would be."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")

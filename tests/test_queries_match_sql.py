@@ -1,11 +1,12 @@
 """Every query that SQL can state gives the rows, column names and types of that SQL."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from mergelens.plans import changes, dashboard, ingestion, live, people, velocity, warehouse
-from tests.comparison import assert_matches_sql, assert_same_rows, connect, rows_of
+from tests.comparison import AS_IF_LARGE, assert_matches_sql, assert_same_rows, connect, rows_of
 
 QUERIES = [
     (warehouse.stg_pull_requests, warehouse.STG_PULL_REQUESTS_SQL),
@@ -79,18 +80,40 @@ QUERIES = [
     (live.stream_slow_merge_alerts, live.SLOW_MERGE_ALERTS_SQL),
 ]
 
+DATASETS = ["sample", "awkward", "empty"]
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
+
+@pytest.fixture(params=DATASETS)
 def data_dir(request):
-    """The awkward tables are also run the way large ones would be: partitioned, never broadcast."""
-    if request.param == "awkward":
-        request.getfixturevalue("many_partitions")
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, several running at a time: one small query leaves most cores idle.
+
+    The awkward tables are processed the way large ones would be, partitioned and never broadcast.
+    """
+    as_if_large = spark.newSession()
+    for name, value in AS_IF_LARGE.items():
+        as_if_large.conf.set(name, value)
+    folders = {dataset: request.getfixturevalue(f"{dataset}_dir") for dataset in DATASETS}
+
+    def compare(dataset, query, sql):
+        session = as_if_large if dataset == "awkward" else spark
+        assert_matches_sql(query(session, folders[dataset]), sql, folders[dataset])
+
+    selected = [item for item in request.session.items if item.originalname == "test_query_matches_sql"]
+    pool = ThreadPoolExecutor(max_workers=6)
+    cases = [item.callspec.params for item in selected]
+    yield {(case["dataset"], case["query"], case["sql"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize(("query", "sql"), QUERIES, ids=[query.__name__ for query, _ in QUERIES])
-def test_query_matches_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+def test_query_matches_sql(comparisons, dataset, query, sql):
+    comparisons[dataset, query, sql].result()
 
 
 def test_landed_objects_equal_the_fetched_ones_in_value(spark, data_dir):
