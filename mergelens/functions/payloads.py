@@ -49,16 +49,17 @@ def _given(value: Column, body: Callable[[Column], Column]) -> Column:
 def _parse_array(text: Column, element_type: str) -> Column:
     """The elements of ``text`` if it is one JSON array of such elements and nothing else, or null.
 
-    ``from_json`` ignores whatever follows the first value. Inside an enclosing object that is a
-    syntax error, so trailing text is noticed.
+    ``from_json`` ignores whatever follows the first value. So the text is parsed as the only item of
+    an enclosing list, where trailing text is a syntax error or a second item.
     """
 
     def elements_if_sound(whole: Column) -> Column:
-        no_nulls = F.forall(whole["elements"], lambda element: element.isNotNull())
-        return F.when(whole["complete"] & whole["_corrupt_record"].isNull() & no_nulls, whole["elements"])
+        elements = F.get(whole["items"], 0)
+        is_sound = whole["complete"] & whole["_corrupt_record"].isNull() & (F.array_size(whole["items"]) == 1)
+        return F.when(is_sound & F.forall(elements, F.isnotnull), elements)
 
-    enclosed = F.concat(F.lit('{"elements":'), text, F.lit(',"complete":true}'))
-    schema = f"elements array<{element_type}>, complete boolean, _corrupt_record string"
+    enclosed = F.concat(F.lit('{"items":['), text, F.lit('],"complete":true}'))
+    schema = f"items array<array<{element_type}>>, complete boolean, _corrupt_record string"
     return _given(F.from_json(enclosed, schema, _STRICT_JSON), elements_if_sound)
 
 

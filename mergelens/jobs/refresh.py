@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from mergelens.jobs.extract import extract_and_land
 from mergelens.jobs.marts import build_star_schema, export_marts, run_reports
 from mergelens.jobs.stage import stage_landed, staging_table
 from mergelens.operators import paging, staging
-from mergelens.session import checkpoint
+from mergelens.session import checkpoint, side_by_side
 from mergelens.sources.landing import LandingZone
 from mergelens.sources.tables import Table, replace_tables
 
@@ -50,7 +52,9 @@ def full_refresh(
         accounts["mart_row_counts"] = build_star_schema(registry, warehouse_dir)
     if "export" in stages:
         accounts["export_sizes"] = export_marts(spark, warehouse_dir, export_dir)
-    return {**replace_tables(warehouse_dir, accounts), **run_reports(spark, warehouse_dir)}
+    last_steps = [partial(replace_tables, warehouse_dir, accounts), partial(run_reports, spark, warehouse_dir)]
+    stored_accounts, reports = side_by_side(spark, call, last_steps)
+    return stored_accounts | reports
 
 
 def refresh_keep_last_good(

@@ -11,7 +11,7 @@ from mergelens.functions.times import weekday_index
 from mergelens.session import checkpoint
 
 # A younger repository is treated as this old, so that its first few days do not set its pace.
-_SHORTEST_HISTORY_DAYS = 56
+_SHORTEST_HISTORY_WEEKS = 8
 # How many pull requests' worth of the common weekday pattern a repository's own is blended with.
 _COMMON_PATTERN_WEIGHT = 100
 
@@ -21,15 +21,16 @@ def _total(values: Column) -> Column:
 
 
 def intake_forecast(
-    raw: DataFrame, first_day: date, days: int = 28, half_life_days: float = 56
+    raw: DataFrame, first_day: date, days: int = 28, half_life_weeks: float = 8
 ) -> DataFrame:
     """Forecast the daily intake from ``first_day`` on, beside what then really came in.
 
-    A repository's pace is the exponentially weighted mean of its earlier days, quiet ones included,
-    so that of a dormant repository fades toward zero. The pace is spread over the week by its own
-    weekday pattern, or by that of all repositories where it has little history.
+    A repository's pace is the exponentially weighted mean of its earlier weeks, quiet ones included,
+    so that of a dormant repository fades toward zero. Weights fall by whole weeks, which favours no
+    weekday. The pace is spread over the week by the repository's own weekday pattern, or by that of
+    all repositories where it has little history.
     """
-    decay = 0.5 ** (1 / half_life_days)
+    decay = 0.5 ** (1 / half_life_weeks)
     days_before = F.datediff(F.lit(first_day), "day")
     daily = (
         raw.select("repository_name", "id", F.col("created_at").cast("date").alias("day"))
@@ -39,7 +40,8 @@ def intake_forecast(
 
     def recent_intake(weekday: int) -> Column:
         counts = (days_before > 0) & (weekday_index(F.col("day")) == weekday)
-        return F.sum(F.when(counts, F.col("opened") * F.pow(decay, days_before - 1)).otherwise(0.0))
+        weight = F.pow(decay, F.floor((days_before - 1) / 7))
+        return F.sum(F.when(counts, F.col("opened") * weight).otherwise(0.0))
 
     in_horizon = F.when(days_before.between(1 - days, 0), F.struct("day", "opened"))
     histories = checkpoint(
@@ -53,7 +55,7 @@ def intake_forecast(
     )
     common = histories.agg(F.array(*(F.sum(F.col("own")[day]) + 1 for day in range(7)))).scalar()
 
-    watched = F.greatest("age_days", F.lit(_SHORTEST_HISTORY_DAYS))
+    watched = F.greatest(F.ceil(F.col("age_days") / 7), F.lit(_SHORTEST_HISTORY_WEEKS))
     pace = _total(F.col("own")) * (1 - decay) / (1 - F.pow(decay, watched))
     weekday = weekday_index(F.col("forecast_date"))
     borrowed = _COMMON_PATTERN_WEIGHT * F.get("common", weekday) / _total(F.col("common"))
@@ -66,6 +68,6 @@ def intake_forecast(
             "repository_name",
             "forecast_date",
             F.zeroifnull(F.try_element_at("actual", "forecast_date")).alias("actual_opened"),
-            (7 * pace * share).alias("forecast_opened"),
+            (pace * share).alias("forecast_opened"),
         )
     )

@@ -51,7 +51,7 @@ def repository_segments(raw: DataFrame, segments: int = 4, starts: int = 4) -> D
     optimum, so the best of several ``starts`` is kept.
     """
     features = checkpoint(repository_features(raw))
-    if features.isEmpty():
+    if not any(features.agg(*(F.min(name) < F.max(name) for name in FEATURES)).first()):
         return features.withColumn("segment", F.lit(0))
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="unscaled").transform(features)
     scaled = StandardScaler(inputCol="unscaled", outputCol="features").fit(vectors).transform(vectors)

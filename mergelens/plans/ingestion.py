@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mergelens.jobs import extract, refresh, stage
-from mergelens.operators import paging, snapshots
+from mergelens.operators import paging, snapshots, staging
 from mergelens.operators.joins import lookup
 from mergelens.plans.common import HUNDREDTHS_SQL, PERCENTILE_REPORT_COLUMNS_SQL, read_registry
 from mergelens.schemas import STAGING_COLUMNS, TIME_COLUMNS
@@ -109,6 +109,20 @@ FROM fetches LEFT JOIN responses USING (full_name, run_no, page)
 """
 
 
+def newest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the default refresh: the ids on the two pages that each repository would land."""
+    responses = _responses(spark, data_dir)
+    fetches = paging.fresh_fetches(responses, read_registry(spark, data_dir), max_pages=2)
+    objects = paging.page_objects(paging.fetched_pages(responses, paging.latest_fetches(fetches)))
+    return staging.parse_payloads(objects).select("repository_name", "page", F.col("id").alias("pr_id"))
+
+
+NEWEST_PAGES_SQL = f"""
+WITH {_LANDED_CTES}
+SELECT repository_name, page, {_integer_sql("$.id")} AS pr_id FROM landed WHERE page <= 2
+"""
+
+
 def extract_and_land(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each repository's newest three pages unchanged; returns the landed objects."""
     landing_dir = scratch_folder(spark, "landing")
@@ -124,6 +138,20 @@ FROM landed WHERE page <= 3
 """
 
 
+def land_and_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land all recorded pages, replace the staging table from the landed files and return it."""
+    landing_dir, warehouse_dir = scratch_folder(spark, "landing"), scratch_folder(spark, "warehouse")
+    extract.extract_and_land(_responses(spark, data_dir), read_registry(spark, data_dir), landing_dir, None)
+    stage.stage_landed(spark, landing_dir, warehouse_dir)
+    return stage.staging_table(spark, warehouse_dir).read()
+
+
+STAGED_LANDING_SQL = f"""
+WITH {_LANDED_CTES}
+SELECT {", ".join(STAGING_COLUMNS)} FROM (SELECT repository_name, {PAYLOAD_COLUMNS_SQL} FROM landed)
+"""
+
+
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all recorded pages, stage, model, export and report; returns the cycle-time report."""
     folder = scratch_folder(spark, "refresh")

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +24,23 @@ INPUT_SCHEMAS = {
 _SNAPSHOT_FILE = r"^(?:raw_(.+)_prs|(.+))\.json$"
 
 
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A Parquet file or folder in the layout of the input table ``name``."""
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The input table ``<data_dir>/<name>.parquet``, which may be a file or a folder."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """The input table ``<data_dir>/<name>.parquet``."""
+    return read_as(spark, f"{data_dir}/{name}.parquet", name)
+
+
+def registry_of(spark: SparkSession, full_names: Sequence[str]) -> DataFrame:
+    """A registry for a handful of repositories given as ``owner/name``, keyed from 1 in that order."""
+    names = [full_name.rpartition("/")[2] for full_name in full_names]
+    if len(set(names)) < len(names):
+        raise ValueError("Two repositories have the same name; tell them apart in a registry table.")
+    rows = [(key, *pair) for key, pair in enumerate(zip(names, full_names), 1)]
+    return spark.createDataFrame(rows, schemas.REPO_REGISTRY)
 
 
 def stream_input(
@@ -41,12 +59,19 @@ def stream_input(
 def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of JSON array files in the layout of ``raw_snapshots``, one row per file.
 
-    The repository is told by the file's name, not by its content.
+    The repository is told by the file's name, which may be percent-encoded, not by its content. A
+    scan skips files of length 0, which a crashed writer leaves; they are added from its file listing.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(folder)
-    file_name = F.substring_index("path", "/", -1)
+    scan = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(folder)
+    read = scan.withColumn("file", F.substring_index("path", "/", -1))
+    listing = pa.array([unquote(path.rpartition("/")[2]) for path in scan.inputFiles()], pa.string())
+    skipped = spark.createDataFrame(pa.table({"file": listing})).join(read.select("file"), "file", "left_anti")
+    files = read.unionByName(skipped.withColumn("content", F.lit(b"")), allowMissingColumns=True)
+
+    name = F.regexp_replace("file", _SNAPSHOT_FILE, "$1$2")
+    decoded = F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     return files.select(
-        F.regexp_replace(file_name, _SNAPSHOT_FILE, "$1$2").alias("repository_name"),
+        F.coalesce(decoded, name).alias("repository_name"),
         F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("saved_at"),
         F.col("content").cast("string").alias("content"),
     )

@@ -9,21 +9,31 @@ from mergelens.session import build_session
 from tests import made_up
 from tests.comparison import AS_IF_LARGE
 
+# The tests run thousands of tiny Spark jobs. These settings trim the fixed cost of each.
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+_QUICK_ON_TINY_DATA = {
+    "spark.buffer.pageSize": "1m",
+    "spark.shuffle.sort.bypassMergeThreshold": "0",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
     """A session in a time zone with daylight saving, which no result may depend on."""
-    # The tests run many tiny queries, which finish before an optimising JIT compiler pays off.
-    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", _JVM_OPTIONS)
     session = build_session(
         "mergelens-tests",
         master="local[*]",
         settings={
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
-            "spark.sql.ui.retainedExecutions": "10",
-            "spark.ui.showConsoleProgress": "false",
+            **_QUICK_ON_TINY_DATA,
         },
     )
     session.sparkContext.setLogLevel("OFF")

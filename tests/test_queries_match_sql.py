@@ -38,6 +38,8 @@ QUERIES = [
     (dashboard.cap_sensitivity, dashboard.CAP_SENSITIVITY_SQL),
     (dashboard.dashboard_refresh, dashboard.HEADLINE_FIGURES_SQL),
     (ingestion.fetch_outcomes, ingestion.FETCH_OUTCOMES_SQL),
+    (ingestion.newest_pages, ingestion.NEWEST_PAGES_SQL),
+    (ingestion.land_and_stage, ingestion.STAGED_LANDING_SQL),
     (ingestion.full_refresh, ingestion.LANDED_PERCENTILES_SQL),
     (ingestion.refresh_keep_last_good, ingestion.SNAPSHOT_FRESHNESS_SQL),
     (ingestion.resume_backfill, ingestion.BACKFILLED_PAGES_SQL),
