@@ -20,6 +20,7 @@ from mergelens.operators.joins import lookup
 from mergelens.operators.paging import fetched_pages, page_objects
 from mergelens.operators.versions import greatest_row
 from mergelens.session import no_rows
+from mergelens.sources.folders import Folder
 from mergelens.sources.tables import Table
 
 _LINE = "repository_name string, run_no int, page int, slot int, delivery string, payload string"
@@ -30,6 +31,15 @@ _SNAPSHOTS = """
 _LONGEST_FOLDER_NAME = 200
 
 
+def _parts(snapshots: DataFrame) -> DataFrame:
+    return snapshots.select("repository_name", F.explode("deliveries").alias("delivery"))
+
+
+def _delivery_names(parts: DataFrame) -> list[str]:
+    """At most one name per call of ``land``, however many repositories and objects that covered."""
+    return sorted(row.delivery for row in parts.select("delivery").distinct().collect())
+
+
 class LandingZone:
     """Raw snapshots in ``folder``, replaced or extended one repository at a time."""
 
@@ -94,10 +104,14 @@ class LandingZone:
         snapshots = self.snapshots()
         if repositories is not None:
             snapshots = snapshots.join(repositories, "repository_name", "left_semi")
-        parts = snapshots.select("repository_name", F.explode("deliveries").alias("delivery"))
-        # One name per call of ``land``, however many repositories and objects that covered.
-        in_use = parts.select("delivery").distinct().collect()
-        paths = [f"{self._deliveries}/{row.delivery}" for row in in_use]
+        parts = _parts(snapshots)
+        paths = [f"{self._deliveries}/{delivery}" for delivery in _delivery_names(parts)]
         reader = self._spark.read.schema(_LINE).options(recursiveFileLookup=True, mode="FAILFAST")
         lines = reader.json(paths) if paths else no_rows(self._spark, _LINE)
         return lookup(lines, parts, ["repository_name", "delivery"], "left_semi").drop("delivery")
+
+    def superseded(self) -> list[str]:
+        """The deliveries that no snapshot uses. Ask only while nothing is being landed."""
+        in_use = set(_delivery_names(_parts(self.snapshots())))
+        delivered = Folder(self._spark, self._deliveries).names()
+        return [f"{self._deliveries}/{delivery}" for delivery in delivered if delivery not in in_use]

@@ -61,6 +61,17 @@ def test_a_later_run_replaces_snapshots_even_by_nothing_and_leaves_others_alone(
     assert site.landed_ids() == {"alpha": [11, 12, 13], "gamma": [4]}
 
 
+def test_a_delivery_is_superseded_once_no_snapshot_uses_it(spark, site):
+    def superseded_after(*rows):
+        extract.extract_and_land(site.pages(*rows), site.registry, site.landing)
+        return LandingZone(spark, site.landing).superseded()
+
+    assert superseded_after(response("alpha", 1, [1]), response("beta", 1, [2])) == []
+    assert superseded_after(response("alpha", 1, [3], run_no=2)) == []
+    [unused] = superseded_after(response("beta", 1, [4], run_no=2))
+    assert sorted(row.id for row in spark.read.json(unused).select("payload.id").collect()) == [1, 2]
+
+
 def test_a_snapshot_is_a_json_file_of_its_own_with_every_field(site, tmp_path):
     extract.extract_and_land(site.pages(response("alpha", 1, [1, 2]), response("beta", 1, [3])), site.registry, site.landing)
     [file] = tmp_path.glob("landing/deliveries/*/snapshot=alpha/part-*")
