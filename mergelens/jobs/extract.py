@@ -17,18 +17,31 @@ def _saved_records(landing: LandingZone, fetches: DataFrame) -> DataFrame:
     return landing.snapshots().join(fetches, "repository_name", "left_semi").drop("deliveries")
 
 
+def land_latest(responses: DataFrame, fetches: DataFrame, landing_dir: str) -> DataFrame:
+    """Make each repository's last fetch its snapshot, unless a later run has been landed already.
+
+    Each run would replace the one before, so the earlier ones are not written at all.
+    """
+    landing = LandingZone(responses.sparkSession, landing_dir)
+    landed_runs = landing.snapshots().select("repository_name", F.col("run_no").alias("landed_run"))
+    latest = checkpoint(
+        paging.latest_fetches(fetches)
+        .join(landed_runs, "repository_name", "left")
+        .where(F.col("landed_run").isNull() | (F.col("run_no") >= F.col("landed_run")))
+    )
+    landing.land(responses, latest)
+    return _saved_records(landing, latest)
+
+
 def extract_and_land(
     responses: DataFrame, registry: DataFrame, landing_dir: str, max_pages: int | None = 3
 ) -> DataFrame:
     """Replace each fetched repository's snapshot by its newest ``max_pages`` pages.
 
-    Each run replaces the one before, even if it retrieved nothing, so only a repository's last run
-    is written. Returns the records saved per repository, with the reason why its fetch stopped.
+    A fetch that retrieved nothing leaves an empty snapshot; ``refresh.refresh_keep_last_good`` is the
+    cautious alternative. Returns the records saved per repository, and why its fetch stopped.
     """
-    landing = LandingZone(responses.sparkSession, landing_dir)
-    fetches = checkpoint(paging.latest_fetches(paging.fresh_fetches(responses, registry, max_pages)))
-    landing.land(responses, fetches)
-    return _saved_records(landing, fetches)
+    return land_latest(responses, paging.fresh_fetches(responses, registry, max_pages), landing_dir)
 
 
 def resume_backfill(responses: DataFrame, registry: DataFrame, landing_dir: str) -> DataFrame:

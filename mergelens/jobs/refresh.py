@@ -9,10 +9,10 @@ from operator import call
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mergelens.jobs.extract import extract_and_land
+from mergelens.jobs.extract import extract_and_land, land_latest
 from mergelens.jobs.marts import build_star_schema, export_marts, run_reports
-from mergelens.jobs.stage import stage_landed, staging_table
-from mergelens.operators import paging, staging
+from mergelens.jobs.stage import stage_changed_snapshots, stage_landed
+from mergelens.operators import paging
 from mergelens.session import checkpoint, side_by_side
 from mergelens.sources.landing import LandingZone
 from mergelens.sources.tables import Table, replace_tables
@@ -71,18 +71,10 @@ def refresh_keep_last_good(
     ``snapshot_freshness``.
     """
     spark = registry.sparkSession
-    landing = LandingZone(spark, landing_dir)
     fetches = checkpoint(paging.fresh_fetches(responses, registry, max_pages))
-    landed_runs = landing.snapshots().select("repository_name", F.col("run_no").alias("landed_run"))
-    good = checkpoint(
-        paging.latest_fetches(fetches.where(paging.succeeded()))
-        .join(landed_runs, "repository_name", "left")
-        .where(F.col("landed_run").isNull() | (F.col("run_no") >= F.col("landed_run")))
-    )
-    landing.land(responses, good)
-    staged = staging.stage(staging.parse_payloads(landing.read(good)))
-    staging_table(spark, warehouse_dir).upsert(staged, replacing=good)
     _fetch_log(spark, warehouse_dir).upsert(fetches.drop("first_page"))
+    land_latest(responses, fetches.where(paging.succeeded()), landing_dir)
+    stage_changed_snapshots(spark, landing_dir, warehouse_dir)
     return snapshot_freshness(spark, landing_dir, warehouse_dir)
 
 

@@ -27,6 +27,22 @@ def stage_landed(spark: SparkSession, landing_dir: str, warehouse_dir: str) -> D
     return staging.staging_summary(stage_parsed(raw, warehouse_dir))
 
 
+def stage_changed_snapshots(spark: SparkSession, landing_dir: str, warehouse_dir: str) -> None:
+    """Replace the staging rows of just those repositories whose snapshot is not the staged one.
+
+    The table ``staged_snapshots`` remembers what was staged and is written last, so whatever a stop
+    leaves undone is made up for by the next call.
+    """
+    landing = LandingZone(spark, landing_dir)
+    done = Table(spark, warehouse_dir, "staged_snapshots", key=["repository_name"])
+    changed = landing.snapshots().select("repository_name", "deliveries")
+    if done.exists():
+        changed = write_through(changed.join(done.read(), changed.columns, "left_anti"), "changed")
+    rows = staging.stage(staging.parse_payloads(landing.read(changed)))
+    staging_table(spark, warehouse_dir).upsert(rows, replacing=changed)
+    done.upsert(changed)
+
+
 def stage_snapshot_files(files: DataFrame, warehouse_dir: str) -> dict[str, DataFrame]:
     """Stage the JSON array files that pass validation, and nothing from the others.
 

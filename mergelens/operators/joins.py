@@ -17,7 +17,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
 
     Adaptive execution splits a hot key only if the join has its shuffles to itself. Where it shares
     them with an aggregation or a window on the same key, the key is pinned to one task. A null-safe
-    comparison hashes differently from both, which keeps the split possible.
+    comparison hashes differently from both, which keeps the split possible. Two lookups in a row on
+    the same key do share their shuffle; combine their tables with a plain join first.
     """
     aliases = {key: f"_lookup_{key}" for key in on}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
@@ -36,7 +37,11 @@ def salted_lookup(
     return salted.join(repeated, [*on, "_salt"]).drop("_salt")
 
 
+def registered_names(repositories: DataFrame) -> DataFrame:
+    """The names that have a key in the registry or in the repository dimension."""
+    return repositories.where(F.col("repository_id").isNotNull()).select("repository_name")
+
+
 def only_registered(rows: DataFrame, repositories: DataFrame) -> DataFrame:
-    """The rows whose repository has a key in the registry or in the repository dimension."""
-    keyed = repositories.where(F.col("repository_id").isNotNull()).select("repository_name")
-    return lookup(rows, keyed, ["repository_name"])
+    """The rows whose repository is among the ``registered_names``."""
+    return lookup(rows, registered_names(repositories), ["repository_name"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mergelens.functions.numbers import two_place_percentage
 from mergelens.functions.times import WEEKDAYS, weekday_index, weekday_name
-from mergelens.operators.joins import lookup, only_registered
+from mergelens.operators.joins import lookup, only_registered, registered_names
 from mergelens.operators.quantiles import cycle_time_stats, ticks_as_two_place_hours
 from mergelens.operators.ranking import top_k_of_total
 from mergelens.operators.star import Star
@@ -41,9 +41,9 @@ def _merges_by_login(star: Star) -> DataFrame:
 
 def author_merge_counts(star: Star) -> DataFrame:
     """Merges per registered repository and login, beside the sum over the repository's logins."""
-    counts = _merges_by_login(star)
+    counts = _merges_by_login(star).where(F.col("repository_name").isNotNull())
     totals = counts.groupBy(*_REPOSITORY).agg(F.sum("merged_prs").alias("repo_total_merged"))
-    return lookup(counts, star.registered(totals), _REPOSITORY)
+    return lookup(counts, totals.join(registered_names(star.dim_repositories), _REPOSITORY), _REPOSITORY)
 
 
 def top_contributors(star: Star, k: int = 5) -> DataFrame:

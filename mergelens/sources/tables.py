@@ -34,8 +34,9 @@ class Table:
     """The table ``name`` in ``folder``. ``key`` names the columns by which ``upsert`` replaces."""
 
     def __init__(self, spark: SparkSession, folder: str, name: str, key: Sequence[str] = ()):
+        self.path = f"{folder}/{name}"
         self._spark = spark
-        self._folder = Folder(spark, f"{folder}/{name}")
+        self._folder = Folder(spark, self.path)
         self._key = list(key)
 
     def _writes(self) -> list[str]:
@@ -52,7 +53,7 @@ class Table:
         return current
 
     def _path(self, write: str) -> str:
-        return f"{self._folder.path}/{write}"
+        return f"{self.path}/{write}"
 
     def _next_number(self) -> int:
         return max(map(_number, self._writes()), default=0) + 1
@@ -76,7 +77,7 @@ class Table:
         """The rows as of now. Later writes do not disturb the returned DataFrame."""
         writes = self._current_writes()
         if not writes:
-            raise FileNotFoundError(f"No table has been stored in {self._folder.path}")
+            raise FileNotFoundError(f"No table has been stored in {self.path}")
         full = self._spark.read.parquet(self._path(writes[0]))
         if len(writes) == 1:
             return full
@@ -106,7 +107,7 @@ class Table:
         changed row.
         """
         if not self._key:
-            raise ValueError(f"{self._folder.path} has no key to upsert by")
+            raise ValueError(f"{self.path} has no key to upsert by")
         writes = self._current_writes()
         if not writes:
             self.replace(rows)

@@ -16,6 +16,7 @@ from mergelens.operators.quantiles import cycle_time_stats, cycle_time_ticks, ti
 from mergelens.operators.ranking import top_k
 from mergelens.operators.staging import flatten
 from mergelens.sources.tables import Table
+from mergelens.streaming.repeats import drop_repeats, thin_out
 from mergelens.streaming.runner import start_appending, start_publishing, start_upserting
 
 DAILY_THROUGHPUT = "daily_throughput"
@@ -34,10 +35,9 @@ def start_daily_throughput(
         F.lit("merged"),
         F.col("merged_at").cast("date"),
     )
+    events = updates.select("repository_name", "id", F.explode(dates).alias("event", "activity_date"))
     daily = (
-        updates.select("repository_name", "id", F.explode(dates).alias("event", "activity_date"))
-        .where(F.col("activity_date").isNotNull())
-        .dropDuplicates()
+        drop_repeats(events.where(F.col("activity_date").isNotNull()), events.columns)
         .groupBy(*key)
         .agg(*(F.count_if(F.col("event") == event).alias(event) for event in ("opened", "merged")))
     )
@@ -77,11 +77,9 @@ def start_leaderboard(
             )
         )
 
+    merges = flatten(updates).where(F.col("is_merged") & F.col("author_id").isNotNull())
     counts = (
-        flatten(updates)
-        .where(F.col("is_merged") & F.col("author_id").isNotNull())
-        .select(*author, "pr_id")
-        .dropDuplicates()
+        drop_repeats(merges.select(*author, "pr_id"), [*author, "pr_id"])
         .withColumn("author_id", F.explode(F.array("author_id", F.lit(None))))
         .groupBy(*author)
         .agg(F.count("*").alias("merged_prs"))
@@ -105,7 +103,7 @@ def start_slow_merge_alerts(
     merge = ["pr_id", "repository_name", "created_at", "merged_at"]
     merges = flatten(updates).where("is_merged").select(*merge, "cycle_time_hours")
     alerts = (
-        salted_lookup(merges, limits.read(), ["repository_name"], spread_by="pr_id")
+        salted_lookup(thin_out(merges, merge), limits.read(), ["repository_name"], spread_by="pr_id")
         .where(cycle_time_ticks() > F.col("p90"))
         .select(*merge, "cycle_time_hours", ticks_as_hours("p90").alias("p90_hrs"))
         .dropDuplicates(merge)

@@ -11,6 +11,7 @@ from mergelens.functions.times import hour_start
 from mergelens.operators.joins import salted_lookup
 from mergelens.operators.paging import OK, RATE_LIMITED, RESPONSE, with_verdict
 from mergelens.operators.staging import flatten
+from mergelens.streaming.repeats import drop_repeats
 from mergelens.streaming.runner import start_appending, start_upserting
 
 STAGED_PAGES = "stg_page_records"
@@ -27,7 +28,7 @@ def start_staging(
     holds nothing but the key of each response.
     """
     objects = parse_objects(F.col("body")).alias("objects")
-    pages = responses.where(F.col("status") == OK).select(*RESPONSE, objects).dropDuplicates(RESPONSE)
+    pages = drop_repeats(responses.where(F.col("status") == OK).select(*RESPONSE, objects), RESPONSE)
     names = registry.select("full_name", "repository_name")
     origin = ["repository_name", "run_no", "page"]
     raw = (
@@ -52,15 +53,14 @@ def start_staging(
 def start_quarantine(responses: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Append each failed or unreadable response, once, unchanged and with its verdict."""
     failed = with_verdict(responses).where(~F.col("verdict").isin("ok", "end")).drop("records")
-    return start_appending(failed.dropDuplicates(RESPONSE), folder, QUARANTINED_RESPONSES, every)
+    return start_appending(drop_repeats(failed, RESPONSE), folder, QUARANTINED_RESPONSES, every)
 
 
 def start_fetch_health(responses: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep count of responses, rate limits, failures and the lowest quota per clock hour."""
     is_limited = F.col("status").isin(*RATE_LIMITED)
     hourly = (
-        responses.drop("body")
-        .dropDuplicates(RESPONSE)
+        drop_repeats(responses.drop("body"), RESPONSE)
         .groupBy(hour_start(F.col("fetched_at")).alias("hour_start"))
         .agg(
             F.count("*").alias("responses"),

@@ -38,14 +38,17 @@ def site(spark, tmp_path):
 
 
 @contextmanager
-def stopped_before_the_snapshots_are_switched():
-    """The new files are complete, but the job dies before it can record them."""
+def stopped_before_writing(table_name):
+    """Let a job die at the moment when it is about to write to that table."""
+    write = Table._write
 
-    def stop(*arguments, **options):
-        raise InterruptedError
+    def write_unless_fatal(table, *arguments):
+        if table.path.endswith(f"/{table_name}"):
+            raise InterruptedError
+        return write(table, *arguments)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "upsert", stop)
+        patch.setattr(Table, "_write", write_unless_fatal)
         yield
 
 
@@ -109,11 +112,12 @@ def test_a_failed_late_or_interrupted_fetch_keeps_the_last_good_snapshot(spark,
         response("beta", 1, [], run_no=3),
         response("gamma", 1, [4, 5], run_no=3),
     ]
-    with stopped_before_the_snapshots_are_switched():
+    with stopped_before_writing("snapshots"):
         run(*third)
     assert site.landed_ids() == {"alpha": [1], "beta": [2], "gamma": [3]}
 
-    run(*third)
+    with stopped_before_writing("stg_pull_requests"):
+        run(*third)
     freshness = run(response("gamma", 1, [9], run_no=1))
     assert sorted(rows_of(freshness)) == [("alpha", 2, True, 1), ("beta", 3, False, 0), ("gamma", 3, False, 2)]
     assert site.landed_ids() == {"alpha": [1], "gamma": [4, 5]}
@@ -135,7 +139,7 @@ def test_a_backfill_resumes_from_its_stored_cursors_and_lands_each_page_once(sit
         response("alpha", 2, [2, 3], run_no=2),
         response("beta", 1, [92], run_no=2),
     )
-    with stopped_before_the_snapshots_are_switched():
+    with stopped_before_writing("snapshots"):
         extract.resume_backfill(second, site.registry, site.landing)
     for _ in range(2):
         saved = extract.resume_backfill(first.union(second), site.registry, site.landing)
