@@ -132,7 +132,8 @@ def _fetches(command: ArgumentParser, pages: int | None) -> ArgumentParser:
     command.add_argument("--responses", metavar="PATH", help="recorded responses to use instead of the API")
     command.add_argument("--pages", type=_page_limit, default=pages, help="pages per repository, or 'all'")
     command.add_argument("--connections", type=int, default=api.Pacing().connections)
-    command.add_argument("--run-no", type=int, default=int(time.time() // 60), help="must rise from run to run")
+    this_minute = int(time.time() // 60)
+    command.add_argument("--run-no", type=int, default=this_minute, help="must rise from run to run")
     return _takes_registry(command)
 
 

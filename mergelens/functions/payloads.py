@@ -25,15 +25,11 @@ _STRICT_JSON = {
 # The API's time format, as in 2024-01-31T09:00:00Z.
 _API_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
 
-# The JSON types by a value's first character. Any other character opens a number.
-_TYPE_BY_OPENING = {
-    '"': "string",
-    "{": "object",
-    "[": "array",
-    "t": "boolean",
-    "f": "boolean",
-    "n": "null",
-}
+# A JSON string, with what stands between its quotes as the first group.
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+
+# The JSON types by a value's first character, strings being marked "s". Others open a number.
+_TYPE_BY_OPENING = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
 
 
 def api_time(text: Column) -> Column:
@@ -103,14 +99,23 @@ def has_bad_value(parsed: Column) -> Column:
     return reduce(or_, bad_times, parsed["_corrupt_record"].isNotNull())
 
 
-def untyped_objects(text: Column) -> Column:
-    """Each object of a JSON array as a map of variants, for when no field is known in advance."""
-    return _parse_array(text, "map<string, variant>")
+def marked_objects(text: Column) -> Column:
+    """Each object of a JSON array as a map of texts, for when no field is known in advance.
+
+    As text, the number 7 and the string "7" are alike, so every string is first marked with a leading
+    "s". ``field_name`` and ``json_type`` read the entries.
+    """
+    return _parse_array(F.regexp_replace(text, _JSON_STRING, '"s$1"'), "map<string, string>")
+
+
+def field_name(marked_key: Column) -> Column:
+    """The name of a field of ``marked_objects``."""
+    return F.substr(marked_key, F.lit(2))
 
 
-def json_type(value: Column) -> Column:
-    """The JSON type of a variant: string, number, boolean, object, array or null."""
-    opening = F.substring(F.coalesce(F.to_json(value), F.lit("null")), 1, 1)
+def json_type(marked_value: Column) -> Column:
+    """The type of a value of ``marked_objects``: string, number, boolean, object, array or null."""
+    opening = F.substring(F.coalesce(marked_value, F.lit("null")), 1, 1)
     types = F.create_map(*map(F.lit, chain.from_iterable(_TYPE_BY_OPENING.items())))
     return F.coalesce(F.try_element_at(types, opening), F.lit("number"))
 

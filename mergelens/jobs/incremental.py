@@ -139,11 +139,13 @@ def refresh_cycle_time_report(
     """
     sightings = _table(updates, warehouse_dir, "pr_sightings")
     sightings.upsert(_sightings(updates))
-    seen_under = lookup(sightings.read(), flatten(updates).select("pr_id").distinct(), ["pr_id"], "left_semi")
+    updated_ids = flatten(updates).select("pr_id").distinct()
+    seen_under = lookup(sightings.read(), updated_ids, ["pr_id"], "left_semi")
     touched = write_through(seen_under.select("repository_name").distinct(), "touched")
 
     fact = _table(updates, warehouse_dir, "fact_pull_requests").read()
-    figures = reports.cycle_time_percentiles(lookup(fact, touched, ["repository_name"], "left_semi"), registry)
+    their_facts = lookup(fact, touched, ["repository_name"], "left_semi")
+    figures = reports.cycle_time_percentiles(their_facts, registry)
     report = _table(updates, warehouse_dir, "cycle_time_percentiles")
     report.upsert(figures.withColumn("refreshed", F.lit(True)), replacing=touched)
     return report.read()

@@ -52,8 +52,9 @@ def full_refresh(
         accounts["mart_row_counts"] = build_star_schema(registry, warehouse_dir)
     if "export" in stages:
         accounts["export_sizes"] = export_marts(spark, warehouse_dir, export_dir)
-    last_steps = [partial(replace_tables, warehouse_dir, accounts), partial(run_reports, spark, warehouse_dir)]
-    stored_accounts, reports = side_by_side(spark, call, last_steps)
+    store_accounts = partial(replace_tables, warehouse_dir, accounts)
+    report = partial(run_reports, spark, warehouse_dir)
+    stored_accounts, reports = side_by_side(spark, call, [store_accounts, report])
     return stored_accounts | reports
 
 

@@ -71,6 +71,18 @@ def _frequent_terms(training: DataFrame) -> list[str]:
     return [row.term for row in frequent.limit(_VOCABULARY_SIZE).collect()]
 
 
+def _with_features(examples: DataFrame, training: DataFrame, mean: float) -> DataFrame:
+    """Add the ``features`` vector, which draws on ``training`` and on nothing else but the row."""
+    rows = examples
+    for key in _TRACK_RECORDS:
+        rows = _with_track_record(rows, training, key, mean)
+    inputs = [name for name in rows.columns if name not in examples.columns]
+    if vocabulary := _frequent_terms(training):
+        rows = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "bag").transform(rows)
+        inputs.append("bag")
+    return VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
+
+
 def _learn_and_score(
     latest: DataFrame,
     cutoff: date,
@@ -100,16 +112,9 @@ def _learn_and_score(
         constant = F.lit(mean).cast("double").alias("estimate")
         return examples.where(~is_training).select("pr_id", "actual", constant)
 
-    described = examples
-    for key in _TRACK_RECORDS:
-        described = _with_track_record(described, training, key, mean)
-    inputs = [name for name in described.columns if name not in examples.columns]
-    if vocabulary := _frequent_terms(training):
-        described = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "bag").transform(described)
-        inputs.append("bag")
-    described = VectorAssembler(inputCols=inputs, outputCol="features").transform(described)
-
-    model = estimator.fit(write_through(described.where(is_training).select("features", "label"), "training"))
+    columns = ["pr_id", "fold", "actual", "label", "features"]
+    described = write_through(_with_features(examples, training, mean).select(*columns), "features")
+    model = estimator.fit(described.where(is_training))
     scored = model.transform(described.where(~is_training))
     return scored.select("pr_id", "actual", estimate.alias("estimate"))
 
@@ -128,9 +133,9 @@ def merge_outcome_model(latest: DataFrame, cutoff: date) -> DataFrame:
         estimator=LogisticRegression(regParam=0.006, elasticNetParam=0.8, maxIter=30, tol=1e-5),
         estimate=vector_to_array(F.col("probability"))[1],
     )
-    probability = F.coalesce("estimate", F.lit(0.5))
-    bounded = F.least(F.greatest(probability, F.lit(_LEAST_PROBABILITY)), F.lit(1 - _LEAST_PROBABILITY))
-    return scored.select("pr_id", F.col("actual").alias("was_merged"), bounded.alias("merge_probability"))
+    not_too_low = F.greatest(F.coalesce("estimate", F.lit(0.5)), F.lit(_LEAST_PROBABILITY))
+    bounded = scored.withColumn("estimate", F.least(not_too_low, F.lit(1 - _LEAST_PROBABILITY)))
+    return bounded.toDF("pr_id", "was_merged", "merge_probability")
 
 
 def cycle_time_model(latest: DataFrame, cutoff: date) -> DataFrame:
@@ -148,5 +153,5 @@ def cycle_time_model(latest: DataFrame, cutoff: date) -> DataFrame:
         estimator=LinearRegression(regParam=0.01, elasticNetParam=0.8, solver="normal"),
         estimate=F.col("prediction"),
     )
-    predicted = F.expm1(F.greatest("estimate", F.lit(0.0)))
-    return scored.select("pr_id", F.col("actual").alias("actual_hours"), predicted.alias("predicted_hours"))
+    predicted = scored.withColumn("estimate", F.expm1(F.greatest("estimate", F.lit(0.0))))
+    return predicted.toDF("pr_id", "actual_hours", "predicted_hours")

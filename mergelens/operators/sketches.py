@@ -13,6 +13,12 @@ from mergelens.operators.joins import only_registered
 from mergelens.operators.ranking import running_totals
 from mergelens.operators.reports import PERCENTILE_COLUMNS
 from mergelens.operators.staging import flatten
+from mergelens.session import task_count
+
+
+def _for_sketching(rows: DataFrame) -> DataFrame:
+    """A hot group's task merges one sketch per partition, so their number must not grow with the data."""
+    return rows.coalesce(task_count(rows.sparkSession))
 
 
 def approx_cycle_time_percentiles(
@@ -24,7 +30,7 @@ def approx_cycle_time_percentiles(
     """
     merged = only_registered(fact.where("is_merged"), repositories)
     fractions = [percent / 100 for percent in PERCENTILE_COLUMNS]
-    summaries = merged.rollup("repository_name").agg(
+    summaries = _for_sketching(merged).rollup("repository_name").agg(
         F.count("*").alias("merged_prs_count"),
         F.percentile_approx("cycle_time_hours", fractions, accuracy).alias("estimates"),
     )
@@ -42,7 +48,7 @@ def approx_active_contributors(raw: DataFrame, lg_buckets: int = 15) -> DataFram
     union of those. At the default size the standard error is 0.6 percent.
     """
     monthly = (
-        flatten(raw)
+        _for_sketching(flatten(raw))
         .where(F.col("author_id").isNotNull())
         .groupBy("repository_name", month_start(F.col("created_at")).alias("month"))
         .agg(F.hll_sketch_agg("author_id", lg_buckets).alias("sketch"))
@@ -72,7 +78,8 @@ def approx_heavy_contributors(raw: DataFrame, share: float = 0.005) -> DataFrame
     merged = flatten(raw).where(F.col("is_merged") & F.col("author_id").isNotNull())
     frequent = F.call_function("approx_top_k", "author_id", F.lit(candidates), F.lit(tracked))
     return (
-        merged.agg(frequent.alias("frequent"), F.count("*").alias("total_merges"))
+        _for_sketching(merged)
+        .agg(frequent.alias("frequent"), F.count("*").alias("total_merges"))
         .select(F.inline("frequent").alias("author_id", "estimated_merges"), "total_merges")
         .where(F.col("estimated_merges") >= 0.9 * share * F.col("total_merges"))
     )

@@ -50,9 +50,11 @@ def accepted_pull_requests(inspected: DataFrame) -> DataFrame:
 
 def payload_field_profile(files: DataFrame) -> DataFrame:
     """Which top-level fields and JSON types the readable files hold, to reveal schema drift."""
+    objects = F.explode(payloads.marked_objects(F.col("content"))).alias("fields")
+    name, kind = payloads.field_name(F.col("key")), payloads.json_type(F.col("value"))
     return (
-        files.select("repository_name", F.explode(payloads.untyped_objects(F.col("content"))).alias("fields"))
-        .select("repository_name", F.explode("fields").alias("field_name", "value"))
-        .groupBy("field_name", payloads.json_type(F.col("value")).alias("json_type"))
+        files.select("repository_name", objects)
+        .select("repository_name", F.explode("fields"))
+        .groupBy(name.alias("field_name"), kind.alias("json_type"))
         .agg(F.count("*").alias("objects"), F.count_distinct("repository_name").alias("files"))
     )

@@ -147,7 +147,9 @@ def stream_slow_merge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SLOW_MERGE_ALERTS_SQL = f"""
 WITH {FLAT_CTE}, {POLLED_CTE},
-limits AS (SELECT repository_name, {percentile_sql("hundredths", 90)} AS p90 FROM flat GROUP BY repository_name)
+limits AS (
+    SELECT repository_name, {percentile_sql("hundredths", 90)} AS p90 FROM flat GROUP BY repository_name
+)
 SELECT DISTINCT pr_id, repository_name, created_at, merged_at, cycle_time_hours, p90 / 10000 AS p90_hrs
 FROM polled JOIN limits USING (repository_name) WHERE 100 * hundredths > p90
 """

@@ -72,6 +72,11 @@ def write_through(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def task_count(spark: SparkSession) -> int:
+    """A number of tasks that keeps the cluster busy and does not depend on the size of any input."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty, and so drops from joins and unions."""
     return spark.range(1).limit(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>")))

@@ -7,13 +7,14 @@ is decided later by ``operators.paging``, in the same way for live and for recor
 from __future__ import annotations
 
 import json
+import math
 import os
 import sys
 import time
 from collections.abc import Callable, Iterable, Iterator
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 from http.client import HTTPException
-from itertools import count
+from itertools import batched, count
 from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import quote, urlencode
@@ -28,7 +29,7 @@ from pyspark.sql.types import StructType
 
 from mergelens.operators.paging import OK
 from mergelens.schemas import API_PAGES
-from mergelens.session import write_through
+from mergelens.session import scratch_folder, write_through
 
 # The list call: its host, its media type, and a query for all states, 50 a page, newest first.
 API_URL = "https://api.github.com"
@@ -55,8 +56,10 @@ Transport = Callable[[str, int], Response]
 
 
 def page_request(full_name: str, page: int, api_url: str = API_URL) -> Request:
-    """The request for one page. The token is optional and comes from the executor's environment,
-    so that it never appears in a plan or an event log; it is not passed on to redirects.
+    """The request for one page.
+
+    The token is optional. It comes from the executor's environment, so that it never appears in a
+    plan or an event log, and it is not passed on to redirects.
     """
     query = urlencode({**LIST_QUERY, "page": page})
     request = Request(f"{api_url}/repos/{quote(full_name)}/pulls?{query}")
@@ -134,40 +137,50 @@ def walk_pages(
             return
 
 
+def _record_walks(
+    work: Iterable[dict], run_no: int, max_pages: int | None, transport: Transport, pacing: Pacing
+) -> Iterator[dict]:
+    """Walk one repository after the other, and yield each response as a row of ``api_pages``."""
+    for wanted in work:
+        first = wanted["first_page"]
+        pages = count(first) if max_pages is None else range(first, first + max_pages)
+        for page, response in walk_pages(transport, wanted["full_name"], pages, pacing):
+            now = datetime.now(UTC).replace(tzinfo=None)
+            yield {**wanted, **response._asdict(), "run_no": run_no, "page": page, "fetched_at": now}
+
+
 def fetch_responses(
     repositories: DataFrame,
     run_no: int,
     max_pages: int | None = 3,
     transport: Transport | None = None,
     pacing: Pacing = Pacing(),
+    repositories_per_task: int = 1000,
 ) -> DataFrame:
     """Fetch up to ``max_pages`` pages of every ``full_name`` in ``repositories``.
 
-    An optional ``first_page`` column says where a repository starts. The repositories are dealt to
-    ``pacing.connections`` tasks, since the quota and not the cluster limits the speed. Responses are
-    written to the shared folder as they come, so later actions and lost executors cost no requests.
+    An optional ``first_page`` column says where a repository starts. The quota, not the cluster,
+    limits the speed, so the work runs in waves of ``pacing.connections`` tasks. Each wave is written
+    to the shared folder: reading the result costs no requests, and a lost executor only its task's.
     """
-    transport = transport or over_http()
+    spark, transport = repositories.sparkSession, transport or over_http()
     layout = to_arrow_schema(StructType.fromDDL(API_PAGES))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        recorded = []
-        for wanted in (row for batch in batches for row in batch.to_pylist()):
-            first = wanted["first_page"]
-            pages = count(first) if max_pages is None else range(first, first + max_pages)
-            for page, response in walk_pages(transport, wanted["full_name"], pages, pacing):
-                now = datetime.now(timezone.utc).replace(tzinfo=None)
-                recorded.append(
-                    {**wanted, **response._asdict(), "run_no": run_no, "page": page, "fetched_at": now}
-                )
-                if len(recorded) == _RESPONSES_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(recorded, schema=layout)
-                    recorded = []
-        yield pa.RecordBatch.from_pylist(recorded, schema=layout)
+        work = (row for batch in batches for row in batch.to_pylist())
+        recorded = _record_walks(work, run_no, max_pages, transport, pacing)
+        for rows in batched(recorded, _RESPONSES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(rows), schema=layout)
 
     # Sent by value, so that the executors need no copy of this package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
     start = F.col("first_page") if "first_page" in repositories.columns else F.lit(1)
-    work = repositories.groupBy("full_name").agg(F.min(start).alias("first_page"))
-    responses = work.repartition(pacing.connections, "full_name").mapInArrow(fetch, API_PAGES)
-    return write_through(responses, "responses")
+    wanted = repositories.groupBy("full_name").agg(F.min(start).alias("first_page"))
+    waves = max(1, math.ceil(wanted.count() / (pacing.connections * repositories_per_task)))
+    dealt = wanted.withColumn("wave", F.pmod(F.xxhash64("full_name"), F.lit(waves)))
+    planned, folder = write_through(dealt.orderBy("wave"), "waves"), scratch_folder(spark, "responses")
+    for wave in range(waves):
+        tasks = planned.where(F.col("wave") == wave).repartition(pacing.connections, "full_name")
+        tasks.mapInArrow(fetch, API_PAGES).write.mode("append").parquet(folder)
+    return spark.read.schema(API_PAGES).parquet(folder)

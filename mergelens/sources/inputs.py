@@ -21,7 +21,7 @@ INPUT_SCHEMAS = {
 }
 
 # Snapshot files are called raw_<repository>_prs.json, or just <repository>.json.
-_SNAPSHOT_FILE = r"^(?:raw_(.+)_prs|(.+))\.json$"
+_SNAPSHOT_FILE = r"^(?:raw_(.*)_prs|(.+))\.json$"
 
 
 def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -64,8 +64,9 @@ def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     scan = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(folder)
     read = scan.withColumn("file", F.substring_index("path", "/", -1))
-    listing = pa.array([unquote(path.rpartition("/")[2]) for path in scan.inputFiles()], pa.string())
-    skipped = spark.createDataFrame(pa.table({"file": listing})).join(read.select("file"), "file", "left_anti")
+    names = pa.array([unquote(path.rpartition("/")[2]) for path in scan.inputFiles()], pa.string())
+    listed = spark.createDataFrame(pa.table({"file": names}))
+    skipped = listed.join(read.select("file"), "file", "left_anti")
     files = read.unionByName(skipped.withColumn("content", F.lit(b"")), allowMissingColumns=True)
 
     name = F.regexp_replace("file", _SNAPSHOT_FILE, "$1$2")

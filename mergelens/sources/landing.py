@@ -2,8 +2,8 @@
 
 ::
 
-    deliveries/<delivery>/snapshot=<repository>/part-*    JSON Lines, one fetched object per line
-    snapshots/                                            which deliveries make up each snapshot
+    deliveries/<delivery>/shard=<n>/snapshot=<repository>/    JSON Lines, one fetched object per line
+    snapshots/                                                which deliveries make up each snapshot
 
 Files are written first and become part of a snapshot with one write to the ``snapshots`` table. A
 stop in between leaves every previous snapshot readable and complete.
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from mergelens.operators.joins import lookup
 from mergelens.operators.paging import fetched_pages, page_objects
 from mergelens.operators.versions import greatest_row
-from mergelens.session import no_rows
+from mergelens.session import no_rows, task_count
 from mergelens.sources.folders import Folder
 from mergelens.sources.tables import Table
 
@@ -29,6 +29,7 @@ _SNAPSHOTS = """
     records bigint, deliveries array<string>
 """
 _LONGEST_FOLDER_NAME = 200
+_PAGES_PER_SHARD = 512
 
 
 def _parts(snapshots: DataFrame) -> DataFrame:
@@ -84,16 +85,25 @@ class LandingZone:
         )
 
     def _write_files(self, pages: DataFrame, delivery: str) -> None:
-        """One folder per repository. Rebalancing gives a small one one file and a large one many."""
+        """Give a small repository one file, and deal a large one's pages to many shards.
+
+        A shard is one task's folder. Their number is fixed rather than adaptive, because the cost
+        lies in the files and not in the bytes. A name that is unsafe in a path is hashed there.
+        """
+        shards = task_count(self._spark)
         name = F.col("repository_name")
         is_plain = name.rlike(rf"\A[\w.-]{{1,{_LONGEST_FOLDER_NAME}}}\z")
-        placed = pages.withColumn("snapshot", F.when(is_plain, name).otherwise(F.sha1(name)))
+        folders = {
+            "shard": F.pmod(F.hash(name, F.floor(F.col("page") / _PAGES_PER_SHARD)), F.lit(shards)),
+            "snapshot": F.when(is_plain, name).otherwise(F.sha1(name)),
+        }
+        placed = pages.withColumns(folders).repartitionById(shards, "shard")
         origin = F.to_json(
             F.struct("repository_name", "run_no", "page", "slot", F.lit(delivery).alias("delivery"))
         )
         line = F.concat(F.rtrim(origin, F.lit("}")), F.lit(',"payload":'), "payload", F.lit("}"))
-        objects = page_objects(placed.hint("rebalance", "snapshot").sortWithinPartitions("snapshot"))
-        writer = objects.select("snapshot", line.alias("line")).write.partitionBy("snapshot")
+        objects = page_objects(placed.sortWithinPartitions(*folders, "page"))
+        writer = objects.select(*folders, line.alias("line")).write.partitionBy(*folders)
         writer.text(f"{self._deliveries}/{delivery}")
 
     def read(self, repositories: DataFrame | None = None) -> DataFrame:

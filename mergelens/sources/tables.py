@@ -24,6 +24,7 @@ from mergelens.sources.folders import Folder
 
 _WRITE = re.compile(r"(\d+)-(full|patch)")
 _PATCHES_BETWEEN_SIZE_CHECKS = 8
+_MOST_PATCHES = 512
 
 
 def _number(write: str) -> int:
@@ -102,9 +103,8 @@ class Table:
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Replace the rows of every key in ``rows``; keys only in ``replacing`` lose their rows.
 
-        Only the change is written, and repeating it has no further effect. The table is rewritten
-        when its patches have grown to half its size, which keeps reads cheap at a constant cost per
-        changed row.
+        Only the change is written, and repeating it has no further effect. To keep reads cheap, the
+        table is rewritten when its patches have grown to half its size or have become very many.
         """
         if not self._key:
             raise ValueError(f"{self.path} has no key to upsert by")
@@ -122,7 +122,7 @@ class Table:
 
         if len(writes) % _PATCHES_BETWEEN_SIZE_CHECKS == 0:
             full_size, *patch_sizes = map(self._folder.bytes_in, self._current_writes())
-            if 2 * sum(patch_sizes) >= full_size:
+            if 2 * sum(patch_sizes) >= full_size or len(patch_sizes) >= _MOST_PATCHES:
                 self.replace(self.read().hint("rebalance"))
 
 

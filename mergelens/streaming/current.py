@@ -36,7 +36,7 @@ def start_current_state(updates: DataFrame, folder: str, every: str | None = Non
 def start_repository_kpis(
     updates: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each repository's tallies of current versions; ``repository_kpis`` reads them.
+    """Keep each repository's figures over its current versions; read them with ``repository_kpis``.
 
     A ledger remembers what each pull request has added to its repository. A batch takes that back
     and adds the newer version, so only touched repositories are written. Tallies carry the id of the
@@ -48,6 +48,10 @@ def start_repository_kpis(
     tallies = Table(spark, folder, REPOSITORY_KPIS, ["repository_name"])
     sums = [F.sum(name).alias(name) for name in _TALLIES]
     shares = ["repository_name", *_TALLIES]
+    ratios = {
+        "merge_rate_pct": percentage(F.col("merged_prs"), F.col("total_prs")),
+        "avg_cycle_time_hours": F.try_divide("total_hundredths", "merged_prs") / 100,
+    }
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         before = ledger.rows_of(batch, like=batch)
@@ -64,7 +68,7 @@ def start_repository_kpis(
             .groupBy("repository_name")
             .agg(*sums, F.max("batch_id").alias("batch_id"))
             .where(~F.col("batch_id").eqNullSafe(batch_id))
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .withColumns({"batch_id": F.lit(batch_id).cast("long"), **ratios})
         )
         ledger.upsert(after)
 
@@ -82,15 +86,8 @@ def start_repository_kpis(
 
 
 def repository_kpis(tallies: DataFrame) -> DataFrame:
-    """Volume, open count, merge rate and mean cycle time from the published tallies."""
-    return tallies.where(F.col("total_prs") > 0).select(
-        "repository_name",
-        "total_prs",
-        "open_prs",
-        "merged_prs",
-        percentage(F.col("merged_prs"), F.col("total_prs")).alias("merge_rate_pct"),
-        (F.try_divide("total_hundredths", "merged_prs") / 100).alias("avg_cycle_time_hours"),
-    )
+    """The published table without its bookkeeping, and without repositories that have emptied."""
+    return tallies.where(F.col("total_prs") > 0).drop("total_hundredths", "batch_id")
 
 
 def start_stalled_prs(

@@ -21,7 +21,8 @@ def walk(answers, pages=range(1, 10), connections=4):
     """The pages that were requested, and the pauses that were taken."""
     pauses = []
     pacing = Pacing(connections, sleep=pauses.append)
-    return [page for page, _ in api.walk_pages(lambda _, page: answers[page - 1], "a/b", pages, pacing)], pauses
+    walked = api.walk_pages(lambda _, page: answers[page - 1], "a/b", pages, pacing)
+    return [page for page, _ in walked], pauses
 
 
 def test_a_request_asks_for_all_states_newest_first_fifty_at_a_time(monkeypatch):
@@ -73,10 +74,10 @@ def test_no_page_past_the_limit_is_requested():
 
 
 @pytest.mark.parametrize(
-    "bad", [Response(403, "[{}]"), Response(429, None), Response(500, ""), Response(200, "[{"), Response(200, "[1]")]
+    ("status", "body"), [(403, "[{}]"), (429, None), (500, ""), (200, "[{"), (200, "[1]")]
 )
-def test_a_bad_response_stops_the_walk_without_a_retry(bad):
-    assert walk([FULL, bad, FULL])[0] == [1, 2]
+def test_a_bad_response_stops_the_walk_without_a_retry(status, body):
+    assert walk([FULL, Response(status, body), FULL])[0] == [1, 2]
 
 
 def test_a_connection_waits_for_the_refill_when_the_shared_quota_runs_low():
@@ -96,7 +97,9 @@ def test_every_repository_is_fetched_once_however_often_the_result_is_read(spark
         return Response(200, "[{}, {}]" if full_name == "acme/large" or page == 1 else "[]", 90 - page)
 
     tracked = frame(spark, "repo_registry", registry("large", "small", "gone"))
-    responses = api.fetch_responses(tracked, 7, max_pages=70, transport=transport, pacing=Pacing(2, 0))
+    responses = api.fetch_responses(
+        tracked, 7, max_pages=70, transport=transport, pacing=Pacing(2, 0), repositories_per_task=1
+    )
     assert responses.count() == 73
     assert sorted(rows_of(fetch_outcomes(responses, max_pages=70))) == [
         ("acme/gone", 7, 1, "http_error", 0, None),

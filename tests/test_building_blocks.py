@@ -68,7 +68,8 @@ def test_size_classes_answer_like_a_full_ranking(spark):
         return 1 + sum(100 * so_far < 80 * sums[-1] for so_far in sums), sums[:3][-1]
 
     table = spark.createDataFrame([(k, v) for k in groups for v in groups[k]], "key string, merges long")
-    result = size_classes(table, ["key"], "merges").groupBy("key").agg(members_to_reach(80), F.sum(amount_of_top(3)))
+    classes = size_classes(table, ["key"], "merges")
+    result = classes.groupBy("key").agg(members_to_reach(80), F.sum(amount_of_top(3)))
     assert_same_rows(rows_of(result), [(key, *answers(amounts)) for key, amounts in groups.items()])
 
 
@@ -78,8 +79,9 @@ def test_components_of_a_long_chain_a_hub_a_ring_and_a_loner(spark):
     ring = [(2000, 2001), (2001, 2002), (2002, 2000), (2002, 2000), (3000, 3000)]
     expected = [set(range(500)), set(range(1000, 1300)), {2000, 2001, 2002}, {3000}]
     nodes = spark.createDataFrame([(node,) for group in expected for node in group], "node long")
+    edges = spark.createDataFrame(chain + hub + ring, "a long, b long")
     found = defaultdict(set)
-    for node, component in rows_of(with_component(nodes, "node", spark.createDataFrame(chain + hub + ring, "a long, b long"))):
+    for node, component in rows_of(with_component(nodes, "node", edges)):
         found[component].add(node)
     assert sorted(found.values(), key=min) == expected
 
@@ -99,9 +101,8 @@ def test_tiles_count_each_shared_contributor_once(spark):
 def test_lookup_matches_null_keys(spark):
     rows = spark.createDataFrame([(None, 1), ("a", 2), ("", 3)], "key string, value int")
     table = spark.createDataFrame([(None, "nothing"), ("a", "letter")], "key string, label string")
-    assert_same_rows(
-        rows_of(lookup(rows, table, ["key"], "left")), [(None, 1, "nothing"), ("a", 2, "letter"), ("", 3, None)]
-    )
+    joined = lookup(rows, table, ["key"], "left")
+    assert_same_rows(rows_of(joined), [(None, 1, "nothing"), ("a", 2, "letter"), ("", 3, None)])
 
 
 def test_salting_spreads_one_key_and_keeps_every_row(spark):

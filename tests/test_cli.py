@@ -25,7 +25,8 @@ def test_the_stages_one_by_one_from_responses_to_the_dashboard(spark, tmp_path,
     pages = [response("alpha", 1, [2, 4, 200]), response("beta", 1, [1])]
     write_tables(tmp_path, api_pages=pages, repo_registry=registry("alpha", "beta"))
 
-    assert "|alpha " in run("extract --responses @api_pages.parquet --repository acme/alpha acme/beta --landing @raw")
+    saved = run("extract --responses @api_pages.parquet --repository acme/alpha acme/beta --landing @raw")
+    assert "|alpha " in saved
     assert "|68.67 " in run("stage --landing @raw --warehouse @warehouse")
     assert "|fact_pull_requests|4 " in run("model --registry @repo_registry.parquet --warehouse @warehouse")
     assert "size_kb" in run("export --warehouse @warehouse --export @export")

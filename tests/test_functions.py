@@ -72,10 +72,37 @@ def test_only_real_times_in_the_api_format_are_read(spark):
     assert evaluate(spark, payloads.api_time, texts) == [datetime(2024, 2, 29, 2, 30)] + [None] * 7
 
 
+def test_field_types_are_told_apart_whatever_the_strings_hold(spark):
+    fields = {
+        "n": (-7, "number"),
+        "digits": ("7", "string"),
+        "": ("", "string"),
+        'a"\\': ('{"x": null} ' * 20_000, "string"),
+        "word": ("true", "string"),
+        "flag": (False, "boolean"),
+        "nothing": (None, "null"),
+        "list": (["s"], "array"),
+    }
+    text = json.dumps([{name: value for name, (value, _) in fields.items()}])
+    text = text.removesuffix("}]") + ', "twice": {"a": 1, "a": 2}}]'
+
+    def described(content):
+        entries = F.map_entries(payloads.marked_objects(content)[0])
+        return F.transform(
+            entries, lambda entry: F.array(payloads.field_name(entry.key), payloads.json_type(entry.value))
+        )
+
+    [found] = evaluate(spark, described, [text])
+    assert dict(found) == {name: kind for name, (_, kind) in fields.items()} | {"twice": "object"}
+
+
 _SCALARS = st.none() | st.booleans() | st.integers() | st.floats(-1e300, 1e300) | st.text(max_size=5)
-_NAMES = st.sampled_from(["id", "user", "title", "items", "complete", "_corrupt_record"]) | st.text(max_size=3)
+_KNOWN_NAMES = ["id", "user", "title", "items", "complete", "_corrupt_record"]
+_NAMES = st.sampled_from(_KNOWN_NAMES) | st.text(max_size=3)
 _VALUES = st.recursive(
-    _SCALARS, lambda inner: st.lists(inner, max_size=2) | st.dictionaries(_NAMES, inner, max_size=3), max_leaves=5
+    _SCALARS,
+    lambda inner: st.lists(inner, max_size=2) | st.dictionaries(_NAMES, inner, max_size=3),
+    max_leaves=5,
 )
 _ARRAYS = st.lists(st.dictionaries(_NAMES, _VALUES, max_size=4), max_size=3)
 # Made-up damage: cut-off texts and texts with something after the array.

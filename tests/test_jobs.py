@@ -76,14 +76,17 @@ def test_a_delivery_is_superseded_once_no_snapshot_uses_it(spark, site):
 
 
 def test_a_snapshot_is_a_json_file_of_its_own_with_every_field(site, tmp_path):
-    extract.extract_and_land(site.pages(response("alpha", 1, [1, 2]), response("beta", 1, [3])), site.registry, site.landing)
-    [file] = tmp_path.glob("landing/deliveries/*/snapshot=alpha/part-*")
+    responses = site.pages(response("alpha", 1, [1, 2]), response("beta", 1, [3]))
+    extract.extract_and_land(responses, site.registry, site.landing)
+    [file] = tmp_path.glob("landing/deliveries/*/*/snapshot=alpha/part-*")
     landed = [json.loads(line)["payload"] for line in file.read_text().splitlines()]
     assert landed == [api_object(pull_request(each, hours=each)) for each in (1, 2)]
 
 
 def test_full_refresh_repeats_and_restarts_to_the_same_result(site):
-    responses = site.pages(response("alpha", 1, [1, 2]), response("alpha", 2, [6]), response("alpha", 3, [99]))
+    responses = site.pages(
+        response("alpha", 1, [1, 2]), response("alpha", 2, [6]), response("alpha", 3, [99])
+    )
     folders = site.landing, site.warehouse, site.export
     expected = [("alpha", 3, 1.5, 2.0, 4.0, 5.2)]
 
@@ -119,7 +122,11 @@ def test_a_failed_late_or_interrupted_fetch_keeps_the_last_good_snapshot(spark,
     with stopped_before_writing("stg_pull_requests"):
         run(*third)
     freshness = run(response("gamma", 1, [9], run_no=1))
-    assert sorted(rows_of(freshness)) == [("alpha", 2, True, 1), ("beta", 3, False, 0), ("gamma", 3, False, 2)]
+    assert sorted(rows_of(freshness)) == [
+        ("alpha", 2, True, 1),
+        ("beta", 3, False, 0),
+        ("gamma", 3, False, 2),
+    ]
     assert site.landed_ids() == {"alpha": [1], "gamma": [4, 5]}
     assert sorted(row.pr_id for row in site.stored("stg_pull_requests").collect()) == [1, 4, 5]
     failed = refresh.failed_fetches(spark, site.warehouse).select("repository_name", "run_no", "stop_reason")
@@ -150,14 +157,20 @@ def test_a_backfill_resumes_from_its_stored_cursors_and_lands_each_page_once(sit
 
 def test_rejected_files_are_reported_and_quarantined_unchanged(spark, site):
     # The last two files are damaged on purpose.
-    contents = {"good": '[{"id": 1}]', "none": "[]", "cut": '[{"id": 2}, {', "odd": '[{"id": 3}, {"id": "x"}]'}
+    contents = {
+        "good": '[{"id": 1}]',
+        "none": "[]",
+        "cut": '[{"id": 2}, {',
+        "odd": '[{"id": 3}, {"id": "x"}]',
+    }
     rows = [{"repository_name": name, "saved_at": MONDAY, "content": text} for name, text in contents.items()]
     files = frame(spark, "raw_snapshots", rows)
 
     for _ in range(2):
         reports = stage.stage_snapshot_files(files, site.warehouse)
     assert rows_of(reports["staging_summary"]) == [("good", 1, 0, None, None)]
-    assert sorted(rows_of(reports["rejected_files"])) == [("cut", "unreadable", None, None), ("odd", "bad_value", 2, 1)]
+    rejected = sorted(rows_of(reports["rejected_files"]))
+    assert rejected == [("cut", "unreadable", None, None), ("odd", "bad_value", 2, 1)]
 
     stage.validate_snapshot_files(files, site.warehouse)
     quarantined = site.stored("quarantined_files").select("content", "verdict")
@@ -181,8 +194,8 @@ def test_updates_give_the_same_tables_in_any_batches_and_when_replayed(spark, si
 
 
 def test_a_repository_that_loses_its_only_merge_loses_its_report_row(spark, site):
-    raw = frame(spark, "raw_pull_requests", [pull_request(1, "alpha", hours=1), pull_request(2, "gamma", hours=2)])
-    incremental.seed_warehouse(raw, site.registry, site.warehouse)
+    raw = [pull_request(1, "alpha", hours=1), pull_request(2, "gamma", hours=2)]
+    incremental.seed_warehouse(frame(spark, "raw_pull_requests", raw), site.registry, site.warehouse)
     moved = frame(spark, "pr_updates", [polled(1, 1, "beta", hours=1, updated_at=MONDAY + timedelta(days=1))])
     report = incremental.apply_updates(moved, site.registry, site.warehouse)
     assert dict(rows_of(report.select("repository_name", "refreshed"))) == {"beta": True, "gamma": False}

@@ -156,7 +156,7 @@ def test_a_pull_request_stalls_by_the_clock_of_others_and_recovers_by_its_own_ac
         ),
     ],
 )
-def test_a_batch_that_dies_after_any_of_its_writes_is_replayed_without_harm(updates, start, writes, read, sql):
+def test_a_batch_that_dies_after_any_write_is_replayed_without_harm(updates, start, writes, read, sql):
     rows = awkward_tables()["pr_updates"]
     updates.deliver(rows[:200])
     await_all(start(updates.stream(), updates.folder))
