@@ -70,7 +70,7 @@ def _stage_files(spark: SparkSession, args: Namespace) -> Reports:
 
 
 def _validate(spark: SparkSession, args: Namespace) -> Reports:
-    """Judge a folder of JSON array files and quarantine the bad ones."""
+    """Check a folder of JSON array files and quarantine the bad ones."""
     files = inputs.read_snapshot_files(spark, args.files)
     return {"verdicts": stage.validate_snapshot_files(files, args.quarantine)}
 

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mergelens.operators import reports, star
-from mergelens.operators.joins import lookup
+from mergelens.operators.joins import key_set, lookup
 from mergelens.operators.staging import flatten, stage, with_merge_facts
 from mergelens.operators.versions import current_versions, latest_versions
 from mergelens.schemas import FACT_COLUMNS
-from mergelens.session import write_through
+from mergelens.session import checkpoint
 from mergelens.sources.tables import Table
 
 _KEYS = {
@@ -68,12 +68,13 @@ def upsert_fact(updates: DataFrame, registry: DataFrame, warehouse_dir: str) ->
     """
     table = _table(updates, warehouse_dir, "fact_pull_requests")
     version = F.struct("updated_at", "record_id")
-    stored = table.read().select("pr_id", version.alias("stored_version"), "change_kind")
+    polled = flatten(updates)
+    stored = table.read(only=polled.select("pr_id")).select("pr_id", version.alias("stored"), "change_kind")
     was_seeded = F.col("change_kind").isin("kept", "updated")
     winners = (
-        current_versions(flatten(updates), _VERSION_COLUMNS)
+        current_versions(polled, _VERSION_COLUMNS)
         .join(stored, "pr_id", "left")
-        .where(F.col("stored_version").isNull() | (version > F.col("stored_version")))
+        .where(F.col("stored").isNull() | (version > F.col("stored")))
         .withColumn("change_kind", F.when(was_seeded, "updated").otherwise("inserted"))
     )
     table.upsert(_as_fact(with_merge_facts(winners), registry))
@@ -82,7 +83,8 @@ def upsert_fact(updates: DataFrame, registry: DataFrame, warehouse_dir: str) ->
 
 def _upsert_earliest(table: Table, seen: DataFrame, key: Sequence[str], time: str) -> DataFrame:
     """Add the unknown keys of ``seen``, and move known ones to an earlier ``time``."""
-    stored = table.read().select(*key, F.col(time).alias("stored_time"), "is_new")
+    seen = checkpoint(seen)
+    stored = table.read(only=seen.select(*key)).select(*key, F.col(time).alias("stored_time"), "is_new")
     table.upsert(
         lookup(seen, stored, key, "left")
         .where(F.col("stored_time").isNull() | (F.col(time) < F.col("stored_time")))
@@ -139,9 +141,7 @@ def refresh_cycle_time_report(
     """
     sightings = _table(updates, warehouse_dir, "pr_sightings")
     sightings.upsert(_sightings(updates))
-    updated_ids = flatten(updates).select("pr_id").distinct()
-    seen_under = lookup(sightings.read(), updated_ids, ["pr_id"], "left_semi")
-    touched = write_through(seen_under.select("repository_name").distinct(), "touched")
+    touched = key_set(sightings.read(only=flatten(updates).select("pr_id")).select("repository_name"))
 
     fact = _table(updates, warehouse_dir, "fact_pull_requests").read()
     their_facts = lookup(fact, touched, ["repository_name"], "left_semi")

@@ -59,7 +59,7 @@ def stage_snapshot_files(files: DataFrame, warehouse_dir: str) -> dict[str, Data
 
 
 def validate_snapshot_files(files: DataFrame, quarantine_dir: str) -> DataFrame:
-    """Judge every file, and store the rejected ones unchanged as ``quarantined_files``."""
+    """Check every file, and store the rejected ones unchanged as ``quarantined_files``."""
     is_rejected = F.col("verdict").isin(*snapshots.REJECTED)
     inspected = write_through(
         snapshots.inspect_files(files)

@@ -1,7 +1,7 @@
 """Joins that stay parallel when one repository or author holds a large part of the rows.
 
-The registry and both dimensions grow with the data, so none of them carries a broadcast hint.
-Spark broadcasts them only while their measured size is below its threshold.
+The registry and both dimensions grow with the data, so nothing is broadcast on trust: either Spark
+decides by its own threshold, or the size is measured here first.
 """
 
 from __future__ import annotations
@@ -11,6 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mergelens.session import checkpoint
+
+BROADCAST_BYTES = 128 * 1024**2
+_OVERHEAD_BYTES_PER_ROW = 64
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a per-key ``table``, with null keys matching each other.
@@ -25,16 +30,40 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def salted_lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, salts: int = 16
+def _measured_bytes(rows: DataFrame) -> int:
+    """About how much memory a hash table of these flat rows would take."""
+    text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
+    return rows.agg(F.sum(F.octet_length(text) + _OVERHEAD_BYTES_PER_ROW)).first()[0] or 0
+
+
+def key_set(keys: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """The distinct rows of ``keys``, for picking rows out of a far larger table by a semi-join.
+
+    Spark would learn that the keys are few only after it has shuffled the large table as well. So
+    they are measured first, and broadcast if they fit; otherwise the join shuffles as usual.
+    """
+    distinct = checkpoint(keys.distinct())
+    return F.broadcast(distinct) if _measured_bytes(distinct) <= broadcast_bytes else distinct
+
+
+def stream_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    salts: int = 16,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Inner join that deals each key's rows to ``salts`` tasks by the ``spread_by`` column.
+    """Inner join of a stateful stream, where adaptive execution is off, to a static ``table``.
 
-    For stateful streams, where adaptive execution is off and cannot split a hot key.
+    A table that measures small enough is broadcast. A larger one is repeated ``salts`` times, and
+    each key's rows are dealt to that many tasks by their ``spread_by`` column.
     """
+    if _measured_bytes(table) <= broadcast_bytes:
+        return rows.join(F.broadcast(table), list(on))
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(repeated, [*on, "_salt"]).drop("_salt")
+    return salted.join(repeated.hint("merge"), [*on, "_salt"]).drop("_salt")
 
 
 def registered_names(repositories: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from mergelens.functions.numbers import quotient_up
 from mergelens.operators.components import with_component
 from mergelens.operators.joins import lookup
 from mergelens.operators.staging import flatten
-from mergelens.session import checkpoint, write_through
+from mergelens.session import checkpoint, task_count, write_through
 
 _ITERATIONS_PER_CHECKPOINT = 5
 
@@ -61,6 +61,24 @@ def repository_communities(raw: DataFrame) -> DataFrame:
     return groups.toDF("repository_name", "community", "community_size", "community_authors")
 
 
+def _footprints(memberships: DataFrame) -> DataFrame:
+    """One ``contributor`` per distinct set of two or more ``repositories``, standing for ``authors``.
+
+    Mirrors and forks give many people the same set. Sets are compared by a 128-bit fingerprint, so
+    that none has to be gathered in one place.
+    """
+    halves = (
+        F.bit_xor(F.xxhash64(F.lit(half), "repository_name")).alias(half) for half in ("high", "low")
+    )
+    return (
+        memberships.groupBy("contributor")
+        .agg(F.count("*").alias("repositories"), *halves)
+        .where(F.col("repositories") > 1)
+        .groupBy("repositories", "high", "low")
+        .agg(F.min("contributor").alias("contributor"), F.count("*").alias("authors"))
+    )
+
+
 def shared_contributors(raw: DataFrame, tile_size: int = 256) -> DataFrame:
     """The pairs of repositories that have human contributors in common, and how much they overlap.
 
@@ -73,14 +91,15 @@ def shared_contributors(raw: DataFrame, tile_size: int = 256) -> DataFrame:
         _contributions(raw).select("repository_name", "contributor").distinct(), "memberships"
     )
     team_sizes = memberships.groupBy("repository_name").agg(F.count("*").alias("team"))
-    shared = memberships.groupBy("contributor").count().where(F.col("count") > 1)
-    tiling = shared.select("contributor", quotient_up(F.col("count"), tile_size).alias("tiles"))
+    tiles = quotient_up(F.col("repositories"), tile_size).alias("tiles")
+    tiling = _footprints(memberships).select("contributor", "authors", tiles)
     tiled = lookup(lookup(memberships, tiling, ["contributor"]), team_sizes, ["repository_name"])
 
     repository = F.struct("repository_name", "team")
     tile = F.pmod(F.xxhash64("repository_name"), F.col("tiles"))
     as_row = tiled.select(
         "contributor",
+        "authors",
         tile.alias("row"),
         F.explode(F.sequence(tile, F.col("tiles") - 1)).alias("column"),
         repository.alias("one"),
@@ -91,17 +110,20 @@ def shared_contributors(raw: DataFrame, tile_size: int = 256) -> DataFrame:
         tile.alias("column"),
         repository.alias("other"),
     )
-    either = F.col("a.team") + F.col("b.team") - F.col("count")
+    either = F.col("a.team") + F.col("b.team") - F.col("shared_authors")
+    # The join's output is far larger than its input, so its tasks must not be sized by their input.
+    key, tasks = ["contributor", "row", "column"], task_count(raw.sparkSession)
     return (
-        as_row.join(as_column.hint("merge"), ["contributor", "row", "column"])
+        as_row.repartition(tasks, *key)
+        .join(as_column.repartition(tasks, *key).hint("merge"), key)
         .where((F.col("row") < F.col("column")) | (F.col("one") < F.col("other")))
         .groupBy(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
-        .count()
+        .agg(F.sum("authors").alias("shared_authors"))
         .select(
             F.col("a.repository_name").alias("repository_a"),
             F.col("b.repository_name").alias("repository_b"),
-            F.col("count").alias("shared_authors"),
-            (F.col("count") / either).alias("jaccard"),
+            "shared_authors",
+            (F.col("shared_authors") / either).alias("jaccard"),
         )
     )
 

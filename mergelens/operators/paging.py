@@ -2,8 +2,8 @@
 
 A fetch is one run over one repository. It reads pages in order and stops, keeping what it has, at
 the first page that is missing, refused, unreadable or empty. A short page does not stop it, and no
-page is tried twice. Every response is judged on its own and the stop is a minimum over the
-judgements, so a repository with very many pages is never walked through in one task.
+page is tried twice. Every response is classified on its own and the stop is a minimum over the
+verdicts, so a repository with very many pages is never walked through in one task.
 """
 
 from __future__ import annotations
@@ -48,7 +48,7 @@ def with_verdict(responses: DataFrame, max_pages: int | None = None) -> DataFram
     return responses.withColumn("records", evaluated_once(counted)).withColumn("verdict", verdict)
 
 
-def _first_stops(judged: DataFrame, keys: Sequence[str], first_page: Column) -> DataFrame:
+def _first_stops(pages: DataFrame, keys: Sequence[str], first_page: Column) -> DataFrame:
     """Where each fetch stops when it starts at ``first_page``.
 
     Gives ``stop_page``, ``stop_reason`` and the ``rate_remaining`` of the page before the stop.
@@ -70,7 +70,7 @@ def _first_stops(judged: DataFrame, keys: Sequence[str], first_page: Column) ->
         note(next_page, quota=F.col("rate_remaining")),
     )
     return (
-        judged.select(*keys, F.inline(F.filter(notes, lambda each: each["stop_page"] >= first_page)))
+        pages.select(*keys, F.inline(F.filter(notes, lambda each: each["stop_page"] >= first_page)))
         .groupBy(*keys, "stop_page")
         .agg(
             F.coalesce(F.max("stop_reason"), F.lit("missing")).alias("stop_reason"),
@@ -83,18 +83,18 @@ def _first_stops(judged: DataFrame, keys: Sequence[str], first_page: Column) ->
     )
 
 
-def _judge(responses: DataFrame, max_pages: int | None) -> DataFrame:
+def _classify(responses: DataFrame, max_pages: int | None) -> DataFrame:
     """One small row per distinct response; everything that follows works without the bodies."""
-    judged = with_verdict(responses, max_pages)
-    return checkpoint(judged.select(*RESPONSE, "verdict", "records", "rate_remaining").distinct())
+    pages = with_verdict(responses, max_pages)
+    return checkpoint(pages.select(*RESPONSE, "verdict", "records", "rate_remaining").distinct())
 
 
-def _outcomes(judged: DataFrame, keys: Sequence[str], first_page: Column) -> DataFrame:
+def _outcomes(pages: DataFrame, keys: Sequence[str], first_page: Column) -> DataFrame:
     """``_first_stops``, with the number of ``records`` on the pages before the stop."""
-    stops = _first_stops(judged, keys, first_page)
+    stops = _first_stops(pages, keys, first_page)
     retrieved = F.when(F.col("page").between(first_page, F.col("stop_page") - 1), F.col("records"))
     return (
-        lookup(judged.select(*keys, "page", "records"), stops, keys)
+        lookup(pages.select(*keys, "page", "records"), stops, keys)
         .groupBy(*stops.columns)
         .agg(F.sum(retrieved.otherwise(0)).alias("records"))
         .select(*keys, "stop_page", "stop_reason", "records", "rate_remaining")
@@ -103,7 +103,7 @@ def _outcomes(judged: DataFrame, keys: Sequence[str], first_page: Column) -> Dat
 
 def fetch_outcomes(responses: DataFrame, max_pages: int | None = None) -> DataFrame:
     """For every fetch: where and why it stopped, what it retrieved and the quota that was left."""
-    outcomes = _outcomes(_judge(responses, max_pages), FETCH, F.lit(1))
+    outcomes = _outcomes(_classify(responses, max_pages), FETCH, F.lit(1))
     if max_pages is None:
         return outcomes
     reason = F.when(F.col("stop_page") > max_pages, "page_limit").otherwise(F.col("stop_reason"))
@@ -135,10 +135,10 @@ def resumed_fetches(responses: DataFrame, registry: DataFrame, cursors: DataFram
         F.col("stop_page").alias("first_page"),
         (F.col("stop_reason") == "end").alias("finished"),
     )
-    judged = _with_repository_name(_judge(responses, None), registry)
+    pages = _with_repository_name(_classify(responses, None), registry)
     still_due = ~F.col("finished") & (F.col("run_no") >= F.col("last_run"))
     ahead = checkpoint(
-        lookup(judged, started, ["repository_name"], "left")
+        lookup(pages, started, ["repository_name"], "left")
         .where(F.col("last_run").isNull() | still_due)
         .fillna(1, "first_page")
         .drop("last_run", "finished")

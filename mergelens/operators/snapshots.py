@@ -1,7 +1,7 @@
 """Snapshot files: one JSON array of pull requests per repository.
 
 Arguments named ``files`` hold one row per file, with ``repository_name`` and ``content``. A file is
-judged and unpacked where it is read, so nothing here shuffles its text.
+checked and unpacked where it is read, so nothing here shuffles its text.
 """
 
 from __future__ import annotations

@@ -242,7 +242,7 @@ WHERE repository_name NOT IN (SELECT repository_name FROM bad_objects)
 
 
 def snapshot_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every snapshot file before staging, and quarantine those that cannot be read."""
+    """Check every snapshot file before staging, and quarantine those that cannot be read."""
     return stage.validate_snapshot_files(_files(spark, data_dir), scratch_folder(spark, "quarantine"))
 
 

@@ -18,7 +18,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mergelens.operators.joins import lookup
+from mergelens.operators.joins import key_set, lookup
 from mergelens.session import no_rows, side_by_side
 from mergelens.sources.folders import Folder
 
@@ -74,15 +74,25 @@ class Table:
         older = [write for write in self._writes() if current and _number(write) < _number(current[0])]
         return [self._path(write) for write in older]
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes do not disturb the returned DataFrame."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The rows as of now. Later writes do not disturb the returned DataFrame.
+
+        ``only`` holds values of key columns and limits the rows to those. While they are few, the
+        table is scanned but not shuffled.
+        """
         writes = self._current_writes()
         if not writes:
             raise FileNotFoundError(f"No table has been stored in {self.path}")
-        full = self._spark.read.parquet(self._path(writes[0]))
+        wanted = None if only is None else key_set(only)
+
+        def scan(some_writes: list[str]) -> DataFrame:
+            rows = self._spark.read.parquet(*map(self._path, some_writes))
+            return rows if wanted is None else lookup(rows, wanted, wanted.columns, "left_semi")
+
+        full = scan(writes[:1])
         if len(writes) == 1:
             return full
-        patches = self._spark.read.parquet(*map(self._path, writes[1:]))
+        patches = scan(writes[1:])
         key = patches.schema["_patch"].metadata["key"]
         newest = patches.groupBy(*key).agg(F.max("_patch").alias("_patch"))
         patched = lookup(patches.where(~F.col("_removal")), newest, [*key, "_patch"], "left_semi")
@@ -92,8 +102,7 @@ class Table:
         """The stored rows of some keys, in the columns of ``like``; none before the first write."""
         if not self.exists():
             return no_rows(self._spark, like.schema.toNullable().toDDL())
-        wanted = keys.select(*self._key).distinct()
-        return lookup(self.read(), wanted, self._key, "left_semi").select(*like.columns)
+        return self.read(only=keys.select(*self._key)).select(*like.columns)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as stored."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mergelens.functions.numbers import percentage
-from mergelens.operators.joins import lookup, salted_lookup
+from mergelens.operators.joins import lookup, stream_lookup
 from mergelens.operators.quantiles import cycle_time_stats, cycle_time_ticks, ticks_as_hours
 from mergelens.operators.ranking import top_k
 from mergelens.operators.staging import flatten
@@ -93,7 +93,7 @@ def start_slow_merge_alerts(
     """Append one alert per merge that took longer than its repository's 90th percentile.
 
     The percentiles come from ``history``, in the layout of ``raw_pull_requests``. They are stored at
-    the first start, so that no batch recomputes them and a restart judges by the same limits.
+    the first start, so that no batch recomputes them and a restart applies the same limits.
     """
     limits = Table(updates.sparkSession, folder, f"{SLOW_MERGE_ALERTS}_limits")
     if not limits.exists():
@@ -103,7 +103,7 @@ def start_slow_merge_alerts(
     merge = ["pr_id", "repository_name", "created_at", "merged_at"]
     merges = flatten(updates).where("is_merged").select(*merge, "cycle_time_hours")
     alerts = (
-        salted_lookup(thin_out(merges, merge), limits.read(), ["repository_name"], spread_by="pr_id")
+        stream_lookup(thin_out(merges, merge), limits.read(), ["repository_name"], spread_by="pr_id")
         .where(cycle_time_ticks() > F.col("p90"))
         .select(*merge, "cycle_time_hours", ticks_as_hours("p90").alias("p90_hrs"))
         .dropDuplicates(merge)

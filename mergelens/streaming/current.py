@@ -14,6 +14,7 @@ from mergelens.functions.numbers import percentage
 from mergelens.functions.times import to_hundredths
 from mergelens.operators.staging import flatten
 from mergelens.operators.versions import current_versions, is_open
+from mergelens.session import checkpoint
 from mergelens.sources.tables import Table
 from mergelens.streaming.runner import start_publishing, start_upserting
 
@@ -54,7 +55,7 @@ def start_repository_kpis(
     }
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        before = ledger.rows_of(batch, like=batch)
+        before = checkpoint(ledger.rows_of(batch, like=batch))
         after = current_versions(before.unionByName(batch), shares).select(*batch.columns)
         taken_back = before.select("repository_name", *((-F.col(n)).alias(n) for n in _TALLIES))
         changes = (

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mergelens.functions.payloads import parse_objects, typed_fields
 from mergelens.functions.times import hour_start
-from mergelens.operators.joins import salted_lookup
+from mergelens.operators.joins import stream_lookup
 from mergelens.operators.paging import OK, RATE_LIMITED, RESPONSE, with_verdict
 from mergelens.operators.staging import flatten
 from mergelens.streaming.repeats import drop_repeats
@@ -32,7 +32,7 @@ def start_staging(
     names = registry.select("full_name", "repository_name")
     origin = ["repository_name", "run_no", "page"]
     raw = (
-        salted_lookup(pages, names, ["full_name"], spread_by="page")
+        stream_lookup(pages, names, ["full_name"], spread_by="page")
         .select(*origin, F.posexplode("objects").alias("index", "object"))
         .select(*origin, (F.col("index") + 1).alias("position"), *typed_fields(F.col("object")))
     )

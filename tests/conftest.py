@@ -64,6 +64,12 @@ def many_partitions(configure):
     configure(AS_IF_LARGE)
 
 
+@pytest.fixture
+def few_tasks(configure):
+    """For tests that run many plans over a handful of rows."""
+    configure({"spark.sql.shuffle.partitions": "2", "spark.sql.leafNodeDefaultParallelism": "2"})
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mergelens.operators import networks
 from mergelens.operators.components import with_component
-from mergelens.operators.joins import lookup, salted_lookup
+from mergelens.operators.joins import lookup, stream_lookup
 from mergelens.operators.quantiles import cycle_time_stats
 from mergelens.operators.ranking import amount_of_top, members_to_reach, running_totals, size_classes
 from tests.comparison import assert_same_rows, rows_of
@@ -88,7 +88,7 @@ def test_components_of_a_long_chain_a_hub_a_ring_and_a_loner(spark):
 
 def test_tiles_count_each_shared_contributor_once(spark):
     draw = random.Random(4)
-    teams = {f"repo{place}": {0, *draw.sample(range(1, 30), 3)} for place in range(25)}
+    teams = {f"repo{place}": {-1, 0, *draw.sample(range(1, 30), 3)} for place in range(25)}
     raw = [pull_request(1, name, (author, "x"), hours=1) for name, team in teams.items() for author in team]
     expected = [
         (a, b, len(teams[a] & teams[b]), len(teams[a] & teams[b]) / len(teams[a] | teams[b]))
@@ -107,7 +107,7 @@ def test_lookup_matches_null_keys(spark):
 
 def test_salting_spreads_one_key_and_keeps_every_row(spark):
     rows = spark.range(800).withColumn("key", F.floor(F.col("id") / 1000))
-    joined = salted_lookup(rows, spark.range(2).toDF("key"), ["key"], spread_by="id")
+    joined = stream_lookup(rows, spark.range(2).toDF("key"), ["key"], spread_by="id", broadcast_bytes=0)
     placed = rows_of(joined.select("id", F.spark_partition_id()))
     assert sorted(row_id for row_id, _ in placed) == list(range(800))
     assert max(Counter(partition for _, partition in placed).values()) < 400

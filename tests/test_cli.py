@@ -7,11 +7,11 @@ import pytest
 from mergelens.cli import main
 from mergelens.sources.tables import Table
 from tests.comparison import rows_of
-from tests.made_up import api_object, pull_request, registry, response, write_tables
+from tests.made_up import api_object, polled, pull_request, registry, response, write_tables
 
 
 @pytest.fixture
-def run(spark, tmp_path, capsys):
+def run(few_tasks, tmp_path, capsys):
     """Run a command in which ``@name`` stands for a path in the test's folder; returns what it shows."""
 
     def command(line):
@@ -58,6 +58,13 @@ def test_a_folder_of_array_files_is_validated_and_staged(tmp_path, run):
     assert "|1.25 " in run("stage-files --files @raw --warehouse @warehouse")
 
 
+def test_a_seeded_warehouse_takes_updates(tmp_path, run):
+    write_tables(tmp_path, raw_pull_requests=[pull_request(1, hours=1)], pr_updates=[polled(1, 2, hours=2)])
+    run("seed --raw @raw_pull_requests.parquet --repository acme/alpha --warehouse @warehouse")
+    report = run("update --updates @pr_updates.parquet --repository acme/alpha --warehouse @warehouse")
+    assert "|1.5 " in report
+
+
 def test_a_page_limit_must_be_positive(run):
     with pytest.raises(SystemExit):
         run("extract --responses @api_pages.parquet --repository acme/alpha --landing @raw --pages 0")

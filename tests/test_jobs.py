@@ -16,6 +16,8 @@ from mergelens.sources.tables import Table
 from tests.comparison import assert_matches_sql, rows_of
 from tests.made_up import MONDAY, api_object, frame, polled, pull_request, registry, response
 
+pytestmark = pytest.mark.usefixtures("few_tasks")
+
 
 @pytest.fixture
 def site(spark, tmp_path):

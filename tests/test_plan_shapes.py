@@ -7,9 +7,10 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
-from mergelens.operators.joins import lookup
+from mergelens.operators.joins import key_set, lookup
 from mergelens.plans import changes, dashboard, estimates, ingestion, people, velocity, warehouse
 from mergelens.plans.common import read_staged
+from mergelens.sources.tables import Table
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -91,6 +92,22 @@ def test_a_leaderboard_is_cut_to_size_before_it_is_shuffled(spark, sample_dir):
     assert re.search(r"WindowGroupLimit .*, 5, Partial", plan)
 
 
+def test_keys_are_broadcast_only_while_their_measured_size_allows(spark):
+    def plan_with_limit(limit):
+        return plan_of(lookup(spark.range(10**9), key_set(spark.range(1000), limit), ["id"], "left_semi"))
+
+    assert "Broadcast" in plan_with_limit(100_000)
+    assert "Broadcast" not in plan_with_limit(10_000)
+
+
+def test_a_few_keys_are_read_from_a_stored_table_without_shuffling_it(spark, tmp_path):
+    table = Table(spark, str(tmp_path), "numbers", key=["id"])
+    table.replace(spark.range(1000))
+    few = table.read(only=spark.range(998, 1003))
+    assert sorted(row.id for row in few.collect()) == [998, 999]
+    assert "Exchange hashpartitioning" not in plan_of(few)
+
+
 def test_a_hot_key_is_split_even_between_two_aggregations_on_that_key(spark, sample_dir, configure):
     configure(
         {

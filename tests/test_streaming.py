@@ -16,6 +16,8 @@ from mergelens.streaming.runner import await_all
 from tests.comparison import assert_matches_sql, rows_of
 from tests.made_up import MONDAY, arrow_table, awkward_tables, polled, response
 
+pytestmark = pytest.mark.usefixtures("few_tasks")
+
 
 class Feed:
     """An input table that grows by one file at a time, and a folder for the jobs that follow it."""
@@ -39,11 +41,6 @@ class Feed:
         return self.spark.read.parquet(f"{self.folder}/{name}")
 
 
-@pytest.fixture(autouse=True)
-def two_state_partitions(configure):
-    configure({"spark.sql.shuffle.partitions": "2"})
-
-
 @pytest.fixture
 def updates(spark, tmp_path):
     return Feed(spark, tmp_path, "pr_updates")
