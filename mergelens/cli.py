@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import logging
 import time
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mergelens.jobs import extract, incremental, marts, panels, refresh, stage
 from mergelens.operators.dashboard import DEFAULT_CAP_HOURS
+from mergelens.plans.catalogue import ready_made_queries
 from mergelens.session import build_session
 from mergelens.sources import api, inputs
+from mergelens.streaming.catalogue import STREAMING_JOBS
+from mergelens.streaming.runner import await_all
 
 Reports = dict[str, DataFrame]
 
@@ -113,6 +116,21 @@ def _update(spark: SparkSession, args: Namespace) -> Reports:
     return {"cycle_time_percentiles": report}
 
 
+def _query(spark: SparkSession, args: Namespace) -> Reports:
+    """Run a ready-made query over a folder of input tables."""
+    result = ready_made_queries()[args.name](spark, args.tables)
+    if args.output:
+        result.write.parquet(args.output)
+        result = spark.read.parquet(args.output)
+    return {args.name: result}
+
+
+def _stream(spark: SparkSession, args: Namespace) -> Reports:
+    """Start or resume a streaming job over a folder of input tables."""
+    await_all(*STREAMING_JOBS[args.name](spark, args.tables, args.folder, args.every))
+    return {}
+
+
 def _page_limit(text: str) -> int | None:
     if text == "all":
         return None
@@ -137,6 +155,13 @@ def _fetches(command: ArgumentParser, pages: int | None) -> ArgumentParser:
     return _takes_registry(command)
 
 
+def _runs_one_of(command: ArgumentParser, choices: Mapping[str, Callable]) -> ArgumentParser:
+    command.add_argument("name", choices=choices, metavar="name", help="one of those listed below")
+    command.formatter_class = RawDescriptionHelpFormatter
+    command.epilog = "\n".join(f"{name:31}{choice.__doc__}" for name, choice in choices.items())
+    return command
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="mergelens", description="Pull-request analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -166,6 +191,10 @@ def _parser() -> ArgumentParser:
     view.add_argument("--cap-hours", type=float, default=DEFAULT_CAP_HOURS)
     _takes_registry(add("seed", _seed, "raw", "warehouse"))
     _takes_registry(add("update", _update, "updates", "warehouse"))
+    query = _runs_one_of(add("query", _query, "tables"), ready_made_queries())
+    query.add_argument("--output", metavar="PATH", help="a new folder to write the result to, as Parquet")
+    stream = _runs_one_of(add("stream", _stream, "tables", "folder"), STREAMING_JOBS)
+    stream.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'; without it the job ends")
     return parser
 
 

@@ -35,7 +35,7 @@ _LEAST_PROBABILITY = 0.001
 
 def _terms() -> Column:
     """The distinct words of the whole title, plus a term each for weekday and author type."""
-    words = F.regexp_extract_all(F.lower(F.coalesce("pr_title", F.lit(""))), F.lit(r"\p{L}+"), 0)
+    words = F.array_remove(F.split(F.lower(F.coalesce("pr_title", F.lit(""))), r"\P{L}+"), "")
     weekday = F.concat(F.lit("weekday="), weekday_index(F.col("created_at")))
     author_type = F.concat_ws("=", F.lit("author_type"), "author_type")
     return F.array_union(words, F.array(weekday, author_type))

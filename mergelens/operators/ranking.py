@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mergelens.functions.numbers import quotient_up
 from mergelens.operators.joins import lookup
-from mergelens.session import checkpoint
+from mergelens.session import checkpoint, task_count
 
 
 def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
@@ -65,7 +65,8 @@ def running_totals(
         .where(F.col("_slices") > 1)
         .select(*keys, "_slice", *carry)
     )
-    carried = lookup(sliced, F.broadcast(carries), [*keys, "_slice"], "left")
+    slice_per_task = sliced.repartitionById(task_count(rows.sparkSession), "_slice")
+    carried = lookup(slice_per_task, F.broadcast(carries), [*keys, "_slice"], "left")
     return carried.withColumns(totals).drop("_slice", *carry)
 
 

@@ -30,6 +30,11 @@ def read_star(spark: SparkSession, data_dir: str) -> Star:
     return Star.ad_hoc(read_staged(spark, data_dir), read_registry(spark, data_dir))
 
 
+def derived_marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The three marts by name, as they would be stored."""
+    return Star.build(read_staged(spark, data_dir), read_registry(spark, data_dir)).tables()
+
+
 def read_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pull request once, in its latest fetched version."""
     return latest_versions(read_raw(spark, data_dir))

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mergelens.jobs import panels
 from mergelens.jobs.marts import exported_star
 from mergelens.operators import dashboard
-from mergelens.plans.common import DETAIL_CTES, MEDIAN_SQL, percentile_sql, read_star
-from mergelens.plans.warehouse import derived_marts
+from mergelens.plans.common import DETAIL_CTES, MEDIAN_SQL, derived_marts, percentile_sql, read_star
 from mergelens.session import scratch_folder, side_by_side
 from mergelens.sources.exports import write_export
 from mergelens.sources.inputs import read_input

@@ -13,6 +13,7 @@ from mergelens.plans.common import (
     FLAT_CTE,
     IS_REGISTERED_SQL,
     PERCENTILE_REPORT_COLUMNS_SQL,
+    derived_marts,
     read_raw,
     read_registry,
     read_staged,
@@ -114,11 +115,6 @@ SELECT {", ".join(FACT_COLUMNS)} FROM flat LEFT JOIN repo_registry USING (reposi
 """
 
 
-def derived_marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The three marts by name, not stored yet."""
-    return star.Star.build(read_staged(spark, data_dir), read_registry(spark, data_dir)).tables()
-
-
 def mart_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each mart would get, without storing anything."""
     return star.row_counts(derived_marts(spark, data_dir))

@@ -65,6 +65,25 @@ def test_a_seeded_warehouse_takes_updates(tmp_path, run):
     assert "|1.5 " in report
 
 
+def test_a_ready_made_query_is_run_by_name_and_stored(spark, tmp_path, run):
+    write_tables(tmp_path, raw_pull_requests=[pull_request(1, hours=1), pull_request(2)])
+    assert "|alpha " in run("query staging_summary --tables @ --output @summary")
+    assert rows_of(spark.read.parquet(str(tmp_path / "summary"))) == [("alpha", 2, 1, 1.0, 1.0)]
+
+
+def test_the_streaming_jobs_share_one_folder(spark, tmp_path, run):
+    write_tables(
+        tmp_path,
+        pr_updates=[polled(1, 2, hours=2)],
+        api_pages=[response("alpha", 1, [1, 2])],
+        repo_registry=registry("alpha"),
+    )
+    run("stream updates --tables @ --folder @live")
+    run("stream responses --tables @ --folder @live")
+    assert rows_of(Table(spark, str(tmp_path / "live"), "leaderboard").read()) == [("alpha", 1, 1, 100.0, 1)]
+    assert spark.read.parquet(str(tmp_path / "live" / "stg_page_records")).count() == 2
+
+
 def test_a_page_limit_must_be_positive(run):
     with pytest.raises(SystemExit):
         run("extract --responses @api_pages.parquet --repository acme/alpha --landing @raw --pages 0")

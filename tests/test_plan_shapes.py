@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mergelens.operators.joins import key_set, lookup
+from mergelens.operators.ranking import running_totals
 from mergelens.plans import changes, dashboard, estimates, ingestion, people, velocity, warehouse
 from mergelens.plans.common import read_staged
 from mergelens.sources.tables import Table
@@ -92,6 +93,13 @@ def test_a_leaderboard_is_cut_to_size_before_it_is_shuffled(spark, sample_dir):
     assert re.search(r"WindowGroupLimit .*, 5, Partial", plan)
 
 
+def test_running_totals_of_one_group_are_spread_evenly_over_the_tasks(spark):
+    rows = spark.range(8000).withColumn("key", F.floor(F.col("id") / 10_000))
+    summed = running_totals(rows, ["key"], ["id"], place=F.lit(1)).where(F.col("place") == F.col("id") + 1)
+    sizes = [row["count"] for row in summed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 8000 and max(sizes) < 1500
+
+
 def test_keys_are_broadcast_only_while_their_measured_size_allows(spark):
     def plan_with_limit(limit):
         return plan_of(lookup(spark.range(10**9), key_set(spark.range(1000), limit), ["id"], "left_semi"))
