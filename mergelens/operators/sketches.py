@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mergelens.functions.times import month_start
@@ -50,20 +50,17 @@ def approx_active_contributors(raw: DataFrame, lg_buckets: int = 15) -> DataFram
     monthly = (
         _for_sketching(flatten(raw))
         .where(F.col("author_id").isNotNull())
-        .groupBy("repository_name", month_start(F.col("created_at")).alias("month"))
+        .groupBy("repository_name", month_start(F.col("created_at")).alias("month_start"))
         .agg(F.hll_sketch_agg("author_id", lg_buckets).alias("sketch"))
     )
-    scopes = F.explode(F.array("repository_name", F.lit(None)))
-    own_month = F.when(F.col("months_later") == 0, F.col("sketch"))
-    return (
-        monthly.withColumn("repository_name", scopes)
-        .withColumn("months_later", F.explode(F.lit([0, 1, 2])))
-        .groupBy("repository_name", F.add_months("month", "months_later").alias("month_start"))
-        .agg(
-            F.hll_sketch_estimate(F.hll_union_agg(own_month)).alias("authors_month"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("authors_3_months"),
-        )
-        .where(F.col("authors_month") > 0)
+    overall = monthly.groupBy("month_start").agg(F.hll_union_agg("sketch").alias("sketch"))
+    month_number = 12 * F.year("month_start") + F.month("month_start")
+    quarter = Window.partitionBy("repository_name").orderBy(month_number).rangeBetween(-2, 0)
+    return monthly.unionByName(overall, allowMissingColumns=True).select(
+        "repository_name",
+        "month_start",
+        F.hll_sketch_estimate("sketch").alias("authors_month"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(quarter)).alias("authors_3_months"),
     )
 
 

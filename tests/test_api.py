@@ -86,6 +86,13 @@ def test_a_connection_waits_for_the_refill_when_the_shared_quota_runs_low():
     assert pauses == [0.5, pytest.approx(600, abs=5), 0.5]
 
 
+def test_the_http_transport_runs_on_executors_and_records_an_unreachable_api(spark, tmp_path):
+    nowhere = api.over_http(api_url=tmp_path.as_uri())
+    start = spark.createDataFrame([("acme/alpha", 5)], "full_name string, first_page int")
+    responses = api.fetch_responses(start, 1, transport=nowhere, pacing=Pacing(1, 0))
+    assert rows_of(responses.select("full_name", "page", "status")) == [("acme/alpha", 5, api.NO_RESPONSE)]
+
+
 def test_every_repository_is_fetched_once_however_often_the_result_is_read(spark, tmp_path):
     log = tmp_path / "requests"
 

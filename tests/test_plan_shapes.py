@@ -81,6 +81,8 @@ def test_the_percentile_report_reads_three_columns_of_merged_rows(spark, sample_
         (velocity.cycle_time_outliers, 1),
         (velocity.newcomer_velocity, 1),
         (velocity.owner_rollup, 1),
+        (velocity.rolling_cycle_time, 1),
+        (estimates.approx_active_contributors, 1),
     ],
 )
 def test_branches_of_a_plan_share_their_scan_of_the_pull_requests(spark, sample_dir, query, scans):

@@ -69,6 +69,12 @@ def test_a_failed_write_changes_nothing_and_can_be_repeated(table, pairs, write)
     assert rows_of(table.read()) == [("a", 2)]
 
 
+def test_a_write_counts_on_a_cluster_that_has_turned_success_markers_off(table, pairs, configure):
+    configure({"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
+    table.replace(pairs(("a", 1)))
+    assert rows_of(table.read()) == [("a", 1)]
+
+
 def test_an_export_is_snappy_parquet_at_a_fixed_path_and_survives_a_failed_successor(spark, tmp_path, pairs):
     folder = tmp_path / "not" / "there" / "yet"
     write_export(pairs(("old", 1)), str(folder), "pairs")
