@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mergelens.jobs import extract, incremental, marts, refresh, stage
-from mergelens.plans import changes
+from mergelens.plans import changes, warehouse
 from mergelens.sources.inputs import read_input
 from mergelens.sources.landing import LandingZone
 from mergelens.sources.tables import Table
@@ -179,6 +179,20 @@ def test_rejected_files_are_reported_and_quarantined_unchanged(spark, site):
     assert dict(rows_of(quarantined)) == {contents["cut"]: "unreadable", contents["odd"]: "bad_value"}
 
 
+def test_marts_are_whole_after_a_stop_and_a_rerun_and_are_exported_unchanged(spark, site, awkward_dir):
+    tracked = read_input(spark, awkward_dir, "repo_registry")
+    stage.stage_parsed(read_input(spark, awkward_dir, "raw_pull_requests"), site.warehouse)
+    with stopped_before_writing("dim_authors"):
+        marts.build_star_schema(tracked, site.warehouse)
+    marts.build_star_schema(tracked, site.warehouse)
+    marts.export_marts(spark, site.warehouse, site.export)
+
+    exported = marts.exported_star(spark, site.export)
+    assert_matches_sql(exported.dim_repositories, warehouse.DIM_REPOSITORIES_SQL, awkward_dir)
+    assert_matches_sql(exported.dim_authors, warehouse.DIM_AUTHORS_SQL, awkward_dir)
+    assert_matches_sql(exported.fact_pull_requests, warehouse.FACT_PULL_REQUESTS_SQL, awkward_dir)
+
+
 def test_updates_give_the_same_tables_in_any_batches_and_when_replayed(spark, site, awkward_dir):
     raw, updates, tracked = (
         read_input(spark, awkward_dir, name) for name in ("raw_pull_requests", "pr_updates", "repo_registry")
