@@ -2,18 +2,35 @@
 
 In each pass every node is merged into the node with the smallest hash within two steps of it. That
 collapses a hub with all its neighbours at once and shrinks even a plain chain by a constant factor,
-so n nodes need O(log n) passes, each over fewer edges than the one before.
+so n nodes need O(log n) passes, each over fewer edges than the one before. As in the paper, the last
+passes, which would be all start-up cost, give way to a union-find once few enough edges are left.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mergelens.operators.joins import lookup
-from mergelens.session import write_through
+from mergelens.session import ship_package, write_through
+
+EDGES_PER_TASK = 200_000
+
+
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Union-find over positions: link each ``left`` to its ``right``, in place.
+
+    Before and after, ``roots`` holds for every position the smallest one that it is connected to.
+    """
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(higher := roots[roots], roots):
+            roots[:] = higher
 
 
 def _simple_edges(pairs: DataFrame) -> DataFrame:
@@ -34,6 +51,20 @@ def _contraction(edges: DataFrame, seed: int) -> DataFrame:
     return write_through(within_two.agg(F.min("best")["id"].alias("target")), "contraction")
 
 
+def _last_contraction(edges: DataFrame) -> DataFrame:
+    """One ``target`` for all nodes of each component, for edges that were counted and fit in a task."""
+
+    def settle(table: pa.Table) -> pa.Table:
+        ends = pa.concat_arrays(table["a"].chunks + table["b"].chunks).dictionary_encode()
+        roots = np.arange(len(ends.dictionary))
+        unite(roots, *ends.indices.to_numpy().reshape(2, -1))
+        return pa.table({"node": ends.dictionary, "target": ends.dictionary.take(roots)})
+
+    ship_package(edges.sparkSession)
+    together = edges.withColumn("task", F.lit(0)).groupBy("task")
+    return write_through(together.applyInArrow(settle, edges.toDF("node", "target").schema), "contraction")
+
+
 def _follow(rows: DataFrame, column: str, contraction: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their targets, where they have one."""
     targets = contraction.select(F.col("node").alias(column), F.col("target").alias("_target"))
@@ -41,17 +72,21 @@ def _follow(rows: DataFrame, column: str, contraction: DataFrame) -> DataFrame:
     return moved.withColumn(column, F.coalesce("_target", column)).drop("_target")
 
 
-def with_component(nodes: DataFrame, node: str, pairs: DataFrame) -> DataFrame:
+def with_component(
+    nodes: DataFrame, node: str, pairs: DataFrame, edges_per_task: int = EDGES_PER_TASK
+) -> DataFrame:
     """Add ``component``, which is equal for nodes that any chain of ``pairs`` connects.
 
     ``pairs`` has the columns ``a`` and ``b``. A component is named after one of its nodes.
     """
     passes = []
     edges = _simple_edges(pairs)
-    while not edges.isEmpty():
+    while (remaining := edges.count()) > edges_per_task:
         contraction = _contraction(edges, seed=len(passes))
         passes.append(contraction)
         edges = _simple_edges(_follow(_follow(edges, "a", contraction), "b", contraction))
+    if remaining:
+        passes.append(_last_contraction(edges))
 
     labelled = nodes.withColumn("component", F.col(node))
     if not passes:

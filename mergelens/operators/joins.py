@@ -31,19 +31,23 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
 
 
 def _measured_bytes(rows: DataFrame) -> int:
-    """About how much memory a hash table of these flat rows would take."""
+    """About how much memory a hash table of these rows would take."""
     text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
     return rows.agg(F.sum(F.octet_length(text) + _OVERHEAD_BYTES_PER_ROW)).first()[0] or 0
 
 
-def key_set(keys: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """The distinct rows of ``keys``, for picking rows out of a far larger table by a semi-join.
+def broadcast_if_small(table: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure a ``table`` that is cheap to read twice, and mark it for broadcast if it fits.
 
-    Spark would learn that the keys are few only after it has shuffled the large table as well. So
-    they are measured first, and broadcast if they fit; otherwise the join shuffles as usual.
+    Spark would learn that it is small only after it has shuffled the other side of the join as well.
+    A table that does not fit is joined by a shuffle as usual.
     """
-    distinct = checkpoint(keys.distinct())
-    return F.broadcast(distinct) if _measured_bytes(distinct) <= broadcast_bytes else distinct
+    return F.broadcast(table) if _measured_bytes(table) <= broadcast_bytes else table
+
+
+def key_set(keys: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """The distinct rows of ``keys``, for picking rows out of a far larger table by a semi-join."""
+    return broadcast_if_small(checkpoint(keys.distinct()), broadcast_bytes)
 
 
 def stream_lookup(

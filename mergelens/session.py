@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
+from weakref import WeakSet
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mergelens.sources.folders import Folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -26,6 +32,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_HAS_PACKAGE: WeakSet[SparkContext] = WeakSet()
+
 
 def build_session(
     app_name: str = "mergelens",
@@ -59,6 +67,24 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers, whether or not it is installed there.
+
+    A package that was itself loaded from an archive came by ``--py-files`` and is there already.
+    """
+    context, package = spark.sparkContext, Path(__file__).parent
+    if context in _HAS_PACKAGE or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in package.rglob("*.py"):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    folder, name = Folder(spark, shared_folder(spark)), f"{package.name}-{uuid.uuid4().hex}.zip"
+    folder.write(name, content.getvalue())
+    context.addPyFile(f"{folder.path}/{name}")
+    _HAS_PACKAGE.add(context)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage in a way that outlives any executor."""
     shared_folder(rows.sparkSession)

@@ -31,6 +31,14 @@ class Folder:
         """The size of everything below an entry."""
         return self._files.getContentSummary(self._resolve(name)).getLength()
 
+    def write(self, name: str, content: bytes) -> None:
+        """Create a small file under a name that is not taken yet."""
+        stream = self._files.create(self._resolve(name), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a name that is not taken yet."""
         if self.has(new_name) or not self._files.rename(self._resolve(name), self._resolve(new_name)):

@@ -73,7 +73,8 @@ def test_size_classes_answer_like_a_full_ranking(spark):
     assert_same_rows(rows_of(result), [(key, *answers(amounts)) for key, amounts in groups.items()])
 
 
-def test_components_of_a_long_chain_a_hub_a_ring_and_a_loner(spark):
+@pytest.mark.parametrize("edges_per_task", [0, 100, 10_000])
+def test_components_of_a_long_chain_a_hub_a_ring_and_a_loner(spark, edges_per_task):
     chain = [(node, node + 1) for node in range(499)]
     hub = [(1000, leaf) for leaf in range(1001, 1300)]
     ring = [(2000, 2001), (2001, 2002), (2002, 2000), (2002, 2000), (3000, 3000)]
@@ -81,7 +82,7 @@ def test_components_of_a_long_chain_a_hub_a_ring_and_a_loner(spark):
     nodes = spark.createDataFrame([(node,) for group in expected for node in group], "node long")
     edges = spark.createDataFrame(chain + hub + ring, "a long, b long")
     found = defaultdict(set)
-    for node, component in rows_of(with_component(nodes, "node", edges)):
+    for node, component in rows_of(with_component(nodes, "node", edges, edges_per_task)):
         found[component].add(node)
     assert sorted(found.values(), key=min) == expected
 
