@@ -7,8 +7,10 @@ decides by its own threshold, or the size is measured here first.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mergelens.session import checkpoint
@@ -30,6 +32,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def lookup_unless_null(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """A left ``lookup`` in a ``table`` without null keys. Rows that lack the key are dealt out by ``spread_by``."""
+    spread = rows.withColumn("_salt", F.when(F.col(key).isNull(), F.hash(spread_by)).otherwise(F.hash(key)))
+    return lookup(spread, table.withColumn("_salt", F.hash(key)), [key, "_salt"], "left").drop("_salt")
+
+
 def _measured_bytes(rows: DataFrame) -> int:
     """About how much memory a hash table of these rows would take."""
     text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
@@ -50,6 +58,24 @@ def key_set(keys: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFram
     return broadcast_if_small(checkpoint(keys.distinct()), broadcast_bytes)
 
 
+def key_ranges(keys: DataFrame, name: str, slots: int = 64) -> Column:
+    """A filter that a scan can use and that passes at least all ``keys``, which are numbers or texts.
+
+    Their span is cut into equal slots, and each run of slots that hold a key becomes one range. A batch
+    of recent ids with a few old ones among them thus does not ask for everything in between.
+    """
+    key = F.col(name)
+    leading_bytes = F.conv(F.rpad(F.hex(key), 14, "0"), 16, 10)
+    position = (leading_bytes if dict(keys.dtypes)[name] == "string" else key).cast("double")
+    low, high = keys.agg(F.min(position), F.max(position)).first()
+    slot = F.lit(0) if low == high else F.floor((position - low) / (high - low) * slots)
+    filled = keys.where(key.isNotNull()).groupBy(slot.alias("slot")).agg(F.min(key), F.max(key))
+    runs = {}
+    for place, (number, least, greatest) in enumerate(sorted(filled.collect())):
+        runs.setdefault(number - place, [least, greatest])[1] = greatest
+    return reduce(or_, (key.between(*run) for run in runs.values()), key.isNull())
+
+
 def stream_lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -91,10 +91,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_through(rows: DataFrame, purpose: str) -> DataFrame:
+def write_through(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: later plans can prune columns and know the true size."""
     path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

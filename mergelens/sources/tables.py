@@ -18,7 +18,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mergelens.operators.joins import key_set, lookup
+from mergelens.operators.joins import key_ranges, key_set, lookup
 from mergelens.session import no_rows, side_by_side
 from mergelens.sources.folders import Folder
 
@@ -32,13 +32,19 @@ def _number(write: str) -> int:
 
 
 class Table:
-    """The table ``name`` in ``folder``. ``key`` names the columns by which ``upsert`` replaces."""
+    """The table ``name`` in ``folder``. ``key`` names the columns by which ``upsert`` replaces.
 
-    def __init__(self, spark: SparkSession, folder: str, name: str, key: Sequence[str] = ()):
+    Full writes are sorted by ``order``, so that Parquet's statistics let a reader who wants a few values
+    of its first column skip the rest.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, name: str, key: Sequence[str] = (), order: Sequence[str] = ()
+    ):
         self.path = f"{folder}/{name}"
         self._spark = spark
         self._folder = Folder(spark, self.path)
-        self._key = list(key)
+        self._key, self._order = list(key), list(order)
 
     def _writes(self) -> list[str]:
         return sorted(filter(_WRITE.fullmatch, self._folder.names()), key=_number)
@@ -78,16 +84,18 @@ class Table:
         """The rows as of now. Later writes do not disturb the returned DataFrame.
 
         ``only`` holds values of key columns and limits the rows to those. While they are few, the
-        table is scanned but not shuffled.
+        table is not shuffled, and if it is ordered by one of them, only their ranges are read.
         """
         writes = self._current_writes()
         if not writes:
             raise FileNotFoundError(f"No table has been stored in {self.path}")
         wanted = None if only is None else key_set(only)
+        can_skip = wanted is not None and self._order and self._order[0] in wanted.columns
+        is_near = key_ranges(wanted, self._order[0]) if can_skip else F.lit(True)
 
         def scan(some_writes: list[str]) -> DataFrame:
             rows = self._spark.read.parquet(*map(self._path, some_writes))
-            return rows if wanted is None else lookup(rows, wanted, wanted.columns, "left_semi")
+            return rows if wanted is None else lookup(rows.where(is_near), wanted, wanted.columns, "left_semi")
 
         full = scan(writes[:1])
         if len(writes) == 1:
@@ -106,7 +114,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as stored."""
-        path = self._write(rows, self._next_number(), "full")
+        path = self._write(rows.orderBy(self._order) if self._order else rows, self._next_number(), "full")
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
@@ -132,7 +140,7 @@ class Table:
         if len(writes) % _PATCHES_BETWEEN_SIZE_CHECKS == 0:
             full_size, *patch_sizes = map(self._folder.bytes_in, self._current_writes())
             if 2 * sum(patch_sizes) >= full_size or len(patch_sizes) >= _MOST_PATCHES:
-                self.replace(self.read().hint("rebalance"))
+                self.replace(self.read() if self._order else self.read().hint("rebalance"))
 
 
 def replace_tables(folder: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

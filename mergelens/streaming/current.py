@@ -45,7 +45,7 @@ def start_repository_kpis(
     whichever point the batch was interrupted.
     """
     spark = updates.sparkSession
-    ledger = Table(spark, folder, f"{REPOSITORY_KPIS}_ledger", ["pr_id"])
+    ledger = Table(spark, folder, f"{REPOSITORY_KPIS}_ledger", ["pr_id"], order=["pr_id"])
     tallies = Table(spark, folder, REPOSITORY_KPIS, ["repository_name"])
     sums = [F.sum(name).alias(name) for name in _TALLIES]
     shares = ["repository_name", *_TALLIES]
@@ -98,10 +98,11 @@ def start_stalled_prs(
 
     The clock is the greatest ``fetched_at`` read so far, so a pull request joins the list when other
     rows move the clock on. A batch rewrites only its own pull requests and those that the clock has
-    just passed. The clock is stored last, so a replay covers the same stretch of time.
+    just passed, and reads only the candidates that are due on those days. The clock is stored last, so
+    a replay covers the same stretch of time.
     """
     spark = updates.sparkSession
-    waiting = Table(spark, folder, f"{STALLED}_candidates", ["pr_id"])
+    waiting = Table(spark, folder, f"{STALLED}_candidates", ["pr_id"], order=["due_on", "pr_id"])
     stalled = Table(spark, folder, STALLED, ["pr_id"])
     clock = Table(spark, folder, f"{STALLED}_clock")
     deadline = (F.col("updated_at") + F.make_dt_interval(hours=F.lit(idle_hours))).alias("stalled_since")
@@ -113,13 +114,15 @@ def start_stalled_prs(
         still_open = batch.where("is_open").select(
             "pr_id", "repository_name", "author_id", "updated_at", deadline
         )
-        waiting.upsert(still_open, replacing=batch)
+        waiting.upsert(still_open.withColumn("due_on", F.col("stalled_since").cast("date")), replacing=batch)
         times, due = batch.select("fetched_at"), still_open
         if clock.exists():
             previous = clock.read()
-            not_yet_listed = waiting.read().where(F.col("stalled_since") >= reading(previous))
-            due = not_yet_listed.join(batch, "pr_id", "left_anti").unionByName(still_open)
             times = previous.unionByName(times)
+            days = (each.agg(F.max("fetched_at").cast("date")).first()[0] for each in (previous, times))
+            passing = waiting.read().where(F.col("due_on").between(*map(F.lit, days))).drop("due_on")
+            not_yet_listed = passing.where(F.col("stalled_since") >= reading(previous))
+            due = not_yet_listed.join(batch, "pr_id", "left_anti").unionByName(still_open)
         stalled.upsert(due.where(F.col("stalled_since") < reading(times)), replacing=batch)
         clock.replace(times.agg(F.max("fetched_at").alias("fetched_at")))
 
