@@ -2,8 +2,9 @@
 
 Both models learn from pull requests created before a cut-off date and score those created since,
 from what is known at opening. Repositories and authors are too many to have a coefficient each, so
-they enter through their track records, which are aggregated and joined like any other table. The
-fitted model stays small: a weight per track record, frequent title word, weekday and author type.
+they enter through their track records, which are aggregated and joined like any other table. Every
+title word is hashed to a weight, so none is left out and no vocabulary is collected. The penalty on the
+weights does not grow with the data: a word counts as soon as its own examples say enough.
 
 ``latest`` is the result of ``versions.latest_versions``.
 """
@@ -15,30 +16,29 @@ from datetime import date
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mergelens.functions.times import in_hours, weekday_index
-from mergelens.operators.joins import lookup
+from mergelens.operators.joins import lookup_unless_null
 from mergelens.session import write_through
 
 # Whose track records are used, and how many average examples each record is blended with.
 _TRACK_RECORDS = {"repository_name": 10, "author_id": 20}
 _FOLDS = 10
-_VOCABULARY_SIZE = 500
-_MIN_TERM_COUNT = 20
+_WORD_FEATURES = 2**16
+_AUTHOR_TYPE_FEATURES = 2**8
 _LEAST_PROBABILITY = 0.001
+_PENALTY = 4
+_SOLVER = {"elasticNetParam": 0.9, "standardization": False, "maxIter": 30, "tol": 1e-5}
 
 
-def _terms() -> Column:
-    """The distinct words of the whole title, plus a term each for weekday and author type."""
-    words = F.array_remove(F.split(F.lower(F.coalesce("pr_title", F.lit(""))), r"\P{L}+"), "")
-    weekday = F.concat(F.lit("weekday="), weekday_index(F.col("created_at")))
-    author_type = F.concat_ws("=", F.lit("author_type"), "author_type")
-    return F.array_union(words, F.array(weekday, author_type))
+def _title_words() -> Column:
+    """The words of the whole title."""
+    return F.array_remove(F.split(F.lower(F.coalesce("pr_title", F.lit(""))), r"\P{L}+"), "")
 
 
 def _with_track_record(rows: DataFrame, training: DataFrame, key: str, mean: float) -> DataFrame:
@@ -62,24 +62,17 @@ def _with_track_record(rows: DataFrame, training: DataFrame, key: str, mean: flo
         f"{key}_record": excess / (count + _TRACK_RECORDS[key]),
         f"{key}_experience": count / (count + _TRACK_RECORDS[key]),
     }
-    return lookup(rows, records, [key], "left").withColumns(features).drop("counts", "excesses")
-
-
-def _frequent_terms(training: DataFrame) -> list[str]:
-    counts = training.select(F.explode("terms").alias("term")).groupBy("term").count()
-    frequent = counts.where(F.col("count") >= _MIN_TERM_COUNT).orderBy(F.desc("count"), "term")
-    return [row.term for row in frequent.limit(_VOCABULARY_SIZE).collect()]
+    return lookup_unless_null(rows, records, key, spread_by="pr_id").withColumns(features).drop("counts", "excesses")
 
 
 def _with_features(examples: DataFrame, training: DataFrame, mean: float) -> DataFrame:
     """Add the ``features`` vector, which draws on ``training`` and on nothing else but the row."""
-    rows = examples
+    rows = examples.withColumns({f"weekday_{day}": F.col("weekday").eqNullSafe(day) for day in range(7)})
     for key in _TRACK_RECORDS:
         rows = _with_track_record(rows, training, key, mean)
+    rows = HashingTF(inputCol="words", outputCol="bag", numFeatures=_WORD_FEATURES, binary=True).transform(rows)
+    rows = FeatureHasher(inputCols=["author_type"], outputCol="kind", numFeatures=_AUTHOR_TYPE_FEATURES).transform(rows)
     inputs = [name for name in rows.columns if name not in examples.columns]
-    if vocabulary := _frequent_terms(training):
-        rows = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "bag").transform(rows)
-        inputs.append("bag")
     return VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
 
 
@@ -98,7 +91,9 @@ def _learn_and_score(
         latest.where(is_scored | actual.isNotNull()).select(
             "pr_id",
             *_TRACK_RECORDS,
-            _terms().alias("terms"),
+            "author_type",
+            weekday_index(F.col("created_at")).alias("weekday"),
+            _title_words().alias("words"),
             fold.alias("fold"),
             actual.alias("actual"),
             F.when(~is_scored, to_label(actual)).alias("label"),
@@ -107,14 +102,14 @@ def _learn_and_score(
     )
     is_training = F.col("fold") < _FOLDS
     training = examples.where(is_training)
-    mean, varies = training.agg(F.avg("label"), F.min("label") < F.max("label")).first()
+    count, mean, varies = training.agg(F.count("*"), F.avg("label"), F.min("label") < F.max("label")).first()
     if not varies:
         constant = F.lit(mean).cast("double").alias("estimate")
         return examples.where(~is_training).select("pr_id", "actual", constant)
 
     columns = ["pr_id", "fold", "actual", "label", "features"]
     described = write_through(_with_features(examples, training, mean).select(*columns), "features")
-    model = estimator.fit(described.where(is_training))
+    model = estimator.fit(described.where(is_training), {estimator.regParam: _PENALTY / count})
     scored = model.transform(described.where(~is_training))
     return scored.select("pr_id", "actual", estimate.alias("estimate"))
 
@@ -130,7 +125,7 @@ def merge_outcome_model(latest: DataFrame, cutoff: date) -> DataFrame:
         cutoff,
         actual=was_merged,
         to_label=lambda outcome: outcome.cast("double"),
-        estimator=LogisticRegression(regParam=0.006, elasticNetParam=0.8, maxIter=30, tol=1e-5),
+        estimator=LogisticRegression(**_SOLVER),
         estimate=vector_to_array(F.col("probability"))[1],
     )
     not_too_low = F.greatest(F.coalesce("estimate", F.lit(0.5)), F.lit(_LEAST_PROBABILITY))
@@ -150,7 +145,7 @@ def cycle_time_model(latest: DataFrame, cutoff: date) -> DataFrame:
         cutoff,
         actual=F.when(hours >= 0, hours),
         to_label=F.log1p,
-        estimator=LinearRegression(regParam=0.01, elasticNetParam=0.8, solver="normal"),
+        estimator=LinearRegression(**_SOLVER, solver="l-bfgs"),
         estimate=F.col("prediction"),
     )
     predicted = scored.withColumn("estimate", F.expm1(F.greatest("estimate", F.lit(0.0))))
