@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mergelens.functions.times import month_start
@@ -13,32 +13,37 @@ from mergelens.operators.joins import only_registered
 from mergelens.operators.ranking import running_totals
 from mergelens.operators.reports import PERCENTILE_COLUMNS
 from mergelens.operators.staging import flatten
-from mergelens.session import task_count
 
+_SKETCHES_PER_MERGE = 256
 
-def _for_sketching(rows: DataFrame) -> DataFrame:
-    """A hot group's task merges one sketch per partition, so their number must not grow with the data."""
-    return rows.coalesce(task_count(rows.sparkSession))
 
+def _bundle() -> Column:
+    """A further grouping key that lets a hot group's sketches, one per input partition, merge in two levels."""
+    return F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE).alias("bundle")
 
-def approx_cycle_time_percentiles(
-    fact: DataFrame, repositories: DataFrame, accuracy: int = 1000
-) -> DataFrame:
+
+def approx_cycle_time_percentiles(fact: DataFrame, repositories: DataFrame, size: int = 2000) -> DataFrame:
     """Cycle-time percentiles per registered repository, and for all of them under a null name.
 
-    Each estimate is a real cycle time whose rank is off by at most 1/``accuracy`` of the merges.
+    Each estimate is a real cycle time from a KLL sketch, exact in rank up to ``size`` merges. Beyond
+    that, at the default size, its rank is off by less than 0.15 percent with 99 percent confidence.
     """
-    merged = only_registered(fact.where("is_merged"), repositories)
-    fractions = [percent / 100 for percent in PERCENTILE_COLUMNS]
-    summaries = _for_sketching(merged).rollup("repository_name").agg(
-        F.count("*").alias("merged_prs_count"),
-        F.percentile_approx("cycle_time_hours", fractions, accuracy).alias("estimates"),
-    )
-    return summaries.where(F.col("merged_prs_count") > 0).select(
-        "repository_name",
-        "merged_prs_count",
-        *(F.col("estimates")[i].alias(name) for i, name in enumerate(PERCENTILE_COLUMNS.values())),
+    merging = [
+        F.sum("merged_prs_count").alias("merged_prs_count"),
+        F.kll_merge_agg_double("sketch", size).alias("sketch"),
+    ]
+    bundles = fact.where("is_merged").groupBy("repository_name", _bundle()).agg(
+        F.count("*").alias("merged_prs_count"), F.kll_sketch_agg_double("cycle_time_hours", size).alias("sketch")
     )
+    per_repository = only_registered(bundles.groupBy("repository_name").agg(*merging), repositories)
+    overall = per_repository.groupBy(_bundle()).agg(*merging).agg(*merging).where(F.col("merged_prs_count") > 0)
+
+    def estimate(percent: int) -> Column:
+        quantile = F.kll_sketch_get_quantile_double("sketch", F.lit(percent / 100))
+        return F.when(F.kll_sketch_get_n_double("sketch") > 0, quantile).alias(PERCENTILE_COLUMNS[percent])
+
+    sketches = per_repository.unionByName(overall, allowMissingColumns=True)
+    return sketches.select("repository_name", "merged_prs_count", *map(estimate, PERCENTILE_COLUMNS))
 
 
 def approx_active_contributors(raw: DataFrame, lg_buckets: int = 15) -> DataFrame:
@@ -47,13 +52,17 @@ def approx_active_contributors(raw: DataFrame, lg_buckets: int = 15) -> DataFram
     The rows are read into one HyperLogLog sketch per repository and month; every other figure is a
     union of those. At the default size the standard error is 0.6 percent.
     """
+    united = F.hll_union_agg("sketch").alias("sketch")
     monthly = (
-        _for_sketching(flatten(raw))
+        flatten(raw)
         .where(F.col("author_id").isNotNull())
-        .groupBy("repository_name", month_start(F.col("created_at")).alias("month_start"))
+        .select("repository_name", month_start(F.col("created_at")).alias("month_start"), "author_id")
+        .groupBy("repository_name", "month_start", _bundle())
         .agg(F.hll_sketch_agg("author_id", lg_buckets).alias("sketch"))
+        .groupBy("repository_name", "month_start")
+        .agg(united)
     )
-    overall = monthly.groupBy("month_start").agg(F.hll_union_agg("sketch").alias("sketch"))
+    overall = monthly.groupBy("month_start", _bundle()).agg(united).groupBy("month_start").agg(united)
     month_number = 12 * F.year("month_start") + F.month("month_start")
     quarter = Window.partitionBy("repository_name").orderBy(month_number).rangeBetween(-2, 0)
     return monthly.unionByName(overall, allowMissingColumns=True).select(
@@ -73,11 +82,16 @@ def approx_heavy_contributors(raw: DataFrame, share: float = 0.005) -> DataFrame
     """
     candidates, tracked = math.ceil(2 / share), math.ceil(50 / share)
     merged = flatten(raw).where(F.col("is_merged") & F.col("author_id").isNotNull())
-    frequent = F.call_function("approx_top_k", "author_id", F.lit(candidates), F.lit(tracked))
+    sketch = F.call_function("approx_top_k_accumulate", "author_id", F.lit(tracked))
+    combined = F.call_function("approx_top_k_combine", "sketch", F.lit(tracked))
+    frequent = F.call_function("approx_top_k_estimate", "sketch", F.lit(candidates))
     return (
-        _for_sketching(merged)
-        .agg(frequent.alias("frequent"), F.count("*").alias("total_merges"))
-        .select(F.inline("frequent").alias("author_id", "estimated_merges"), "total_merges")
+        merged.select("author_id")
+        .groupBy(_bundle())
+        .agg(sketch.alias("sketch"), F.count("*").alias("total_merges"))
+        .groupBy(F.lit("all").alias("scope"))
+        .agg(combined.alias("sketch"), F.sum("total_merges").alias("total_merges"))
+        .select(F.inline(frequent).alias("author_id", "estimated_merges"), "total_merges")
         .where(F.col("estimated_merges") >= 0.9 * share * F.col("total_merges"))
     )
 
