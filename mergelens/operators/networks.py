@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mergelens.functions.numbers import quotient_up
@@ -128,42 +128,76 @@ def shared_contributors(raw: DataFrame, tile_size: int = 256) -> DataFrame:
     )
 
 
-def contributor_influence(raw: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """PageRank of contributors and repositories, with edges weighted by merged pull requests.
-
-    Scores are kept at N times their size, so that the number of nodes is needed only at the end.
-    """
-    weights = (
+def _numbered_network(raw: DataFrame, edges_per_task: int) -> tuple[DataFrame, DataFrame]:
+    """The nodes, each with a number and the ``salts`` that its edges are dealt to, and the edges both ways."""
+    weights = write_through(
         _contributions(raw)
-        .groupBy("repository_name", "contributor")
-        .agg(F.count_distinct("pr_id").alias("weight"))
+        .groupBy(F.col("repository_name").alias("repository"), F.col("contributor").cast("string").alias("author"))
+        .agg(F.count_distinct("pr_id").alias("weight")),
+        "weights",
     )
-    author = F.concat(F.lit("author:"), F.col("contributor").cast("string"))
-    repository = F.concat(F.lit("repository:"), "repository_name")
-    both_ways = F.array(
-        F.struct(author.alias("node"), repository.alias("neighbour")),
-        F.struct(repository.alias("node"), author.alias("neighbour")),
+    kinds = ("author", "repository")
+    nodes = write_through(
+        weights.unpivot("weight", kinds, "node_type", "node_name")
+        .groupBy("node_type", "node_name")
+        .agg(F.sum("weight").alias("total"), F.ceil(F.count("*") / edges_per_task).alias("salts"))
+        .withColumn("node", F.monotonically_increasing_id()),
+        "nodes",
     )
-    edges = weights.select(F.inline(both_ways), "weight")
-    totals = edges.groupBy("node").agg(F.sum("weight").alias("total"))
-    share = (F.col("weight") / F.col("total")).alias("share")
-    shares = write_through(lookup(edges, totals, ["node"]).select("node", "neighbour", share), "edges")
-
-    nodes = shares.select("node").distinct()
-    scores = nodes.withColumn("score", F.lit(1.0))
-    for done in range(1, iterations + 1):
-        received = F.sum(F.col("score") * F.col("share"))
-        scores = (
-            lookup(shares, scores, ["node"])
-            .groupBy(F.col("neighbour").alias("node"))
-            .agg((1 - damping + damping * received).alias("score"))
+    for kind in kinds:
+        described = F.struct("node", "total", "salts").alias(f"{kind}_node")
+        of_kind = nodes.where(F.col("node_type") == kind).select(F.col("node_name").alias(kind), described)
+        weights = lookup(weights, of_kind, [kind])
+
+    def edge(source: Column, target: Column) -> Column:
+        return F.struct(
+            source["node"].alias("node"),
+            F.pmod(F.xxhash64(target["node"]), source["salts"]).alias("salt"),
+            target["node"].alias("neighbour"),
+            target["salts"].alias("neighbour_salts"),
+            (F.col("weight") / source["total"]).alias("share"),
+        )
+
+    author, repository = (F.col(f"{kind}_node") for kind in kinds)
+    return nodes, weights.select(F.inline(F.array(edge(author, repository), edge(repository, author))))
+
+
+def spread_scores(edges: DataFrame, scores: DataFrame, damping: float) -> DataFrame:
+    """One step of PageRank. It shuffles the partial sums, and for salted ``edges`` the scores, but no edge."""
+    if "salt" in edges.columns:
+        scores = scores.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    return (
+        edges.join(scores.hint("shuffle_hash"), [name for name in ("node", "salt") if name in edges.columns])
+        .groupBy(F.col("neighbour").alias("node"))
+        .agg(
+            (1 - damping + damping * F.sum(F.col("score") * F.col("share"))).alias("score"),
+            F.max("neighbour_salts").alias("salts"),
         )
-        if done % _ITERATIONS_PER_CHECKPOINT == 0:
-            scores = checkpoint(scores)
-
-    parts = F.split("node", ":", 2)
-    return scores.select(
-        parts[0].alias("node_type"),
-        parts[1].alias("node_name"),
-        (F.col("score") / nodes.agg(F.count("*")).scalar()).alias("score"),
     )
+
+
+def contributor_influence(
+    raw: DataFrame, iterations: int = 20, damping: float = 0.85, edges_per_task: int = 500_000
+) -> DataFrame:
+    """PageRank of contributors and repositories, with edges weighted by merged pull requests.
+
+    The edges are partitioned once and cached; their lineage leads to a stored table, so a lost executor
+    costs only its share. A node with more than ``edges_per_task`` is dealt to several partitions.
+    Scores are kept at N times their size, so that the number of nodes is needed only at the end.
+    """
+    nodes, edges = _numbered_network(raw, edges_per_task)
+    size, has_hubs = nodes.agg(F.count("*"), F.max("salts") > 1).first()
+    edges = write_through(edges if has_hubs else edges.drop("salt"), "edges")
+    partitions = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    edges = edges.repartition(partitions, *(["node", "salt"] if has_hubs else ["node"])).persist()
+    try:
+        # Spark knows how a cached table is partitioned only once it has been filled.
+        edges.count()
+        scores = nodes.select("node", F.lit(1.0).alias("score"), "salts")
+        for done in range(1, iterations + 1):
+            scores = spread_scores(edges, scores, damping)
+            if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
+                scores = write_through(scores, "scores")
+    finally:
+        edges.unpersist()
+    return nodes.join(scores, "node").select("node_type", "node_name", (F.col("score") / size).alias("score"))

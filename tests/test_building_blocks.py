@@ -13,6 +13,7 @@ from mergelens.operators.components import with_component
 from mergelens.operators.joins import lookup, stream_lookup
 from mergelens.operators.quantiles import cycle_time_stats
 from mergelens.operators.ranking import amount_of_top, members_to_reach, running_totals, size_classes
+from mergelens.plans.common import read_raw
 from tests.comparison import assert_same_rows, rows_of
 from tests.made_up import frame, pull_request
 
@@ -87,6 +88,12 @@ def test_components_of_a_long_chain_a_hub_a_ring_and_a_loner(spark, edges_per_ta
     assert sorted(found.values(), key=min) == expected
 
 
+def test_dealing_a_hub_to_several_tasks_changes_no_score(spark, awkward_dir):
+    raw = read_raw(spark, awkward_dir)
+    whole, dealt = (rows_of(networks.contributor_influence(raw, 3, edges_per_task=each)) for each in (10**6, 4))
+    assert_same_rows(dealt, whole)
+
+
 def test_tiles_count_each_shared_contributor_once(spark):
     draw = random.Random(4)
     teams = {f"repo{place}": {-1, 0, *draw.sample(range(1, 30), 3)} for place in range(25)}
