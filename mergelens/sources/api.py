@@ -13,6 +13,7 @@ import sys
 import time
 from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
+from email.utils import mktime_tz, parsedate_tz
 from http.client import HTTPException
 from itertools import batched, count
 from typing import NamedTuple
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from mergelens.operators.paging import OK
+from mergelens.operators.paging import OK, RATE_LIMITED
 from mergelens.schemas import API_PAGES
 from mergelens.session import scratch_folder, write_through
 
@@ -44,12 +45,17 @@ _RESPONSES_PER_BATCH = 64
 
 
 class Response(NamedTuple):
-    """An answer to one page request. ``reset_at`` is when the quota refills, in Unix seconds."""
+    """An answer to one page request.
+
+    ``reset_at`` is when the quota refills, in Unix seconds, and ``retry_after`` for how many seconds the
+    API asks to be left alone.
+    """
 
     status: int
     body: str | None
     rate_remaining: int | None = None
     reset_at: int | None = None
+    retry_after: float | None = None
 
 
 Transport = Callable[[str, int], Response]
@@ -76,6 +82,10 @@ def over_http(api_url: str = API_URL, timeout_seconds: float = 30, send=urlopen)
         text = answer.headers.get(name, "")
         return int(text) if text.isdigit() else None
 
+    def requested_wait(answer) -> float | None:
+        as_date = parsedate_tz(answer.headers.get("Retry-After", ""))
+        return mktime_tz(as_date) - time.time() if as_date else header_number(answer, "Retry-After")
+
     def transport(full_name: str, page: int) -> Response:
         try:
             try:
@@ -88,6 +98,7 @@ def over_http(api_url: str = API_URL, timeout_seconds: float = 30, send=urlopen)
                     answer.read().decode("utf-8", errors="replace"),
                     header_number(answer, "X-RateLimit-Remaining"),
                     header_number(answer, "X-RateLimit-Reset"),
+                    requested_wait(answer),
                 )
         except (OSError, HTTPException) as failure:
             return Response(NO_RESPONSE, str(failure))
@@ -108,20 +119,24 @@ class Pacing(NamedTuple):
 
     All ``connections`` draw on one quota, whose level the API reports with every response. When it
     no longer covers one request from each, a connection waits for the refill instead of running
-    into the limit.
+    into the limit. A connection that is refused all the same sends nothing more, for any repository,
+    until the time that the refusal names has passed, or else ``refusal_seconds``.
     """
 
     connections: int = 4
     pause_seconds: float = 0.5
     sleep: Callable[[float], None] = time.sleep
+    refusal_seconds: float = 60
 
     def wait_after(self, response: Response) -> None:
-        """Pause for politeness, or for as long as the quota needs."""
-        seconds = self.pause_seconds
+        """Pause for politeness, or for as long as the API or the quota demands."""
+        demanded = [] if response.retry_after is None else [response.retry_after]
         is_low = response.rate_remaining is not None and response.rate_remaining < self.connections
         if is_low and response.reset_at is not None:
-            seconds = max(seconds, response.reset_at - time.time())
-        if seconds > 0:
+            demanded.append(response.reset_at - time.time())
+        if response.status in RATE_LIMITED and not demanded:
+            demanded.append(self.refusal_seconds)
+        if (seconds := max([self.pause_seconds, *demanded])) > 0:
             self.sleep(seconds)
 
 

@@ -86,6 +86,22 @@ def test_a_connection_waits_for_the_refill_when_the_shared_quota_runs_low():
     assert pauses == [0.5, pytest.approx(600, abs=5), 0.5]
 
 
+@pytest.mark.parametrize(
+    ("headers", "seconds"),
+    [
+        ({"Retry-After": "90", "X-RateLimit-Remaining": "4000"}, 90),
+        ({"Retry-After": "Thu, 01 Jan 1970 00:05:00 GMT"}, 200),
+        ({}, 60),
+    ],
+)
+def test_after_a_refusal_the_connection_waits_as_long_as_asked_and_does_not_retry(monkeypatch, headers, seconds):
+    def refuse(request, timeout):
+        raise HTTPError(request.full_url, 429, "Too Many Requests", headers, io.BytesIO(b"slow down"))
+
+    monkeypatch.setattr(time, "time", lambda: 100)
+    assert walk([api.over_http(send=refuse)("a/b", 1)]) == ([1], [seconds])
+
+
 def test_the_http_transport_runs_on_executors_and_records_an_unreachable_api(spark, tmp_path):
     nowhere = api.over_http(api_url=tmp_path.as_uri())
     start = spark.createDataFrame([("acme/alpha", 5)], "full_name string, first_page int")
