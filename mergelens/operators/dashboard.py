@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from mergelens.functions.numbers import percentage
 from mergelens.functions.times import weekday_index, weekday_name
 from mergelens.operators import quantiles
-from mergelens.operators.joins import lookup
+from mergelens.operators.joins import broadcast_if_small, lookup
 from mergelens.operators.quantiles import cycle_time_stats, ticks_as_hours
 from mergelens.operators.ranking import amount_of_top, members_to_reach, running_totals, size_classes
 from mergelens.operators.star import Star
@@ -83,7 +83,8 @@ def in_views(rows: DataFrame, views: DataFrame) -> DataFrame:
     """Each row once per view that selects its repository, with ``view_id`` and ``cap_hours``.
 
     A view subscribes to the names that it lists, or to the null scope if it wants everything. Each
-    row is offered under its name and under the null scope, which makes this a plain equi-join.
+    row is offered under its name and under the null scope, which makes this a plain equi-join. The
+    subscriptions are measured and broadcast, so the null scope never brings all rows to one task.
     """
     everything = F.lit(None).cast("string")
     scopes = F.coalesce(F.array_distinct(F.array_compact("repos")), F.array(everything))
@@ -93,16 +94,15 @@ def in_views(rows: DataFrame, views: DataFrame) -> DataFrame:
         F.explode(scopes).alias("scope"),
     )
     offered = rows.withColumn("scope", F.explode(F.array("repository_name", everything)))
-    return lookup(offered, subscriptions, ["scope"]).drop("scope")
+    return lookup(offered, broadcast_if_small(subscriptions), ["scope"]).drop("scope")
 
 
 def kpi_summary(star: Star, views: DataFrame) -> DataFrame:
     """Volume, merge rate and capped median cycle time of each view; zeros if it selects nothing."""
-    selected = in_views(star.with_login_weight(star.registered_facts()), views)
+    weighted, bar = star.with_login_weight(star.fact_pull_requests), [*_REPOSITORY, "is_merged", "cycle_time_hours"]
+    selected = in_views(star.registered_sums(weighted, bar, F.col("logins"), "prs"), views)
     shown_hours = F.when(_within_cap(F.col("cap_hours")), F.col("cycle_time_hours"))
-    stats = cycle_time_stats(
-        selected.withColumn("cycle_time_hours", shown_hours), ["view_id"], weight="logins"
-    )
+    stats = cycle_time_stats(selected.withColumn("cycle_time_hours", shown_hours), ["view_id"], weight="prs")
     figures = stats.select(
         "view_id",
         "total_prs",
@@ -123,9 +123,9 @@ def _top_share(counts: DataFrame, key: str, k: int) -> DataFrame:
 
 def top_contributor_share(star: Star, views: DataFrame, k: int = 3) -> DataFrame:
     """The share of each view's capped merges that its ``k`` busiest logins hold together."""
-    merged = star.registered_facts().where("is_merged")
-    capped = in_views(merged, views).where(_within_cap(F.col("cap_hours")))
-    shares = _top_share(star.count_by_login(capped, ["view_id"], "merges"), "view_id", k)
+    capped = in_views(_authored(star), views).where(_within_cap(F.col("cap_hours")))
+    by_id = star.registered_sums(capped, ["view_id", "author_id"], F.lit(1), "merges")
+    shares = _top_share(star.sum_by_login(by_id, ["view_id"], "merges"), "view_id", k)
     return views.select("view_id").join(shares, "view_id", "left").fillna(0)
 
 
@@ -242,9 +242,10 @@ def cap_sensitivity(star: Star, highest_cap: int = DEFAULT_CAP_HOURS, k: int = 3
     each cap, and they shrink again before the next shuffle.
     """
     caps = list(range(MIN_CAP_HOURS, highest_cap + 1, CAP_STEP_HOURS))
-    capped = star.registered_facts().where(_within_cap(highest_cap))
+    capped = _authored(star).where(_within_cap(highest_cap))
 
-    bars = quantiles.histogram(star.with_login_weight(capped), [], weight="logins")
+    weighted = star.with_login_weight(capped)
+    bars = star.registered_sums(weighted, ["is_merged", "cycle_time_hours"], F.col("logins"), "prs")
     shown = bars.withColumn("cap_hours", F.explode(F.lit(caps))).where(_within_cap(F.col("cap_hours")))
     medians = cycle_time_stats(shown, ["cap_hours"], weight="prs").select(
         "cap_hours",
@@ -253,7 +254,8 @@ def cap_sensitivity(star: Star, highest_cap: int = DEFAULT_CAP_HOURS, k: int = 3
     )
 
     first_step = F.ceil((F.col("cycle_time_hours") - MIN_CAP_HOURS) / CAP_STEP_HOURS)
-    by_step = capped.groupBy("author_id", F.greatest(first_step, F.lit(0)).alias("step")).count()
+    stepped = capped.withColumn("step", F.greatest(first_step, F.lit(0)))
+    by_step = star.registered_sums(stepped, ["author_id", "step"], F.lit(1), "count")
     per_cap = (F.sum(F.when(F.col("step") <= step, F.col("count"))) for step in range(len(caps)))
     merges = (
         star.under_each_login(by_step)

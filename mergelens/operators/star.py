@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 from mergelens.operators.joins import lookup, only_registered
 from mergelens.schemas import FACT_COLUMNS
 
-MARTS = ("dim_repositories", "dim_authors", "fact_pull_requests")
+MARTS = {
+    "dim_repositories": ("repository_id", "repository_name", "full_name", "tracked_since"),
+    "dim_authors": ("author_id", "author_username", "first_seen_at"),
+    "fact_pull_requests": FACT_COLUMNS,
+}
 
 
 def dim_repositories(staged: DataFrame, registry: DataFrame) -> DataFrame:
@@ -21,7 +25,7 @@ def dim_repositories(staged: DataFrame, registry: DataFrame) -> DataFrame:
         staged.groupBy("repository_name")
         .agg(F.min("created_at").alias("tracked_since"))
         .join(registry, "repository_name", "left")
-        .select("repository_id", "repository_name", "full_name", "tracked_since")
+        .select(*MARTS["dim_repositories"])
     )
 
 
@@ -112,6 +116,17 @@ class Star:
             return fact.where(F.col("repository_id").isNotNull())
         return self.registered(fact)
 
+    def registered_sums(self, facts: DataFrame, keys: Sequence[str], amount: Column, name: str) -> DataFrame:
+        """Sum ``amount`` by ``keys`` over some facts, as far as their repositories are registered.
+
+        Facts without their key are first summed per repository, and only those sums meet the dimension.
+        """
+        if "repository_id" in facts.columns:
+            return facts.where(F.col("repository_id").isNotNull()).groupBy(*keys).agg(F.sum(amount).alias(name))
+        finer = list(dict.fromkeys(["repository_name", *keys]))
+        sums = self.registered(facts.groupBy(finer).agg(F.sum(amount).alias(name)))
+        return sums if "repository_name" in keys else sums.groupBy(*keys).agg(F.sum(name).alias(name))
+
     def under_each_login(self, rows: DataFrame) -> DataFrame:
         """Each row once per login of its ``author_id``, with that login as ``author_username``."""
         return rows.join(self.dim_authors.select("author_id", "author_username"), "author_id")
@@ -131,6 +146,8 @@ class Star:
 
     def count_by_login(self, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
         """Count ``under_each_login`` by ``keys`` and login, joining counts instead of rows."""
-        by_id = rows.groupBy(*keys, "author_id").agg(F.count("*").alias(name))
-        by_login = self.under_each_login(by_id).groupBy(*keys, "author_username")
-        return by_login.agg(F.sum(name).alias(name))
+        return self.sum_by_login(rows.groupBy(*keys, "author_id").agg(F.count("*").alias(name)), keys, name)
+
+    def sum_by_login(self, by_id: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+        """Turn amounts by ``keys`` and ``author_id`` into amounts by ``keys`` and login."""
+        return self.under_each_login(by_id).groupBy(*keys, "author_username").agg(F.sum(name).alias(name))
