@@ -9,11 +9,13 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mergelens.jobs import extract, incremental, marts, panels, refresh, stage
+from mergelens.jobs import extract, feed, incremental, marts, panels, refresh, stage
+from mergelens.operators import snapshots, versions
 from mergelens.operators.dashboard import DEFAULT_CAP_HOURS
 from mergelens.plans.catalogue import ready_made_queries
 from mergelens.session import build_session
 from mergelens.sources import api, inputs
+from mergelens.sources.landing import LandingZone
 from mergelens.streaming.catalogue import STREAMING_JOBS
 from mergelens.streaming.runner import await_all
 
@@ -22,8 +24,12 @@ Reports = dict[str, DataFrame]
 
 def _registry(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.repository:
-        return inputs.registry_of(spark, args.repository)
-    return inputs.read_as(spark, args.registry, "repo_registry")
+        registry = inputs.registry_of(spark, args.repository)
+    else:
+        registry = inputs.read_as(spark, args.registry, "repo_registry")
+    if args.registry_changes:
+        return versions.current_registry(registry, inputs.read_as(spark, args.registry_changes, "registry_changes"))
+    return registry
 
 
 def _responses(spark: SparkSession, args: Namespace, repositories: DataFrame) -> DataFrame:
@@ -32,6 +38,10 @@ def _responses(spark: SparkSession, args: Namespace, repositories: DataFrame) ->
     return api.fetch_responses(repositories, args.run_no, args.pages, pacing=api.Pacing(args.connections))
 
 
+def _failures(spark: SparkSession, args: Namespace) -> Reports:
+    return {"failed_requests": extract.failed_requests(spark, args.landing).orderBy("run_no", ascending=False)}
+
+
 def _refresh(spark: SparkSession, args: Namespace) -> Reports:
     """Fetch, land, stage, model, export and report."""
     registry = _registry(spark, args)
@@ -44,7 +54,8 @@ def _extract(spark: SparkSession, args: Namespace) -> Reports:
     """Fetch the newest pages and replace the landed snapshots."""
     registry = _registry(spark, args)
     responses = _responses(spark, args, registry)
-    return {"saved_records": extract.extract_and_land(responses, registry, args.landing, args.pages)}
+    saved = extract.extract_and_land(responses, registry, args.landing, args.pages)
+    return {"saved_records": saved, **_failures(spark, args)}
 
 
 def _keep_last_good(spark: SparkSession, args: Namespace) -> Reports:
@@ -52,14 +63,26 @@ def _keep_last_good(spark: SparkSession, args: Namespace) -> Reports:
     registry = _registry(spark, args)
     responses = _responses(spark, args, registry)
     freshness = refresh.refresh_keep_last_good(responses, registry, args.landing, args.warehouse, args.pages)
-    return {"snapshot_freshness": freshness, "failed_fetches": refresh.failed_fetches(spark, args.warehouse)}
+    failed = refresh.failed_fetches(spark, args.warehouse)
+    return {"snapshot_freshness": freshness, "failed_fetches": failed, **_failures(spark, args)}
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> Reports:
     """Extend the landed snapshots from where the last run stopped."""
     registry = _registry(spark, args)
     responses = _responses(spark, args, extract.unfinished_repositories(registry, args.landing))
-    return {"saved_records": extract.resume_backfill(responses, registry, args.landing)}
+    return {"saved_records": extract.resume_backfill(responses, registry, args.landing), **_failures(spark, args)}
+
+
+def _poll(spark: SparkSession, args: Namespace) -> Reports:
+    """Fetch, and append the new and changed pull requests to the feed that update and stream read."""
+    registry = _registry(spark, args)
+    return feed.extend_feed(_responses(spark, args, registry), registry, args.tables, args.pages)
+
+
+def _parse(spark: SparkSession, args: Namespace) -> Reports:
+    """Build the input tables of query and seed from the landing zone."""
+    return stage.parse_landed(_registry(spark, args), args.landing, args.tables)
 
 
 def _stage(spark: SparkSession, args: Namespace) -> Reports:
@@ -73,11 +96,22 @@ def _stage_files(spark: SparkSession, args: Namespace) -> Reports:
 
 
 def _validate(spark: SparkSession, args: Namespace) -> Reports:
-    """Check a folder of JSON array files and quarantine the bad ones."""
+    """Check the landing zone or a folder of JSON array files, and quarantine what is bad."""
+    if args.landing:
+        return {"verdicts": stage.validate_landed(spark, args.landing, args.quarantine)}
     files = inputs.read_snapshot_files(spark, args.files)
     return {"verdicts": stage.validate_snapshot_files(files, args.quarantine)}
 
 
+def _profile(spark: SparkSession, args: Namespace) -> Reports:
+    """List the fields and JSON types in the landing zone or in a folder of JSON array files."""
+    if args.landing:
+        files = snapshots.as_files(LandingZone(spark, args.landing).read())
+    else:
+        files = inputs.read_snapshot_files(spark, args.files)
+    return {"payload_field_profile": snapshots.payload_field_profile(files)}
+
+
 def _model(spark: SparkSession, args: Namespace) -> Reports:
     """Replace the three marts from the staging table."""
     return {"mart_row_counts": marts.build_star_schema(_registry(spark, args), args.warehouse)}
@@ -116,6 +150,11 @@ def _update(spark: SparkSession, args: Namespace) -> Reports:
     return {"cycle_time_percentiles": report}
 
 
+def _audit(spark: SparkSession, args: Namespace) -> Reports:
+    """Hold a seeded warehouse's fact against a folder of JSON array files."""
+    return incremental.audit_fact(inputs.read_snapshot_files(spark, args.files), args.warehouse)
+
+
 def _query(spark: SparkSession, args: Namespace) -> Reports:
     """Run a ready-made query over a folder of input tables."""
     result = ready_made_queries()[args.name](spark, args.tables)
@@ -143,6 +182,14 @@ def _takes_registry(command: ArgumentParser) -> ArgumentParser:
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--registry", metavar="PATH", help="Parquet table of the tracked repositories")
     source.add_argument("--repository", metavar="OWNER/NAME", nargs="+", help="or just their names")
+    command.add_argument("--registry-changes", metavar="PATH", help="Parquet table of later registrations")
+    return command
+
+
+def _takes_snapshots(command: ArgumentParser) -> ArgumentParser:
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--landing", metavar="PATH", help="the landing zone")
+    source.add_argument("--files", metavar="PATH", help="or a folder of JSON array files")
     return command
 
 
@@ -179,9 +226,12 @@ def _parser() -> ArgumentParser:
     _fetches(add("extract", _extract, "landing"), pages=3)
     _fetches(add("keep-last-good", _keep_last_good, "landing", "warehouse"), pages=None)
     _fetches(add("backfill", _backfill, "landing"), pages=None)
+    _fetches(add("poll", _poll, "tables"), pages=2)
+    _takes_registry(add("parse", _parse, "landing", "tables"))
     add("stage", _stage, "landing", "warehouse")
     add("stage-files", _stage_files, "files", "warehouse")
-    add("validate", _validate, "files", "quarantine")
+    _takes_snapshots(add("validate", _validate, "quarantine"))
+    _takes_snapshots(add("profile", _profile))
     _takes_registry(add("model", _model, "warehouse"))
     add("export", _export, "warehouse", "export")
     add("report", _report, "warehouse")
@@ -191,6 +241,7 @@ def _parser() -> ArgumentParser:
     view.add_argument("--cap-hours", type=float, default=DEFAULT_CAP_HOURS)
     _takes_registry(add("seed", _seed, "raw", "warehouse"))
     _takes_registry(add("update", _update, "updates", "warehouse"))
+    add("audit", _audit, "files", "warehouse")
     query = _runs_one_of(add("query", _query, "tables"), ready_made_queries())
     query.add_argument("--output", metavar="PATH", help="a new folder to write the result to, as Parquet")
     stream = _runs_one_of(add("stream", _stream, "tables", "folder"), STREAMING_JOBS)

@@ -28,6 +28,9 @@ _API_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
 # A JSON string, with what stands between its quotes as the first group.
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
+# The next number with a fraction or an exponent outside strings, and all that stands before it.
+_UP_TO_DECIMAL = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+)(-?\d[\d.eE+-]*+)'
+
 # The JSON types by a value's first character, strings being marked "s". Others open a number.
 _TYPE_BY_OPENING = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
 
@@ -42,31 +45,52 @@ def _given(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
+def _seal(text: Column) -> Column:
+    """A word that ``text`` does not hold, since it would have to hold its own hash."""
+    return F.lpad(F.hex(F.xxhash64(text)), 16, "0")
+
+
 def _parse_array(text: Column, element_type: str) -> Column:
     """The elements of ``text`` if it is one JSON array of such elements and nothing else, or null.
 
-    ``from_json`` ignores whatever follows the first value. So the text is parsed as the only item of
-    an enclosing list, where trailing text is a syntax error or a second item.
+    ``from_json`` ignores whatever follows the first value. So the text is parsed as the middle item of
+    an enclosing list, between two sealed ones. Text that adds an item, or closes the list and opens
+    another, cannot leave it with exactly three items of which the outer two bear the seal.
     """
 
-    def elements_if_sound(whole: Column) -> Column:
-        elements = F.get(whole["items"], 0)
-        is_sound = whole["complete"] & whole["_corrupt_record"].isNull() & (F.array_size(whole["items"]) == 1)
+    def elements_if_sound(whole: Column, seal: Column) -> Column:
+        first, elements, last = (F.get(whole["items"], place) for place in range(3))
+        is_sealed = first.cast("string").contains(seal) & last.cast("string").contains(seal)
+        is_sound = whole["_corrupt_record"].isNull() & (F.array_size(whole["items"]) == 3) & is_sealed
         return F.when(is_sound & F.forall(elements, F.isnotnull), elements)
 
-    enclosed = F.concat(F.lit('{"items":['), text, F.lit('],"complete":true}'))
-    schema = f"items array<array<{element_type}>>, complete boolean, _corrupt_record string"
-    return _given(F.from_json(enclosed, schema, _STRICT_JSON), elements_if_sound)
+    def parsed(text: Column, seal: Column) -> Column:
+        sealed = F.concat(F.lit('[{"state":"'), seal, F.lit('"}]'))
+        enclosed = F.concat(F.lit('{"items":['), sealed, F.lit(","), text, F.lit(","), sealed, F.lit("]}"))
+        schema = f"items array<array<{element_type}>>, _corrupt_record string"
+        return _given(F.from_json(enclosed, schema, _STRICT_JSON), lambda whole: elements_if_sound(whole, seal))
+
+    return _given(text, lambda once: _given(_seal(once), lambda seal: parsed(once, seal)))
 
 
 def object_count(text: Column) -> Column:
     """How many objects a JSON array holds; null if ``text`` is anything but an array of objects."""
-    return F.array_size(_parse_array(text, "struct<>")).cast("long")
+    return F.array_size(_parse_array(text, "struct<state: string>")).cast("long")
 
 
 def split_objects(text: Column) -> Column:
-    """Each element of a JSON array of objects as compact JSON text."""
-    return _parse_array(text, "string")
+    """Each element of a sound JSON array of objects as compact JSON text, every digit intact.
+
+    The parser would pass decimals through a double, so they cross it as strings between two seals.
+    """
+
+    def split(seal: Column) -> Column:
+        opening, closing = F.concat(F.lit('"'), seal), F.concat(seal, F.lit('"'))
+        quoted = F.regexp_replace(text, _UP_TO_DECIMAL, F.concat(F.lit("$1"), opening, F.lit("$2 "), closing))
+        unquoted = F.concat(F.lit(" "), closing)
+        return F.transform(_parse_array(quoted, "string"), lambda each: F.replace(F.replace(each, opening), unquoted))
+
+    return _given(_seal(text), split)
 
 
 def parse_object(payload: Column) -> Column:
@@ -99,13 +123,50 @@ def has_bad_value(parsed: Column) -> Column:
     return reduce(or_, bad_times, parsed["_corrupt_record"].isNotNull())
 
 
+def _marked(text: Column) -> Column:
+    return F.regexp_replace(text, _JSON_STRING, '"s$1"')
+
+
+def parse_pull_request(payload: Column) -> Column:
+    """All fields of ``raw_pull_requests`` in one object, as a struct. A value of another JSON type is null.
+
+    Unlike in ``parse_object`` that goes for texts too, which are told apart as in ``marked_objects``.
+    """
+
+    def text(value: Column) -> Column:
+        return F.when(value.startswith("s"), F.substr(value, F.lit(2)))
+
+    def integer(value: Column) -> Column:
+        return F.when(value.rlike(r"\A-?\d+\z"), value.try_cast("long"))
+
+    def record(value: Column, **readers: Callable[[Column], Column]) -> Column:
+        def typed(fields: Column) -> Column:
+            return F.struct(*(read(fields[f"s{name}"]).alias(name) for name, read in readers.items()))
+
+        schema = ", ".join(f"s{name} string" for name in readers)
+        return F.when(value.startswith("{"), _given(F.from_json(value, schema), typed))
+
+    def labels(value: Column) -> Column:
+        elements = F.when(value.startswith("["), F.from_json(value, "array<string>"))
+        return F.transform(elements, lambda each: record(each, name=text))
+
+    readers = {
+        **dict.fromkeys(("id", "number"), integer),
+        **dict.fromkeys(("state", "title", "body"), text),
+        **dict.fromkeys(TIME_COLUMNS, lambda value: api_time(text(value))),
+        "user": lambda value: record(value, id=integer, login=text, type=text),
+        "labels": labels,
+    }
+    return _given(_marked(payload), lambda marked: record(marked, **readers))
+
+
 def marked_objects(text: Column) -> Column:
     """Each object of a JSON array as a map of texts, for when no field is known in advance.
 
     As text, the number 7 and the string "7" are alike, so every string is first marked with a leading
     "s". ``field_name`` and ``json_type`` read the entries.
     """
-    return _parse_array(F.regexp_replace(text, _JSON_STRING, '"s$1"'), "map<string, string>")
+    return _parse_array(_marked(text), "map<string, string>")
 
 
 def field_name(marked_key: Column) -> Column:

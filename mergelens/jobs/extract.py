@@ -1,23 +1,42 @@
 """Land API responses as raw snapshots.
 
-``responses`` has the layout of ``api_pages``: recorded earlier, or fresh from ``sources.api``.
+``responses`` has the layout of ``api_pages``: recorded earlier, or fresh from ``sources.api``. Every job
+that fetches also keeps its ``failed_requests``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+from operator import call
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mergelens.operators import paging
-from mergelens.session import checkpoint
+from mergelens.session import checkpoint, side_by_side
 from mergelens.sources.landing import LandingZone
 
 
-def _saved_records(landing: LandingZone, fetches: DataFrame) -> DataFrame:
-    return landing.snapshots().join(fetches, "repository_name", "left_semi").drop("deliveries")
+def _land(
+    responses: DataFrame, pages: DataFrame, fetches: DataFrame, chosen: DataFrame, landing: LandingZone
+) -> DataFrame:
+    """Land the ``chosen`` fetches, keep the failures of all ``fetches``, and return the saved records."""
+    steps = [
+        lambda: landing.land(paging.without_floods(responses, pages), chosen),
+        partial(landing.failed_requests.upsert, paging.failed_requests(pages, fetches), replacing=fetches),
+    ]
+    side_by_side(responses.sparkSession, call, steps)
+    return landing.snapshots().join(chosen, "repository_name", "left_semi").drop("deliveries")
+
+
+def failed_requests(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The status and text of every request that broke off a fetch into this landing zone, in any run."""
+    return LandingZone(spark, landing_dir).failed_requests.read()
 
 
-def land_latest(responses: DataFrame, fetches: DataFrame, landing_dir: str) -> DataFrame:
+def land_latest(
+    responses: DataFrame, pages: DataFrame, fetches: DataFrame, landing_dir: str, only_if_succeeded: bool = False
+) -> DataFrame:
     """Make each repository's last fetch its snapshot, unless a later run has been landed already.
 
     Each run would replace the one before, so the earlier ones are not written at all.
@@ -25,12 +44,11 @@ def land_latest(responses: DataFrame, fetches: DataFrame, landing_dir: str) -> D
     landing = LandingZone(responses.sparkSession, landing_dir)
     landed_runs = landing.snapshots().select("repository_name", F.col("run_no").alias("landed_run"))
     latest = checkpoint(
-        paging.latest_fetches(fetches)
+        paging.latest_fetches(fetches.where(paging.succeeded()) if only_if_succeeded else fetches)
         .join(landed_runs, "repository_name", "left")
         .where(F.col("landed_run").isNull() | (F.col("run_no") >= F.col("landed_run")))
     )
-    landing.land(responses, latest)
-    return _saved_records(landing, latest)
+    return _land(responses, pages, fetches, latest, landing)
 
 
 def extract_and_land(
@@ -41,7 +59,8 @@ def extract_and_land(
     A fetch that retrieved nothing leaves an empty snapshot; ``refresh.refresh_keep_last_good`` is the
     cautious alternative. Returns the records saved per repository, and why its fetch stopped.
     """
-    return land_latest(responses, paging.fresh_fetches(responses, registry, max_pages), landing_dir)
+    pages = paging.classify(responses, max_pages)
+    return land_latest(responses, pages, paging.fresh_fetches(pages, registry, max_pages), landing_dir)
 
 
 def resume_backfill(responses: DataFrame, registry: DataFrame, landing_dir: str) -> DataFrame:
@@ -51,10 +70,9 @@ def resume_backfill(responses: DataFrame, registry: DataFrame, landing_dir: str)
     stop or repeated call can lose a page or land it twice. Returns the snapshots that were worked
     on; ``stop_reason`` is ``end`` for a complete one.
     """
-    landing = LandingZone(responses.sparkSession, landing_dir)
-    fetches = paging.resumed_fetches(responses, registry, landing.snapshots())
-    landing.land(responses, fetches)
-    return _saved_records(landing, fetches)
+    landing, pages = LandingZone(responses.sparkSession, landing_dir), paging.classify(responses)
+    fetches = paging.resumed_fetches(pages, registry, landing.snapshots())
+    return _land(responses, pages, fetches, fetches, landing)
 
 
 def unfinished_repositories(registry: DataFrame, landing_dir: str) -> DataFrame:

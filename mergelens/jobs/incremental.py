@@ -3,6 +3,7 @@
 A warehouse that is maintained this way holds one fact row per pull request. Each ``seed_*`` stores
 a starting table from a full fetch, and each ``upsert_*`` writes only the rows that a batch of
 ``pr_updates`` changes. The outcome does not depend on how updates are batched, ordered or repeated.
+Every table is stored in the order of its key, so a batch reads only the ranges that it touches.
 """
 
 from __future__ import annotations
@@ -12,20 +13,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mergelens.operators import reports, star
+from mergelens.operators import quality, reports, snapshots, star
 from mergelens.operators.joins import key_set, lookup
 from mergelens.operators.staging import flatten, stage, with_merge_facts
 from mergelens.operators.versions import current_versions, latest_versions
 from mergelens.schemas import FACT_COLUMNS
-from mergelens.session import checkpoint
+from mergelens.session import checkpoint, write_through
 from mergelens.sources.tables import Table
 
 _KEYS = {
     "fact_pull_requests": ["pr_id"],
     "dim_authors": ["author_id", "author_username"],
     "dim_repositories": ["repository_name"],
-    "cycle_time_percentiles": ["repository_name"],
+    "kept_cycle_time_percentiles": ["repository_name"],
     "pr_sightings": ["pr_id", "repository_name"],
+    "merges_by_repository": ["repository_name", "pr_id"],
+}
+
+# The column by which a seeded table differs from the one that a full refresh stores under its name.
+_SEED_MARKS = {
+    "fact_pull_requests": "change_kind",
+    "dim_authors": "is_new",
+    "dim_repositories": "is_new",
 }
 
 _VERSION_COLUMNS = (
@@ -41,7 +50,17 @@ _VERSION_COLUMNS = (
 
 
 def _table(like: DataFrame, warehouse_dir: str, name: str) -> Table:
-    return Table(like.sparkSession, warehouse_dir, name, _KEYS[name])
+    return Table(like.sparkSession, warehouse_dir, name, _KEYS[name], order=_KEYS[name])
+
+
+def _seeded(like: DataFrame, warehouse_dir: str, name: str) -> Table:
+    table = _table(like, warehouse_dir, name)
+    if not table.exists() or _SEED_MARKS[name] not in table.read().columns:
+        raise ValueError(
+            f"{table.path} is missing or was stored by a full refresh, so it cannot take updates. "
+            "Run seed first; the parse command builds its input from the landing zone."
+        )
+    return table
 
 
 def _as_fact(versions: DataFrame, registry: DataFrame) -> DataFrame:
@@ -66,7 +85,7 @@ def upsert_fact(updates: DataFrame, registry: DataFrame, warehouse_dir: str) ->
     The greater ``updated_at`` wins as a whole row, then the greater ``record_id``; a starting row
     has none and so loses a tie.
     """
-    table = _table(updates, warehouse_dir, "fact_pull_requests")
+    table = _seeded(updates, warehouse_dir, "fact_pull_requests")
     version = F.struct("updated_at", "record_id")
     polled = flatten(updates)
     stored = table.read(only=polled.select("pr_id")).select("pr_id", version.alias("stored"), "change_kind")
@@ -101,7 +120,7 @@ def seed_authors(raw: DataFrame, warehouse_dir: str) -> DataFrame:
 
 def upsert_authors(updates: DataFrame, warehouse_dir: str) -> DataFrame:
     """Merge newly seen pairs of id and login into the stored author dimension, and return it."""
-    table = _table(updates, warehouse_dir, "dim_authors")
+    table = _seeded(updates, warehouse_dir, "dim_authors")
     seen = star.dim_authors(stage(updates))
     return _upsert_earliest(table, seen, _KEYS["dim_authors"], "first_seen_at")
 
@@ -112,8 +131,31 @@ def seed_repositories(raw: DataFrame, registry: DataFrame, warehouse_dir: str) -
     return _table(raw, warehouse_dir, "dim_repositories").replace(repositories)
 
 
+def follow_registry(registry: DataFrame, warehouse_dir: str) -> None:
+    """Re-key the stored repositories that were registered, moved or given up since they were stored.
+
+    Their facts and report rows follow, where the warehouse has those tables. The dimension is written
+    last, because it tells what is still to do after a stop.
+    """
+    dimension = _seeded(registry, warehouse_dir, "dim_repositories")
+    entry = ["repository_id", "full_name"]
+    stored = dimension.read().withColumn("stored", F.struct(*entry)).drop(*entry)
+    entries = stored.join(registry, "repository_name", "left")
+    moved = checkpoint(entries.where(F.col("stored") != F.struct(*entry)).drop("stored"))
+    if moved.isEmpty():
+        return
+    names = moved.select("repository_name")
+    if (fact := _table(registry, warehouse_dir, "fact_pull_requests")).exists():
+        theirs = lookup(fact.read(), key_set(names), ["repository_name"], "left_semi")
+        fact.upsert(_as_fact(theirs.drop("repository_id"), moved))
+    if _table(registry, warehouse_dir, "merges_by_repository").exists():
+        _recompute_report(names, registry, warehouse_dir)
+    dimension.upsert(moved)
+
+
 def upsert_repositories(updates: DataFrame, registry: DataFrame, warehouse_dir: str) -> DataFrame:
-    """Merge newly seen repositories into the stored repository dimension, and return it."""
+    """``follow_registry``, merge newly seen repositories into the stored dimension, and return it."""
+    follow_registry(registry, warehouse_dir)
     table = _table(updates, warehouse_dir, "dim_repositories")
     seen = star.dim_repositories(stage(updates), registry)
     return _upsert_earliest(table, seen, _KEYS["dim_repositories"], "tracked_since")
@@ -123,12 +165,25 @@ def _sightings(rows: DataFrame) -> DataFrame:
     return flatten(rows).select(*_KEYS["pr_sightings"]).distinct()
 
 
+def _merges(fact: DataFrame) -> DataFrame:
+    return fact.where("is_merged").select(*_KEYS["merges_by_repository"], "is_merged", "cycle_time_hours")
+
+
 def seed_cycle_time_report(raw: DataFrame, registry: DataFrame, warehouse_dir: str) -> DataFrame:
-    """Store the cycle-time report of the seeded fact, and under which names each id was seen."""
+    """Store the cycle-time report of the seeded fact, its merges by repository, and each id's names."""
     _table(raw, warehouse_dir, "pr_sightings").replace(_sightings(raw))
     fact = _table(raw, warehouse_dir, "fact_pull_requests").read()
-    report = reports.cycle_time_percentiles(fact, registry).withColumn("refreshed", F.lit(False))
-    return _table(raw, warehouse_dir, "cycle_time_percentiles").replace(report)
+    merges = _table(raw, warehouse_dir, "merges_by_repository").replace(_merges(fact))
+    report = reports.cycle_time_percentiles(merges, registry).withColumn("refreshed", F.lit(False))
+    return _table(raw, warehouse_dir, "kept_cycle_time_percentiles").replace(report)
+
+
+def _recompute_report(names: DataFrame, registry: DataFrame, warehouse_dir: str) -> DataFrame:
+    merges = _table(names, warehouse_dir, "merges_by_repository").read(only=names)
+    report = _table(names, warehouse_dir, "kept_cycle_time_percentiles")
+    figures = reports.cycle_time_percentiles(merges, registry)
+    report.upsert(figures.withColumn("refreshed", F.lit(True)), replacing=names)
+    return report.read()
 
 
 def refresh_cycle_time_report(
@@ -141,14 +196,11 @@ def refresh_cycle_time_report(
     """
     sightings = _table(updates, warehouse_dir, "pr_sightings")
     sightings.upsert(_sightings(updates))
-    touched = key_set(sightings.read(only=flatten(updates).select("pr_id")).select("repository_name"))
-
-    fact = _table(updates, warehouse_dir, "fact_pull_requests").read()
-    their_facts = lookup(fact, touched, ["repository_name"], "left_semi")
-    figures = reports.cycle_time_percentiles(their_facts, registry)
-    report = _table(updates, warehouse_dir, "cycle_time_percentiles")
-    report.upsert(figures.withColumn("refreshed", F.lit(True)), replacing=touched)
-    return report.read()
+    ids = flatten(updates).select("pr_id")
+    seen = checkpoint(sightings.read(only=ids))
+    current = _table(updates, warehouse_dir, "fact_pull_requests").read(only=ids)
+    _table(updates, warehouse_dir, "merges_by_repository").upsert(_merges(current), replacing=seen)
+    return _recompute_report(seen.select("repository_name").distinct(), registry, warehouse_dir)
 
 
 def seed_warehouse(raw: DataFrame, registry: DataFrame, warehouse_dir: str) -> DataFrame:
@@ -169,3 +221,13 @@ def apply_updates(updates: DataFrame, registry: DataFrame, warehouse_dir: str) -
     upsert_authors(updates, warehouse_dir)
     upsert_fact(updates, registry, warehouse_dir)
     return refresh_cycle_time_report(updates, registry, warehouse_dir)
+
+
+def audit_fact(files: DataFrame, warehouse_dir: str) -> dict[str, DataFrame]:
+    """Hold the stored fact against snapshot files, to find what polling missed. Neither is changed.
+
+    Returns the ``findings``, and the ``rejected_files``, whose repositories go unchecked.
+    """
+    fact = _seeded(files, warehouse_dir, "fact_pull_requests").read()
+    inspected = write_through(snapshots.inspect_files(files).drop("content"), "inspected")
+    return {"findings": quality.reconcile_fact(fact, inspected), "rejected_files": snapshots.rejected_files(inspected)}

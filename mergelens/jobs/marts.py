@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,12 +32,9 @@ def build_star_schema(registry: DataFrame, warehouse_dir: str) -> DataFrame:
 
 def export_marts(spark: SparkSession, warehouse_dir: str, export_dir: str) -> DataFrame:
     """Export the stored marts as Snappy Parquet, and return each export's rows and size."""
-
-    def export(name: str) -> DataFrame:
-        write_export(Table(spark, warehouse_dir, name).read(), export_dir, name)
-        return describe_export(spark, export_dir, name)
-
-    return reduce(DataFrame.unionByName, side_by_side(spark, export, MARTS))
+    stored = side_by_side(spark, lambda name: Table(spark, warehouse_dir, name).read(), MARTS)
+    write_export({name: rows.select(*MARTS[name]) for name, rows in zip(MARTS, stored)}, export_dir)
+    return reduce(DataFrame.unionByName, side_by_side(spark, partial(describe_export, spark, export_dir), MARTS))
 
 
 def run_reports(spark: SparkSession, warehouse_dir: str) -> dict[str, DataFrame]:

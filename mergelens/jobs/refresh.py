@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from functools import partial
-from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +12,9 @@ from mergelens.jobs.extract import extract_and_land, land_latest
 from mergelens.jobs.marts import build_star_schema, export_marts, run_reports
 from mergelens.jobs.stage import stage_changed_snapshots, stage_landed
 from mergelens.operators import paging
-from mergelens.session import checkpoint, side_by_side
+from mergelens.session import checkpoint
 from mergelens.sources.landing import LandingZone
-from mergelens.sources.tables import Table, replace_tables
+from mergelens.sources.tables import Table
 
 STAGES = ("extract", "stage", "model", "export", "report")
 
@@ -33,9 +32,10 @@ def full_refresh(
 ) -> dict[str, DataFrame]:
     """Land, stage, model, export and report. ``max_pages=None`` lifts the page limit.
 
-    Every stage reads only what the one before has stored, so after a stop the refresh can
-    ``start_at`` any of them; ``responses`` is needed by the first alone. Returns the three reports
-    and each stage's own account of its work, all of which are also stored in the warehouse.
+    Every stage reads only what the one before has stored, and ends by storing an account of its work in
+    the warehouse. So after a stop the refresh can ``start_at`` the first stage that did not end;
+    ``responses`` is needed by the first alone. Returns the three reports, the failed requests and the
+    accounts of all stages, those before ``start_at`` included.
     """
     if start_at not in STAGES:
         raise ValueError(f"start_at must be one of {', '.join(STAGES)}")
@@ -43,19 +43,22 @@ def full_refresh(
     stages = STAGES[STAGES.index(start_at) :]
     log.info("Refreshing %s: %s", warehouse_dir, ", ".join(stages))
 
-    accounts = {}
-    if "extract" in stages:
-        accounts["saved_records"] = extract_and_land(responses, registry, landing_dir, max_pages)
-    if "stage" in stages:
-        accounts["staging_summary"] = stage_landed(spark, landing_dir, warehouse_dir)
-    if "model" in stages:
-        accounts["mart_row_counts"] = build_star_schema(registry, warehouse_dir)
-    if "export" in stages:
-        accounts["export_sizes"] = export_marts(spark, warehouse_dir, export_dir)
-    store_accounts = partial(replace_tables, warehouse_dir, accounts)
-    report = partial(run_reports, spark, warehouse_dir)
-    stored_accounts, reports = side_by_side(spark, call, [store_accounts, report])
-    return stored_accounts | reports
+    work = {
+        "extract": ("saved_records", partial(extract_and_land, responses, registry, landing_dir, max_pages)),
+        "stage": ("staging_summary", partial(stage_landed, spark, landing_dir, warehouse_dir)),
+        "model": ("mart_row_counts", partial(build_star_schema, registry, warehouse_dir)),
+        "export": ("export_sizes", partial(export_marts, spark, warehouse_dir, export_dir)),
+    }
+    delivered = {}
+    for stage, (name, run) in work.items():
+        account = Table(spark, warehouse_dir, name)
+        if stage in stages:
+            delivered[name] = account.replace(run())
+        elif account.exists():
+            delivered[name] = account.read()
+    if (failures := LandingZone(spark, landing_dir).failed_requests).exists():
+        delivered["failed_requests"] = failures.read()
+    return delivered | run_reports(spark, warehouse_dir)
 
 
 def refresh_keep_last_good(
@@ -71,10 +74,10 @@ def refresh_keep_last_good(
     older run. Every fetch is added to the table ``fetch_log``; see ``failed_fetches``. Returns
     ``snapshot_freshness``.
     """
-    spark = registry.sparkSession
-    fetches = checkpoint(paging.fresh_fetches(responses, registry, max_pages))
+    spark, pages = registry.sparkSession, paging.classify(responses, max_pages)
+    fetches = checkpoint(paging.fresh_fetches(pages, registry, max_pages))
     _fetch_log(spark, warehouse_dir).upsert(fetches.drop("first_page"))
-    land_latest(responses, fetches.where(paging.succeeded()), landing_dir)
+    land_latest(responses, pages, fetches, landing_dir, only_if_succeeded=True)
     stage_changed_snapshots(spark, landing_dir, warehouse_dir)
     return snapshot_freshness(spark, landing_dir, warehouse_dir)
 

@@ -1,4 +1,4 @@
-"""Replace the staging table, from the landing zone, from snapshot files or from parsed rows."""
+"""Validate, parse and stage what has landed: in the landing zone, in snapshot files or as parsed rows."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from mergelens.operators import snapshots, staging
 from mergelens.session import write_through
+from mergelens.sources.exports import read_export, write_export
+from mergelens.sources.inputs import in_layout_of
 from mergelens.sources.landing import LandingZone
 from mergelens.sources.tables import Table, replace_tables
 
@@ -27,6 +29,26 @@ def stage_landed(spark: SparkSession, landing_dir: str, warehouse_dir: str) -> D
     return staging.staging_summary(stage_parsed(raw, warehouse_dir))
 
 
+def parse_landed(registry: DataFrame, landing_dir: str, tables_dir: str) -> dict[str, DataFrame]:
+    """Replace ``raw_pull_requests`` in a folder of input tables, so that one fetch feeds every query.
+
+    An object without a readable id, number, state, creation or update time goes to ``rejected_objects``
+    instead, unchanged and with the names of those fields. The registry is stored beside the two, and
+    all three are returned.
+    """
+    spark = registry.sparkSession
+    parsed = staging.with_all_fields(LandingZone(spark, landing_dir).read())
+    parsed = write_through(parsed.withColumn("payload", F.when(~staging.is_accepted(), F.col("payload"))), "parsed")
+    rejected = parsed.where(~staging.is_accepted())
+    tables = {
+        "raw_pull_requests": in_layout_of(parsed.where(staging.is_accepted()), "raw_pull_requests"),
+        "rejected_objects": rejected.select("repository_name", "run_no", "page", "slot", "unreadable", "payload"),
+        "repo_registry": registry,
+    }
+    write_export(tables, tables_dir)
+    return {name: read_export(spark, tables_dir, name) for name in tables}
+
+
 def stage_changed_snapshots(spark: SparkSession, landing_dir: str, warehouse_dir: str) -> None:
     """Replace the staging rows of just those repositories whose snapshot is not the staged one.
 
@@ -50,10 +72,9 @@ def stage_snapshot_files(files: DataFrame, warehouse_dir: str) -> dict[str, Data
     """
     inspected = write_through(snapshots.inspect_files(files).drop("content"), "inspected")
     staged = stage_parsed(snapshots.accepted_pull_requests(inspected), warehouse_dir)
-    rejected = inspected.where(F.col("verdict").isin(*snapshots.REJECTED))
     reports = {
         "staging_summary": staging.staging_summary(staged),
-        "rejected_files": snapshots.file_verdicts(rejected),
+        "rejected_files": snapshots.rejected_files(inspected),
     }
     return replace_tables(warehouse_dir, reports)
 
@@ -70,3 +91,12 @@ def validate_snapshot_files(files: DataFrame, quarantine_dir: str) -> DataFrame:
     quarantine = Table(files.sparkSession, quarantine_dir, "quarantined_files")
     quarantine.replace(inspected.where(is_rejected))
     return snapshots.file_verdicts(inspected)
+
+
+def validate_landed(spark: SparkSession, landing_dir: str, quarantine_dir: str) -> DataFrame:
+    """Check every snapshot of the landing zone, and store its bad objects as ``quarantined_objects``."""
+    landing = LandingZone(spark, landing_dir)
+    landed = landing.read()
+    bad = snapshots.inspect_files(snapshots.as_files(landed)).where(F.col("verdict") != "ok")
+    quarantined = Table(spark, quarantine_dir, "quarantined_objects").replace(bad.select(*landed.columns, "verdict"))
+    return snapshots.snapshot_verdicts(landing.snapshots(), quarantined)

@@ -4,6 +4,8 @@ A fetch is one run over one repository. It reads pages in order and stops, keepi
 the first page that is missing, refused, unreadable or empty. A short page does not stop it, and no
 page is tried twice. Every response is classified on its own and the stop is a minimum over the
 verdicts, so a repository with very many pages is never walked through in one task.
+
+Arguments named ``pages`` take the result of ``classify``, unless they are said to have a ``body``.
 """
 
 from __future__ import annotations
@@ -11,11 +13,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mergelens.functions.payloads import evaluated_once, object_count, parse_object, split_objects
-from mergelens.operators.joins import lookup
+from mergelens.operators.joins import broadcast_if_small, lookup
 from mergelens.operators.ranking import running_totals
 from mergelens.operators.versions import greatest_row
 from mergelens.session import checkpoint, write_through
@@ -26,6 +28,9 @@ RATE_LIMITED = (403, 429)
 
 FETCH = ["full_name", "run_no"]
 RESPONSE = [*FETCH, "page"]
+FAILURES = ("missing", "rate_limited", "http_error", "unreadable")
+
+_MOST_COPIES_IN_ONE_TASK = 16
 
 
 def with_verdict(responses: DataFrame, max_pages: int | None = None) -> DataFrame:
@@ -83,10 +88,11 @@ def _first_stops(pages: DataFrame, keys: Sequence[str], first_page: Column) -> D
     )
 
 
-def _classify(responses: DataFrame, max_pages: int | None) -> DataFrame:
-    """One small row per distinct response; everything that follows works without the bodies."""
-    pages = with_verdict(responses, max_pages)
-    return checkpoint(pages.select(*RESPONSE, "verdict", "records", "rate_remaining").distinct())
+def classify(responses: DataFrame, max_pages: int | None = None) -> DataFrame:
+    """One small row per distinct response, with its ``copies``. Only a failure keeps its text."""
+    failure_text = F.when(F.col("verdict").isin(*FAILURES), F.col("body")).alias("response_text")
+    kept = [*RESPONSE, "verdict", "records", "status", "fetched_at", "rate_remaining", failure_text]
+    return checkpoint(with_verdict(responses, max_pages).groupBy(*kept).agg(F.count("*").alias("copies")))
 
 
 def _outcomes(pages: DataFrame, keys: Sequence[str], first_page: Column) -> DataFrame:
@@ -101,33 +107,35 @@ def _outcomes(pages: DataFrame, keys: Sequence[str], first_page: Column) -> Data
     )
 
 
-def fetch_outcomes(responses: DataFrame, max_pages: int | None = None) -> DataFrame:
-    """For every fetch: where and why it stopped, what it retrieved and the quota that was left."""
-    outcomes = _outcomes(_classify(responses, max_pages), FETCH, F.lit(1))
+def _fresh_outcomes(pages: DataFrame, max_pages: int | None) -> DataFrame:
+    outcomes = _outcomes(pages, FETCH, F.lit(1))
     if max_pages is None:
         return outcomes
     reason = F.when(F.col("stop_page") > max_pages, "page_limit").otherwise(F.col("stop_reason"))
     return outcomes.withColumn("stop_reason", reason)
 
 
+def fetch_outcomes(responses: DataFrame, max_pages: int | None = None) -> DataFrame:
+    """For every fetch: where and why it stopped, what it retrieved and the quota that was left."""
+    return _fresh_outcomes(classify(responses, max_pages), max_pages)
+
+
 def _with_repository_name(rows: DataFrame, registry: DataFrame) -> DataFrame:
     return lookup(rows, registry.select("repository_name", "full_name"), ["full_name"])
 
 
-def fresh_fetches(
-    responses: DataFrame, registry: DataFrame, max_pages: int | None = None
-) -> DataFrame:
+def fresh_fetches(pages: DataFrame, registry: DataFrame, max_pages: int | None = None) -> DataFrame:
     """The ``fetch_outcomes`` of registered repositories, with ``repository_name`` and ``first_page``."""
-    outcomes = fetch_outcomes(responses, max_pages).withColumn("first_page", F.lit(1))
+    outcomes = _fresh_outcomes(pages, max_pages).withColumn("first_page", F.lit(1))
     return _with_repository_name(outcomes, registry)
 
 
-def resumed_fetches(responses: DataFrame, registry: DataFrame, cursors: DataFrame) -> DataFrame:
+def resumed_fetches(pages: DataFrame, registry: DataFrame, cursors: DataFrame) -> DataFrame:
     """Like ``fresh_fetches``, but every run starts at the page where the one before it stopped.
 
     ``cursors`` holds the ``run_no``, ``stop_page`` and ``stop_reason`` that repositories have reached
-    so far. Reaching the end finishes a repository. Each pass of the loop takes all unfinished
-    repositories through their next run, so there are as many passes as one repository has runs.
+    so far. Reaching the end finishes a repository. The pending pages are stored once, by the turn of
+    their run within their repository; each pass reads one turn and hands only the cursors to the next.
     """
     started = cursors.select(
         "repository_name",
@@ -135,30 +143,34 @@ def resumed_fetches(responses: DataFrame, registry: DataFrame, cursors: DataFram
         F.col("stop_page").alias("first_page"),
         (F.col("stop_reason") == "end").alias("finished"),
     )
-    pages = _with_repository_name(_classify(responses, None), registry)
     still_due = ~F.col("finished") & (F.col("run_no") >= F.col("last_run"))
-    ahead = checkpoint(
-        lookup(pages, started, ["repository_name"], "left")
-        .where(F.col("last_run").isNull() | still_due)
-        .fillna(1, "first_page")
-        .drop("last_run", "finished")
-    )
-
-    fetches = []
-    while True:
-        next_runs = ahead.groupBy("repository_name").agg(F.min("run_no").alias("run_no"))
-        current = lookup(ahead, next_runs, ["repository_name", "run_no"])
-        keys = ["repository_name", *FETCH, "first_page"]
+    named = _with_repository_name(pages.select(*RESPONSE, "verdict", "records", "rate_remaining"), registry)
+    due = lookup(named, started, ["repository_name"], "left").where(F.col("last_run").isNull() | still_due)
+    run = ["repository_name", "run_no"]
+    turn = F.row_number().over(Window.partitionBy("repository_name").orderBy("run_no"))
+    pending = write_through(lookup(due, due.select(run).distinct().withColumn("turn", turn), run), "runs", "turn")
+
+    fetches, keys = [], ["repository_name", *FETCH, "first_page"]
+    for number in range(1, (pending.agg(F.max("turn")).first()[0] or 1) + 1):
+        current = pending.where(F.col("turn") == number).fillna(1, "first_page")
+        if fetches:
+            unfinished = fetches[-1].where(F.col("stop_reason") != "end")
+            reached = unfinished.select("repository_name", F.col("stop_page").alias("first_page"))
+            current = lookup(current.drop("first_page"), reached, ["repository_name"])
         fetches.append(checkpoint(_outcomes(current, keys, F.col("first_page"))))
-        unfinished = fetches[-1].where(F.col("stop_reason") != "end").select(
-            "repository_name",
-            F.col("run_no").alias("last_run"),
-            F.col("stop_page").alias("first_page"),
-        )
-        later = lookup(ahead.drop("first_page"), unfinished, ["repository_name"])
-        ahead = write_through(later.where(F.col("run_no") > F.col("last_run")).drop("last_run"), "runs")
-        if ahead.isEmpty():
-            return reduce(DataFrame.unionByName, fetches)
+    return reduce(DataFrame.unionByName, fetches)
+
+
+def failed_requests(pages: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The request that broke off each fetch, with its status and whole text; all null for a missing page."""
+    answer = ["status", "fetched_at", "rate_remaining", "response_text"]
+    refusals = pages.where(F.col("verdict").isin(*FAILURES)).withColumnRenamed("page", "stop_page")
+    return (
+        fetches.where(F.col("stop_reason").isin(*FAILURES))
+        .drop(*answer)
+        .join(refusals, [*FETCH, "stop_page"], "left")
+        .select("repository_name", "run_no", "stop_page", "stop_reason", *answer)
+    )
 
 
 def succeeded() -> Column:
@@ -172,14 +184,22 @@ def latest_fetches(fetches: DataFrame) -> DataFrame:
     return greatest_row(fetches, ["repository_name"], ["run_no", *others])
 
 
+def without_floods(responses: DataFrame, pages: DataFrame) -> DataFrame:
+    """Fold repeated responses ahead of time, but only if one has too many copies to send to one task."""
+    is_calm = pages.where(F.col("copies") > _MOST_COPIES_IN_ONE_TASK).isEmpty()
+    return responses if is_calm else responses.distinct()
+
+
 def fetched_pages(responses: DataFrame, fetches: DataFrame) -> DataFrame:
-    """The responses of ``fetches`` from ``first_page`` up to the stop, each once."""
-    spans = fetches.select("repository_name", *FETCH, "first_page", "stop_page")
+    """The responses of checkpointed ``fetches`` from ``first_page`` up to the stop, with their ``body``.
+
+    Repeated responses stay, so that the caller can drop them in a shuffle that it needs anyway.
+    """
+    spans = broadcast_if_small(fetches.select("repository_name", *FETCH, "first_page", "stop_page"))
     return (
         lookup(responses.where(F.col("status") == OK), spans, FETCH)
         .where(F.col("page").between(F.col("first_page"), F.col("stop_page") - 1))
-        .select("repository_name", "run_no", "page", "body")
-        .dropDuplicates(["repository_name", "run_no", "page"])
+        .select("repository_name", "run_no", "page", "fetched_at", "body")
     )
 
 

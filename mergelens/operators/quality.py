@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mergelens.operators.joins import lookup
+from mergelens.operators.joins import broadcast_if_small, lookup, lookup_unless_null
+from mergelens.operators.snapshots import accepted_pull_requests
+from mergelens.operators.staging import flatten
 from mergelens.operators.star import Star, with_repository_key
+from mergelens.operators.versions import greatest_row
+from mergelens.session import write_through
+
+_RECONCILED = ("pr_number", "pr_state", "pr_title", "author_id", "created_at", "closed_at", "merged_at")
 
 
 def mart_quality_checks(star: Star) -> DataFrame:
@@ -24,7 +33,7 @@ def mart_quality_checks(star: Star) -> DataFrame:
         | ((state == "closed") & ~closed),
     }
     counts = (
-        lookup(star.fact_pull_requests, star.renamed_authors(), ["author_id"], "left")
+        lookup_unless_null(star.fact_pull_requests, star.renamed_authors(), "author_id", spread_by="pr_id")
         .groupBy("repository_name")
         .agg(
             F.count("*").alias("total_rows"),
@@ -39,3 +48,33 @@ def mart_quality_checks(star: Star) -> DataFrame:
         "surplus_rows",
         *problems,
     )
+
+
+def reconcile_fact(fact: DataFrame, inspected: DataFrame) -> DataFrame:
+    """Where a fact with one row per pull request disagrees with the accepted files of ``inspect_files``.
+
+    The ``finding`` is ``missing`` for an object without a fact row, ``stale`` for a newer object, and
+    ``conflict`` for one of the same age that states another value. A fact row without an object is
+    ``extra`` if it was created after the file's oldest object and by the time that the file was saved.
+    Of a file's objects with the same id, the last counts. Repositories without objects are not judged.
+    """
+    key, version = ["repository_name", "pr_id"], F.struct("updated_at", *_RECONCILED)
+    identified = flatten(accepted_pull_requests(inspected)).where(F.col("pr_id").isNotNull())
+    objects = write_through(greatest_row(identified, key, ["slot", "updated_at", *_RECONCILED]), "objects")
+    oldest = objects.groupBy("repository_name").agg(F.min("created_at").alias("oldest"))
+    spans = write_through(oldest.join(inspected.select("repository_name", "saved_at"), "repository_name"), "spans")
+
+    is_covered = (F.col("created_at") > F.col("oldest")) & (F.col("created_at") <= F.col("saved_at"))
+    audited = lookup(fact, broadcast_if_small(spans), ["repository_name"])
+    ours = audited.select(*key, version.alias("fact"), is_covered.alias("is_covered"))
+    kept, landed = F.col("fact"), F.col("snapshot")
+    differs = reduce(or_, (landed[name].isNotNull() & ~landed[name].eqNullSafe(kept[name]) for name in _RECONCILED))
+    finding = (
+        F.when(kept.isNull(), "missing")
+        .when(landed.isNull() & F.col("is_covered"), "extra")
+        .when(landed["updated_at"] > kept["updated_at"], "stale")
+        .when((landed["updated_at"] == kept["updated_at"]) & differs, "conflict")
+    )
+    times = (F.col(side)["updated_at"].alias(f"{side}_updated_at") for side in ("fact", "snapshot"))
+    paired = ours.join(objects.select(*key, version.alias("snapshot")), key, "full")
+    return paired.select(*key, finding.alias("finding"), *times).where(F.col("finding").isNotNull())

@@ -6,7 +6,7 @@ checked and unpacked where it is read, so nothing here shuffles its text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mergelens.functions import payloads
@@ -14,24 +14,38 @@ from mergelens.functions import payloads
 REJECTED = ("unreadable", "bad_value")
 
 
+def _verdict() -> Column:
+    return (
+        F.when(F.col("records").isNull(), "unreadable")
+        .when(F.col("bad_records") > 0, "bad_value")
+        .when(F.col("records") == 0, "empty")
+        .otherwise("ok")
+    )
+
+
+def as_files(landed: DataFrame) -> DataFrame:
+    """Each object of the landing zone as a file of its own, so that no task needs a whole snapshot."""
+    return landed.withColumn("content", F.concat(F.lit("["), "payload", F.lit("]")))
+
+
+def snapshot_verdicts(snapshots: DataFrame, bad_objects: DataFrame) -> DataFrame:
+    """``file_verdicts`` for the ``snapshots`` of the landing zone, given their objects with a bad value."""
+    bad = bad_objects.groupBy("repository_name").agg(F.count("*").alias("bad_records"))
+    counted = snapshots.join(bad, "repository_name", "left").fillna(0, "bad_records")
+    return file_verdicts(counted.withColumn("verdict", _verdict()))
+
+
 def inspect_files(files: DataFrame) -> DataFrame:
     """Add each file's parsed ``objects``, its ``records``, ``bad_records`` and ``verdict``.
 
     The verdict is ``unreadable`` unless the text is one complete JSON array of objects, then
     ``bad_value`` if any declared field has the wrong type or format, else ``empty`` or ``ok``.
     """
-    records, bad_records = F.col("records"), F.col("bad_records")
-    verdict = (
-        F.when(records.isNull(), "unreadable")
-        .when(bad_records > 0, "bad_value")
-        .when(records == 0, "empty")
-        .otherwise("ok")
-    )
     return (
         files.withColumn("objects", payloads.evaluated_once(payloads.parse_objects(F.col("content"))))
         .withColumn("records", F.array_size("objects").cast("long"))
         .withColumn("bad_records", F.array_size(F.filter("objects", payloads.has_bad_value)).cast("long"))
-        .withColumn("verdict", verdict)
+        .withColumn("verdict", _verdict())
     )
 
 
@@ -41,13 +55,18 @@ def file_verdicts(inspected: DataFrame) -> DataFrame:
 
 
 def accepted_pull_requests(inspected: DataFrame) -> DataFrame:
-    """The raw pull requests of the files that passed. One bad value rejects a whole file."""
+    """The raw pull requests of the files that passed, with their ``slot``. One bad value rejects a whole file."""
     accepted = inspected.where(F.col("verdict") == "ok")
-    return accepted.select("repository_name", F.explode("objects").alias("object")).select(
-        "repository_name", *payloads.typed_fields(F.col("object"))
+    return accepted.select("repository_name", F.posexplode("objects").alias("slot", "object")).select(
+        "repository_name", "slot", *payloads.typed_fields(F.col("object"))
     )
 
 
+def rejected_files(inspected: DataFrame) -> DataFrame:
+    """The ``file_verdicts`` of the files from which nothing is taken."""
+    return file_verdicts(inspected.where(F.col("verdict").isin(*REJECTED)))
+
+
 def payload_field_profile(files: DataFrame) -> DataFrame:
     """Which top-level fields and JSON types the readable files hold, to reveal schema drift."""
     objects = F.explode(payloads.marked_objects(F.col("content"))).alias("fields")

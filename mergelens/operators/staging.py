@@ -5,16 +5,17 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mergelens.functions.numbers import nearest_quotient
-from mergelens.functions.payloads import parse_object, typed_fields
+from mergelens.functions.payloads import evaluated_once, parse_object, parse_pull_request, typed_fields
 from mergelens.functions.times import cycle_time_hours
 from mergelens.operators.quantiles import cycle_time_stats, ticks_as_two_place_hours
 from mergelens.schemas import STAGING_COLUMNS
 
 _WAREHOUSE_NAMES = {"id": "pr_id", "number": "pr_number", "state": "pr_state", "title": "pr_title"}
+_REQUIRED_FIELDS = ("id", "number", "state", "created_at", "updated_at")
 
 
 def union_sources(sources: Mapping[str, DataFrame], tag: str = "source_name") -> DataFrame:
@@ -35,6 +36,27 @@ def parse_payloads(objects: DataFrame) -> DataFrame:
     )
 
 
+def with_all_fields(objects: DataFrame) -> DataFrame:
+    """Add every field of ``raw_pull_requests`` in ``payload``, and list the required ones that are ``unreadable``."""
+    lacking = (F.when(F.col(name).isNull(), name) for name in _REQUIRED_FIELDS)
+    return (
+        objects.withColumn("fields", evaluated_once(parse_pull_request(F.col("payload"))))
+        .select(*objects.columns, "fields.*")
+        .withColumn("unreadable", F.array_compact(F.array(*lacking)))
+    )
+
+
+def is_accepted() -> Column:
+    """Whether a row of ``with_all_fields`` has all that every pull request has."""
+    return F.size("unreadable") == 0
+
+
+def with_user_columns(rows: DataFrame) -> DataFrame:
+    """Put ``user_id``, ``user_login`` and ``user_type`` in the place of ``user``."""
+    spread = {"user": [F.col("user")[field].alias(f"user_{field}") for field in ("id", "login", "type")]}
+    return rows.select(*(column for name in rows.columns for column in spread.get(name, [name])))
+
+
 def with_merge_facts(rows: DataFrame) -> DataFrame:
     """Add ``is_merged``, which goes by ``merged_at`` alone, and ``cycle_time_hours``."""
     return rows.withColumns(

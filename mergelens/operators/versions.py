@@ -26,6 +26,9 @@ PRECEDENCE = (
     "author_type",
 )
 
+# The fields in which a fetched pull request must differ from its predecessor to be a new version.
+COMPARED_FIELDS = ("number", "title", "state", "user", *TIME_COLUMNS)
+
 
 def greatest_row(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], *aggregates: Column
@@ -135,3 +138,22 @@ def pr_state_history(updates: DataFrame) -> DataFrame:
     return _join_equal_neighbours(apart, ["pr_id", "settled_from"]).select(
         "pr_id", "valid_from", "valid_to", "pr_status", "versions"
     )
+
+
+def current_registry(registry: DataFrame, changes: DataFrame) -> DataFrame:
+    """The registry after ``registry_changes``. A name's latest change wins, then the greater ``change_id``."""
+    entries = changes.unionByName(registry, allowMissingColumns=True)
+    latest = greatest_row(entries, ["repository_name"], ["changed_at", "change_id", "repository_id", "full_name"])
+    return latest.select(*registry.columns)
+
+
+def changed_versions(sightings: DataFrame) -> DataFrame:
+    """The sightings that are ``new``, or ``changed`` since the run that last had their pull request.
+
+    ``sightings`` has one row per repository, id and ``run_no``, with the ``COMPARED_FIELDS``.
+    """
+    earlier = Window.partitionBy("repository_name", "id").orderBy("run_no")
+    content, previous_run = F.struct(*COMPARED_FIELDS), F.lag("run_no").over(earlier)
+    kind = F.when(previous_run.isNull(), "new").when(F.lag(content).over(earlier) != content, "changed")
+    marked = sightings.withColumns({"change_kind": kind, "previous_run_no": previous_run})
+    return marked.where(F.col("change_kind").isNotNull())

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mergelens.jobs import incremental
 from mergelens.operators import versions
+from mergelens.operators.joins import lookup
 from mergelens.plans.common import (
     FLAT_CTE,
     IS_REGISTERED_SQL,
@@ -15,9 +17,11 @@ from mergelens.plans.common import (
     read_raw,
     read_registry,
 )
+from mergelens.plans.ingestion import FILES_CTES, PAYLOAD_COLUMNS_SQL
 from mergelens.schemas import FACT_COLUMNS
 from mergelens.session import scratch_folder
 from mergelens.sources.inputs import read_input
+from mergelens.sources.tables import Table
 
 SEEN_CTES = f"{FLAT_CTE}, {POLLED_CTE}, seen AS (FROM flat UNION ALL BY NAME FROM polled)"
 
@@ -92,6 +96,67 @@ FROM seen LEFT JOIN repo_registry USING (repository_name) GROUP BY ALL
 """
 
 
+def apply_registry_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Re-key the stored star after later registrations; returns each repository and the facts under its key."""
+    raw, registry = read_raw(spark, data_dir), read_registry(spark, data_dir)
+    warehouse_dir = scratch_folder(spark, "warehouse")
+    incremental.seed_repositories(raw, registry, warehouse_dir)
+    incremental.seed_fact(raw, registry, warehouse_dir)
+    current = versions.current_registry(registry, read_input(spark, data_dir, "registry_changes"))
+    incremental.follow_registry(current, warehouse_dir)
+
+    dimension, fact = (Table(spark, warehouse_dir, name).read() for name in ("dim_repositories", "fact_pull_requests"))
+    key = ["repository_id", "repository_name"]
+    return lookup(dimension.select(*key, "full_name"), fact.groupBy(key).agg(F.count("*").alias("total_prs")), key)
+
+
+REKEYED_REPOSITORIES_SQL = f"""
+WITH {LATEST_CTES},
+entries AS (
+    FROM (FROM registry_changes UNION ALL BY NAME FROM repo_registry)
+    QUALIFY row_number() OVER (PARTITION BY repository_name ORDER BY changed_at DESC NULLS LAST, change_id DESC) = 1
+)
+SELECT repository_id, repository_name, full_name, count(*) AS total_prs
+FROM latest LEFT JOIN entries USING (repository_name) GROUP BY ALL
+"""
+
+
+def reconcile_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the incrementally kept fact against the snapshot files, for what polling missed."""
+    registry, warehouse_dir = read_registry(spark, data_dir), scratch_folder(spark, "warehouse")
+    incremental.seed_fact(read_raw(spark, data_dir), registry, warehouse_dir)
+    incremental.upsert_fact(_updates(spark, data_dir), registry, warehouse_dir)
+    return incremental.audit_fact(read_input(spark, data_dir, "raw_snapshots"), warehouse_dir)["findings"]
+
+
+_DIFFERS_SQL = " OR ".join(
+    f"coalesce(landed.{name}, fact.{name}) IS DISTINCT FROM fact.{name}"
+    for name in ("pr_number", "pr_state", "pr_title", "author_id", "created_at", "closed_at", "merged_at")
+)
+
+FACT_FINDINGS_SQL = f"""
+WITH {_WINNERS_CTES}, {FILES_CTES},
+landed AS (
+    SELECT *, author_user_id AS author_id FROM (SELECT repository_name, slot, {PAYLOAD_COLUMNS_SQL} FROM file_objects)
+    WHERE pr_id IS NOT NULL AND repository_name NOT IN (SELECT repository_name FROM bad_objects)
+    QUALIFY slot = max(slot) OVER (PARTITION BY repository_name, pr_id)
+),
+spans AS (
+    SELECT repository_name, saved_at, min(created_at) AS oldest
+    FROM landed JOIN raw_snapshots USING (repository_name) GROUP BY ALL
+)
+SELECT repository_name, pr_id,
+    CASE WHEN fact.pr_id IS NULL THEN 'missing'
+        WHEN landed.pr_id IS NULL AND fact.created_at > oldest AND fact.created_at <= saved_at THEN 'extra'
+        WHEN landed.updated_at > fact.updated_at THEN 'stale'
+        WHEN landed.updated_at = fact.updated_at AND ({_DIFFERS_SQL}) THEN 'conflict'
+    END AS finding,
+    fact.updated_at AS fact_updated_at, landed.updated_at AS snapshot_updated_at
+FROM winners fact FULL JOIN landed USING (repository_name, pr_id) JOIN spans USING (repository_name)
+WHERE finding IS NOT NULL
+"""
+
+
 def incremental_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cycle-time report, then recompute only the repositories that updates touch."""
     raw, updates = read_raw(spark, data_dir), _updates(spark, data_dir)

@@ -8,7 +8,7 @@ from mergelens.jobs import panels
 from mergelens.jobs.marts import exported_star
 from mergelens.operators import dashboard
 from mergelens.plans.common import DETAIL_CTES, MEDIAN_SQL, derived_marts, percentile_sql, read_star
-from mergelens.session import scratch_folder, side_by_side
+from mergelens.session import scratch_folder
 from mergelens.sources.exports import write_export
 from mergelens.sources.inputs import read_input
 
@@ -53,8 +53,8 @@ def _views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _new_export(spark: SparkSession, data_dir: str) -> str:
-    export_dir, tables = scratch_folder(spark, "export"), derived_marts(spark, data_dir)
-    side_by_side(spark, lambda name: write_export(tables[name], export_dir, name), tables)
+    export_dir = scratch_folder(spark, "export")
+    write_export(derived_marts(spark, data_dir), export_dir)
     return export_dir
 
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mergelens.jobs import extract, refresh, stage
+from mergelens.jobs import extract, feed, refresh, stage
 from mergelens.operators import paging, snapshots, staging
 from mergelens.operators.joins import lookup
+from mergelens.operators.versions import COMPARED_FIELDS
 from mergelens.plans.common import HUNDREDTHS_SQL, PERCENTILE_REPORT_COLUMNS_SQL, read_registry
 from mergelens.schemas import STAGING_COLUMNS, TIME_COLUMNS
-from mergelens.session import scratch_folder
+from mergelens.session import checkpoint, scratch_folder
 from mergelens.sources.inputs import read_input
 from mergelens.sources.landing import LandingZone
 
@@ -33,6 +34,10 @@ def _time_sql(path: str) -> str:
     return f"CASE WHEN strftime({time}, '%Y-%m-%dT%H:%M:%SZ') = (payload ->> '{path}') THEN {time} END"
 
 
+def _text_sql(path: str, value: str = "payload") -> str:
+    return f"CASE WHEN json_type({value}, '{path}') = 'VARCHAR' THEN {value} ->> '{path}' END"
+
+
 _CHECKED_FIELDS_SQL = {
     **{path: _integer_sql(path) for path in ("$.id", "$.number", "$.user.id")},
     **{f"$.{name}": _time_sql(f"$.{name}") for name in TIME_COLUMNS},
@@ -53,6 +58,18 @@ PAYLOAD_COLUMNS_SQL = f"""
     hundredths / 100 AS cycle_time_hours
 """
 
+_ALL_FIELDS_SQL = f"""
+    {_integer_sql("$.id")} AS id, {_integer_sql("$.number")} AS number, repository_name,
+    {_text_sql("$.state")} AS state, {_text_sql("$.title")} AS title, {_integer_sql("$.user.id")} AS user_id,
+    {_text_sql("$.user.login")} AS user_login, {_text_sql("$.user.type")} AS user_type,
+    CASE WHEN json_type(payload, '$.labels') = 'ARRAY' THEN
+        list_transform(json_extract(payload, '$.labels[*]'), lambda item: {_text_sql("$.name", "item")})
+    END AS label_names,
+    {_text_sql("$.body")} AS body, {", ".join(_time_sql("$." + name) + " AS " + name for name in TIME_COLUMNS)}
+"""
+
+_IS_ACCEPTED_SQL = "COLUMNS(['id', 'number', 'state', 'created_at', 'updated_at']) IS NOT NULL"
+
 RESPONSES_CTE = f"""responses AS (
     SELECT *, CASE WHEN status = 200 THEN {_objects_sql("body")} END AS objects, len(objects) AS size
     FROM (SELECT DISTINCT * FROM api_pages)
@@ -72,9 +89,11 @@ landed AS (
     WHERE run_no = (SELECT max(run_no) FROM api_pages WHERE full_name = kept.full_name)
 )"""
 
-_FILES_CTES = f"""
+FILES_CTES = f"""
 files AS (SELECT repository_name, {_objects_sql("content")} AS objects FROM raw_snapshots),
-file_objects AS (SELECT repository_name, unnest(objects) AS payload FROM files),
+file_objects AS (
+    SELECT repository_name, generate_subscripts(objects, 1) AS slot, unnest(objects) AS payload FROM files
+),
 bad_objects AS (FROM file_objects WHERE {_IS_BAD_SQL})
 """
 
@@ -87,6 +106,12 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "raw_snapshots")
 
 
+def _new_landing_zone(spark: SparkSession, data_dir: str, max_pages: int | None = None) -> str:
+    landing_dir = scratch_folder(spark, "landing")
+    extract.extract_and_land(_responses(spark, data_dir), read_registry(spark, data_dir), landing_dir, max_pages)
+    return landing_dir
+
+
 def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fetch: what it retrieved, where and why it stopped, and the quota left."""
     return paging.fetch_outcomes(_responses(spark, data_dir))
@@ -109,12 +134,27 @@ FROM fetches LEFT JOIN responses USING (full_name, run_no, page)
 """
 
 
+def failed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status and text of every request that broke off a fetch, as an extract without a page limit keeps them."""
+    return extract.failed_requests(spark, _new_landing_zone(spark, data_dir))
+
+
+FAILED_REQUESTS_SQL = f"""
+SELECT repository_name, fetches.run_no, stop_page, stop_reason,
+    status, fetched_at, answers.rate_remaining, body AS response_text
+FROM ({FETCH_OUTCOMES_SQL}) fetches JOIN repo_registry USING (full_name)
+LEFT JOIN (SELECT DISTINCT *, page AS stop_page FROM api_pages) answers USING (full_name, run_no, stop_page)
+WHERE stop_reason <> 'end'
+"""
+
+
 def newest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the default refresh: the ids on the two pages that each repository would land."""
     responses = _responses(spark, data_dir)
-    fetches = paging.fresh_fetches(responses, read_registry(spark, data_dir), max_pages=2)
-    objects = paging.page_objects(paging.fetched_pages(responses, paging.latest_fetches(fetches)))
-    return staging.parse_payloads(objects).select("repository_name", "page", F.col("id").alias("pr_id"))
+    fetches = paging.fresh_fetches(paging.classify(responses, 2), read_registry(spark, data_dir), max_pages=2)
+    objects = paging.page_objects(paging.fetched_pages(responses, checkpoint(paging.latest_fetches(fetches))))
+    ids = staging.parse_payloads(objects).select("repository_name", "page", "slot", F.col("id").alias("pr_id"))
+    return ids.distinct().drop("slot")
 
 
 NEWEST_PAGES_SQL = f"""
@@ -125,9 +165,7 @@ SELECT repository_name, page, {_integer_sql("$.id")} AS pr_id FROM landed WHERE
 
 def extract_and_land(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each repository's newest three pages unchanged; returns the landed objects."""
-    landing_dir = scratch_folder(spark, "landing")
-    extract.extract_and_land(_responses(spark, data_dir), read_registry(spark, data_dir), landing_dir)
-    return paging.numbered_records(LandingZone(spark, landing_dir).read())
+    return paging.numbered_records(LandingZone(spark, _new_landing_zone(spark, data_dir, max_pages=3)).read())
 
 
 LANDED_RECORDS_SQL = f"""
@@ -140,8 +178,7 @@ FROM landed WHERE page <= 3
 
 def land_and_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all recorded pages, replace the staging table from the landed files and return it."""
-    landing_dir, warehouse_dir = scratch_folder(spark, "landing"), scratch_folder(spark, "warehouse")
-    extract.extract_and_land(_responses(spark, data_dir), read_registry(spark, data_dir), landing_dir, None)
+    landing_dir, warehouse_dir = _new_landing_zone(spark, data_dir), scratch_folder(spark, "warehouse")
     stage.stage_landed(spark, landing_dir, warehouse_dir)
     return stage.staging_table(spark, warehouse_dir).read()
 
@@ -152,6 +189,48 @@ SELECT {", ".join(STAGING_COLUMNS)} FROM (SELECT repository_name, {PAYLOAD_COLUM
 """
 
 
+def parse_landing_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land all recorded pages and build the parsed pull-request table from them; returns it flattened."""
+    folders = _new_landing_zone(spark, data_dir), scratch_folder(spark, "tables")
+    raw = stage.parse_landed(read_registry(spark, data_dir), *folders)["raw_pull_requests"]
+    named = raw.withColumn("labels", F.col("labels.name")).withColumnRenamed("labels", "label_names")
+    return staging.with_user_columns(named)
+
+
+PARSED_LANDING_SQL = f"""
+WITH {_LANDED_CTES}
+FROM (SELECT {_ALL_FIELDS_SQL} FROM landed) WHERE {_IS_ACCEPTED_SQL}
+"""
+
+
+def snapshot_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new and changed pull-request versions from one fetch to the next, as they enter the update feed."""
+    folder = scratch_folder(spark, "feed")
+    log = feed.extend_feed(_responses(spark, data_dir), read_registry(spark, data_dir), folder)["change_log"]
+    origin = ["repository_name", "run_no", "id", "change_kind", "previous_run_no", "fetched_at"]
+    return staging.with_user_columns(log.select(*origin, *COMPARED_FIELDS))
+
+
+_COMPARED_SQL = f"number, title, state, user_id, user_login, user_type, {', '.join(TIME_COLUMNS)}"
+
+CHANGED_VERSIONS_SQL = f"""
+WITH {_KEPT_CTES},
+fetched AS (
+    SELECT repository_name, run_no, page, fetched_at, generate_subscripts(objects, 1) AS slot,
+        unnest(objects) AS payload
+    FROM kept JOIN repo_registry USING (full_name)
+),
+counted AS (
+    FROM (SELECT run_no, page, slot, fetched_at, {_ALL_FIELDS_SQL} FROM fetched) WHERE {_IS_ACCEPTED_SQL}
+    QUALIFY row_number() OVER (PARTITION BY repository_name, run_no, id ORDER BY page DESC, slot DESC) = 1
+)
+SELECT repository_name, run_no, id, if(lag(run_no) OVER runs IS NULL, 'new', 'changed') AS change_kind,
+    lag(run_no) OVER runs AS previous_run_no, fetched_at, {_COMPARED_SQL}
+FROM counted WINDOW runs AS (PARTITION BY repository_name, id ORDER BY run_no)
+QUALIFY lag(json_array({_COMPARED_SQL})) OVER runs IS DISTINCT FROM json_array({_COMPARED_SQL})
+"""
+
+
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all recorded pages, stage, model, export and report; returns the cycle-time report."""
     folder = scratch_folder(spark, "refresh")
@@ -235,7 +314,7 @@ def stage_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STAGED_SNAPSHOTS_SQL = f"""
-WITH {_FILES_CTES}
+WITH {FILES_CTES}
 SELECT {", ".join(STAGING_COLUMNS)} FROM (SELECT repository_name, {PAYLOAD_COLUMNS_SQL} FROM file_objects)
 WHERE repository_name NOT IN (SELECT repository_name FROM bad_objects)
 """
@@ -247,7 +326,7 @@ def snapshot_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SNAPSHOT_VERDICTS_SQL = f"""
-WITH {_FILES_CTES},
+WITH {FILES_CTES},
 counts AS (
     SELECT repository_name, len(objects) AS records, CASE WHEN objects IS NOT NULL THEN
         (SELECT count(*) FROM bad_objects WHERE repository_name = files.repository_name)
@@ -269,7 +348,7 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PAYLOAD_FIELD_PROFILE_SQL = f"""
-WITH {_FILES_CTES},
+WITH {FILES_CTES},
 fields AS (
     SELECT repository_name, unnest(json_keys(payload)) AS field_name,
         unnest(json_type(payload, '$.*')) AS kind

@@ -29,6 +29,8 @@ RAW_SNAPSHOTS = "repository_name string, saved_at timestamp_ntz, content string"
 
 REPO_REGISTRY = "repository_id bigint, repository_name string, full_name string"
 
+REGISTRY_CHANGES = f"change_id bigint, changed_at timestamp_ntz, {REPO_REGISTRY}"
+
 DASHBOARD_VIEWS = "view_id bigint, repos array<string>, cap_hours double"
 
 TIME_COLUMNS = ("created_at", "updated_at", "closed_at", "merged_at")

@@ -1,33 +1,57 @@
-"""Plain Snappy Parquet folders at fixed paths, for readers that know nothing of the warehouse."""
+"""Plain Snappy Parquet folders at fixed paths, for readers that know nothing of the warehouse.
+
+The tables of one export are first written together to ``incoming-<id>``. Renaming that to ``switching``
+makes them count, all at once. They are then moved to their paths, and the folder, which by now holds the
+tables that they replaced, becomes ``previous-<id>``.
+"""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mergelens.functions.numbers import nearest_quotient
+from mergelens.session import side_by_side
 from mergelens.sources.folders import Folder
 
+_SWITCHING = "switching"
+
+
+def write_export(tables: Mapping[str, DataFrame], export_dir: str) -> None:
+    """Make each table the content of ``<export_dir>/<name>.parquet``: all of them, or none."""
+    spark = next(iter(tables.values())).sparkSession
+    folder, incoming = Folder(spark, export_dir), f"incoming-{uuid.uuid4().hex}"
+
+    def write(name: str) -> None:
+        tables[name].write.parquet(f"{folder.path}/{incoming}/{name}.parquet", compression="snappy")
+
+    finish_switch(spark, export_dir)
+    side_by_side(spark, write, tables)
+    folder.rename(incoming, _SWITCHING)
+    finish_switch(spark, export_dir)
 
-def write_export(rows: DataFrame, export_dir: str, name: str) -> None:
-    """Make ``rows`` the content of ``<export_dir>/<name>.parquet``.
 
-    The files are written beside that path and swapped in when complete, so a failed export leaves
-    the previous one in place. The replaced export stays available as ``previous-<name>-<id>``.
-    """
-    folder = Folder(rows.sparkSession, export_dir)
-    label = f"{name}-{uuid.uuid4().hex}"
-    rows.write.parquet(f"{folder.path}/incoming-{label}", compression="snappy")
-    if folder.has(f"{name}.parquet"):
-        folder.rename(f"{name}.parquet", f"previous-{label}")
-    folder.rename(f"incoming-{label}", f"{name}.parquet")
+def finish_switch(spark: SparkSession, export_dir: str) -> None:
+    """Move a complete export into place. It can be stopped at any point and called again."""
+    folder = Folder(spark, export_dir)
+    if not folder.has(_SWITCHING):
+        return
+    for name in Folder(spark, f"{export_dir}/{_SWITCHING}").names():
+        if name.endswith(".parquet"):
+            if folder.has(name):
+                folder.rename(name, f"{_SWITCHING}/{name.removesuffix('.parquet')}")
+            folder.rename(f"{_SWITCHING}/{name}", name)
+    folder.rename(_SWITCHING, f"previous-{uuid.uuid4().hex}")
 
 
 def read_export(spark: SparkSession, export_dir: str, name: str) -> DataFrame:
-    """An export, read the way any other tool would."""
-    return spark.read.parquet(f"{export_dir}/{name}.parquet")
+    """A table of the last complete export, even if a stop has kept it from reaching its path."""
+    waiting = f"{_SWITCHING}/{name}.parquet"
+    is_waiting = Folder(spark, export_dir).has(waiting)
+    return spark.read.parquet(f"{export_dir}/{waiting}" if is_waiting else f"{export_dir}/{name}.parquet")
 
 
 def describe_export(spark: SparkSession, export_dir: str, name: str) -> DataFrame:

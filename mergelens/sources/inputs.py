@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mergelens import schemas
 
@@ -17,6 +16,7 @@ INPUT_SCHEMAS = {
     "api_pages": schemas.API_PAGES,
     "raw_snapshots": schemas.RAW_SNAPSHOTS,
     "repo_registry": schemas.REPO_REGISTRY,
+    "registry_changes": schemas.REGISTRY_CHANGES,
     "dashboard_views": schemas.DASHBOARD_VIEWS,
 }
 
@@ -34,6 +34,11 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_as(spark, f"{data_dir}/{name}.parquet", name)
 
 
+def in_layout_of(rows: DataFrame, name: str) -> DataFrame:
+    """The columns and nested fields of the input table ``name``, in its order."""
+    return rows.to(StructType.fromDDL(INPUT_SCHEMAS[name]))
+
+
 def registry_of(spark: SparkSession, full_names: Sequence[str]) -> DataFrame:
     """A registry for a handful of repositories given as ``owner/name``, keyed from 1 in that order."""
     names = [full_name.rpartition("/")[2] for full_name in full_names]
@@ -56,6 +61,19 @@ def stream_input(
     )
 
 
+def _percent_decoded(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
+def _listed_files(scan: DataFrame) -> DataFrame:
+    """The name of every ``file`` that Spark has listed for a scan. The list never leaves the JVM."""
+    spark = scan.sparkSession
+    paths = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark)
+    return listed.select(_percent_decoded(F.substring_index("value", "/", -1)).alias("file"))
+
+
 def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of JSON array files in the layout of ``raw_snapshots``, one row per file.
 
@@ -64,15 +82,10 @@ def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     scan = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(folder)
     read = scan.withColumn("file", F.substring_index("path", "/", -1))
-    names = pa.array([unquote(path.rpartition("/")[2]) for path in scan.inputFiles()], pa.string())
-    listed = spark.createDataFrame(pa.table({"file": names}))
-    skipped = listed.join(read.select("file"), "file", "left_anti")
+    skipped = _listed_files(scan).join(read.select("file"), "file", "left_anti")
     files = read.unionByName(skipped.withColumn("content", F.lit(b"")), allowMissingColumns=True)
-
-    name = F.regexp_replace("file", _SNAPSHOT_FILE, "$1$2")
-    decoded = F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     return files.select(
-        F.coalesce(decoded, name).alias("repository_name"),
+        _percent_decoded(F.regexp_replace("file", _SNAPSHOT_FILE, "$1$2")).alias("repository_name"),
         F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("saved_at"),
         F.col("content").cast("string").alias("content"),
     )

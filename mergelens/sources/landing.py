@@ -2,8 +2,9 @@
 
 ::
 
-    deliveries/<delivery>/shard=<n>/snapshot=<repository>/    JSON Lines, one fetched object per line
-    snapshots/                                                which deliveries make up each snapshot
+    deliveries/delivery=<id>/shard=<n>/snapshot=<repository>/    JSON Lines, one fetched object per line
+    snapshots/                                                   which deliveries make up each snapshot
+    failed_requests/                                             the response that broke off each fetch
 
 Files are written first and become part of a snapshot with one write to the ``snapshots`` table. A
 stop in between leaves every previous snapshot readable and complete.
@@ -13,32 +14,61 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mergelens.operators.joins import lookup
 from mergelens.operators.paging import fetched_pages, page_objects
 from mergelens.operators.versions import greatest_row
 from mergelens.session import no_rows, task_count
 from mergelens.sources.folders import Folder
 from mergelens.sources.tables import Table
 
-_LINE = "repository_name string, run_no int, page int, slot int, delivery string, payload string"
+_FILES = "value string, delivery string, shard int, snapshot string"
+_ORIGIN = "repository_name string, run_no int, page int, slot int"
+_PAYLOAD_KEY = ',"payload":'
 _SNAPSHOTS = """
     repository_name string, run_no int, stop_page int, stop_reason string,
     records bigint, deliveries array<string>
 """
 _LONGEST_FOLDER_NAME = 200
 _PAGES_PER_SHARD = 512
+_MOST_BROADCAST_PARTS = 400_000
+
+
+def _folder_name() -> Column:
+    """The repository's name, or its hash if the name is unsafe in a path."""
+    name = F.col("repository_name")
+    is_plain = name.rlike(rf"\A(?!__)[\w.-]{{1,{_LONGEST_FOLDER_NAME}}}\z")
+    return F.when(is_plain, name).otherwise(F.concat(F.lit("~"), F.sha1(name)))
 
 
 def _parts(snapshots: DataFrame) -> DataFrame:
-    return snapshots.select("repository_name", F.explode("deliveries").alias("delivery"))
+    filled = snapshots.where(F.col("records") > 0)
+    return filled.select(_folder_name().alias("snapshot"), F.explode("deliveries").alias("delivery"))
+
+
+def _parts_by_delivery(parts: DataFrame) -> dict[str, int]:
+    """At most one entry per call of ``land``, however many repositories and objects that covered."""
+    return {f"delivery={name}": count for name, count in parts.groupBy("delivery").count().collect()}
+
 
+def landed_lines(pages: DataFrame, shards: int) -> DataFrame:
+    """The ``line`` of each fetched object, by ``shard`` and ``snapshot`` folder.
 
-def _delivery_names(parts: DataFrame) -> list[str]:
-    """At most one name per call of ``land``, however many repositories and objects that covered."""
-    return sorted(row.delivery for row in parts.select("delivery").distinct().collect())
+    A small repository gets one file, and a large one's pages are dealt to many shards. A shard is one
+    task's folder. Their number is fixed rather than adaptive, because the cost lies in the files and not
+    in the bytes. The one shuffle and sort that place the pages also drop the repeated ones.
+    """
+    folders = {
+        "shard": F.pmod(F.hash("repository_name", F.floor(F.col("page") / _PAGES_PER_SHARD)), F.lit(shards)),
+        "snapshot": _folder_name(),
+    }
+    placed = pages.withColumns(folders).repartitionById(shards, "shard")
+    copy = F.row_number().over(Window.partitionBy(*folders, "page").orderBy("run_no"))
+    objects = page_objects(placed.withColumn("copy", copy).where(F.col("copy") == 1))
+    origin = F.to_json(F.struct("repository_name", "run_no", "page", "slot"))
+    line = F.concat(F.rtrim(origin, F.lit("}")), F.lit(_PAYLOAD_KEY), "payload", F.lit("}"))
+    return objects.select(*folders, line.alias("line"))
 
 
 class LandingZone:
@@ -48,6 +78,7 @@ class LandingZone:
         self._spark = spark
         self._deliveries = f"{folder}/deliveries"
         self._snapshots = Table(spark, folder, "snapshots", key=["repository_name"])
+        self.failed_requests = Table(spark, folder, "failed_requests", key=["repository_name", "run_no"])
 
     def snapshots(self) -> DataFrame:
         """One row per snapshot: its last run, where and why that stopped, and its ``records``."""
@@ -60,7 +91,8 @@ class LandingZone:
         ``fetches`` is read twice and should be checkpointed.
         """
         delivery = uuid.uuid4().hex
-        self._write_files(fetched_pages(responses, fetches), delivery)
+        lines = landed_lines(fetched_pages(responses, fetches), task_count(self._spark))
+        lines.write.partitionBy("shard", "snapshot").text(f"{self._deliveries}/delivery={delivery}")
 
         reached = greatest_row(
             fetches,
@@ -84,44 +116,35 @@ class LandingZone:
             )
         )
 
-    def _write_files(self, pages: DataFrame, delivery: str) -> None:
-        """Give a small repository one file, and deal a large one's pages to many shards.
-
-        A shard is one task's folder. Their number is fixed rather than adaptive, because the cost
-        lies in the files and not in the bytes. A name that is unsafe in a path is hashed there.
-        """
-        shards = task_count(self._spark)
-        name = F.col("repository_name")
-        is_plain = name.rlike(rf"\A[\w.-]{{1,{_LONGEST_FOLDER_NAME}}}\z")
-        folders = {
-            "shard": F.pmod(F.hash(name, F.floor(F.col("page") / _PAGES_PER_SHARD)), F.lit(shards)),
-            "snapshot": F.when(is_plain, name).otherwise(F.sha1(name)),
-        }
-        placed = pages.withColumns(folders).repartitionById(shards, "shard")
-        origin = F.to_json(
-            F.struct("repository_name", "run_no", "page", "slot", F.lit(delivery).alias("delivery"))
-        )
-        line = F.concat(F.rtrim(origin, F.lit("}")), F.lit(',"payload":'), "payload", F.lit("}"))
-        objects = page_objects(placed.sortWithinPartitions(*folders, "page"))
-        writer = objects.select(*folders, line.alias("line")).write.partitionBy(*folders)
-        writer.text(f"{self._deliveries}/{delivery}")
-
     def read(self, repositories: DataFrame | None = None) -> DataFrame:
         """The current snapshots' objects, of all repositories or of those in ``repositories``.
 
-        Columns: ``repository_name``, ``run_no``, ``page``, ``slot`` and the JSON text ``payload``.
+        Columns: ``repository_name``, ``run_no``, ``page``, ``slot`` and the JSON text ``payload``, which
+        is cut out of its line unparsed. While the wanted folders are few enough to broadcast, Spark
+        prunes the scan by them and opens no other file.
         """
         snapshots = self.snapshots()
         if repositories is not None:
             snapshots = snapshots.join(repositories, "repository_name", "left_semi")
         parts = _parts(snapshots)
-        paths = [f"{self._deliveries}/{delivery}" for delivery in _delivery_names(parts)]
-        reader = self._spark.read.schema(_LINE).options(recursiveFileLookup=True, mode="FAILFAST")
-        lines = reader.json(paths) if paths else no_rows(self._spark, _LINE)
-        return lookup(lines, parts, ["repository_name", "delivery"], "left_semi").drop("delivery")
+        counts = _parts_by_delivery(parts)
+        paths = [f"{self._deliveries}/{delivery}" for delivery in sorted(counts)]
+        reader = self._spark.read.schema(_FILES).option("basePath", self._deliveries)
+        lines = reader.text(paths) if paths else no_rows(self._spark, _FILES)
+        wanted = F.broadcast(parts) if sum(counts.values()) <= _MOST_BROADCAST_PARTS else parts
+
+        head = F.substring_index("value", _PAYLOAD_KEY, 1)
+        skipped = F.octet_length(head) + len(_PAYLOAD_KEY)
+        payload = F.col("value").cast("binary").substr(skipped + 1, F.octet_length("value") - skipped - 1)
+        origin = F.from_json(F.concat(head, F.lit("}")), _ORIGIN, {"mode": "FAILFAST"})
+        return (
+            lines.join(wanted, parts.columns, "left_semi")
+            .select(origin.alias("origin"), payload.cast("string").alias("payload"))
+            .select("origin.*", "payload")
+        )
 
     def superseded(self) -> list[str]:
         """The deliveries that no snapshot uses. Ask only while nothing is being landed."""
-        in_use = set(_delivery_names(_parts(self.snapshots())))
+        in_use = _parts_by_delivery(_parts(self.snapshots()))
         delivered = Folder(self._spark, self._deliveries).names()
         return [f"{self._deliveries}/{delivery}" for delivery in delivered if delivery not in in_use]

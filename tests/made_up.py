@@ -38,6 +38,12 @@ def registry(*names):
     ]
 
 
+def registration(change_id, name, key, days=0):
+    """A row of ``registry_changes``."""
+    entry = {"repository_id": key, "repository_name": name, "full_name": f"owner{key}/{name}"}
+    return {"change_id": change_id, "changed_at": MONDAY + timedelta(days=days), **entry}
+
+
 def pull_request(pr_id, repository="alpha", author=(1, "ann"), created=MONDAY, hours=None, **fields):
     """A raw pull request that was merged after ``hours``, or is still open."""
     merged = None if hours is None else created + timedelta(hours=hours)
@@ -200,6 +206,13 @@ def awkward_tables(seed=7):
         "pr_updates": _shuffled_with_repeats(draw, updates),
         "api_pages": _shuffled_with_repeats(draw, pages),
         "repo_registry": tracked,
+        "registry_changes": [
+            registration(3, "Alpha", 50, days=1),
+            registration(1, "beta", 51, days=2),
+            registration(2, "beta", 52, days=2),
+            registration(4, "beta", 53, days=1),
+            registration(4, "beta", 53, days=1),
+        ],
         "raw_snapshots": [
             {"repository_name": name, "saved_at": MONDAY, "content": content}
             for name, content in zip(file_names, contents)

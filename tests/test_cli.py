@@ -5,6 +5,7 @@ import json
 import pytest
 
 from mergelens.cli import main
+from mergelens.sources import api
 from mergelens.sources.tables import Table
 from tests.comparison import rows_of
 from tests.made_up import api_object, polled, pull_request, registry, response, write_tables
@@ -65,6 +66,39 @@ def test_a_seeded_warehouse_takes_updates(tmp_path, run):
     assert "|1.5 " in report
 
 
+def test_an_audit_finds_what_polling_missed_and_names_the_unchecked_files(tmp_path, run):
+    write_tables(tmp_path, raw_pull_requests=[pull_request(1)])
+    run("seed --raw @raw_pull_requests.parquet --repository acme/alpha --warehouse @warehouse")
+    (tmp_path / "raw").mkdir()
+    text = json.dumps([api_object(pull_request(pr_id, hours=1)) for pr_id in (1, 2)])
+    (tmp_path / "raw" / "alpha.json").write_text(text)
+    (tmp_path / "raw" / "beta.json").write_text("")
+    shown = run("audit --files @raw --warehouse @warehouse")
+    assert all(word in shown for word in ("stale", "missing", "unreadable"))
+
+
+def test_one_fetch_feeds_the_checks_the_metrics_the_seed_and_the_updates(spark, tmp_path, run):
+    # The last object is damaged on purpose.
+    objects = [api_object(pull_request(1, hours=3, labels=[{"name": "bug"}])), {"id": "x", "number": 2}]
+    answers = {1: api.Response(200, json.dumps(objects)), 2: api.Response(502, "made-up outage")}
+    tracked = spark.createDataFrame([("acme/alpha",)], "full_name string")
+    responses = api.fetch_responses(tracked, 1, transport=lambda _, page: answers[page], pacing=api.Pacing(1, 0))
+    responses.write.parquet(str(tmp_path / "responses"))
+
+    assert "made-up outage" in run("extract --responses @responses --repository acme/alpha --landing @raw")
+    assert "|bad_value|2      |1 " in run("validate --landing @raw --quarantine @quarantine")
+    assert "|labels    |array    |1 " in run("profile --landing @raw")
+    for _ in range(2):
+        assert '{"id":"x","number":2}' in run("parse --repository acme/alpha --landing @raw --tables @tables")
+    run("query label_velocity --tables @tables --output @by_label")
+    assert rows_of(spark.read.parquet(str(tmp_path / "by_label"))) == [("alpha", "bug", 1, 1, 3.0)]
+    assert "|3.0 " in run("seed --raw @tables/raw_pull_requests.parquet --repository acme/alpha --warehouse @kept")
+
+    write_tables(tmp_path, api_pages=[response("alpha", 1, [5], run_no=2)])
+    run("poll --responses @api_pages.parquet --repository acme/alpha --tables @tables")
+    assert "|4.0 " in run("update --updates @tables/pr_updates.parquet --repository acme/alpha --warehouse @kept")
+
+
 def test_a_ready_made_query_is_run_by_name_and_stored(spark, tmp_path, run):
     write_tables(tmp_path, raw_pull_requests=[pull_request(1, hours=1), pull_request(2)])
     assert "|alpha " in run("query staging_summary --tables @ --output @summary")

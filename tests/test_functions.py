@@ -96,6 +96,36 @@ def test_field_types_are_told_apart_whatever_the_strings_hold(spark):
     assert dict(found) == {name: kind for name, (_, kind) in fields.items()} | {"twice": "object"}
 
 
+def test_text_that_closes_the_array_and_goes_on_is_no_array(spark):
+    # These texts are damaged on purpose.
+    texts = ['[{"id":1}]],"x":[[1]', '[{"id":1}]],"complete":true} junk', '[]],"items":[[{}],[{"id":1}]', "[],[]]} x"]
+    assert evaluate(spark, payloads.object_count, texts) == [None] * 4
+    assert evaluate(spark, payloads.parse_objects, texts) == [None] * 4
+
+
+def test_numbers_keep_every_digit_when_an_array_is_split(spark):
+    objects = [
+        '{"a":0.12345678901234567890123,"b":[9007199254740993.0,-1e400,2E-7,123456789012345678901234567890]}',
+        '{"1.5":"2.5 \\" 3.5\\\\","c":{"d":-0.10},"e":true,"f":-4}',
+        '{"long":"' + "0.5 " * 50_000 + '","g":[' + "7," * 50_000 + "1.0]}",
+    ]
+    assert evaluate(spark, payloads.split_objects, [f"[ {' , '.join(objects)} ]"]) == [objects]
+
+
+def test_a_field_of_another_json_type_is_null_even_where_it_could_pass_as_text(spark):
+    labels = [{"name": "bug"}, {"name": 1}, None, "bug", [{"name": "x"}], {"name": 's "q"'}]
+    texts = [
+        json.dumps({"id": 2**63, "number": 1.0, "state": 7, "title": {"a": "b"}, "body": "", "labels": labels}),
+        json.dumps({"id": -1, "number": "2", "user": {"id": 3, "login": True, "type": "Bot"}, "labels": {"name": "x"}}),
+        json.dumps({"user": '{"id": 3}', "labels": []}),
+    ]
+    first, second, third = evaluate(spark, payloads.parse_pull_request, texts)
+    assert [first[name] for name in ("id", "number", "state", "title", "body")] == [None] * 4 + [""]
+    assert [each and each["name"] for each in first["labels"]] == ["bug", None, None, None, None, 's "q"']
+    assert (second["id"], second["number"], second["labels"]) == (-1, None, None)
+    assert (second["user"], third["user"], third["labels"]) == ({"id": 3, "login": None, "type": "Bot"}, None, [])
+
+
 _SCALARS = st.none() | st.booleans() | st.integers() | st.floats(-1e300, 1e300) | st.text(max_size=5)
 _KNOWN_NAMES = ["id", "user", "title", "items", "complete", "_corrupt_record"]
 _NAMES = st.sampled_from(_KNOWN_NAMES) | st.text(max_size=3)

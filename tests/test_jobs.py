@@ -4,11 +4,14 @@ import json
 from contextlib import contextmanager
 from datetime import timedelta
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from mergelens.jobs import extract, incremental, marts, refresh, stage
+from mergelens.jobs import extract, feed, incremental, marts, refresh, stage
+from mergelens.operators import dashboard
+from mergelens.operators.star import MARTS
 from mergelens.plans import changes, warehouse
 from mergelens.sources.inputs import read_input
 from mergelens.sources.landing import LandingZone
@@ -107,6 +110,79 @@ def test_full_refresh_repeats_and_restarts_to_the_same_result(site):
         assert rows_of(again["cycle_time_percentiles"]) == expected
 
 
+def test_a_refresh_with_new_data_that_stops_before_any_stage_restarts_to_the_reports_of_an_unbroken_one(site):
+    folders = site.landing, site.warehouse, site.export
+    jobs = ["extract_and_land", "stage_landed", "build_star_schema", "export_marts", "run_reports"]
+    refresh.full_refresh(site.pages(response("alpha", 1, [1])), site.registry, *folders)
+    for size, (start_at, job) in enumerate(zip(refresh.STAGES, jobs), 2):
+        responses = site.pages(response("alpha", 1, [2] * size, run_no=size), response("alpha", 2, run_no=size))
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(refresh, job, Mock(side_effect=InterruptedError))
+            refresh.full_refresh(responses, site.registry, *folders)
+        given = responses if start_at == "extract" else None
+        delivered = refresh.full_refresh(given, site.registry, *folders, start_at=start_at)
+
+        counts = [("dim_authors", 1), ("dim_repositories", 1), ("fact_pull_requests", size)]
+        unbroken = {
+            "saved_records": [("alpha", size, 2, "end", size)],
+            "staging_summary": [("alpha", size, size, 2.0, 2.0)],
+            "mart_row_counts": counts,
+            "export_sizes": counts,
+            "cycle_time_percentiles": [("alpha", size, 2.0, 2.0, 2.0, 2.0)],
+            "top_contributors": [("alpha", "ann", size, 100.0, 100.0)],
+            "weekday_velocity": [("alpha", "Monday", size, size, 2.0)],
+        }
+        for name, rows in unbroken.items():
+            for report in (delivered[name], site.stored(name)):
+                assert sorted(rows_of(report.drop("size_kb"))) == rows, (start_at, name)
+
+
+def test_reading_one_repository_opens_only_its_files(spark, site, tmp_path):
+    responses = site.pages(response("alpha", 1, [1]), response("beta", 1, [2]))
+    extract.extract_and_land(responses, site.registry, site.landing)
+    [other] = tmp_path.glob("landing/deliveries/*/*/snapshot=beta/part-*")
+    # Damaged on purpose, so that opening it fails its checksum.
+    other.write_bytes(other.read_bytes().upper())
+    landing, wanted = LandingZone(spark, site.landing), site.registry.where("repository_id = 1")
+    assert [row.repository_name for row in landing.read(wanted).collect()] == ["alpha"]
+    with pytest.raises(Exception, match="snapshot=beta"):
+        landing.read().collect()
+
+
+def test_a_flood_of_copies_of_one_response_lands_once(site):
+    flood = site.pages(*[response("alpha", 1, [1, 1])] * 40, *[response("alpha", 2, [2])] * 2)
+    extract.extract_and_land(flood, site.registry, site.landing)
+    assert site.landed_ids() == {"alpha": [1, 1, 2]}
+
+
+@pytest.mark.parametrize("job", [extract.extract_and_land, extract.resume_backfill])
+def test_failed_requests_outlive_their_run_and_are_kept_once(spark, site, job):
+    refused = site.pages(response("alpha", 1, status=401, body="Bad credentials"), response("alpha", 2, status=500))
+    for responses in (refused, refused, site.pages(response("alpha", 1, [], run_no=2))):
+        job(responses, site.registry, site.landing)
+    kept = extract.failed_requests(spark, site.landing).drop("fetched_at")
+    assert rows_of(kept) == [("alpha", 1, 1, "http_error", 401, 999, "Bad credentials")]
+
+
+@pytest.mark.parametrize("fatal_table", ["change_log", "last_seen"])
+def test_the_feed_gets_each_version_once_however_runs_are_split_stopped_or_replayed(spark, site, fatal_table):
+    def run(run_no, titles):
+        objects = [api_object(pull_request(pr_id, title=title)) for pr_id, title in titles.items()]
+        return site.pages(response("alpha", 1, run_no=run_no, body=json.dumps(objects)))
+
+    runs = run(1, {1: "a", 2: "a"}), run(2, {1: "b"}), run(3, {1: "a", 2: "a", 3: None})
+    feed.extend_feed(runs[0], site.registry, site.warehouse)
+    with stopped_before_writing(fatal_table):
+        feed.extend_feed(runs[1], site.registry, site.warehouse)
+    log = feed.extend_feed(runs[0].union(runs[1]).union(runs[2]), site.registry, site.warehouse)["change_log"]
+
+    logged = log.orderBy("record_id").select("run_no", "id", "change_kind", "previous_run_no")
+    new, changed = ("new", None), [(2, 1, "changed", 1), (3, 1, "changed", 2)]
+    assert rows_of(logged) == [(1, 1, *new), (1, 2, *new), *changed, (3, 3, *new)]
+    updates = read_input(spark, site.warehouse, "pr_updates").orderBy("record_id")
+    assert rows_of(updates.select("id", "title")) == [(1, "a"), (2, "a"), (1, "b"), (1, "a"), (3, None)]
+
+
 def test_a_failed_late_or_interrupted_fetch_keeps_the_last_good_snapshot(spark, site):
     def run(*rows):
         return refresh.refresh_keep_last_good(site.pages(*rows), site.registry, site.landing, site.warehouse)
@@ -215,3 +291,33 @@ def test_a_repository_that_loses_its_only_merge_loses_its_report_row(spark, site
     moved = frame(spark, "pr_updates", [polled(1, 1, "beta", hours=1, updated_at=MONDAY + timedelta(days=1))])
     report = incremental.apply_updates(moved, site.registry, site.warehouse)
     assert dict(rows_of(report.select("repository_name", "refreshed"))) == {"beta": True, "gamma": False}
+
+
+def test_after_a_late_registration_and_a_stop_the_star_and_its_reports_equal_a_rebuild(spark, site, tmp_path):
+    def everything(warehouse_dir, report):
+        marts.export_marts(spark, warehouse_dir, site.export)
+        star = marts.exported_star(spark, site.export)
+        assert {name: tuple(rows.columns) for name, rows in star.tables().items()} == MARTS
+        results = [*star.tables().values(), dashboard.pr_detail(star), report.drop("refreshed")]
+        results += marts.run_reports(spark, warehouse_dir).values()
+        return [sorted(rows_of(each), key=repr) for each in results]
+
+    seeded = [pull_request(pr_id, name, hours=pr_id) for pr_id, name in enumerate(["beta", "gamma", "gone"], 1)]
+    update, earlier = polled(1, 4, "beta", hours=4), frame(spark, "repo_registry", registry("gone"))
+    incremental.seed_warehouse(frame(spark, "raw_pull_requests", seeded), earlier, site.warehouse)
+    with stopped_before_writing("dim_repositories"):
+        incremental.follow_registry(site.registry, site.warehouse)
+    kept = incremental.apply_updates(frame(spark, "pr_updates", [update]), site.registry, site.warehouse)
+
+    anew = str(tmp_path / "rebuilt")
+    rebuilt = incremental.seed_warehouse(frame(spark, "raw_pull_requests", [*seeded, update]), site.registry, anew)
+    assert everything(site.warehouse, kept) == everything(anew, rebuilt)
+
+
+def test_a_warehouse_that_was_not_seeded_refuses_updates_and_says_what_to_do(spark, site):
+    updates = frame(spark, "pr_updates", [polled(1, 1, hours=1)])
+    stage.stage_parsed(updates, site.warehouse)
+    marts.build_star_schema(site.registry, site.warehouse)
+    for warehouse_dir in (site.warehouse, site.export):
+        with pytest.raises(ValueError, match="Run seed first"):
+            incremental.apply_updates(updates, site.registry, warehouse_dir)

@@ -7,10 +7,15 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
+from mergelens.operators import paging
 from mergelens.operators.joins import key_set, lookup
+from mergelens.operators.networks import spread_scores
 from mergelens.operators.ranking import running_totals
 from mergelens.plans import changes, dashboard, estimates, ingestion, people, velocity, warehouse
-from mergelens.plans.common import read_staged
+from mergelens.plans.common import read_registry, read_staged
+from mergelens.session import checkpoint
+from mergelens.sources.inputs import read_input
+from mergelens.sources.landing import landed_lines
 from mergelens.sources.tables import Table
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -25,10 +30,6 @@ LAZY_QUERIES = [
     warehouse.weekday_velocity,
     warehouse.mart_quality_checks,
     dashboard.cycle_cap_bounds,
-    dashboard.kpi_summary,
-    dashboard.top_contributor_share,
-    dashboard.audit_records,
-    dashboard.cycle_time_points,
     dashboard.cycle_time_box,
     dashboard.pareto_threshold,
     dashboard.weekday_intake,
@@ -62,6 +63,57 @@ def test_no_forced_broadcast_no_product_and_no_python(spark, sample_dir, query):
     assert not re.findall(r"Broadcast\w+|CartesianProduct|\w+Python|\w+InPandas", plan)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [dashboard.kpi_summary, dashboard.top_contributor_share, dashboard.audit_records, dashboard.cycle_time_points],
+)
+def test_the_views_and_nothing_else_are_broadcast(spark, sample_dir, query):
+    plan = plan_of(query(spark, sample_dir))
+    [join] = re.findall(r"Broadcast\w+Join.*|CartesianProduct|\w+Python|\w+InPandas", plan)
+    assert "scope" in join and not re.search(r"hashpartitioning\(coalesce\(scope", plan)
+
+
+@pytest.mark.parametrize("query", [dashboard.kpi_summary, dashboard.top_contributor_share, dashboard.cap_sensitivity])
+def test_only_sums_are_shuffled_to_meet_the_registry(spark, sample_dir, query):
+    by_name = r"Exchange hashpartitioning\(coalesce\(repository_name.*\n\W*(\w+)"
+    assert set(re.findall(by_name, plan_of(query(spark, sample_dir)))) == {"HashAggregate"}
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        estimates.approx_cycle_time_percentiles,
+        estimates.approx_active_contributors,
+        estimates.approx_heavy_contributors,
+    ],
+)
+def test_sketches_are_built_by_all_tasks_of_a_narrow_scan(spark, sample_dir, query):
+    plan = plan_of(query(spark, sample_dir), "formatted")
+    assert "Coalesce" not in plan and not re.search(r"ReadSchema: .*(title|login)", plan)
+
+
+def test_rolling_windows_are_expanded_after_the_last_shuffle(spark, sample_dir):
+    assert "merge_days" in plan_of(velocity.rolling_cycle_time(spark, sample_dir)).partition("Exchange")[0]
+
+
+@pytest.mark.parametrize("keys", [["node"], ["node", "salt"]])
+def test_a_step_of_pagerank_leaves_the_cached_edges_where_they_are(spark, keys):
+    edges = spark.range(50).withColumns(dict.fromkeys([*keys, "neighbour", "neighbour_salts"], F.col("id") % 7 + 1))
+    edges = edges.withColumn("share", F.lit(0.1)).repartition(8, *keys).persist()
+    edges.count()
+    scores = spark.range(8).selectExpr("id AS node", "1D AS score", "2L AS salts")
+    plan = plan_of(spread_scores(edges, spread_scores(edges, scores, 0.85), 0.85))
+    edges.unpersist()
+    assert plan.count("ENSURE_REQUIREMENTS") == 2 + len(keys)
+
+
+def test_page_bodies_are_shuffled_once_on_their_way_to_the_landing_zone(spark, sample_dir):
+    responses = read_input(spark, sample_dir, "api_pages")
+    fetches = checkpoint(paging.fresh_fetches(paging.classify(responses), read_registry(spark, sample_dir)))
+    plan = plan_of(landed_lines(paging.fetched_pages(responses, fetches), shards=8))
+    assert len(re.findall(r"\bExchange", plan)) == len(re.findall(r"\bSort ", plan)) == 1
+
+
 @pytest.mark.parametrize("query", [warehouse.stg_pull_requests, warehouse.union_sources])
 def test_staging_does_not_shuffle(spark, sample_dir, query):
     assert "Exchange" not in plan_of(query(spark, sample_dir))

@@ -2,6 +2,8 @@
 
 import json
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
+from decimal import Decimal
 
 import pytest
 
@@ -40,6 +42,9 @@ QUERIES = [
     (ingestion.fetch_outcomes, ingestion.FETCH_OUTCOMES_SQL),
     (ingestion.newest_pages, ingestion.NEWEST_PAGES_SQL),
     (ingestion.land_and_stage, ingestion.STAGED_LANDING_SQL),
+    (ingestion.failed_requests, ingestion.FAILED_REQUESTS_SQL),
+    (ingestion.parse_landing_zone, ingestion.PARSED_LANDING_SQL),
+    (ingestion.snapshot_change_feed, ingestion.CHANGED_VERSIONS_SQL),
     (ingestion.full_refresh, ingestion.LANDED_PERCENTILES_SQL),
     (ingestion.refresh_keep_last_good, ingestion.SNAPSHOT_FRESHNESS_SQL),
     (ingestion.resume_backfill, ingestion.BACKFILLED_PAGES_SQL),
@@ -50,6 +55,8 @@ QUERIES = [
     (changes.fact_upsert, changes.UPSERTED_FACT_SQL),
     (changes.dim_authors_upsert, changes.UPSERTED_AUTHORS_SQL),
     (changes.dim_repositories_upsert, changes.UPSERTED_REPOSITORIES_SQL),
+    (changes.apply_registry_changes, changes.REKEYED_REPOSITORIES_SQL),
+    (changes.reconcile_fact, changes.FACT_FINDINGS_SQL),
     (changes.incremental_report_refresh, changes.REFRESHED_PERCENTILES_SQL),
     (changes.pr_state_history, changes.PR_STATE_HISTORY_SQL),
     (velocity.repository_scorecard, velocity.REPOSITORY_SCORECARD_SQL),
@@ -99,7 +106,10 @@ def comparisons(request, spark):
     as_if_large = spark.newSession()
     for name, value in AS_IF_LARGE.items():
         as_if_large.conf.set(name, value)
-    folders = {dataset: request.getfixturevalue(f"{dataset}_dir") for dataset in DATASETS}
+    folders = {}
+    for dataset in DATASETS:
+        with suppress(pytest.skip.Exception):
+            folders[dataset] = request.getfixturevalue(f"{dataset}_dir")
 
     def compare(dataset, query, sql):
         session = as_if_large if dataset == "awkward" else spark
@@ -107,20 +117,22 @@ def comparisons(request, spark):
 
     selected = [item for item in request.session.items if item.originalname == "test_query_matches_sql"]
     pool = ThreadPoolExecutor(max_workers=6)
-    cases = [item.callspec.params for item in selected]
+    cases = [item.callspec.params for item in selected if item.callspec.params["dataset"] in folders]
     yield {(case["dataset"], case["query"], case["sql"]): pool.submit(compare, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize(("query", "sql"), QUERIES, ids=[query.__name__ for query, _ in QUERIES])
-def test_query_matches_sql(comparisons, dataset, query, sql):
+def test_query_matches_sql(request, comparisons, dataset, query, sql):
+    request.getfixturevalue(f"{dataset}_dir")
     comparisons[dataset, query, sql].result()
 
 
 def test_landed_objects_equal_the_fetched_ones_in_value(spark, data_dir):
     def with_canonical_payload(rows):
-        return [(*row[:-1], json.dumps(json.loads(row[-1]), sort_keys=True)) for row in rows]
+        values = (json.loads(row[-1], parse_float=Decimal) for row in rows)
+        return [(*row[:-1], json.dumps(value, sort_keys=True, default=repr)) for row, value in zip(rows, values)]
 
     landed = rows_of(ingestion.extract_and_land(spark, data_dir))
     expected = connect(data_dir).sql(ingestion.LANDED_RECORDS_SQL).fetchall()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mergelens.session import scratch_folder, shared_folder
 from mergelens.sources.exports import describe_export, read_export, write_export
+from mergelens.sources.folders import Folder
 from mergelens.sources.inputs import read_snapshot_files, registry_of
 from mergelens.sources.tables import Table
 from tests.comparison import assert_same_rows, rows_of
@@ -77,10 +78,10 @@ def test_a_write_counts_on_a_cluster_that_has_turned_success_markers_off(table,
 
 def test_an_export_is_snappy_parquet_at_a_fixed_path_and_survives_a_failed_successor(spark, tmp_path, pairs):
     folder = tmp_path / "not" / "there" / "yet"
-    write_export(pairs(("old", 1)), str(folder), "pairs")
-    write_export(pairs(("new", None), ("new", None)), str(folder), "pairs")
+    write_export({"pairs": pairs(("old", 1))}, str(folder))
+    write_export({"pairs": pairs(("new", None), ("new", None))}, str(folder))
     with pytest.raises(Exception, match="made-up failure"):
-        write_export(failing(pairs(("newer", 3))), str(folder), "pairs")
+        write_export({"pairs": pairs(("newer", 3)), "other": failing(pairs(("newer", 3)))}, str(folder))
 
     assert rows_of(read_export(spark, str(folder), "pairs")) == [("new", None), ("new", None)]
     [file] = (folder / "pairs.parquet").glob("part-*.parquet")
@@ -90,6 +91,45 @@ def test_an_export_is_snappy_parquet_at_a_fixed_path_and_survives_a_failed_succe
     assert size_kb == pytest.approx(file.stat().st_size / 1024, abs=0.0051)
 
 
+@pytest.mark.parametrize("renames_before_the_stop", range(8))
+def test_an_export_that_stops_at_any_point_leaves_three_tables_of_one_run(spark, tmp_path, renames_before_the_stop):
+    names, rename, allowed = "abc", Folder.rename, iter(range(renames_before_the_stop))
+
+    def export(run):
+        write_export(dict.fromkeys(names, spark.range(run, run + 1, numPartitions=1)), str(tmp_path))
+
+    def rename_or_stop(*arguments):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        rename(*arguments)
+
+    export(1)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "rename", rename_or_stop)
+        export(2)
+    runs = {read_export(spark, str(tmp_path), name).first().id for name in names}
+    assert runs == {2 if renames_before_the_stop else 1}
+    export(3)
+    assert [pq.read_table(tmp_path / f"{name}.parquet")["id"].to_pylist() for name in names] == [[3]] * 3
+
+
+def rows_scanned(frame):
+    """How many rows the Parquet scans of a plan that has run did not skip."""
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(place) for place in range(leaves.size()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "parquet" in scan.nodeName())
+
+
+@pytest.mark.parametrize("key", ["id", "lpad(id, 7, '0')"])
+def test_a_batch_of_recent_keys_and_an_old_one_reads_a_small_part_of_a_large_table(spark, tmp_path, configure, key):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    table = Table(spark, str(tmp_path), "large", key=["key"], order=["key"])
+    table.replace(spark.range(1_000_000).selectExpr("id * 7919 % 1000000 AS id").selectExpr(f"{key} AS key"))
+    few = table.read(only=spark.range(999_000, 1_000_100).union(spark.range(5, 6)).selectExpr(f"{key} AS key"))
+    assert len(few.collect()) == 1001
+    assert 1001 <= rows_scanned(few) < 60_000
+
+
 def test_snapshot_files_are_read_whole_and_named_by_their_file(spark, tmp_path):
     for name in ("raw_alpha_prs.json", "c++.json", "a%2Fb.json", "100%.json", "notes.txt"):
         (tmp_path / name).write_text('[\n  {"title": "größe"}\n]', encoding="utf-8")
