@@ -11,8 +11,12 @@ holds, times ``alpha`` for each longer one that it does not. No model is broadca
 4. The joined counts return to their block, which backs off word by word and sums per document.
 
 The n-grams that go from one block to one shard travel as one row of compressed columns. The numbers of
-blocks and shards grow with the corpus, so the memory of a task does not. N-grams are known by a 56-bit
-hash: among 10**12 distinct ones, about one lookup in 70,000 meets another's count.
+blocks and shards grow with the corpus, so the memory of a task does not. Where there are so many of both
+that these rows would be nearly empty, the n-grams travel by way of relays: each sums a range of shards for
+some thousands of blocks, and stands in for those blocks in the join.
+
+N-grams are known by a 56-bit hash: among 10**12 distinct ones, about one lookup in 70,000 meets
+another's count.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from mergelens.llm.batches import Columns, each_row, map_partitions, offsets_of, sliced_by_text, whole_text
@@ -35,17 +39,20 @@ from mergelens.session import task_count, write_through
 KEY_BITS = 56
 
 _TABLE = ["n", "shard"]
+_COUNTED_FIELDS = "block long, n int, shard int, keys binary, counts binary"
+_COUNTED_SCHEMA = pa.schema({"block": "int64", "n": "int32", "shard": "int32", "keys": "binary", "counts": "binary"})
 _JOINED_FIELDS = "block long, n int, shard int, totals binary"
 
 
 class Sizing(NamedTuple):
     """How many words a block holds, and for how many a shard is laid out; a task needs 100 bytes for each.
 
-    Raise both as far as memory allows on a large corpus, so that the rows between them stay well filled.
+    A task hears from about ``fan_in`` blocks at most; a corpus with more blocks gets relays.
     """
 
     block_words: int = 1_500_000
     shard_words: int = 2_000_000
+    fan_in: int = 8192
 
 
 class CountTables(NamedTuple):
@@ -53,7 +60,6 @@ class CountTables(NamedTuple):
 
     rows: DataFrame
     order: int
-    shards: int
     words: int
 
 
@@ -137,59 +143,100 @@ def _ngrams(block: pa.StructScalar, order: int) -> Iterator[tuple[int, np.ndarra
         yield n, ends_here, keys[ends_here]
 
 
-def _exploded(blocks: _Blocks, order: int, shards: int) -> DataFrame:
-    """Each block's distinct n-grams and their counts, by length and by range of the hash."""
+def _by_range(block: int | None, n: int, keys: np.ndarray, counts: np.ndarray, span: int) -> Columns:
+    """Sorted keys and their counts as one row for each ``span`` of the hash that holds any."""
+    packer, homes = _Packer(), (keys // span).astype(np.int32)
+    firsts = np.flatnonzero(np.diff(homes, prepend=-1))
+    parts = [slice(*bounds) for bounds in pairwise([*firsts, len(keys)])]
+    return {
+        "block": [block] * len(parts),
+        "n": [n] * len(parts),
+        "shard": homes[firsts],
+        "keys": [packer.pack_keys(keys[part]) for part in parts],
+        "counts": [packer.pack(counts[part]) for part in parts],
+    }
+
+
+class _CountTable:
+    """The rows that meet in one task, summed by key."""
+
+    def __init__(self, rows: pa.Table):
+        self._rows, self._packer = rows, _Packer()
+        keys, counts = list(map(self._packer.unpack_keys, rows["keys"])), map(self._packer.unpack, rows["counts"])
+        self._row_ends = np.cumsum(list(map(len, keys)))
+        self._keys, self._places = np.unique(np.concatenate(keys), return_inverse=True)
+        self.totals = np.zeros(len(self._keys), np.uint64)
+        np.add.at(self.totals, self._places, np.concatenate(list(counts)))
+
+    def as_rows(self, block: int | None, span: int) -> pa.Table:
+        columns = _by_range(block, self._rows["n"][0].as_py(), self._keys, self.totals, span)
+        return pa.table(columns, _COUNTED_SCHEMA)
+
+    def joined_back(self, totals: np.ndarray) -> pa.Table:
+        """For each row that came from a block, the ``totals`` of its keys, in their order."""
+        packed = [self._packer.pack(each) for each in np.split(totals[self._places], self._row_ends[:-1])]
+        return self._rows.select(["block", *_TABLE]).append_column("totals", [packed]).drop_null()
+
+
+class _Exchange:
+    """Brings the n-grams of some blocks to their shards, and the shards' totals back."""
+
+    def __init__(self, blocks: _Blocks, sizing: Sizing, other_words: int = 0):
+        needed = math.ceil((blocks.words + other_words) / sizing.shard_words)
+        self._blocks, self._shards = blocks, max(task_count(blocks.rows.sparkSession), needed)
+        self._relays = min(self._shards, max(1, math.ceil(blocks.count / sizing.fan_in)))
+        self.span = -(-(2**KEY_BITS) // self._shards)
 
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        packer, span = _Packer(), -(-(2**KEY_BITS) // shards)
-        for block in each_row(batches):
-            for n, _, ngrams in _ngrams(block, order):
-                keys, counts = np.unique(ngrams, return_counts=True)
-                homes = (keys // span).astype(np.int32)
-                firsts = np.flatnonzero(np.diff(homes, prepend=-1))
-                parts = [slice(*bounds) for bounds in pairwise([*firsts, len(keys)])]
-                yield {
-                    "block": [block["block"].as_py()] * len(parts),
-                    "n": [n] * len(parts),
-                    "shard": homes[firsts],
-                    "keys": [packer.pack_keys(keys[part]) for part in parts],
-                    "counts": [packer.pack(counts[part]) for part in parts],
-                }
+    def exploded(self, order: int, weight: int = 1) -> DataFrame:
+        """Each block's distinct n-grams, with their counts times ``weight``."""
+        span = self.span * self._relays
 
-    return map_partitions(blocks.rows, explode, "block long, n int, shard int, keys binary, counts binary")
+        def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for block in each_row(batches):
+                for n, _, ngrams in _ngrams(block, order):
+                    keys, counts = np.unique(ngrams, return_counts=True)
+                    yield _by_range(block["block"].as_py(), n, keys, counts * weight, span)
 
+        return map_partitions(self._blocks.rows, explode, _COUNTED_FIELDS)
 
-def _sum_by_key(exploded: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """A shard's count table as keys and totals, and where each exploded row's n-grams stand in it."""
-    packer = _Packer()
-    counts = [packer.unpack(cell) for cell in exploded["counts"]]
-    keys, places = np.unique(np.concatenate(list(map(packer.unpack_keys, exploded["keys"]))), return_inverse=True)
-    totals = np.zeros(len(keys), np.uint64)
-    np.add.at(totals, places, np.concatenate(counts))
-    return keys, totals, np.split(places, offsets_of(list(map(len, counts)))[1:-1])
+    def _by_relay(self, rows: DataFrame, relay: Column, reach: Column) -> GroupedData:
+        placed = rows.withColumns({"relay": relay.cast("long"), "reach": reach.cast("long")})
+        return placed.repartition(self._shards, "relay", "reach", "n").groupBy("relay", "reach", "n")
 
+    def _at_relays(self, exploded: DataFrame) -> GroupedData:
+        return self._by_relay(exploded, F.pmod(F.hash("block"), F.lit(self._relays)), F.col("shard"))
 
-def _with_totals(exploded: pa.Table, totals: Iterator[np.ndarray]) -> pa.Table:
-    packed = pa.array(map(_Packer().pack, totals), pa.binary())
-    return exploded.select(["block", *_TABLE]).append_column("totals", packed)
+    def at_shards(self, exploded: DataFrame, stored: DataFrame | None = None) -> GroupedData:
+        """The rows of each count table: those that ``exploded`` leads to, and ``stored`` ones."""
+        span = self.span
 
+        def pass_on(rows: pa.Table) -> pa.Table:
+            return _CountTable(rows).as_rows(rows["relay"][0].as_py(), span)
 
-def _join_own_counts(exploded: pa.Table) -> pa.Table:
-    _, totals, places = _sum_by_key(exploded)
-    return _with_totals(exploded, (totals[of_row] for of_row in places))
+        rows = exploded if self._relays == 1 else self._at_relays(exploded).applyInArrow(pass_on, _COUNTED_FIELDS)
+        rows = rows if stored is None else rows.union(stored)
+        return rows.repartitionById(self._shards, "shard").groupBy(_TABLE)
 
+    def joined(self, exploded: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+        """Join each row of ``exploded`` to the count tables."""
 
-def _join_stored_counts(exploded: pa.Table, stored: pa.Table) -> pa.Table:
-    packer, beyond_all = _Packer(), np.array([2**KEY_BITS], np.uint64)
-    keys = np.concatenate([*map(packer.unpack_keys, stored["keys"]), beyond_all])
-    totals = np.concatenate([*map(packer.unpack, stored["totals"]), beyond_all])
+        def join(rows: pa.Table) -> pa.Table:
+            table = _CountTable(rows)
+            return table.joined_back(table.totals)
 
-    def looked_up(cell: pa.BinaryScalar) -> np.ndarray:
-        wanted = packer.unpack_keys(cell)
-        places = np.searchsorted(keys, wanted)
-        return totals[places] * (keys[places] == wanted)
+        def pass_back(rows: pa.Table, answers: pa.Table) -> pa.Table:
+            return _CountTable(rows).joined_back(_in_key_order(answers))
 
-    return _with_totals(exploded, map(looked_up, exploded["keys"]))
+        joined = self.at_shards(exploded, stored).applyInArrow(join, _JOINED_FIELDS)
+        if self._relays == 1:
+            return joined
+        answers = self._by_relay(joined, F.col("block"), F.floor(F.col("shard") / self._relays))
+        return self._at_relays(exploded).cogroup(answers).applyInArrow(pass_back, _JOINED_FIELDS)
+
+
+def _in_key_order(joined: pa.Table) -> np.ndarray:
+    """The totals that came back for one sender and length. They need no keys, since shards are ranges."""
+    return np.concatenate([np.empty(0, np.uint64), *map(_Packer().unpack, joined.sort_by("shard")["totals"])])
 
 
 class _Scorer(NamedTuple):
@@ -202,9 +249,8 @@ class _Scorer(NamedTuple):
 
     def _counts(self, ngrams: np.ndarray, owners: np.ndarray, joined: pa.Table) -> np.ndarray:
         """The count of each of a block's n-grams. ``joined`` holds those of the distinct ones, by key."""
-        totals = map(_Packer().unpack, joined.sort_by("shard")["totals"])
         places = np.unique(ngrams, return_inverse=True)[1]
-        counts = np.concatenate([np.empty(0), *totals])[places]
+        counts = _in_key_order(joined).astype(np.float64)[places]
         if self.leave_out:
             _, places, own = np.unique(places << 32 | owners, return_inverse=True, return_counts=True)
             counts -= own[places]
@@ -238,10 +284,6 @@ class _Scorer(NamedTuple):
         return scores.withColumn("perplexity", F.exp(F.try_divide(-F.col("log_score"), "n_words")))
 
 
-def _shards_for(blocks: _Blocks, sizing: Sizing) -> int:
-    return max(task_count(blocks.rows.sparkSession), math.ceil(blocks.words / sizing.shard_words))
-
-
 def score(docs: DataFrame, order: int = 3, alpha: float = 0.4, sizing: Sizing = Sizing()) -> DataFrame:
     """Score each whole document by the n-grams of all other documents.
 
@@ -252,38 +294,35 @@ def score(docs: DataFrame, order: int = 3, alpha: float = 0.4, sizing: Sizing =
     scores (count + 1) / (words + 1). A null or wordless text has a log score of 0 and no perplexity.
     """
     blocks = _blocks(docs, sizing.block_words)
-    shards = _shards_for(blocks, sizing)
-    by_table = _exploded(blocks, order, shards).repartitionById(shards, "shard").groupBy(_TABLE)
-    joined = by_table.applyInArrow(_join_own_counts, _JOINED_FIELDS)
+    exchange = _Exchange(blocks, sizing)
+    joined = exchange.joined(exchange.exploded(order))
     return _Scorer(order, alpha, blocks.words, leave_out=True).sum_per_document(blocks, joined)
 
 
 def count_ngrams(corpus: DataFrame, order: int = 3, sizing: Sizing = Sizing()) -> CountTables:
     """Count all n-grams of a trusted corpus once, to ``score_against`` it as often as needed."""
+    blocks = _blocks(corpus, sizing.block_words)
+    exchange = _Exchange(blocks, sizing)
+    span = exchange.span
 
-    def table(exploded: pa.Table) -> pa.Table:
-        (keys, totals, _), packer = _sum_by_key(exploded), _Packer()
-        home = exploded.select(_TABLE).slice(0, 1)
-        return home.append_column("keys", [[packer.pack_keys(keys)]]).append_column("totals", [[packer.pack(totals)]])
+    def summed(rows: pa.Table) -> pa.Table:
+        return _CountTable(rows).as_rows(None, span)
 
-    blocks = _blocks(corpus, sizing.block_words)
-    shards = _shards_for(blocks, sizing)
-    by_table = _exploded(blocks, order, shards).repartitionById(shards, "shard").groupBy(_TABLE)
-    rows = by_table.applyInArrow(table, "n int, shard int, keys binary, totals binary")
-    return CountTables(write_through(rows, "ngram-counts"), order, shards, blocks.words)
+    rows = exchange.at_shards(exchange.exploded(order)).applyInArrow(summed, _COUNTED_FIELDS)
+    return CountTables(write_through(rows.drop("block"), "ngram-counts"), order, blocks.words)
 
 
 def score_against(docs: DataFrame, counts: CountTables, alpha: float = 0.4, sizing: Sizing = Sizing()) -> DataFrame:
-    """Like ``score``, by the counts of another corpus, from which nothing is taken out."""
+    """Like ``score``, by the counts of another corpus. Nothing is added to these or taken out of them."""
     blocks = _blocks(docs, sizing.block_words)
-    # Where the documents outnumber the corpus, several tasks share a shard and each gets its table.
-    shares = max(1, math.ceil(blocks.words / sizing.shard_words / counts.shards))
-    exploded = _exploded(blocks, counts.order, counts.shards).drop("counts")
-    sides = (
-        exploded.withColumn("share", F.pmod(F.hash("block"), F.lit(shares))),
-        counts.rows.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1)))),
-    )
-    keys = [*_TABLE, "share"]
-    asking, stored = (rows.repartition(shares * counts.shards, *keys).groupBy(keys) for rows in sides)
-    joined = asking.cogroup(stored).applyInArrow(_join_stored_counts, _JOINED_FIELDS)
+    exchange = _Exchange(blocks, sizing, other_words=counts.words)
+    span = exchange.span
+
+    def cut_anew(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        packer = _Packer()
+        for row in each_row(batches):
+            yield _by_range(None, row["n"].as_py(), packer.unpack_keys(row["keys"]), packer.unpack(row["counts"]), span)
+
+    stored = map_partitions(counts.rows, cut_anew, _COUNTED_FIELDS)
+    joined = exchange.joined(exchange.exploded(counts.order, weight=0), stored)
     return _Scorer(counts.order, alpha, counts.words, leave_out=False).sum_per_document(blocks, joined)

@@ -12,7 +12,8 @@ from tests.comparison import assert_same_rows, rows_of
 from tests.llm.made_up import documents, odd_rows, prose, with_clashing_columns
 from tests.llm.test_helpers import plain_words
 
-TINY = backoff.Sizing(block_words=1, shard_words=20_000)
+TINY = backoff.Sizing(block_words=1, shard_words=10_000)
+RELAYED = TINY._replace(fan_in=2)
 
 
 def words_of(text):
@@ -57,8 +58,8 @@ def test_a_worked_example(spark):
     assert rows[1] == pytest.approx((2, 5, 1, math.log(second), second ** (-1 / 5)))
 
 
-@pytest.mark.parametrize("order", [1, 4])
-def test_each_document_is_scored_by_all_the_others_across_blocks_and_shards(spark, order):
+@pytest.mark.parametrize(("order", "sizing"), [(1, TINY), (4, TINY), (3, RELAYED)])
+def test_each_document_is_scored_by_all_the_others_across_blocks_and_shards(spark, order, sizing):
     rows = corpus() + odd_rows()
     split = [(row[0], words, counts_of(words)) for row in rows for words in [words_of(row[1])]]
     counts, expected = Counter(), []
@@ -69,14 +70,14 @@ def test_each_document_is_scored_by_all_the_others_across_blocks_and_shards(spar
         expected.append(plain_score(doc_id, words, counts, order))
         counts.update(own)
     docs = with_clashing_columns(documents(spark, rows)).repartition(4)
-    assert_close(backoff.score(docs, order, sizing=TINY), expected)
+    assert_close(backoff.score(docs, order, sizing=sizing), expected)
 
 
-@pytest.mark.parametrize("trusted", [corpus()[:40], []], ids=["small", "empty"])
-def test_documents_are_scored_against_the_counts_of_another_corpus(spark, trusted):
+@pytest.mark.parametrize(("trusted", "sizing"), [(corpus()[:40], TINY), (corpus(), RELAYED), ([], TINY)])
+def test_documents_are_scored_against_the_counts_of_another_corpus(spark, trusted, sizing):
     rows, counts = corpus() + odd_rows(), sum((counts_of(words_of(text)) for _, text in trusted), Counter())
-    tables = backoff.count_ngrams(documents(spark, trusted), sizing=TINY)
-    found = backoff.score_against(documents(spark, rows).repartition(3), tables, sizing=TINY)
+    tables = backoff.count_ngrams(documents(spark, trusted).repartition(5), sizing=sizing)
+    found = backoff.score_against(documents(spark, rows).repartition(3), tables, sizing=sizing)
     assert_close(found, [plain_score(row[0], words_of(row[1]), counts, 3) for row in rows])
 
 
