@@ -149,6 +149,15 @@ def close_leaves(points: np.ndarray, left: slice, right: slice, epsilon: float)
         yield from close_leaves(points, *pair, epsilon)
 
 
+def _connect(roots: np.ndarray, near: np.ndarray, left: slice, right: slice) -> None:
+    """Unite what ``near`` links, by one link per row and column at a time, which soon settles even a dense group."""
+    while (unsettled := near & (roots[left, None] != roots[right])).any():
+        rows = np.flatnonzero(unsettled.any(axis=1))
+        columns = np.flatnonzero(unsettled.any(axis=0))
+        unite(roots, left.start + rows, right.start + unsettled[rows].argmax(axis=1))
+        unite(roots, left.start + unsettled[:, columns].argmax(axis=0), right.start + columns)
+
+
 def _link_blocks(row: pa.StructScalar, grid: Grid) -> Columns:
     """For each linked node of a pair of blocks: its ``links`` there, and a ``root`` that they lead to."""
     sides = [row["left_block"]] if row["left"] == row["right"] else [row["left_block"], row["right_block"]]
@@ -159,12 +168,12 @@ def _link_blocks(row: pa.StructScalar, grid: Grid) -> Columns:
     links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     for left, right in close_leaves(grid.project(units), first, last, grid.epsilon):
         near = units[left] @ units[right].T >= grid.min_cosine
+        if left == right:
+            near = np.triu(near, 1)
         if near.any():
-            one, other = np.nonzero(np.triu(near, 1) if left == right else near)
-            one, other = one + left.start, other + right.start
-            np.add.at(links, one, copies[other])
-            np.add.at(links, other, copies[one])
-            unite(roots, one, other)
+            links[left] += near @ copies[right]
+            links[right] += copies[left] @ near
+            _connect(roots, near, left, right)
     linked = links > 0
     return {"node": nodes[linked], "links": links[linked], "root": nodes[roots[linked]]}
 
@@ -210,9 +219,9 @@ def near_duplicates(
     embedding = F.col("embedding").cast(stored_as if stored_as == "array<float>" else "array<double>")
     is_finite = F.forall(embedding, lambda each: F.abs(each) < math.inf)
     usable = F.when(is_finite & F.exists(embedding, lambda each: each != 0), embedding)
-    rows = vectors.select("vec_id", F.transform(usable, lambda each: each + F.lit(0).cast("float")).alias("embedding"))
+    rows = vectors.select("vec_id", usable.alias("embedding"))
 
-    # Equal vectors are one node, found again by a 128-bit digest. Adding 0 has made -0.0 equal to 0.0.
+    # Equal vectors are one node, found again by a 128-bit digest.
     digest = F.struct(*(F.xxhash64(F.lit(half), "embedding").alias(half) for half in ("high", "low")))
     counted = rows.dropna(subset="embedding").groupBy("embedding").agg(F.count("*").alias("copies"))
     described = {"digest": digest, "length": F.size("embedding"), "node": F.monotonically_increasing_id()}
