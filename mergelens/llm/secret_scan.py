@@ -100,14 +100,14 @@ RULES = (
     Rule("access", ("AKIA",), re.compile(r"AKIA[A-Z0-9]{14,}")),
     Rule("hex", ("0" * 16,), re.compile(r"[0-9a-f]{16,}")),
     Rule(
-        "crc32_token",
+        "token",
         ("ghp_", "gho_", "ghu_", "ghs_", "ghr_", "npm_"),
         re.compile(r"(?:gh[pousr]|npm)_(?P<body>[A-Za-z0-9]{30})(?P<check>[A-Za-z0-9]{6})"),
         _crc32_holds,
     ),
-    Rule("wallet_key", ("xprv", "yprv", "zprv"), re.compile(rf"[xyz]prv[{BASE58}]{{107}}"), _base58check_holds),
+    Rule("wallet", ("xprv", "yprv", "zprv"), re.compile(rf"[xyz]prv[{BASE58}]{{107}}"), _base58check_holds),
     Rule(
-        "bech32_key",
+        "identity",
         ("AGE-SECRET-KEY-1", "nsec1"),
         re.compile(rf"AGE-SECRET-KEY-1[{BECH32.upper()}]{{58}}|nsec1[{BECH32}]{{58}}"),
         _bech32_holds,

@@ -101,8 +101,8 @@ ENGLISH = Lexicon(
         "stupid": 1.0, "trash": 0.5, "worthless": 0.5,
     },
     (
-        "bastard file", "class clown", "clown fish", "dumb luck", "dumb terminal*", "garbage collect*",
-        "idiot proof", "jerk chicken", "keep it simple stupid", "knee jerk", "pathetic fallacy", "soap scum",
+        "bastard file", "dumb luck", "dumb terminal*", "idiot proof", "jerk chicken",
+        "keep it simple stupid", "knee jerk", "pathetic fallacy", "soap scum",
         "take out the trash", "trash bag*", "trash bin*", "trash can", "trash cans", "trash folder",
     ),
 )

@@ -37,9 +37,9 @@ def made_up_keys():
     wallet = bytes.fromhex("0488ade4") + bytes(74)
     wallet += hashlib.sha256(hashlib.sha256(wallet).digest()).digest()[:4]
     return {
-        "crc32_token": f"ghp_{body}{written_in(secret_scan.BASE62, zlib.crc32(body.encode()), 6)}",
-        "wallet_key": written_in(secret_scan.BASE58, int.from_bytes(wallet), 111),
-        "bech32_key": "AGE-SECRET-KEY-1" + "GFPYYSJZ" * 6 + "GFPQ4EGAEX",
+        "token": f"ghp_{body}{written_in(secret_scan.BASE62, zlib.crc32(body.encode()), 6)}",
+        "wallet": written_in(secret_scan.BASE58, int.from_bytes(wallet), 111),
+        "identity": "AGE-SECRET-KEY-1" + "GFPYYSJZ" * 6 + "GFPQ4EGAEX",
         "card": "4111111111111111",
     }
 
