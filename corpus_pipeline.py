@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 from mergelens.llm import bpe, decontamination, language, secret_scan, simhash
 from mergelens.llm.queries import read_table, tokenizer_path
 from mergelens.session import write_through
+from mergelens.sources.folders import Folder
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 MIN_LANGUAGE_SCORE = 0.5
 
+# A table of less than this per core has too few row groups to keep the cores busy, and is dealt out first.
+_SMALL_BYTES_PER_CORE = 8 * 1024**2
+
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter, null ones included, and those whose language is less likely than not.
@@ -64,7 +68,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The token ids of the cleaned corpus: all ``STAGES``, applied to ``documents``."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs, cores = read_table(spark, sf_dir, "documents"), spark.sparkContext.defaultParallelism
+    if Folder(spark, sf_dir).bytes_in("documents.parquet") < cores * _SMALL_BYTES_PER_CORE:
+        docs = write_through(docs.repartition(cores), "documents")
     for name, stage in STAGES:
         docs = write_through(stage(spark, docs, sf_dir), name)
     return docs
