@@ -5,6 +5,7 @@
     pr_updates.parquet/    the feed: plain Parquet that is only ever appended to
     change_log/            the same versions, with their run and what kind of change they are
     last_seen/             each pull request as the latest run that had it saw it
+    last_record_id/        the highest id that has been handed out
 
 They are written in the order log, feed, last seen, and each takes only what it lacks. So the same
 responses can be given again after a stop, or at any later time, and no version is lost or doubled.
@@ -36,14 +37,14 @@ def _sightings(responses: DataFrame, fetches: DataFrame) -> DataFrame:
     return write_through(last.drop("page", "slot"), "sightings")
 
 
-def _log(changes: DataFrame, log: Table) -> DataFrame:
+def _log(changes: DataFrame, log: Table, counter: Table) -> DataFrame:
     """Give the changes that are not logged yet a ``record_id`` that rises with the run; returns all as logged."""
-    fresh, last_id = changes, 0
-    if log.exists():
-        fresh = changes.join(log.rows_of(changes, like=changes), _SIGHTING, "left_anti")
-        last_id = log.read().agg(F.max("record_id")).first()[0] or 0
-    numbered = fresh.orderBy("run_no", "id").withColumn("record_id", last_id + 1 + F.monotonically_increasing_id())
-    log.upsert(write_through(numbered, "numbered"))
+    fresh = changes.join(log.rows_of(changes, like=changes), _SIGHTING, "left_anti")
+    last_id = counter.read().first()[0] if counter.exists() else 0
+    next_id = last_id + 1 + F.monotonically_increasing_id()
+    numbered = write_through(fresh.orderBy("run_no", "id").withColumn("record_id", next_id), "numbered")
+    counter.replace(numbered.agg(F.coalesce(F.max("record_id"), F.lit(last_id)).alias("record_id")))
+    log.upsert(numbered)
     return write_through(log.rows_of(changes, like=numbered), "logged")
 
 
@@ -78,6 +79,6 @@ def extend_feed(
 
     history = before.withColumn("known_until", F.col("run_no")).unionByName(later)
     changes = write_through(changed_versions(history).where(is_later).drop("known_until"), "changes")
-    _append(_log(changes, log), feed_dir)
+    _append(_log(changes, log, Table(spark, feed_dir, "last_record_id")), feed_dir)
     last_seen.upsert(greatest_row(later, _PULL_REQUEST, ["run_no", "fetched_at", *COMPARED_FIELDS]))
     return {"change_log": log.read(), "failed_requests": failures.read()}
