@@ -73,7 +73,8 @@ def _with_features(examples: DataFrame, training: DataFrame, mean: float) -> Dat
     rows = HashingTF(inputCol="words", outputCol="bag", numFeatures=_WORD_FEATURES, binary=True).transform(rows)
     rows = FeatureHasher(inputCols=["author_type"], outputCol="kind", numFeatures=_AUTHOR_TYPE_FEATURES).transform(rows)
     inputs = [name for name in rows.columns if name not in examples.columns]
-    return VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
+    # The assembler names every slot in the column's metadata, which each later task would have to carry.
+    return VectorAssembler(inputCols=inputs, outputCol="features").transform(rows).withMetadata("features", {})
 
 
 def _learn_and_score(

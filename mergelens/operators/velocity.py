@@ -134,17 +134,16 @@ def rolling_cycle_time(latest: DataFrame, days: int = 28) -> DataFrame:
     """Merges, median and 90th percentile of the trailing ``days``, on every date with a merge.
 
     The calendar is cut into blocks of that length, and a bar of a day's histogram is shuffled to its own
-    block and to the next. Within the task it is added to the windows that cover it and end on a merge
+    block and to the next. Within the task it goes to the windows that cover it and end on a merge
     date there, so a quiet repository pays for the dates that it reports, not for the calendar.
     """
     merged = latest.where("is_merged").withColumn("day", F.unix_date(F.col("merged_at").cast("date")))
     own_block, block = F.floor(F.col("day") / days), [*_REPOSITORY, "block"]
     bars = histogram(merged, [*_REPOSITORY, "day"]).withColumn("block", F.explode(F.array(own_block, own_block + 1)))
     merge_days = F.collect_set(F.when(own_block == F.col("block"), F.col("day"))).over(Window.partitionBy(block))
-    covering = F.filter("merge_days", lambda end: (end - F.col("day")).between(0, days - 1))
-    windows = bars.withColumn("merge_days", merge_days).withColumn("end", F.explode(covering))
-    keys = [*block, "end"]
-    return cycle_time_stats(windows, keys, (50, 90), weight="prs").select(
+    ends = bars.withColumn("merge_days", merge_days).withColumn("end", F.explode("merge_days"))
+    windows = ends.where((F.col("end") - F.col("day")).between(0, days - 1))
+    return histogram_stats(windows, ["end", *block], (50, 90)).select(
         "repository_name",
         F.date_from_unix_date("end").alias("merge_date"),
         F.col("total_prs").alias(f"merges_{days}d"),
