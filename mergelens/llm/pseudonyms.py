@@ -85,7 +85,7 @@ def feistel(digits: Column, radices: Column, secret: str, backward: bool = False
 
         resting = F.filter(state, lambda _, place: place % 2 != number % 2).cast("array<string>")
         return _let(
-            F.concat_ws("|", F.lit(secret), F.size(state), number, resting),
+            F.sha2(F.concat_ws("|", F.lit(secret), F.size(state), number, resting), 256),
             lambda seed: F.transform(state, lambda digit, place: shifted(digit, place, seed)),
         )
 

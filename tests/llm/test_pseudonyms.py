@@ -80,6 +80,11 @@ def test_the_key_restores_every_text_and_what_is_not_valid_stays(spark):
     assert rows_of(restored.select("doc_id", "text")) == rows[:2]
 
 
+def test_an_address_of_any_length_is_replaced_whole(spark):
+    [new] = pseudonyms_of(spark, ["a" * 30_000 + "@example.org"])
+    assert re.fullmatch(r"[a-z]{30000}@[a-z]{7}\.org", new) and "a" * 8 not in new
+
+
 def test_the_network_permutes_a_whole_domain(spark):
     start = F.array(F.col("id") % 7, F.floor(F.col("id") / 7) % 10, F.floor(F.col("id") / 70))
     moved = rows_of(spark.range(910).select(start, pseudonyms.feistel(start, F.lit([7, 10, 13]), KEY)))
