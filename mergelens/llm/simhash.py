@@ -25,7 +25,7 @@ from mergelens.llm.batches import Columns, annotate, each_row, map_partitions, r
 from mergelens.llm.selection import IDENTITY, identified, only, without
 from mergelens.operators.components import unite, with_component
 from mergelens.operators.joins import broadcast_if_small, lookup
-from mergelens.session import write_through
+from mergelens.session import task_count, write_through
 
 SEED = 42
 PIECE_SIZE = 4096
@@ -107,16 +107,16 @@ def search_trees(
 
 
 def _shard_trees(distinct: DataFrame, masks: list[int], shards: int, piece_size: int) -> DataFrame:
-    """One row for each piece of each shard, with its ``nodes`` and the ``edges`` of their trees."""
+    """One row for each of a shard's ``pieces``, with its ``nodes`` and the ``edges`` of their trees."""
     dealt = distinct.withColumn("mask", F.explode(F.lit(masks).cast("array<long>"))).withColumn(
         "shard", F.pmod(F.xxhash64(F.col("fingerprint").bitwiseAND(F.col("mask"))), F.lit(shards))
     )
     sizes = dealt.groupBy("mask", "shard").agg(F.ceil(F.count("*") / piece_size).alias("pieces"))
     too_full = broadcast_if_small(write_through(sizes.where(F.col("pieces") > 1), "full-shards"))
-    piece = F.pmod(F.hash("fingerprint"), F.coalesce("pieces", F.lit(1)))
     pieces = (
         lookup(dealt, too_full, ["mask", "shard"], "left")
-        .groupBy("mask", "shard", piece.alias("piece"))
+        .fillna(1, "pieces")
+        .groupBy("mask", "shard", "pieces", F.pmod(F.hash("fingerprint"), "pieces").alias("piece"))
         .agg(F.sort_array(F.collect_list("fingerprint")).alias("nodes"))
     )
 
@@ -126,7 +126,7 @@ def _shard_trees(distinct: DataFrame, masks: list[int], shards: int, piece_size:
             edges = [grow_trees(row["nodes"].values.to_numpy(), row["mask"].as_py()) for row in rows]
             yield {**dict(zip(batch.column_names, batch.columns)), "edges": edges}
 
-    fields = "mask long, shard long, piece long, nodes array<long>, edges array<int>"
+    fields = "mask long, shard long, pieces long, piece long, nodes array<long>, edges array<int>"
     return write_through(map_partitions(pieces, grow, fields), "bk-trees")
 
 
@@ -139,7 +139,8 @@ def spanning_links(
     """Pairs ``a``, ``b`` that connect exactly what chains of ``fingerprint`` within the radius connect.
 
     The trees are broadcast to all executors while their counted size is within ``broadcast_bytes``.
-    Beyond that a shuffle hands each tree to just the pieces of its own shard.
+    Beyond that a shuffle hands each tree to just the pieces of its own shard. Either way, every meeting
+    of two pieces is placed by itself, so a full shard's work is spread over all tasks.
     """
     if not 0 <= radius < _BITS:
         raise ValueError(f"The radius must be from 0 to {_BITS - 1} bits.")
@@ -147,9 +148,14 @@ def spanning_links(
     count = distinct.count()
     masks = agreement_masks(radius, count)
     trees = _shard_trees(distinct, masks, 1 + 2 * count // piece_size, piece_size)
-    probing = trees.select("mask", "shard", F.col("piece").alias("origin"), F.col("nodes").alias("probes"))
-    fits = count * len(masks) * _BYTES_PER_NODE <= broadcast_bytes
-    meetings = probing.join(F.broadcast(trees) if fits else trees, ["mask", "shard"])
+    later_pieces = F.explode(F.sequence("piece", F.col("pieces") - 1))
+    meeting = ["mask", "shard", "piece", "origin"]
+    probing = trees.select("mask", "shard", later_pieces, "piece", "nodes").toDF(*meeting, "probes")
+    if count * len(masks) * _BYTES_PER_NODE <= broadcast_bytes:
+        dealt = probing.repartition(task_count(trees.sparkSession), *meeting)
+        meetings = dealt.join(F.broadcast(trees), ["mask", "shard", "piece"])
+    else:
+        meetings = probing.join(trees.withColumn("origin", F.explode(F.sequence(F.lit(0), "piece"))), meeting)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for row in each_row(batches):
@@ -161,7 +167,7 @@ def spanning_links(
             linked = both != both[roots]
             yield {"a": both[linked], "b": both[roots[linked]]}
 
-    return map_partitions(meetings.where(F.col("origin") <= F.col("piece")), search, "a long, b long")
+    return map_partitions(meetings, search, "a long, b long")
 
 
 def _groups(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
