@@ -30,12 +30,13 @@ from mergelens.llm.batches import Columns, each_row, lists, map_partitions
 from mergelens.operators.components import unite, with_component
 from mergelens.operators.joins import lookup
 from mergelens.operators.ranking import running_totals
-from mergelens.session import write_through
+from mergelens.session import task_count, write_through
 
 MAX_BLOCK_VALUES = 2**21
 
 _FANOUT = 8
 _LEAF_SIZE = 512
+_PAIRS_PER_TILE = 8
 _ROUNDING_MARGIN = 1e-6
 
 
@@ -178,6 +179,20 @@ def _link_blocks(row: pa.StructScalar, grid: Grid) -> Columns:
     return {"node": nodes[linked], "links": links[linked], "root": nodes[roots[linked]]}
 
 
+def _with_vectors(pairs: DataFrame, ordered: DataFrame) -> DataFrame:
+    """Add ``left_block`` and ``right_block``. A block meets its partners in tiles, so no task sees them all."""
+    members = F.sort_array(F.collect_list(F.struct("rank", "node", "copies", "embedding")))
+    blocks = ordered.groupBy("length", "block").agg(members.alias("members"))
+    content = F.struct("members.node", "members.copies", F.flatten("members.embedding").alias("values"))
+    loaded, tasks = pairs, max(task_count(pairs.sparkSession), pairs.count() // _PAIRS_PER_TILE)
+    for side, other in (("left", "right"), ("right", "left")):
+        keys, tile = ["length", side, "tile"], F.floor(F.col(other) / _PAIRS_PER_TILE)
+        of_side = blocks.select("length", F.col("block").alias(side), content.alias(f"{side}_block"))
+        copies = pairs.withColumn("tile", tile).select(keys).distinct().join(of_side.hint("merge"), ["length", side])
+        loaded = loaded.withColumn("tile", tile).repartition(tasks, *keys).join(copies.hint("merge"), keys)
+    return loaded
+
+
 def _links(distinct: DataFrame, min_cosine: float, grid_axes: int, block_size: int | None) -> DataFrame:
     """Partial link counts and spanning edges for the distinct vectors; single pairs are never listed."""
     spark = distinct.sparkSession
@@ -190,18 +205,13 @@ def _links(distinct: DataFrame, min_cosine: float, grid_axes: int, block_size: i
     block_size = block_size or min(fair_share, math.ceil(MAX_BLOCK_VALUES / length))
 
     ordered = _in_grid_order(distinct, grid, block_size)
-    members = F.sort_array(F.collect_list(F.struct("rank", "node", "copies", "embedding")))
-    blocks = ordered.groupBy("length", "block").agg(members.alias("members"))
-    content = F.struct("members.node", "members.copies", F.flatten("members.embedding").alias("values"))
-    pairs = close_blocks(ordered, grid, math.ceil(count / block_size))
-    for side in ("left", "right"):
-        of_side = blocks.select("length", F.col("block").alias(side), content.alias(f"{side}_block"))
-        pairs = pairs.join(of_side.hint("merge"), ["length", side])
+    close = write_through(close_blocks(ordered, grid, math.ceil(count / block_size)), "close-blocks")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return (_link_blocks(row, grid) for row in each_row(batches))
 
-    return write_through(map_partitions(pairs, link, "node long, links long, root long"), "links")
+    found = map_partitions(_with_vectors(close, ordered), link, "node long, links long, root long")
+    return write_through(found, "links")
 
 
 def near_duplicates(
