@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterator, Sequence
+from itertools import permutations
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +26,6 @@ from mergelens.llm.batches import Columns, annotate, offsets_of, ranges
 from mergelens.llm.learning import Ftrl, SparseRows, balanced_sample, binary_labels, first_drawn, fit_temperature
 from mergelens.llm.words import CharacterTable, RunningHash, code_points, split_words
 from mergelens.operators.joins import lookup
-from mergelens.operators.ranking import top_k
 from mergelens.session import write_through
 
 VIEWS = ("content", "metadata")
@@ -155,15 +155,12 @@ def _scored(described: DataFrame, model: QualityModel) -> DataFrame:
     return described.withColumn("scores", scores(*VIEWS)).select(*described.columns, "scores.*")
 
 
-def _pseudo_labels(unlabelled: DataFrame, model: QualityModel, confidence: float, quota: int) -> pa.Table:
-    """For each ``teacher`` view and each label, up to ``quota`` random documents that the view is sure of."""
-    opinions = [each for view in VIEWS for each in (F.lit(view), F.col(f"{view}_score"))]
-    judged = _scored(unlabelled, model).select(
-        *VIEWS, F.xxhash64("doc_id", *VIEWS).alias("draw"), F.stack(F.lit(2), *opinions).alias("teacher", "belief")
-    )
-    sure = judged.where(F.greatest("belief", 1 - F.col("belief")) >= confidence)
-    chosen = top_k(sure.withColumn("label", F.round("belief").cast("int")), ["teacher", "label"], ["draw"], quota)
-    return chosen.toArrow().sort_by("draw")
+def _pseudo_labels(scored: DataFrame, teacher: str, confidence: float, quota: int) -> pa.Table:
+    """About ``quota`` random documents of each class among those that the ``teacher`` view is sure of."""
+    belief = F.col(f"{teacher}_score")
+    sure = scored.where(F.greatest(belief, 1 - belief) >= confidence)
+    labelled = sure.select("doc_id", *VIEWS, F.round(belief).cast("int").alias("label"))
+    return first_drawn(balanced_sample(labelled, 2 * quota, "doc_id", *VIEWS), 2 * quota)
 
 
 def co_train(
@@ -187,11 +184,10 @@ def co_train(
     model = _fit(dict.fromkeys(VIEWS, truths), calibration, prior)
     for number in range(1, rounds + 1) if sampled.all() else ():
         quota = number * min(per_round, int(sampled.min()))
-        taught = _pseudo_labels(table.where(F.col("label").isNull()), model, confidence, quota)
-        lessons = {}
-        for view in VIEWS:
-            by_the_other = taught.filter(pc.field("teacher") != view).select(truths.column_names)
-            lessons[view] = pa.concat_tables([truths, by_the_other.cast(truths.schema)])
+        scored, lessons = write_through(_scored(table.where(F.col("label").isNull()), model), "beliefs"), {}
+        for teacher, pupil in permutations(VIEWS):
+            taught = _pseudo_labels(scored, teacher, confidence, quota).select(truths.column_names)
+            lessons[pupil] = pa.concat_tables([truths, taught.cast(truths.schema)])
         model = _fit(lessons, calibration, prior)
     return model
 
