@@ -23,6 +23,7 @@ from mergelens.llm.learning import (
     balanced_sample,
     first_drawn,
     fit_temperature,
+    prior_shift,
     softmax,
 )
 from mergelens.llm.words import code_points, lower_case_of
@@ -95,7 +96,8 @@ class LanguageModel(NamedTuple):
     idf: np.ndarray
     features: np.ndarray
     weights: np.ndarray
-    temperature: float
+    temperature: float = 1.0
+    shift: np.ndarray | float = 0.0
 
     def predict(self, texts: Sequence[str]) -> Columns:
         """The likeliest language of each text, and its calibrated probability."""
@@ -105,7 +107,8 @@ class LanguageModel(NamedTuple):
         columns[self.features] = np.arange(1, len(self.features) + 1)
         rows = tf_idf(texts, self.idf)
         rows = rows._replace(features=columns.take(rows.features))
-        probabilities = softmax(rows.logits(np.pad(self.weights, ((0, 0), (1, 0)))) / self.temperature)
+        logits = rows.logits(np.pad(self.weights, ((0, 0), (1, 0))))
+        probabilities = softmax(logits / self.temperature + self.shift)
         has_letter = np.array([any(map(str.isalpha, text)) for text in texts])
         names = np.array([*self.languages, UNDETERMINED], object)
         return {
@@ -130,7 +133,7 @@ def train(docs: DataFrame, max_examples: int = 6000, optimiser: Ftrl = Ftrl()) -
     vectors = annotate(sample, lambda texts: tf_idf(texts, shared_idf.value).columns(), SPARSE_FIELDS)
     examples = first_drawn(vectors.drop("text"), max_examples)
     if not len(examples):
-        return LanguageModel([], idf, np.empty(0, np.intp), np.empty((0, 0), np.float32), 1.0)
+        return LanguageModel([], idf, np.empty(0, np.intp), np.empty((0, 0), np.float32))
 
     rows = SparseRows.from_table(examples)
     languages, firsts, labels = np.unique(examples["label"].to_numpy(), return_index=True, return_inverse=True)
@@ -138,8 +141,8 @@ def train(docs: DataFrame, max_examples: int = 6000, optimiser: Ftrl = Ftrl()) -
     unseen[firsts] = False
     weights = optimiser.fit(rows.take(np.flatnonzero(~unseen)), labels[~unseen], len(languages), FEATURES)
     temperature = fit_temperature(rows.take(np.flatnonzero(unseen)).logits(weights), labels[unseen])
-    in_use = np.flatnonzero(weights.any(axis=0))
-    return LanguageModel(languages.tolist(), idf, in_use, weights[:, in_use], temperature)
+    in_use, shift = np.flatnonzero(weights.any(axis=0)), prior_shift(examples, labels, len(languages))
+    return LanguageModel(languages.tolist(), idf, in_use, weights[:, in_use], temperature, shift)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -26,14 +26,15 @@ def balanced_sample(rows: DataFrame, max_examples: int, *identity: str) -> DataF
     """About ``max_examples`` rows at most, with an equal quota for each value of ``label``.
 
     A row is drawn by the hash of its ``identity`` columns, which is added as ``draw``, so nothing is
-    shuffled and every run draws the same rows. ``first_drawn`` makes the bound a strict one.
+    shuffled and every run draws the same rows. ``stands_for`` says for how many rows it stands.
+    ``first_drawn`` makes the bound a strict one.
     """
     sizes = rows.groupBy("label").count().limit(MAX_CLASSES + 1).collect()
     if len(sizes) > MAX_CLASSES:
         raise ValueError(f"Cannot learn more than {MAX_CLASSES} different labels.")
     shares = [F.lit(each) for label, size in sizes for each in (label, max_examples / len(sizes) / size)]
-    share = F.create_map(*shares)[F.col("label")] if sizes else F.lit(0)
-    drawn = rows.withColumn("draw", F.xxhash64(*identity))
+    share = F.create_map(*shares)[F.col("label")] if sizes else F.lit(1.0)
+    drawn = rows.withColumns({"draw": F.xxhash64(*identity), "stands_for": 1 / F.least(share, F.lit(1.0))})
     return drawn.where(F.pmod("draw", F.lit(2**48)) / 2**48 < share)
 
 
@@ -42,6 +43,13 @@ def first_drawn(sample: DataFrame, max_examples: int) -> pa.Table:
     return sample.orderBy("draw", "label").limit(max_examples).toArrow()
 
 
+def prior_shift(examples: pa.Table, labels: np.ndarray, classes: int) -> np.ndarray:
+    """What to add to each class's logit, fitted on a balanced sample, to restore the true class shares."""
+    shift = np.zeros(classes)
+    shift[labels] = np.log(examples["stands_for"].to_numpy())
+    return shift
+
+
 def binary_labels(labels: DataFrame, column: str) -> DataFrame:
     """``doc_id`` and ``label`` for the rows whose ``column`` is 0 or 1; the higher one if both occur."""
     known = labels.select("doc_id", F.col(column).cast("int").alias("label")).dropna()

@@ -23,7 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mergelens.llm.batches import Columns, annotate, offsets_of, ranges
-from mergelens.llm.learning import Ftrl, SparseRows, balanced_sample, binary_labels, first_drawn, fit_temperature
+from mergelens.llm.learning import (
+    Ftrl,
+    SparseRows,
+    balanced_sample,
+    binary_labels,
+    first_drawn,
+    fit_temperature,
+    prior_shift,
+)
 from mergelens.llm.words import CharacterTable, RunningHash, code_points, split_words
 from mergelens.operators.joins import lookup
 from mergelens.session import write_through
@@ -174,11 +182,10 @@ def co_train(
     """
     labelled = table.where(F.col("label").isNotNull())
     examples = first_drawn(balanced_sample(labelled, max_examples, "doc_id"), max_examples)
-    examples = examples.select([*VIEWS, "label"])
-    sampled = np.bincount(examples["label"].to_numpy(), minlength=2)
-    sizes = dict(labelled.groupBy("label").count().collect())
-    prior = float(np.diff(np.log([(sizes.get(label, 0) + 1) / (sampled[label] + 1) for label in (0, 1)]))[0])
+    labels = examples["label"].to_numpy()
+    sampled, prior = np.bincount(labels, minlength=2), np.diff(prior_shift(examples, labels, 2)).item()
 
+    examples = examples.select([*VIEWS, "label"])
     unseen = np.arange(len(examples)) % _CALIBRATION_EVERY == _CALIBRATION_EVERY - 1
     truths, calibration = examples.filter(~unseen), examples.filter(unseen)
     model = _fit(dict.fromkeys(VIEWS, truths), calibration, prior)

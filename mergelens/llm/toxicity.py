@@ -223,11 +223,8 @@ def learn_lexicon(
     shared = docs.sparkSession.sparkContext.broadcast(_Matcher(terms, start.exceptions))
     matched = annotate(sample, lambda texts: shared.value.rates(texts).columns(), SPARSE_FIELDS)
     examples = first_drawn(matched.drop("text"), max_examples)
-    rates, toxic = SparseRows.from_table(examples), examples["label"].to_numpy()
-
-    # The sample is balanced; weighing its rows restores the share of toxic documents among all labels.
-    sizes = dict(known.groupBy("label").count().collect())
-    stands_for = np.array([max(1, 2 * sizes.get(label, 0) / max_examples) for label in (0, 1)])[toxic]
+    rates = SparseRows.from_table(examples)
+    toxic, stands_for = (examples[name].to_numpy() for name in ("label", "stands_for"))
     weights = _fit_weights(rates, toxic, stands_for / stands_for.min(), len(terms), l1).round(3)
     fitted = {terms[number]: float(weights[number]) for number in np.unique(rates.features)}
     return start._replace(weights={term: each for term, each in {**start.weights, **fitted}.items() if each})

@@ -49,6 +49,13 @@ def test_held_out_sample_documents_are_identified_with_honest_scores(spark, samp
     assert sum(row.score for row in unseen) / len(unseen) == pytest.approx(accuracy, abs=0.02)
 
 
+def test_a_text_that_could_be_in_either_language_gets_their_shares_in_the_corpus(spark):
+    rows = [(doc_id, "kalo mi", "rare" if doc_id % 10 == 0 else "usual") for doc_id in range(5000)]
+    model = language.train(documents(spark, rows), max_examples=600)
+    found = language.identify(documents(spark, rows[:1]), model).first()
+    assert (found.lang_pred, found.score) == ("usual", pytest.approx(0.9, abs=0.04))
+
+
 def test_held_out_labels_and_sources_change_nothing(spark, tmp_path):
     docs = documents(spark, corpus(200))
     tampered = docs.withColumns({"lang": F.when(~in_fold(4, 2), F.col("lang")).otherwise("xx"), "source": F.lit("x")})
