@@ -1,12 +1,13 @@
 """Small cases whose results were worked out by hand, each around a query's ties, nulls and boundaries."""
 
+import json
 from datetime import date, timedelta
 
 import pytest
 
 from mergelens.plans import changes, dashboard, people, velocity, warehouse
 from tests.comparison import assert_same_rows, rows_of
-from tests.made_up import MONDAY, polled, registry, write_tables
+from tests.made_up import MONDAY, api_object, polled, registry, write_tables
 from tests.made_up import pull_request as pr
 
 
@@ -213,3 +214,19 @@ def test_quality_checks_count_each_kind_of_doubtful_row(check):
     raw = [pr(1, hours=0)] * 2 + [pr(2, author=None, hours=-1), pr(5, "Alpha", (1, None))]
     raw += [pr(3, author=(2, "b"), closed_at=MONDAY), pr(4, author=(2, "b"), state="closed")]
     check(warehouse.mart_quality_checks, raw, [("alpha", True, 5, 1, 1, 2, 1, 2), ("Alpha", False, 1, 0, 0, 1, 0, 0)])
+
+
+def test_reconciliation_skips_null_fields_and_looks_for_extras_only_within_the_files_span(check):
+    def file(name, *objects):
+        return {"repository_name": name, "saved_at": at(5), "content": json.dumps(list(map(api_object, objects)))}
+
+    fact = [pr(1), pr(2, title=None), pr(3), pr(4, hours=2), pr(6), pr(7, created=at(5)), pr(8, created=at(5, 1))]
+    fact += [pr(9, "beta", created=at(1)), pr(10, "gamma", created=at(1))]
+    files = [
+        file("alpha", pr(1, hours=1), pr(2), pr(3, title="earlier"), pr(3, title=None), pr(4, hours=1), pr(5)),
+        file("beta", pr(11), pr(12, number="unreadable on purpose")),
+        file("gamma"),
+    ]
+    findings = [(1, "stale", MONDAY, at(0, 1)), (2, "conflict", MONDAY, MONDAY), (5, "missing", None, MONDAY)]
+    findings += [(7, "extra", at(5), None)]
+    check(changes.reconcile_fact, fact, [("alpha", *row) for row in findings], raw_snapshots=files)
