@@ -13,9 +13,11 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mergelens.session import checkpoint
+from mergelens.session import checkpoint, write_through
 
 BROADCAST_BYTES = 128 * 1024**2
+ROWS_PER_SALT = 1_000_000
+MAX_SALTED_KEYS = 100_000
 _OVERHEAD_BYTES_PER_ROW = 64
 
 
@@ -38,6 +40,35 @@ def lookup_unless_null(rows: DataFrame, table: DataFrame, key: str, spread_by: s
     return lookup(spread, table.withColumn("_salt", F.hash(key)), [key, "_salt"], "left").drop("_salt")
 
 
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread_by: str,
+    rows_per_salt: int = ROWS_PER_SALT,
+    max_salted_keys: int = MAX_SALTED_KEYS,
+) -> DataFrame:
+    """An inner ``lookup`` that splits hot keys by their counted rows, with or without adaptive execution.
+
+    ``rows`` are read twice. A key with more than ``rows_per_salt`` of them is dealt out by ``spread_by``
+    to as many salts as it needs, and only its row of ``table`` is repeated. The list of such keys is
+    broadcast, and so holds just the ``max_salted_keys`` hottest; any others are joined unsalted.
+    """
+    hashed, salts = F.xxhash64(key), F.coalesce("_salts", F.lit(1))
+    needs = rows.groupBy(hashed.alias("_hot")).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+    hottest = needs.where(F.col("_salts") > 1).orderBy(F.desc("_salts"), "_hot").limit(max_salted_keys)
+    hot = write_through(hottest, "hot-keys")
+    if hot.isEmpty():
+        return lookup(rows, table, [key])
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot), hashed == F.col("_hot"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot", "_salts")
+
+    dealt = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
+    return lookup(dealt, salted(table, F.explode(F.sequence(F.lit(0), salts - 1))), [key, "_salt"]).drop("_salt")
+
+
 def _measured_bytes(rows: DataFrame) -> int:
     """About how much memory a hash table of these rows would take."""
     text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mergelens.operators import paging
-from mergelens.operators.joins import key_set, lookup
+from mergelens.operators.joins import key_set, lookup, salted_lookup
 from mergelens.operators.networks import spread_scores
 from mergelens.operators.ranking import running_totals
 from mergelens.plans import changes, dashboard, estimates, ingestion, people, velocity, warehouse
@@ -184,3 +184,14 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_that_key(spark, sam
     earliest = rows.groupBy("key").agg(F.min("created_at").alias("earliest"))
     spans = lookup(rows, earliest, ["key"]).groupBy("key").agg(F.max(F.col("created_at") - F.col("earliest")))
     assert "skew=true" in plan_as_run(spans)
+
+
+@pytest.mark.parametrize(("max_salted_keys", "is_even"), [(2, True), (1, False)])
+def test_counted_hot_keys_are_salted_without_adaptive_execution(spark, configure, max_salted_keys, is_even):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(9000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    names = rows.selectExpr("key", "-key AS name").distinct()
+    joined = salted_lookup(rows, names, "key", "id", rows_per_salt=50, max_salted_keys=max_salted_keys)
+    assert sorted(joined.collect()) == rows.selectExpr("*", "-key").collect()
+    fullest = max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect())
+    assert (fullest < 2000) == is_even
