@@ -7,6 +7,7 @@
 3. Executors build each piece's BK-trees. These are sent to every piece of the same shard, whose
    fingerprints follow only the edges that can lead to a node within the radius.
 4. A search returns a spanning forest of its links, not the links, and Spark connects the forests.
+5. Each group picks its keeper among the pooled fingerprints, and documents learn of it by one salted join.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from xxhash import xxh64_intdigest
 from mergelens.llm.batches import Columns, annotate, each_row, map_partitions, ranges
 from mergelens.llm.selection import IDENTITY, identified, only, without
 from mergelens.operators.components import unite, with_component
-from mergelens.operators.joins import broadcast_if_small, lookup
+from mergelens.operators.joins import broadcast_if_small, lookup, salted_lookup
 from mergelens.session import task_count, write_through
 
 SEED = 42
@@ -177,10 +178,13 @@ def _groups(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
         return {"fingerprint": [simhash(text, shingle_words) for text in texts]}
 
     signed = write_through(annotate(identified(docs), sign, "fingerprint long").drop("text"), "signed")
-    grouped = with_component(signed, "fingerprint", spanning_links(signed, radius))
     precedence = F.struct(F.col("doc_id").isNull().alias("lacks_id"), *IDENTITY)
-    keepers = grouped.groupBy("component").agg(F.min(precedence).alias("keeper"))
-    return lookup(grouped, keepers, ["component"]).withColumn("kept", precedence == F.col("keeper"))
+    pooled = write_through(signed.groupBy("fingerprint").agg(F.min(precedence).alias("first")), "pooled")
+    grouped = write_through(with_component(pooled, "fingerprint", spanning_links(pooled, radius)), "grouped")
+    keepers = grouped.groupBy("component").agg(F.min("first").alias("keeper"))
+    named = salted_lookup(grouped.drop("first"), keepers, "component", spread_by="fingerprint").drop("component")
+    members = salted_lookup(signed, named, "fingerprint", spread_by="doc_id")
+    return members.withColumn("kept", precedence == F.col("keeper"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
