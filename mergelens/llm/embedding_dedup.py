@@ -5,7 +5,8 @@ no projection moves them further apart. So the distinct vectors are sorted by th
 width epsilon on the leading principal axes, and that sequence is joined with itself: a pair of intervals
 is skipped if their bounding boxes are more than epsilon apart, and split otherwise. Spark does the
 splitting down to blocks, one join per level; a task goes on within its pair of blocks, and compares
-what is left in double precision. The result is exact.
+what is left in double precision. Vectors within half the linking angle of one centre provably all link,
+so a dense group of near copies is counted without comparing its pairs. The result is exact.
 
 How much is skipped depends on the data. Where no direction has a spread near epsilon, nothing is provably
 distant and the work grows with the square of the number of distinct vectors.
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from mergelens.llm.batches import Columns, each_row, lists, map_partitions
 from mergelens.operators.components import unite, with_component
-from mergelens.operators.joins import lookup
+from mergelens.operators.joins import salted_lookup
 from mergelens.operators.ranking import running_totals
 from mergelens.session import task_count, write_through
 
@@ -38,6 +39,7 @@ _FANOUT = 8
 _LEAF_SIZE = 512
 _PAIRS_PER_TILE = 8
 _ROUNDING_MARGIN = 1e-6
+_CENTRE_CANDIDATES = 64
 
 
 class Grid(NamedTuple):
@@ -150,13 +152,62 @@ def close_leaves(points: np.ndarray, left: slice, right: slice, epsilon: float)
         yield from close_leaves(points, *pair, epsilon)
 
 
-def _connect(roots: np.ndarray, near: np.ndarray, left: slice, right: slice) -> None:
+def _connect(roots: np.ndarray, near: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
     """Unite what ``near`` links, by one link per row and column at a time, which soon settles even a dense group."""
     while (unsettled := near & (roots[left, None] != roots[right])).any():
         rows = np.flatnonzero(unsettled.any(axis=1))
         columns = np.flatnonzero(unsettled.any(axis=0))
-        unite(roots, left.start + rows, right.start + unsettled[rows].argmax(axis=1))
-        unite(roots, left.start + unsettled[:, columns].argmax(axis=0), right.start + columns)
+        unite(roots, left[rows], right[unsettled[rows].argmax(axis=1)])
+        unite(roots, left[unsettled[:, columns].argmax(axis=0)], right[columns])
+
+
+def dense_core(units: np.ndarray, min_cosine: float) -> np.ndarray:
+    """Marks vectors that all link with each other, being within half the linking angle of one centre.
+
+    The centre is the mean around the best-linked of a few vectors. A poor one costs time, never a link.
+    """
+    tried = units[:: math.ceil(len(units) / _CENTRE_CANDIDATES)]
+    best = tried[(tried @ tried.T >= min_cosine).sum(axis=1).argmax()]
+    centre = (units @ best >= min_cosine) @ units
+    half_angle_cosine = math.sqrt((1 + min_cosine) / 2)
+    return units @ centre > (half_angle_cosine + _ROUNDING_MARGIN) * np.linalg.norm(centre)
+
+
+def link_vectors(
+    units: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.ndarray, grid: Grid
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's number of links, and its root, between two runs of positions that are equal or disjoint."""
+    links, roots, points = np.zeros(len(units), np.int64), np.arange(len(units)), grid.project(units)
+
+    def compare(one: np.ndarray, other: np.ndarray) -> None:
+        places = one if one[0] == other[0] else np.concatenate([one, other])
+        first, last = slice(0, len(one)), slice(len(places) - len(other), len(places))
+        chosen = units[places]
+        for rows, columns in close_leaves(points[places], first, last, grid.epsilon):
+            near = chosen[rows] @ chosen[columns].T >= grid.min_cosine
+            if rows == columns:
+                near = np.triu(near, 1)
+            if near.any():
+                rows, columns = places[rows], places[columns]
+                links[rows] += near @ copies[columns]
+                links[columns] += copies[rows] @ near
+                _connect(roots, near, rows, columns)
+
+    in_core = dense_core(units, grid.min_cosine)
+    left_core, right_core = left[in_core[left]], right[in_core[right]]
+    left_rest, right_rest = left[~in_core[left]], right[~in_core[right]]
+    if left[0] == right[0]:
+        links[left_core] = copies[left_core].sum() - copies[left_core]
+        undecided = [(left_core, right_rest), (left_rest, right_rest)]
+    else:
+        links[left_core], links[right_core] = copies[right_core].sum(), copies[left_core].sum()
+        undecided = [(left_core, right_rest), (left_rest, right)]
+    if len(left_core) and len(right_core):
+        roots[in_core] = left_core[0]
+    for one, other in undecided:
+        if len(one) and len(other):
+            compare(one, other)
+    return links, roots
 
 
 def _link_blocks(row: pa.StructScalar, grid: Grid) -> Columns:
@@ -164,17 +215,8 @@ def _link_blocks(row: pa.StructScalar, grid: Grid) -> Columns:
     sides = [row["left_block"]] if row["left"] == row["right"] else [row["left_block"], row["right_block"]]
     nodes, copies, values = (pa.concat_arrays([side[field].values for side in sides]) for field in range(3))
     nodes, copies, units = nodes.to_numpy(), copies.to_numpy(), _units(values, row["length"].as_py())
-    first, last = slice(0, len(sides[0][0])), slice(len(nodes) - len(sides[-1][0]), len(nodes))
-
-    links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    for left, right in close_leaves(grid.project(units), first, last, grid.epsilon):
-        near = units[left] @ units[right].T >= grid.min_cosine
-        if left == right:
-            near = np.triu(near, 1)
-        if near.any():
-            links[left] += near @ copies[right]
-            links[right] += copies[left] @ near
-            _connect(roots, near, left, right)
+    left, right = np.arange(len(sides[0][0])), np.arange(len(nodes) - len(sides[-1][0]), len(nodes))
+    links, roots = link_vectors(units, copies, left, right, grid)
     linked = links > 0
     return {"node": nodes[linked], "links": links[linked], "root": nodes[roots[linked]]}
 
@@ -243,9 +285,10 @@ def near_duplicates(
     nodes = with_component(nodes, "node", links.select(F.col("node").alias("a"), F.col("root").alias("b")))
 
     linkable = rows.dropna(subset="embedding").select("vec_id", digest.alias("digest"))
-    members = write_through(lookup(linkable, nodes, ["digest"]).drop("digest"), "members")
+    members = write_through(salted_lookup(linkable, nodes, "digest", spread_by="vec_id").drop("digest"), "members")
     names = members.groupBy("component").agg(F.min("vec_id").alias("component_id"))
     n_links = (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
     alone = rows.where(F.col("embedding").isNull()).select("vec_id", F.lit(0), "vec_id")
-    result = lookup(members, names, ["component"]).select("vec_id", n_links, "component_id").union(alone)
+    named = salted_lookup(members, names, "component", spread_by="vec_id")
+    result = named.select("vec_id", n_links, "component_id").union(alone)
     return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

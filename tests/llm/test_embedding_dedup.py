@@ -68,3 +68,22 @@ def test_distant_intervals_are_skipped_by_spark_and_within_a_task(spark):
 
     points, whole = np.arange(16 * 512.0)[:, None], slice(0, 16 * 512)
     assert len(list(embedding_dedup.close_leaves(points, whole, whole, epsilon=1))) == 16 + 15
+
+
+@pytest.mark.parametrize("block_size", [150, 2000])
+def test_a_dense_group_with_a_fringe_and_repeats_equals_all_pairs(spark, block_size):
+    draw = np.random.default_rng(9)
+    spreads = np.repeat([0.02, 0.2, 0.35, 5.0], [500, 150, 150, 200])[:, None]
+    vectors = draw.normal(size=32) + spreads * draw.normal(size=(1000, 32))
+    vectors = vectors[draw.integers(1000, size=1400)]
+    rows = table(spark, enumerate(vectors.tolist()), EMBEDDINGS)
+    assert_same_rows(rows_of(embedding_dedup.near_duplicates(rows, block_size=block_size)), by_all_pairs(vectors, 0.9))
+
+
+def test_near_copies_are_linked_without_comparing_their_pairs(monkeypatch):
+    monkeypatch.delattr(embedding_dedup, "close_leaves")
+    vectors = 1 + np.random.default_rng(10).normal(scale=0.05, size=(3000, 16))
+    units, places = vectors / np.linalg.norm(vectors, axis=1, keepdims=True), np.arange(3000)
+    grid = embedding_dedup.Grid(np.eye(16), min_cosine=0.9)
+    links, roots = embedding_dedup.link_vectors(units, np.ones(3000, int), places[:1000], places[1000:], grid)
+    assert links.tolist() == [2000] * 1000 + [1000] * 2000 and not roots.any()
