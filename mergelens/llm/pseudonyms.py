@@ -17,6 +17,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from datetime import date
 from functools import reduce
+from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -35,6 +36,15 @@ _DAY_RADICES = (17, 4297)
 
 # Telephone country codes, by their length of one, two or three digits.
 _COUNTRY_CODE = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+
+# The countries that use each length of IBAN (ISO 13616).
+_IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL", 19: "MK SI", 20: "AT BA EE KZ LT LU XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU", 31: "MT SC", 32: "LC",
+}
+
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 _ANY_SYMBOL = "[" + "".join(f"{first}-{last}" for first, last in ALPHABETS) + "]"
 
@@ -134,7 +144,20 @@ def _card(match: Column, permute: Permute) -> Column:
         return F.concat(payload, F.pmod(-total, F.lit(10)).cast("string"))
 
     payload = F.left(match, F.length(match) - 1)
-    return F.when(completed(payload) == match, _let(_in_place(payload, permute), completed))
+    moved = F.concat(F.substring(payload, 1, 2), _in_place(F.substr(payload, F.lit(3)), permute))
+    return F.when(completed(payload) == match, _let(moved, completed))
+
+
+def _iban_pattern() -> str:
+    """An IBAN in groups of four ends at its country's length, so that it takes in no word or number behind it."""
+
+    def grouped(length: int, countries: str) -> str:
+        groups, rest = divmod(length - 4, 4)
+        last_group = f" [A-Z0-9]{{{rest}}}" if rest else ""
+        return rf"(?:{countries.replace(' ', '|')})\d\d(?: [A-Z0-9]{{4}}){{{groups}}}{last_group}"
+
+    of_any_country = r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)"
+    return rf"(?=[A-Z]{{2}}\d)(?:{'|'.join(starmap(grouped, _IBAN_COUNTRIES.items()))}|{of_any_country})"
 
 
 def _iban(match: Column, permute: Permute) -> Column:
@@ -167,9 +190,28 @@ def _ip_address(match: Column, permute: Permute) -> Column:
     return F.when(F.array_max(_numbers(match)) < 256, F.array_join(permuted, "."))
 
 
+def _ipv6_address(match: Column, permute: Permute) -> Column:
+    def written(groups: Column) -> Column:
+        moved = F.concat(F.slice(groups, 1, 1), permute(F.slice(groups, 2, 7), F.lit([2**16] * 7)))
+        return F.lower(F.array_join(F.transform(moved, lambda group: F.hex(group)), ":"))
+
+    left_out = 8 - F.regexp_count(match, F.lit(r"\w+"))
+    in_full = F.replace(match, F.lit("::"), F.concat(F.lit(":"), F.repeat(F.lit("0:"), left_out)))
+    groups = F.transform(F.split(in_full, ":"), lambda group: F.conv(group, 16, 10).cast("long"))
+    return F.when(~match.contains("::") | (left_out > 0), _let(groups, written))
+
+
+# The first group of a global, unique-local or link-local IPv6 address, and any later group.
+_IPV6_START = r"(?i:[23]\p{XDigit}{3}|f[cd]\p{XDigit}{2}|fe80)"
+_IPV6_GROUP = r"(?::\p{XDigit}{1,4})"
+
+# A year that stands before four groups of digits is not the first group of a card.
+_NOT_A_LEADING_YEAR = r"(?!(?:19|20)\d\d(?:[ -]\d{4}){4}(?!\w))"
+
 # The layouts of dates, as Spark datetime patterns, and the regular expressions that find them.
 _DATE_LAYOUTS = {
     "yyyy-MM-dd": r"\d{4}-\d\d-\d\d",
+    "yyyy/MM/dd": r"\d{4}/\d\d/\d\d",
     "MM/dd/yyyy": r"\d\d/\d\d/\d{4}",
     "dd.MM.yyyy": r"\d\d\.\d\d\.\d{4}",
     "MMMM d, yyyy": rf"{_MONTH} \d\d?, \d{{4}}",
@@ -196,11 +238,12 @@ def _date(match: Column, permute: Permute) -> Column:
 _MAILBOX_CHARACTER = r"[\p{L}\p{N}._%+-]"
 EMAIL = Format("email", _MAILBOX_CHARACTER + r"++@(?:[\p{L}\p{N}-]{1,63}+\.){1,16}\p{L}{2,63}+", _email)
 NUMBERS = (
-    Format("iban", r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)", _iban),
-    Format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}", _card),
+    Format("iban", _iban_pattern(), _iban),
+    Format("card", _NOT_A_LEADING_YEAR + r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})", _card),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
     Format("date", "|".join(_DATE_LAYOUTS.values()), _date),
     Format("ip", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
+    Format("ipv6", f"{_IPV6_START}(?:{_IPV6_GROUP}{{7}}|{_IPV6_GROUP}{{0,5}}:{_IPV6_GROUP}{{1,6}})", _ipv6_address),
     Format(
         "phone",
         rf"(?:{_COUNTRY_CODE}[ .-]?)?(?:\(\d{{3}}\) ?\d{{3}}[ .-]|\d{{3}}[.-]\d{{3}}[.-])\d{{4}}"
@@ -213,7 +256,7 @@ FORMATS = (EMAIL, *NUMBERS)
 # A number counts only if it is not part of a longer word or of a longer dotted number.
 _CANDIDATE = (
     rf"(?<!{_MAILBOX_CHARACTER}){EMAIL.pattern}"
-    rf"|(?=[0-9A-Z+(])(?<!\w)(?<!\d\.)(?:{'|'.join(each.pattern for each in NUMBERS)})(?:(?=T\d\d:)|(?!\w|\.\d))"
+    rf"|(?=[0-9A-Zf+(])(?<!\w)(?<!\d\.)(?:{'|'.join(each.pattern for each in NUMBERS)})(?:(?=T\d\d:)|(?!\w|\.\d))"
 )
 
 
@@ -243,8 +286,9 @@ def _substitute(docs: DataFrame, key: str, backward: bool) -> DataFrame:
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """Replace the personal data in each whole ``text``, and add ``replaced``: their kinds, in order.
 
-    It covers e-mail addresses, IBANs, payment cards, US social security numbers, dates, IPv4 addresses
-    and telephone numbers. Country codes and top-level domains stay. So does whatever fails validation,
+    It covers e-mail addresses, IBANs, payment cards, US social security numbers, dates, IP addresses
+    and telephone numbers. Country codes, top-level domains, a card's first two digits, which tell its
+    network, and the first group of an IPv6 address stay. So does whatever fails validation,
     such as a number with a wrong check digit or the 30th of February. A null text stays null and an
     empty one empty, with nothing replaced. Every row, repeated or not, gets its own result.
     """
@@ -252,5 +296,9 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
 
 
 def reveal(docs: DataFrame, key: str) -> DataFrame:
-    """Undo ``pseudonymise``. Only leading zeros in an IP address or beside a month's name are lost."""
+    """Undo ``pseudonymise``.
+
+    Only spelling is lost: leading zeros in an IP address or beside a month's name, and the capitals and
+    the ``::`` of an IPv6 address, which comes back with all eight groups.
+    """
     return _substitute(docs, key, backward=True)

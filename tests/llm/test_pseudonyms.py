@@ -2,6 +2,7 @@
 
 import re
 from datetime import date, datetime, timedelta
+from ipaddress import IPv6Address
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,6 +81,33 @@ def test_the_key_restores_every_text_and_what_is_not_valid_stays(spark):
     assert rows_of(restored.select("doc_id", "text")) == rows[:2]
 
 
+def test_a_neighbouring_word_or_number_hides_no_value(spark):
+    settings = {
+        "4111 1111 1111 1111": "since 2024 {} 2027",
+        "5555-5555-5555-4444": "in 1999 {}",
+        "BE68 5390 0754 7034": "{} 250 EUR",
+        "ES91 2100 0418 4502 0005 1332": "{} BANK",
+        "MT84 MALT 0110 0001 2345 MTLC AST0 01S": "{} 7",
+        "2024/02/29": "on {} 12:00",
+    }
+    texts = [setting.format(value) for value, setting in settings.items()]
+    new = pseudonyms_of(spark, [*settings, *texts])
+    alone, in_settings = new[: len(texts)], new[len(texts) :]
+    assert not set(alone) & set(settings) and [each[:2] for each in alone[:2]] == ["41", "55"]
+    assert in_settings == list(map(str.format, settings.values(), alone))
+    assert [row.text for row in pseudonyms.reveal(documents(spark, enumerate(in_settings)), KEY).collect()] == texts
+
+
+def test_ipv6_addresses_stay_linked_across_spellings_and_code_stays_as_it_is(spark):
+    addresses = ["2001:db8::17", "2001:0DB8:0:0:0:0:0:0017", "2001:db8::18", "fe80::1:2", "fd12:1:2:3:4:5::7"]
+    others = "feed::add A::B 2024:01:31 10:20:30 2001:1:2:3::4:5:6:7"
+    *new, unchanged = pseudonyms_of(spark, [*addresses, others])
+    assert unchanged == others and new[0] == new[1] != new[2] and new[3].startswith("fe80:")
+    assert not set(map(IPv6Address, new)) & set(map(IPv6Address, addresses))
+    restored = pseudonyms.reveal(documents(spark, enumerate(new)), KEY).collect()
+    assert [IPv6Address(row.text) for row in restored] == list(map(IPv6Address, addresses))
+
+
 def test_an_address_of_any_length_is_replaced_whole(spark):
     [new] = pseudonyms_of(spark, ["a" * 30_000 + "@example.org"])
     assert re.fullmatch(r"[a-z]{30000}@[a-z]{7}\.org", new) and "a" * 8 not in new
