@@ -2,17 +2,24 @@
 
 Each stage takes a session, the documents that its predecessor kept and the folder of the tables. All but
 the last return the columns of ``documents`` and drop any others. An empty table passes through as one.
-Each result is written to the shared folder and read again, so a lost executor costs only its own tasks.
+Each result is written to a shared folder and read again, so a lost executor costs only its own tasks,
+and a stopped job only its current stage::
+
+    spark-submit corpus_pipeline.py --tables data/corpus --output data/tokens
 """
 
 from __future__ import annotations
 
+import uuid
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mergelens.llm import bpe, decontamination, language, secret_scan, simhash
 from mergelens.llm.queries import read_table, tokenizer_path
-from mergelens.session import write_through
+from mergelens.session import build_session, scratch_folder, write_through
 from mergelens.sources.folders import Folder
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -66,11 +73,48 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The token ids of the cleaned corpus: all ``STAGES``, applied to ``documents``."""
+def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, cores = read_table(spark, sf_dir, "documents"), spark.sparkContext.defaultParallelism
     if Folder(spark, sf_dir).bytes_in("documents.parquet") < cores * _SMALL_BYTES_PER_CORE:
-        docs = write_through(docs.repartition(cores), "documents")
-    for name, stage in STAGES:
-        docs = write_through(stage(spark, docs, sf_dir), name)
+        return write_through(docs.repartition(cores), "documents")
     return docs
+
+
+def build(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, DataFrame]:
+    """Store each stage's result as ``<output_dir>/<stage>.parquet``, and return them all by name.
+
+    A result gets its name only once it is complete, and a stage whose result is there is not run again.
+    So the same call resumes a stopped job; other documents need another ``output_dir``.
+    """
+    output, results, docs = Folder(spark, output_dir), {}, _documents(spark, sf_dir)
+    for name, stage in STAGES:
+        if not output.has(f"{name}.parquet"):
+            unfinished = f"_unfinished-{name}-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(f"{output.path}/{unfinished}")
+            output.rename(unfinished, f"{name}.parquet")
+        docs = results[name] = read_table(spark, output.path, name)
+    return results
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The token ids of the cleaned corpus: all ``STAGES``, applied to ``documents``."""
+    *_, encoded = build(spark, sf_dir, scratch_folder(spark, "corpus")).values()
+    return encoded
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Build or resume a corpus, and print how many documents each stage kept."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--tables", metavar="PATH", required=True, help="the folder of documents and benchmark")
+    parser.add_argument("--output", metavar="PATH", required=True, help="a new folder, or that of a stopped job")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session("corpus-pipeline")
+    given = read_table(spark, args.tables, "documents").count()
+    for name, result in build(spark, args.tables, args.output).items():
+        kept = result.count()
+        print(f"{name}: kept {kept} of {given}")
+        given = kept
+
+
+if __name__ == "__main__":
+    main()

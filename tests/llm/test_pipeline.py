@@ -1,8 +1,10 @@
 """The corpus pipeline on planted cases. The credential is made up for the test."""
 
 import random
+import re
 
 import pytest
+from pyspark.errors import PySparkException
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -56,3 +58,23 @@ def test_without_any_stated_language_all_texts_with_a_letter_stay(spark, tmp_pat
 
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, tables_of(spark, tmp_path, [])).collect() == []
+
+
+def test_a_stopped_job_resumes_at_the_stage_that_failed(spark, tmp_path, monkeypatch, capsys):
+    def failing(spark, docs, sf_dir):
+        return docs.selectExpr("CAST(raise_error('stopped') AS string) AS text")
+
+    draw, stages = random.Random(16), corpus_pipeline.STAGES
+    first, second = prose(draw, 80), prose(draw, 80)
+    tables = tables_of(spark, tmp_path, [(1, first), (2, first), (3, second), (4, "42"), (5, ITEM)])
+    arguments = ["--tables", tables, "--output", str(tmp_path / "output")]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages[:2], (stages[2][0], failing)])
+    with pytest.raises(PySparkException, match="stopped"):
+        corpus_pipeline.main(arguments)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*((name, failing) for name, _ in stages[:2]), *stages[2:]])
+    corpus_pipeline.main(arguments)
+
+    assert re.findall(r"kept (\d of \d)", capsys.readouterr().out) == ["4 of 5", "3 of 4", "2 of 3", "2 of 2", "2 of 2"]
+    encoded = spark.read.parquet(f"{tmp_path}/output/bpe_encoding.parquet")
+    assert_same_rows(rows_of(encoded.select("doc_id")), [(1,), (3,)])
