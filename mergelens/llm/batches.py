@@ -9,7 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,10 +18,23 @@ from mergelens.session import ship_package
 
 Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 1024**2
 SLICE_BYTES = 256 * 1024
 _OVERHEAD_BYTES_PER_ROW = 64
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the package, and bound the session's Arrow batches in bytes unless it has a bound of its own.
+
+    Spark's default lets a batch of texts grow to 64 MiB, and each task holds several copies of it
+    outside the JVM's heap, where nothing can be spilled.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def whole_text(column: str = "text") -> Column:
     """The text as the operators read it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit(""))).alias("text")
@@ -41,7 +54,7 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 
 def annotate(docs: DataFrame, judge: Callable[[list[str]], Columns], fields: str) -> DataFrame:
     """Add the ``fields`` that ``judge`` returns for each text. No other column leaves the JVM."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     schema = arrow_schema(fields)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -63,7 +76,7 @@ def map_partitions(
     rows: DataFrame, produce: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], fields: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns instead of record batches."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = arrow_schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

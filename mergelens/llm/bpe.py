@@ -31,8 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders, pre_tokenizers
 
-from mergelens.llm.batches import Columns, annotate, lists, offsets_of
-from mergelens.session import ship_package
+from mergelens.llm.batches import Columns, annotate, lists, offsets_of, prepare_workers
 
 _MEMO_ENTRIES = 500_000
 _LONGEST_MEMOISED = 40
@@ -259,7 +258,7 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     A vocabulary without a decoder gives its tokens, joined by spaces. Null and unknown ids are left out,
     and a null or empty list gives the empty text.
     """
-    ship_package(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
     definition = _shared_definition(encoded.sparkSession, tokenizer_path)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

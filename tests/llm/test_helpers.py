@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from mergelens.llm.batches import annotate, slices
+from mergelens.llm.batches import BATCH_BYTES, BATCH_BYTES_SETTING, annotate, map_partitions, slices
 from mergelens.llm.learning import Ftrl, SparseRows, balanced_sample, first_drawn, fit_temperature, softmax
 from mergelens.llm.words import split_words
 from tests.llm.made_up import documents
@@ -40,6 +40,16 @@ def test_slices_hold_every_row_once_and_exceed_their_limit_by_one_text_at_most(l
     assert all(part and sum(part[1:]) <= 500 for part in parts)
 
 
+@pytest.mark.parametrize("own_bound", [None, 100_000])
+def test_texts_reach_a_worker_in_batches_of_bounded_bytes(spark, configure, own_bound):
+    if own_bound:
+        configure({BATCH_BYTES_SETTING: own_bound})
+    texts = spark.range(400, numPartitions=1).select(F.repeat(F.lit("x"), 20_000).alias("text"))
+    counted = map_partitions(texts, lambda batches: ({"rows": [len(each)]} for each in batches), "rows int")
+    sizes = [row.rows for row in counted.collect()]
+    assert sum(sizes) == 400 and (max(sizes) - 1) * 20_000 <= (own_bound or BATCH_BYTES)
+
+
 def test_a_filter_on_an_added_column_neither_repeats_the_work_nor_shuffles(spark):
     sized = annotate(documents(spark, [(1, "ab"), (2, "c")]), lambda texts: {"n": list(map(len, texts))}, "n int")
     plan = plan_of(sized.where("n > 1"))
