@@ -4,6 +4,7 @@ In each pass every node is merged into the node with the smallest hash within tw
 collapses a hub with all its neighbours at once and shrinks even a plain chain by a constant factor,
 so n nodes need O(log n) passes, each over fewer edges than the one before. As in the paper, the last
 passes, which would be all start-up cost, give way to a union-find once few enough edges are left.
+Hubs and giant components are salted in every join, so neither is left to one task.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mergelens.operators.joins import lookup
+from mergelens.operators.joins import ROWS_PER_SALT, Salts, lookup
 from mergelens.session import ship_package, write_through
 
 EDGES_PER_TASK = 200_000
@@ -39,16 +40,23 @@ def _simple_edges(pairs: DataFrame) -> DataFrame:
     return write_through(ordered.where(F.col("a") != F.col("b")).distinct(), "edges")
 
 
-def _contraction(edges: DataFrame, seed: int) -> DataFrame:
-    """The ``target`` into which each ``node`` is merged."""
+def _contract(edges: DataFrame, seed: int, rows_per_salt: int) -> tuple[DataFrame, DataFrame]:
+    """The ``target`` into which each ``node`` is merged, and the edges that are left between the targets."""
     ends = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
+    hubs = Salts(ends, "neighbour", rows_per_salt)
     hashed = (
         F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id"))
         for end in ends.columns
     )
     within_one = ends.groupBy("neighbour").agg(F.min(F.least(*hashed)).alias("best"))
-    within_two = lookup(ends, within_one, ["neighbour"]).groupBy("node")
-    return write_through(within_two.agg(F.min("best")["id"].alias("target")), "contraction")
+    within_two = hubs.lookup(ends, within_one, "neighbour", spread_by="node").groupBy("node")
+    contraction = write_through(within_two.agg(F.min("best")["id"].alias("target")), "contraction")
+
+    moved = edges.withColumn("edge", F.hash("a", "b"))
+    for end in edges.columns:
+        found = hubs.lookup(moved, contraction.withColumnRenamed("node", end), end, spread_by="edge")
+        moved = found.drop(end).withColumnRenamed("target", end)
+    return contraction, _simple_edges(moved)
 
 
 def _last_contraction(edges: DataFrame) -> DataFrame:
@@ -65,15 +73,19 @@ def _last_contraction(edges: DataFrame) -> DataFrame:
     return write_through(together.applyInArrow(settle, edges.toDF("node", "target").schema), "contraction")
 
 
-def _follow(rows: DataFrame, column: str, contraction: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their targets, where they have one."""
-    targets = contraction.select(F.col("node").alias(column), F.col("target").alias("_target"))
-    moved = lookup(rows, targets, [column], "left")
-    return moved.withColumn(column, F.coalesce("_target", column)).drop("_target")
+def _composed(earlier: DataFrame, later: DataFrame, rows_per_salt: int) -> DataFrame:
+    """Where the nodes of one contraction end up after the next as well."""
+    giants = Salts(earlier, "target", rows_per_salt)
+    moved = giants.lookup(earlier, later.toDF("target", "final"), "target", spread_by="node", how="left")
+    return moved.select("node", F.coalesce("final", "target").alias("target"))
 
 
 def with_component(
-    nodes: DataFrame, node: str, pairs: DataFrame, edges_per_task: int = EDGES_PER_TASK
+    nodes: DataFrame,
+    node: str,
+    pairs: DataFrame,
+    edges_per_task: int = EDGES_PER_TASK,
+    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Add ``component``, which is equal for nodes that any chain of ``pairs`` connects.
 
@@ -82,9 +94,8 @@ def with_component(
     passes = []
     edges = _simple_edges(pairs)
     while (remaining := edges.count()) > edges_per_task:
-        contraction = _contraction(edges, seed=len(passes))
+        contraction, edges = _contract(edges, len(passes), rows_per_salt)
         passes.append(contraction)
-        edges = _simple_edges(_follow(_follow(edges, "a", contraction), "b", contraction))
     if remaining:
         passes.append(_last_contraction(edges))
 
@@ -92,5 +103,6 @@ def with_component(
     if not passes:
         return labelled
     # Composed from the last pass backward, so that each table is joined once, to a smaller one.
-    overall = reduce(lambda later, earlier: _follow(earlier, "target", later), reversed(passes))
-    return _follow(labelled, "component", overall)
+    overall = reduce(lambda later, earlier: _composed(earlier, later, rows_per_salt), reversed(passes))
+    moved = lookup(labelled, overall.toDF("component", "_target"), ["component"], "left")
+    return moved.withColumn("component", F.coalesce("_target", "component")).drop("_target")

@@ -40,6 +40,37 @@ def lookup_unless_null(rows: DataFrame, table: DataFrame, key: str, spread_by: s
     return lookup(spread, table.withColumn("_salt", F.hash(key)), [key, "_salt"], "left").drop("_salt")
 
 
+class Salts:
+    """Splits the hot keys of some ``rows`` by their counted number, with or without adaptive execution.
+
+    A key with more than ``rows_per_salt`` rows gets as many salts as it needs. The list of such keys is
+    broadcast, and so holds just the ``max_salted_keys`` hottest; any others are joined unsalted. One
+    count can serve several joins, since no result depends on which keys are salted.
+    """
+
+    def __init__(
+        self, rows: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT, max_salted_keys: int = MAX_SALTED_KEYS
+    ):
+        needs = rows.groupBy(F.xxhash64(key).alias("_hot")).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+        hottest = needs.where(F.col("_salts") > 1).orderBy(F.desc("_salts"), "_hot").limit(max_salted_keys)
+        hot = write_through(hottest, "hot-keys")
+        self._hot = None if hot.isEmpty() else F.broadcast(hot)
+
+    def lookup(self, rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+        """An inner or left ``lookup`` that deals out hot keys by ``spread_by`` and repeats their rows of ``table``."""
+        if self._hot is None:
+            return lookup(rows, table, [key], how)
+
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            marked = side.join(self._hot, F.xxhash64(key) == F.col("_hot"), "left")
+            return marked.withColumn("_salt", salt).drop("_hot", "_salts")
+
+        salts = F.coalesce("_salts", F.lit(1))
+        dealt = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
+        repeated = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return lookup(dealt, repeated, [key, "_salt"], how).drop("_salt")
+
+
 def salted_lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -48,25 +79,8 @@ def salted_lookup(
     rows_per_salt: int = ROWS_PER_SALT,
     max_salted_keys: int = MAX_SALTED_KEYS,
 ) -> DataFrame:
-    """An inner ``lookup`` that splits hot keys by their counted rows, with or without adaptive execution.
-
-    ``rows`` are read twice. A key with more than ``rows_per_salt`` of them is dealt out by ``spread_by``
-    to as many salts as it needs, and only its row of ``table`` is repeated. The list of such keys is
-    broadcast, and so holds just the ``max_salted_keys`` hottest; any others are joined unsalted.
-    """
-    hashed, salts = F.xxhash64(key), F.coalesce("_salts", F.lit(1))
-    needs = rows.groupBy(hashed.alias("_hot")).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-    hottest = needs.where(F.col("_salts") > 1).orderBy(F.desc("_salts"), "_hot").limit(max_salted_keys)
-    hot = write_through(hottest, "hot-keys")
-    if hot.isEmpty():
-        return lookup(rows, table, [key])
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot), hashed == F.col("_hot"), "left")
-        return marked.withColumn("_salt", salt).drop("_hot", "_salts")
-
-    dealt = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
-    return lookup(dealt, salted(table, F.explode(F.sequence(F.lit(0), salts - 1))), [key, "_salt"]).drop("_salt")
+    """An inner ``lookup`` with ``Salts`` of its own, for which ``rows`` are read twice."""
+    return Salts(rows, key, rows_per_salt, max_salted_keys).lookup(rows, table, key, spread_by)
 
 
 def _measured_bytes(rows: DataFrame) -> int:
@@ -84,6 +98,23 @@ def broadcast_if_small(table: DataFrame, broadcast_bytes: int = BROADCAST_BYTES)
     return F.broadcast(table) if _measured_bytes(table) <= broadcast_bytes else table
 
 
+def even_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread_by: str,
+    broadcast_bytes: int = BROADCAST_BYTES,
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """An inner ``lookup`` in a stored ``table`` that leaves no hot key to one task, whatever the table's size.
+
+    A table that measures small enough is broadcast. Otherwise ``rows`` are stored, counted and salted.
+    """
+    if _measured_bytes(table) <= broadcast_bytes:
+        return lookup(rows, F.broadcast(table), [key])
+    return salted_lookup(write_through(rows, "looked-up"), table, key, spread_by, rows_per_salt)
+
+
 def key_set(keys: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """The distinct rows of ``keys``, for picking rows out of a far larger table by a semi-join."""
     return broadcast_if_small(checkpoint(keys.distinct()), broadcast_bytes)

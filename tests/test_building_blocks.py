@@ -3,7 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -88,6 +88,18 @@ def test_components_of_a_long_chain_a_hub_a_ring_and_a_loner(spark, edges_per_ta
     assert sorted(found.values(), key=min) == expected
 
 
+def test_salted_hubs_keep_their_components_whole(spark):
+    stars = [(hub, hub + spoke) for hub in (0, 100, 200) for spoke in range(1, 40)]
+    bridge = list(pairwise([39, *range(300, 306), 139]))
+    edges = spark.createDataFrame(stars + bridge, "a long, b long")
+    nodes = edges.select(F.explode(F.array("a", "b", F.lit(999))).alias("node")).distinct()
+    found = defaultdict(set)
+    for node, component in rows_of(with_component(nodes, "node", edges, edges_per_task=20, rows_per_salt=4)):
+        found[component].add(node)
+    bridged = {*range(40), *range(100, 140), *range(300, 306)}
+    assert sorted(found.values(), key=min) == [bridged, set(range(200, 240)), {999}]
+
+
 def test_dealing_a_hub_to_several_tasks_changes_no_score(spark, awkward_dir):
     raw = read_raw(spark, awkward_dir)
     whole, dealt = (rows_of(networks.contributor_influence(raw, 3, edges_per_task=each)) for each in (10**6, 4))

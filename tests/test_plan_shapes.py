@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mergelens.operators import paging
-from mergelens.operators.joins import key_set, lookup, salted_lookup
+from mergelens.operators.joins import even_lookup, key_set, lookup, salted_lookup
 from mergelens.operators.networks import spread_scores
 from mergelens.operators.ranking import running_totals
 from mergelens.plans import changes, dashboard, estimates, ingestion, people, velocity, warehouse
@@ -195,3 +195,12 @@ def test_counted_hot_keys_are_salted_without_adaptive_execution(spark, configure
     assert sorted(joined.collect()) == rows.selectExpr("*", "-key").collect()
     fullest = max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect())
     assert (fullest < 2000) == is_even
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
+def test_a_hot_key_is_spread_whether_or_not_its_table_fits_a_broadcast(spark, broadcast_bytes):
+    rows = spark.range(9000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    names = spark.range(9000).selectExpr("id AS key", "-id AS name")
+    joined = even_lookup(rows, names, "key", "id", broadcast_bytes, rows_per_salt=50)
+    assert sorted(joined.collect()) == rows.selectExpr("*", "-key").collect()
+    assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 2000
