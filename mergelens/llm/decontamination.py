@@ -9,7 +9,8 @@ when its tiles cover enough of some item.
 2. These seeds are joined to the benchmark's. Pairs whose shared seeds cannot reach the coverage go.
 3. The other pairs are tiled, with running Karp-Rabin hashes to find the longest matches.
 
-No text is shuffled, and neither the filter nor the bound on coverage can lose a pair.
+No text is shuffled, and neither the filter nor the bound on coverage can lose a pair. A benchmark that is
+too large to broadcast is joined with salts, so an item that a third of the corpus quotes is no one task's.
 """
 
 from __future__ import annotations
@@ -29,11 +30,12 @@ from pyspark.sql import functions as F
 from mergelens.llm.batches import Columns, annotate, each_row, lists, map_partitions
 from mergelens.llm.selection import IDENTITY, identified, without
 from mergelens.llm.words import RunningHash, Words, mix, split_words
-from mergelens.operators.joins import broadcast_if_small, lookup
+from mergelens.operators.joins import even_lookup, lookup
 from mergelens.session import write_through
 
 MAX_FILTER_CELLS = 2**22
 BENCHMARK_BROADCAST_BYTES = 32 * 1024**2
+TILINGS_PER_SALT = 50_000
 
 # A seed that the benchmark holds more often than this is a stock phrase, such as a question template.
 _STOCK_FROM = 32
@@ -187,16 +189,16 @@ def _tiled(
     excerpts = _excerpts(docs, _seed_filter(items), min_tile)
     suspects = excerpts.where(F.size("seeds") > 0)
 
-    index = broadcast_if_small(_seed_index(items, min_tile, min_coverage), BENCHMARK_BROADCAST_BYTES)
+    seeds = suspects.select("row", F.explode("seeds").alias("seed"))
     candidates = (
-        lookup(suspects.select("row", F.explode("seeds").alias("seed")), index, ["seed"])
+        even_lookup(seeds, _seed_index(items, min_tile, min_coverage), "seed", "row", BENCHMARK_BROADCAST_BYTES)
         .groupBy("row", "item", "lacks")
         .agg(F.sum("cover").alias("cover"))
         .where(F.col("cover") >= F.col("lacks"))
         .select("row", "item")
     )
-    wording = broadcast_if_small(items.drop("seeds"), BENCHMARK_BROADCAST_BYTES)
-    pairs = lookup(candidates.join(suspects.drop("seeds"), "row"), wording, ["item"])
+    quoting = candidates.join(suspects.drop("seeds"), "row")
+    pairs = even_lookup(quoting, items.drop("seeds"), "item", "row", BENCHMARK_BROADCAST_BYTES, TILINGS_PER_SALT)
     carried = pairs.select("row", *IDENTITY, "item_id").dtypes
 
     def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

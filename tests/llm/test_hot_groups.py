@@ -3,10 +3,13 @@
 import random
 from functools import partial
 
-from mergelens.llm import embedding_dedup, simhash
+from pyspark.sql import functions as F
+
+from mergelens.llm import decontamination, embedding_dedup, simhash
 from mergelens.operators.joins import salted_lookup
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.made_up import documents, prose, table
+from tests.llm.test_decontamination import BENCHMARK, ITEM
 from tests.llm.test_embedding_dedup import EMBEDDINGS
 
 
@@ -24,3 +27,14 @@ def test_salted_groups_of_vectors_stay_whole(spark, monkeypatch):
     vectors = [[1.0, 0.0]] * 10 + [[1.0, at / 1000] for at in range(20)] + [[0.0, 1.0]]
     found = embedding_dedup.near_duplicates(table(spark, enumerate(vectors), EMBEDDINGS))
     assert_same_rows(rows_of(found), [*((at, 29, 0, at == 0) for at in range(30)), (30, 0, 30, True)])
+
+
+def test_a_much_quoted_item_of_a_large_benchmark_is_tiled_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BENCHMARK_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(decontamination, "TILINGS_PER_SALT", 2)
+    draw = random.Random(18)
+    texts = [f"{prose(draw, 20)} {ITEM}" for _ in range(100)] + [prose(draw, 50)]
+    found = decontamination.overlaps(documents(spark, enumerate(texts)), table(spark, [(1, ITEM)], BENCHMARK))
+    doc_ids, coverages, tasks = zip(*rows_of(found.select("doc_id", "coverage", F.spark_partition_id())))
+    assert sorted(doc_ids) == list(range(100)) and set(coverages) == {1.0}
+    assert max(map(tasks.count, tasks)) < 75
