@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mergelens.functions.numbers import nearest_quotient
+from mergelens.functions.numbers import nearest_quotient, quotient, quotient_up
 from mergelens.functions.times import to_hundredths
 
 TICKS_PER_HUNDREDTH = 100
@@ -63,6 +63,13 @@ def percentile_ticks(percent: int) -> Column:
     return F.sum(F.col("hundredths") * F.greatest(overlap, F.lit(0)))
 
 
+def array_percentile_ticks(ascending: str, percent: int) -> Column:
+    """What ``percentile_ticks`` gives, but of a sorted array of hundredths; null if it is empty."""
+    start = (F.size(ascending).cast("long") - 1) * percent
+    below, above = (F.get(ascending, place(start, 100).cast("int")) for place in (quotient, quotient_up))
+    return below * TICKS_PER_HUNDREDTH + (above - below) * (start % 100)
+
+
 def histogram_stats(bars: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """One row per group: counts, the sum of the cycle times and one ``p<percent>`` in ticks each.
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mergelens.functions.numbers import percentage
-from mergelens.functions.times import FRIDAY, MONDAY, THURSDAY, month_start, weekday_index
+from mergelens.functions.times import FRIDAY, MONDAY, THURSDAY, month_start, to_hundredths, weekday_index
 from mergelens.operators import quantiles
 from mergelens.operators.contributors import merges_by_author
 from mergelens.operators.joins import lookup, only_registered
@@ -133,19 +133,27 @@ def monthly_velocity(latest: DataFrame) -> DataFrame:
 def rolling_cycle_time(latest: DataFrame, days: int = 28) -> DataFrame:
     """Merges, median and 90th percentile of the trailing ``days``, on every date with a merge.
 
-    The calendar is cut into blocks of that length, and a bar of a day's histogram is shuffled to its own
-    block and to the next. Within the task it goes to the windows that cover it and end on a merge
-    date there, so a quiet repository pays for the dates that it reports, not for the calendar.
+    The calendar is cut into blocks of that length, and a repository's cycle times of one day are shuffled as
+    one list, to their own block and to the next. The task slides over those days and puts together one window
+    at a time, as an array of 8 bytes a merge, so it never holds a merge once for each window that covers it.
     """
     merged = latest.where("is_merged").withColumn("day", F.unix_date(F.col("merged_at").cast("date")))
-    own_block, block = F.floor(F.col("day") / days), [*_REPOSITORY, "block"]
-    bars = histogram(merged, [*_REPOSITORY, "day"]).withColumn("block", F.explode(F.array(own_block, own_block + 1)))
-    merge_days = F.collect_set(F.when(own_block == F.col("block"), F.col("day"))).over(Window.partitionBy(block))
-    ends = bars.withColumn("merge_days", merge_days).withColumn("end", F.explode("merge_days"))
-    windows = ends.where((F.col("end") - F.col("day")).between(0, days - 1))
-    return histogram_stats(windows, ["end", *block], (50, 90)).select(
+    daily = merged.groupBy(*_REPOSITORY, "day").agg(
+        F.count("*").alias("prs"), F.collect_list(to_hundredths(F.col("cycle_time_hours"))).alias("hundredths")
+    )
+    own_block = F.floor(F.col("day") / days)
+    trailing = Window.partitionBy(*_REPOSITORY, "block").orderBy("day").rangeBetween(1 - days, Window.currentRow)
+    merges, merge_days = F.sum("prs").over(trailing), F.collect_list("hundredths").over(trailing)
+    windows = (
+        daily.withColumn("block", F.explode(F.array(own_block, own_block + 1)))
+        .withColumns({"total_prs": merges, "merge_days": merge_days})
+        .where(F.col("block") == own_block)
+        .withColumn("ascending", F.sort_array(F.flatten("merge_days")))
+    )
+    percentiles = {f"p{percent}": quantiles.array_percentile_ticks("ascending", percent) for percent in (50, 90)}
+    return windows.withColumns(percentiles).select(
         "repository_name",
-        F.date_from_unix_date("end").alias("merge_date"),
+        F.date_from_unix_date("day").alias("merge_date"),
         F.col("total_prs").alias(f"merges_{days}d"),
         _median(),
         ticks_as_hours("p90").alias("p90_hrs"),
