@@ -23,7 +23,7 @@ from urllib.request import Request, urlopen
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -42,6 +42,8 @@ TOKEN_VARIABLE = "GITHUB_TOKEN"
 NO_RESPONSE = 0
 
 _RESPONSES_PER_BATCH = 64
+_TURNS = 2**32
+_MOST_WAVE_GROWTH = 8
 
 
 class Response(NamedTuple):
@@ -164,6 +166,21 @@ def _record_walks(
             yield {**wanted, **response._asdict(), "run_no": run_no, "page": page, "fetched_at": now}
 
 
+def turn_of(full_name: Column) -> Column:
+    """A repository's place in the order of fetching: the CRC-32 of its name, which spreads out large owners."""
+    return F.coalesce(F.crc32(full_name), F.lit(0))
+
+
+def _waves(least_turns: int, wave_seconds: float) -> Iterator[range]:
+    """All turns, wave by wave. Each is sized to last ``wave_seconds`` at the pace of the one before."""
+    wave = range(min(least_turns, _TURNS))
+    while wave:
+        began = time.monotonic()
+        yield wave
+        growth = min(wave_seconds / (time.monotonic() - began), _MOST_WAVE_GROWTH)
+        wave = range(wave.stop, min(wave.stop + max(least_turns, int(len(wave) * growth)), _TURNS))
+
+
 def fetch_responses(
     repositories: DataFrame,
     run_no: int,
@@ -171,12 +188,16 @@ def fetch_responses(
     transport: Transport | None = None,
     pacing: Pacing = Pacing(),
     repositories_per_task: int = 1000,
+    wave_seconds: float = 300,
 ) -> DataFrame:
     """Fetch up to ``max_pages`` pages of every ``full_name`` in ``repositories``.
 
     An optional ``first_page`` column says where a repository starts. The quota, not the cluster,
     limits the speed, so the work runs in waves of ``pacing.connections`` tasks. Each wave is written
     to the shared folder: reading the result costs no requests, and a lost executor only its task's.
+
+    A task gets about ``repositories_per_task`` repositories. Where those take less than ``wave_seconds``,
+    later tasks get more, so that a quick API is not kept waiting by the start and commit of many small jobs.
     """
     spark, transport = repositories.sparkSession, transport or over_http()
     layout = to_arrow_schema(StructType.fromDDL(API_PAGES))
@@ -192,10 +213,12 @@ def fetch_responses(
 
     start = F.col("first_page") if "first_page" in repositories.columns else F.lit(1)
     wanted = repositories.groupBy("full_name").agg(F.min(start).alias("first_page"))
-    waves = max(1, math.ceil(wanted.count() / (pacing.connections * repositories_per_task)))
-    dealt = wanted.withColumn("wave", F.pmod(F.xxhash64("full_name"), F.lit(waves)))
-    planned, folder = write_through(dealt.orderBy("wave"), "waves"), scratch_folder(spark, "responses")
-    for wave in range(waves):
-        tasks = planned.where(F.col("wave") == wave).repartition(pacing.connections, "full_name")
+    ordered = wanted.withColumn("turn", turn_of(F.col("full_name"))).orderBy("turn")
+    planned, folder = write_through(ordered, "waves"), scratch_folder(spark, "responses")
+    least_turns = math.ceil(_TURNS / max(1, planned.count() / (pacing.connections * repositories_per_task)))
+    for wave in _waves(least_turns, wave_seconds):
+        due = planned.where(F.col("turn").between(wave[0], wave[-1]))
+        connection = F.floor((F.col("turn") - wave[0]) * pacing.connections / len(wave)).cast("int")
+        tasks = due.repartitionById(pacing.connections, connection).sortWithinPartitions("turn", "full_name")
         tasks.mapInArrow(fetch, API_PAGES).write.mode("append").parquet(folder)
     return spark.read.schema(API_PAGES).parquet(folder)

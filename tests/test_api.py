@@ -2,11 +2,13 @@
 
 import io
 import time
+from collections import Counter
 from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qsl, urlsplit
 from urllib.response import addinfourl
 
 import pytest
+from pyspark import TaskContext
 
 from mergelens.operators.paging import fetch_outcomes
 from mergelens.sources import api
@@ -130,3 +132,36 @@ def test_every_repository_is_fetched_once_however_often_the_result_is_read(spark
         ("acme/small", 7, 2, "end", 2, 89),
     ]
     assert len(log.read_text().splitlines()) == 73
+
+
+def tasks_by_wave(spark, names, **options):
+    """Fetch ``names`` over two connections, check that each is asked for once, and count each wave's tasks."""
+
+    def transport(full_name, page):
+        task = TaskContext.get()
+        return Response(404, f"{task.stageId()} {task.partitionId()}")
+
+    tracked = frame(spark, "repo_registry", [{"full_name": name} for name in names])
+    responses = api.fetch_responses(tracked, 1, transport=transport, pacing=Pacing(2, 0), **options).collect()
+    assert Counter(row.full_name for row in responses) == Counter(set(names))
+    return list(Counter(task.split()[0] for task in {row.body for row in responses}).values())
+
+
+def test_a_quick_api_is_fetched_in_few_waves_over_no_more_connections(spark):
+    names = [None, "", "acme/größe", *(f"acme/{key}" for key in range(317))] * 2
+    assert tasks_by_wave(spark, names, repositories_per_task=10) == [2, 2, 2]
+
+
+def test_waves_that_use_up_their_time_stay_small(spark):
+    names = [f"acme/{key}" for key in range(100)]
+    assert tasks_by_wave(spark, names, repositories_per_task=10, wave_seconds=0.001) == [2] * 5
+
+
+def test_waves_follow_the_pace_of_the_api_and_leave_no_turn_out(monkeypatch):
+    clock, waves, least = [0], [], 2**32 // 100
+    monkeypatch.setattr(time, "monotonic", lambda: clock[0])
+    for wave, seconds in zip(api._waves(least, 300), [1, 600, 9000, 150, 1, 1, 1], strict=True):
+        waves.append(wave)
+        clock[0] += seconds
+    assert [len(wave) // least for wave in waves] == [1, 8, 4, 1, 2, 16, 68]
+    assert [0, *(wave.stop for wave in waves)] == [*(wave.start for wave in waves), 2**32]
