Sweep most authors after one shuffle in author_work_in_progress

Symptom: author_work_in_progress wrote 191 MB and read 288 MB of shuffle for 54 MB of input.
Evidence: 2.9 million events, three per pull request, were shuffled twice (45 and 47 MB), and range sampling read the 97 MB deduplication shuffle a second time.
Fix: Keep the four needed columns once, send each pull request to its author's task as one row, and range-slice only authors who would fill over a quarter of a task; their broadcast list is bounded by the task count.
Effect: at 1 GB of input CPU 472 -> 462 s, shuffle 1.92 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 1649 -> 1310 s, shuffle 11.52 -> 8.34 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 3.11 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 503 -> 369 MB; with hot keys, at 1 GB of input CPU 448 -> 492 s, shuffle 1.92 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -12,9 +12,13 @@ from mergelens.functions.numbers import percentage, quotient
 from mergelens.functions.times import in_hours, week_start
 from mergelens.operators.ranking import running_totals
 from mergelens.operators.versions import ended_at, is_open
+from mergelens.session import checkpoint, task_count
 
 _SECONDS_PER_DAY = 86_400
 
+# The part of an average task's rows that one author may fill. It leaves room for several such authors to meet.
+_AUTHOR_SHARE_OF_TASK = 0.25
+
 
 def last_activity(rows: DataFrame) -> Column:
     """The greatest ``updated_at`` as a scalar subquery: "now", as far as the data knows."""
@@ -120,31 +124,50 @@ def merge_survival(latest: DataFrame, now: Column) -> DataFrame:
     )
 
 
+def _ordinary_and_prolific(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of checkpointed ``rows``: those of the authors who fit in a task, dealt out by author, and the others.
+
+    Only a few authors per task can exceed their share, so their list is safe to broadcast.
+    """
+    tasks = task_count(rows.sparkSession)
+    is_too_large = F.col("count") > rows.count() / tasks * _AUTHOR_SHARE_OF_TASK
+    prolific = F.broadcast(checkpoint(rows.groupBy("author_id").count().where(is_too_large).select("author_id")))
+    ordinary = rows.join(prolific, "author_id", "left_anti").repartition(tasks, "author_id")
+    return ordinary, rows.join(prolific, "author_id", "left_semi")
+
+
 def author_work_in_progress(latest: DataFrame) -> DataFrame:
     """For each pull request, how many others its author had open at the moment of its creation.
 
     A sweep over each author's timeline: openings add one, endings take one away, and every pull
     request reads the count after all changes of its own moment.
+
+    A pull request travels to its author's task as one row and becomes events only there. A timeline that is
+    too long for one task is cut into slices instead. Those can divide a moment, so there the readings are
+    events of their own, sorted behind the moment's changes.
     """
-    created, ended = F.col("created_at"), ended_at()
-    stays_open = ended.isNull() | (ended > created)
+    authored = latest.where(F.col("author_id").isNotNull())
+    spans = checkpoint(authored.select("pr_id", "author_id", "created_at", ended_at().alias("ended_at")))
+    ordinary, prolific = _ordinary_and_prolific(spans)
 
-    def event(time: Column, change: int, own: Column | None = None) -> Column:
+    def event(time: Column, change: Column | int, own: Column | None = None) -> Column:
         own_share = F.lit(own).cast("int").alias("own")
-        return F.struct(time.alias("time"), F.lit(change).alias("change"), own_share)
+        return F.struct(time.alias("time"), F.lit(change).cast("int").alias("change"), own_share)
 
-    events = F.array(
-        event(F.when(stays_open, created), 1),
-        event(F.when(stays_open, ended), -1),
-        event(created, 0, own=stays_open),
-    )
-    timeline = (
-        latest.where(F.col("author_id").isNotNull())
-        .select("pr_id", "author_id", F.inline(events))
-        .where(F.col("time").isNotNull())
-    )
+    def timeline(rows: DataFrame, *events: Column) -> DataFrame:
+        return rows.select("pr_id", "author_id", F.inline(F.array(*events))).where(F.col("time").isNotNull())
+
+    created, ended = F.col("created_at"), F.col("ended_at")
+    stays_open = ended.isNull() | (ended > created)
+    opening, ending = event(F.when(stays_open, created), 1), event(F.when(stays_open, ended), -1)
+    reading, opening_and_reading = event(created, 0, own=stays_open), event(created, stays_open, own=stays_open)
+
+    through_moment = F.sum("change").over(Window.partitionBy("author_id").orderBy("time"))
+    whole = timeline(ordinary, opening_and_reading, ending).withColumn("open_prs", through_moment)
     order = ["time", F.asc_nulls_first("own"), "pr_id"]
-    swept = running_totals(timeline, ["author_id"], order, open_prs=F.col("change"))
+    long_timelines = timeline(prolific, opening, ending, reading)
+    sliced = running_totals(long_timelines, ["author_id"], order, open_prs=F.col("change"))
+    swept = whole.unionByName(sliced.select(*whole.columns))
     return swept.where(F.col("own").isNotNull()).select(
         "pr_id",
         "author_id",
