@@ -86,10 +86,14 @@ def weekend_stall(latest: DataFrame) -> DataFrame:
     )
 
 
-def _at_every_grain(rows: DataFrame, registry: DataFrame) -> DataFrame:
-    """Each row of a registered repository three times: for itself, for its owner and for all."""
-    owner = F.substring_index("full_name", "/", 1).alias("owner_name")
-    owned = lookup(rows, registry.select("repository_name", owner), _REPOSITORY)
+def _at_every_grain(rows: DataFrame, owners: DataFrame) -> DataFrame:
+    """Each row of a repository in ``owners`` three times: for itself, for its owner and for all.
+
+    ``_name`` and ``_unnamed`` are the values by which Spark deals out the rows of this null-safe join. A window
+    that has both among its keys needs no shuffle of its own.
+    """
+    dealt_by = {"_name": F.coalesce("repository_name", F.lit("")), "_unnamed": F.isnull("repository_name")}
+    owned = lookup(rows, owners, _REPOSITORY).withColumns(dealt_by)
     grain = F.col("grain")
     return owned.withColumn("grain", F.explode(F.lit(["repository", "owner", "all"]))).withColumns(
         {
@@ -104,14 +108,27 @@ def owner_rollup(latest: DataFrame, registry: DataFrame) -> DataFrame:
 
     Neither medians nor distinct counts add up, so the repositories' histograms and author sets are
     what is rolled up.
+
+    A repository's own figures are worked out in the tasks where it meets the registry, and only the wider
+    grains travel further. For its median a task hashes its part of the registry, so that the bars are sorted once.
     """
-    keys = ["grain", "owner_name", "repository_name"]
-    bars = _at_every_grain(histogram(latest, _REPOSITORY), registry)
-    members = _at_every_grain(latest.select("repository_name", "author_id").distinct(), registry)
-    authors = members.groupBy(*keys).agg(F.count_distinct("author_id").alias("authors"))
-    return lookup(cycle_time_stats(bars, keys, weight="prs"), authors, keys).select(
-        *keys, "total_prs", "merged_prs", "authors", _median()
-    )
+    keys, is_repository = ["grain", "owner_name", "repository_name"], F.col("grain") == "repository"
+    owners = registry.select("repository_name", F.substring_index("full_name", "/", 1).alias("owner_name"))
+
+    author_sets = latest.select("repository_name", "author_id").distinct()
+    members = _at_every_grain(author_sets, owners.distinct()).select(*keys, "author_id")
+    each_once = members.where(is_repository).unionByName(members.where(~is_repository).distinct())
+    authors = each_once.groupBy(*keys).agg(F.count("author_id").alias("authors"))
+
+    bars = histogram(latest, _REPOSITORY)
+    own_bars = _at_every_grain(bars, owners.hint("shuffle_hash")).where(is_repository)
+    own = histogram_stats(own_bars, ["_name", "_unnamed", *keys], (50,))
+    wider = cycle_time_stats(_at_every_grain(bars, owners).where(~is_repository), keys, weight="prs")
+
+    def with_authors(stats: DataFrame) -> DataFrame:
+        return lookup(stats, authors, keys).select(*keys, "total_prs", "merged_prs", "authors", _median())
+
+    return with_authors(own).unionByName(with_authors(wider))
 
 
 def monthly_velocity(latest: DataFrame) -> DataFrame:
