@@ -17,7 +17,7 @@ from mergelens.operators.joins import lookup, only_registered
 from mergelens.operators.quantiles import cycle_time_stats, histogram, histogram_stats, ticks_as_hours
 from mergelens.operators.ranking import amount_of_top, running_totals, size_classes
 from mergelens.operators.staging import flatten
-from mergelens.session import checkpoint
+from mergelens.session import checkpoint, write_through
 
 _REPOSITORY = ["repository_name"]
 
@@ -107,20 +107,21 @@ def owner_rollup(latest: DataFrame, registry: DataFrame) -> DataFrame:
     """Volume, distinct authors and median cycle time per repository, per owner and overall.
 
     Neither medians nor distinct counts add up, so the repositories' histograms and author sets are
-    what is rolled up.
+    what is rolled up. Both come from a stored copy of four columns, so the wide rows behind ``latest`` are read once.
 
     A repository's own figures are worked out in the tasks where it meets the registry, and only the wider
     grains travel further. For its median a task hashes its part of the registry, so that the bars are sorted once.
     """
     keys, is_repository = ["grain", "owner_name", "repository_name"], F.col("grain") == "repository"
     owners = registry.select("repository_name", F.substring_index("full_name", "/", 1).alias("owner_name"))
+    rows = write_through(latest.select("repository_name", "author_id", "is_merged", "cycle_time_hours"), "rollup")
 
-    author_sets = latest.select("repository_name", "author_id").distinct()
+    author_sets = rows.select("repository_name", "author_id").distinct()
     members = _at_every_grain(author_sets, owners.distinct()).select(*keys, "author_id")
     each_once = members.where(is_repository).unionByName(members.where(~is_repository).distinct())
-    authors = each_once.groupBy(*keys).agg(F.count("author_id").alias("authors"))
+    authors = checkpoint(each_once.groupBy(*keys).agg(F.count("author_id").alias("authors")))
 
-    bars = histogram(latest, _REPOSITORY)
+    bars = histogram(rows, _REPOSITORY)
     own_bars = _at_every_grain(bars, owners.hint("shuffle_hash")).where(is_repository)
     own = histogram_stats(own_bars, ["_name", "_unnamed", *keys], (50,))
     wider = cycle_time_stats(_at_every_grain(bars, owners).where(~is_repository), keys, weight="prs")

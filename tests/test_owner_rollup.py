@@ -36,6 +36,12 @@ def test_null_and_empty_names_stay_apart_and_a_repeated_registration_counts_twic
     assert rows_of(rolled_up(spark, [], tracked)) == rows_of(rolled_up(spark, raw, [])) == []
 
 
+def test_the_shuffle_that_finds_the_latest_versions_is_read_once(spark):
+    raw = [pr(pr_id, hours=1) for pr_id in range(4000)]
+    _, read = shuffled_rows(spark, lambda: rolled_up(spark, raw, registry("alpha")).collect())
+    assert len(raw) < read < 1.5 * len(raw)
+
+
 def test_the_bars_of_a_repository_are_shuffled_no_further_than_to_the_registry(spark):
     names = [f"repository{place}" for place in range(200)]
     raw = [pr(pr_id, names[pr_id % 200], hours=pr_id // 200) for pr_id in range(20_000)]
