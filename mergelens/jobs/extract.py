@@ -60,7 +60,8 @@ def extract_and_land(
     cautious alternative. Returns the records saved per repository, and why its fetch stopped.
     """
     pages = paging.classify(responses, max_pages)
-    return land_latest(responses, pages, paging.fresh_fetches(pages, registry, max_pages), landing_dir)
+    fetches = checkpoint(paging.fresh_fetches(pages, registry, max_pages))
+    return land_latest(responses, pages, fetches, landing_dir)
 
 
 def resume_backfill(responses: DataFrame, registry: DataFrame, landing_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from mergelens.sources.landing import LandingZone
 from mergelens.sources.tables import Table
 from tests.comparison import assert_matches_sql, rows_of
 from tests.made_up import MONDAY, api_object, frame, polled, pull_request, registry, response
+from tests.shuffles import shuffled_rows
 
 pytestmark = pytest.mark.usefixtures("few_tasks")
 
@@ -164,6 +165,28 @@ def test_failed_requests_outlive_their_run_and_are_kept_once(spark, site, job):
     assert rows_of(kept) == [("alpha", 1, 1, "http_error", 401, 999, "Bad credentials")]
 
 
+def test_failed_requests_keep_null_and_empty_texts_and_fold_repeated_responses(spark, site):
+    # These responses are made up for the test, and damaged on purpose.
+    broken = [response("alpha", 1, body=None), response("alpha", 1, run_no=2, body=""), response("beta", 2, [1])]
+    unregistered = [response("other", 1, status=500), response("alpha", 1, status=500, full_name=None)]
+    responses = site.pages(*broken, *broken, *unregistered, response("gamma", 1, []))
+    extract.extract_and_land(responses, site.registry, site.landing, max_pages=None)
+    kept = extract.failed_requests(spark, site.landing).drop("fetched_at", "rate_remaining")
+    assert sorted(rows_of(kept)) == [
+        ("alpha", 1, 1, "unreadable", 200, None),
+        ("alpha", 2, 1, "unreadable", 200, ""),
+        ("beta", 1, 1, "missing", None, None),
+    ]
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_snapshots_and_failed_requests_share_one_pass_over_the_registry(spark, site):
+    tracked = frame(spark, "repo_registry", registry(*map(str, range(2000))))
+    responses = site.pages(response("7", 1, [1]), response("7", 2, status=500))
+    written, _ = shuffled_rows(spark, lambda: extract.extract_and_land(responses, tracked, site.landing))
+    assert 2000 < written < 3000
+
+
 @pytest.mark.parametrize("fatal_table", ["change_log", "last_seen"])
 def test_the_feed_gets_each_version_once_however_runs_are_split_stopped_or_replayed(spark, site, fatal_table):
     def run(run_no, titles):
